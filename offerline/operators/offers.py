@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from offerline.functions.numbers import nan_to_null
@@ -40,11 +40,15 @@ def latest_offers(listings: DataFrame) -> DataFrame:
 def daily_snapshots(staged: DataFrame) -> DataFrame:
     """One row per item and UTC day of the staging table: its last, free of retries and repeats.
 
-    A row that was staged more than once counts on the day of its latest copy. Since an item has
-    at most one snapshot a day, windows over an item's snapshots stay small however busy it is.
+    A row that was staged more than once counts on the day of its latest copy.
     """
     timed = require(staged.withColumn("loaded_at", parse_load_time(F.col("current_datetime"))), ["loaded_at"])
     rows = require(latest_per_key(timed, ["row_seq"], ["loaded_at"]), ["itemid"])
     dated = rows.withColumn("snapshot_date", utc_date(F.col("loaded_at")))
     last = latest_per_key(dated, ["itemid", "snapshot_date"], ["row_seq"])
     return map_numbers(ids_as_text(last.select(*SNAPSHOT), ["itemid"]), nan_to_null)
+
+
+def item_days() -> WindowSpec:
+    """An item's snapshots in date order. With one a day at most, the window is small however busy the item is."""
+    return Window.partitionBy("itemid").orderBy("snapshot_date")
