@@ -30,11 +30,11 @@ from offerline.plans.warehouse import (
     parse_extract,
     refresh_fact,
 )
-from offerline.schemas import CSV_RECORD, DIMENSIONS, LAKE, PRODUCT, SELLER, SERVICE, SHIPPING, Dimension
+from offerline.schemas import CSV_RECORD, LAKE, PRODUCT, SELLER, SERVICE, SHIPPING, Dimension
 from offerline.scratch import scratch_folder
 from offerline.sources import csv
 from offerline.sources.cursors import cursor_in
-from offerline.sources.dataset import read_table, table_path
+from offerline.sources.dataset import read_star, read_table, table_path
 from offerline.sources.landing import LandedRecords
 from offerline.sources.tables import FolderTable, KeyedTable
 from offerline.sources.topic import FolderTopic
@@ -52,12 +52,6 @@ def _working_copy(spark: SparkSession, data_dir: str, name: str) -> FolderTable:
     return FolderTable(spark, scratch_folder(spark), initial=read_table(spark, data_dir, name))
 
 
-def stored_warehouse(spark: SparkSession, data_dir: str, path: str) -> Warehouse:
-    """A warehouse at ``path`` that starts as the folder's five ``wh_`` tables."""
-    names = ("fact", *(dimension.name for dimension in DIMENSIONS))
-    return Warehouse.in_folder(spark, path, {name: read_table(spark, data_dir, f"wh_{name}") for name in names})
-
-
 def read_listing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed records of the CSV extract as typed listings; the others go to a quarantine."""
     parsed = parse_extract(spark, table_path(data_dir, "listing_csv"))
@@ -75,7 +69,7 @@ def clean_listings(spark: SparkSession, data_dir: str, export: str | None = None
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV extract into the stored warehouse, and return its fact with the dimensions' attributes."""
     folder = scratch_folder(spark)
-    warehouse = stored_warehouse(spark, data_dir, f"{folder}/warehouse")
+    warehouse = Warehouse.in_folder(spark, f"{folder}/warehouse", read_star(spark, data_dir))
     load_extract(spark, table_path(data_dir, "listing_csv"), warehouse, f"{folder}/export", f"{folder}/quarantine")
     return warehouse.sales()
 

@@ -8,13 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerline.functions.numbers import or_zero
 from offerline.operators.cleaning import clean
-from offerline.operators.star import assign_keys, attach_keys, dimension_updates, fact_rows, with_attributes
+from offerline.operators.star import (
+    assign_keys,
+    attach_keys,
+    dimension_updates,
+    fact_rows,
+    in_common_columns,
+    with_attributes,
+)
 from offerline.parallel import together
 from offerline.schemas import CSV_RECORD, DIMENSIONS, FACT, LISTING, SERVICE, SHIPPING, Dimension
 from offerline.scratch import materialize
@@ -54,6 +62,14 @@ class Warehouse:
         """Every fact row with the attributes of its four keys."""
         return with_attributes(self.fact.read(), {dimension: table.read() for dimension, table in self.dimensions.items()})
 
+    def key_usage(self) -> DataFrame:
+        """Every row of the four dimensions in common columns, with the number of fact rows that use it."""
+        fact, tables = self.fact.read(), []
+        for dimension, table in self.dimensions.items():
+            used = table.read().join(fact.groupBy(dimension.key).count(), dimension.key, "left")
+            tables.append(used.select(*in_common_columns(dimension), or_zero(F.col("count")).alias("fact_rows")))
+        return reduce(DataFrame.unionByName, tables)
+
 
 def merge_dimension(cleaned: DataFrame, dimension: Dimension, table: Table) -> None:
     """Give each key in the listings its latest attributes, and leave the other stored keys alone."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from offerline.schemas import DIMENSIONS
 from offerline.sources.files import Folder, escape_glob
 
 # By default a file stream skips files that are a week older than the newest it has seen.
@@ -21,6 +22,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(escape_glob(table_path(data_dir, name)))
 
 
+def read_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The five ``wh_`` tables of a stored warehouse, by dimension name or 'fact'."""
+    names = ("fact", *(dimension.name for dimension in DIMENSIONS))
+    return {name: read_table(spark, data_dir, f"wh_{name}") for name in names}
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """The Parquet files at a path, present and future, as a stream."""
     pattern = escape_glob(path)
