@@ -30,7 +30,7 @@ _RARE_SPELLINGS = {
     r"\(": "[",
     r"\)": "]",
     r",(?=\s*+[}\]])": "",  # trailing comma
-    r"\+(?=[0-9.])": "",  # +5
+    r"(?<![0-9.])\+(?=[0-9.])": "",  # +5
     r"(?<=[0-9])\.(?![0-9.])": "",  # 5.
     r"(?<![0-9])\.(?=[0-9])": "0.",  # .5
 }

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -40,13 +39,13 @@ def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
 def segment_sellers(offers: DataFrame, segments: int = 4) -> DataFrame:
     """The seller profiles with a ``segment`` from k-means on the standardised features, 1 selling most.
 
-    A seller that lacks a feature gets none.
+    A seller that lacks a feature gets none, and sellers that are all alike share one.
     """
     profiles = materialize(seller_profiles(offers))
     complete = require(profiles, FEATURES)
     moments = complete.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
-    if moments[0][0] is None:
-        return profiles.withColumn("segment", F.lit(None).cast("int"))
+    if not any(spread for _, spread in moments):
+        return profiles.withColumn("segment", F.when(F.forall(F.array(*FEATURES), F.isnotnull), 1))
 
     scaled = [(F.col(name) - mean) / (spread or 1.0) for name, (mean, spread) in zip(FEATURES, moments, strict=True)]
     points = complete.select(array_to_vector(F.array(*scaled)).alias("features"))

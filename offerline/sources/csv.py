@@ -24,6 +24,8 @@ from offerline.sources.commits import FULL, Commits
 from offerline.sources.files import escape_glob
 
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# The parser drops one character from fields with quotes. By default that is NUL; U+FFFF is no character at all.
+_READING = {**DIALECT, "charToEscapeQuoteEscaping": "\uffff", "multiLine": "true"}
 LINE_END = "\n"
 # A file whose records may span lines is read by one task, so written files are kept short.
 RECORDS_PER_FILE = 500_000
@@ -54,8 +56,9 @@ def parse_records(records: DataFrame, schema: StructType, required: Sequence[str
     """
     text = F.col("line_text")
     well_formed = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
-    as_text = ", ".join(f"`{name}` string" for name in schema.names)
-    fields = F.from_csv(F.when(well_formed, text), as_text, {**DIALECT, "multiLine": "true"})
+    # An empty field goes first, because the parser takes a byte order mark off the start of a task's input.
+    as_text = ", ".join(f"`{name}` string" for name in ("_padding", *schema.names))
+    fields = F.from_csv(F.when(well_formed, F.concat(F.lit(","), text)), as_text, _READING)
     # Passing the fields through explode keeps later filters from parsing the record again.
     split = records.where((F.col("line_no") > 0) & text.rlike(r"\S")).withColumn("_fields", F.explode(F.array(fields)))
     return _typed(split, schema, required, text).drop("line_text")
@@ -81,9 +84,9 @@ def scan_files(
     The records lack ``line_no`` until :func:`with_line_numbers` is applied, which a stream can
     only do batch by batch.
     """
-    settings = {"header": "true", "enforceSchema": "false", "multiLine": "true", "columnPruning": "false"}
+    settings = {"header": "true", "enforceSchema": "false", "columnPruning": "false"}
     as_text = StructType([StructField(name, TEXT) for name in (*schema.names, "_malformed")])
-    raw = reader.schema(as_text).options(**{**DIALECT, **settings, **options}, columnNameOfCorruptRecord="_malformed")
+    raw = reader.schema(as_text).options(**{**_READING, **settings, **options}, columnNameOfCorruptRecord="_malformed")
     split = raw.csv(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),

@@ -114,22 +114,24 @@ class DatedTable(_InFolder):
     def __init__(self, spark: SparkSession, path: str, date_column: str, schema: StructType | None = None) -> None:
         super().__init__(spark, path, schema)
         self.date_column = date_column
+        # The files keep their date, so that a date's folder can be read on its own; a copy names the folder.
+        self._partition = f"by_{date_column}"
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Make these the only rows of the dates that they have. No date may be null."""
         self.schema = rows.schema
         # Rebalancing gives a quiet date one file and still spreads a busy one over many tasks.
-        by_day = rows.withColumn("day", F.col(self.date_column)).hint("rebalance", "day")
-        self.commits.add(PARTIAL, by_day.write.partitionBy("day").parquet)
+        by_day = rows.withColumn(self._partition, F.col(self.date_column)).hint("rebalance", self._partition)
+        self.commits.add(PARTIAL, by_day.write.partitionBy(self._partition).parquet)
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows of the given dates, or of all."""
         newest = {
             name: f"{commit.path}/{name}"
             for commit in self.commits.history()
-            for name in Folder(self.spark, commit.path).find("day=*")
+            for name in Folder(self.spark, commit.path).find(f"{self._partition}=*")
         }
-        wanted = newest.keys() if dates is None else newest.keys() & {f"day={day}" for day in dates}
+        wanted = newest.keys() if dates is None else newest.keys() & {f"{self._partition}={day}" for day in dates}
         return self._load([newest[name] for name in sorted(wanted)])
 
 

@@ -18,7 +18,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection.execute("SET TimeZone = 'UTC'")
     for path in Path(data_dir).glob("*.parquet"):
         files = f"{path}/*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}', can_have_nan = true)")
     return connection
 
 
