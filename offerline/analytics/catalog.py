@@ -13,7 +13,8 @@ from offerline.functions.pricing import discount_percent
 from offerline.functions.text import properties
 from offerline.operators.cleaning import require
 from offerline.operators.itemsets import frequent_combinations
-from offerline.operators.merging import join_on, latest_per_key, top_per_key
+from offerline.operators.joins import join_on, lookup
+from offerline.operators.merging import latest_per_key, top_per_key
 from offerline.operators.ordered import sum_after, sum_before, with_running
 from offerline.operators.ranks import medians, quantiles
 from offerline.scratch import materialize
@@ -130,7 +131,7 @@ def outlying_prices(offers: DataFrame) -> DataFrame:
     priced = materialize(require(offers, ["catid"]).select("itemid", "catid", price)).where(price > 0)
     reach = (high / low) * (high / low)
     side = F.when(price < low / reach, "low").when(price > high * reach, "high")
-    fenced = priced.join(materialize(quantiles(priced, ["catid"], "min_price", q1=0.25, q3=0.75)), "catid")
+    fenced = lookup(priced, materialize(quantiles(priced, ["catid"], "min_price", q1=0.25, q3=0.75)), ["catid"])
     return require(fenced.select("itemid", "catid", price, low, high, side.alias("side")), ["side"])
 
 
@@ -145,7 +146,7 @@ def facet_counts(offers: DataFrame) -> DataFrame:
     )
     sizes = counted.where(F.isnull("property")).select("catid", F.col("item_count").alias("category_items"))
     halves = F.split("property", ":", 2)
-    return join_on(require(counted, ["property"]), sizes, ["catid"]).select(
+    return lookup(require(counted, ["property"]), sizes, ["catid"]).select(
         "catid",
         F.get(halves, 0).alias("facet_name"),
         F.get(halves, 1).alias("facet_value"),

@@ -35,7 +35,9 @@ def promotion_changes(cleaned: DataFrame) -> DataFrame:
     priced = require(cleaned, ["itemid"]).select("row_seq", "itemid", F.col("min_promotionprice").alias("new_price"))
     known = F.when(new > 0, new)
     compared = with_running(
-        priced, ["itemid"], ["row_seq"], before=previous(F.when(new > 0, F.struct("row_seq", new))), low=min_before(known)
+        priced, ["itemid"], ["row_seq"], before=previous(
+            F.when(new > 0, F.struct("row_seq", new))
+        ), low=min_before(known)
     )
     return compared.where(known != old).select(
         "row_seq",

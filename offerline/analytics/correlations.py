@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerline.operators.merging import join_on
+from offerline.operators.joins import lookup
 from offerline.operators.ordered import sum_after, sum_before, with_running
 from offerline.scratch import materialize
 
@@ -32,12 +32,15 @@ def _spearman(points: DataFrame) -> DataFrame:
     placed = with_running(counted, ["pair", "side"], ["value"], below=sum_before(weight), above=sum_after(weight))
     # The shared rank of tied values, less the mean of all ranks.
     ranks = materialize(placed.select("pair", "side", "value", ((F.col("below") - F.col("above")) / 2).alias("rank")))
+    ranked = cells
     for side in "ab":
-        own = ranks.where(F.col("side") == side).select("pair", F.col("value").alias(side), F.col("rank").alias(f"rank_{side}"))
-        cells = join_on(cells, own, ["pair", side])
+        own = ranks.where(F.col("side") == side).select(
+            "pair", F.col("value").alias(side), F.col("rank").alias(f"rank_{side}")
+        )
+        ranked = lookup(ranked, own, ["pair", side], origin=cells)
     a, b = F.col("rank_a"), F.col("rank_b")
     spread = F.sqrt(F.sum(weight * a * a)) * F.sqrt(F.sum(weight * b * b))
-    return cells.groupBy("pair").agg(F.try_divide(F.sum(weight * a * b), spread).alias("spearman"))
+    return ranked.groupBy("pair").agg(F.try_divide(F.sum(weight * a * b), spread).alias("spearman"))
 
 
 def pairwise_correlations(offers: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
@@ -47,7 +50,10 @@ def pairwise_correlations(offers: DataFrame, measures: Sequence[str] = MEASURES)
     """
     pairs = list(combinations(measures, 2))
     values = F.array(
-        *(F.struct(F.lit(index).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b")) for index, (a, b) in enumerate(pairs))
+        *(
+            F.struct(F.lit(index).alias("pair"), F.col(a).alias("a"), F.col(b).alias("b"))
+            for index, (a, b) in enumerate(pairs)
+        )
     )
     points = materialize(offers.select(*measures)).select(F.inline(values)).where("a > 0 AND b > 0")
     linear = points.groupBy("pair").agg(
@@ -55,7 +61,9 @@ def pairwise_correlations(offers: DataFrame, measures: Sequence[str] = MEASURES)
         F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b")).alias("pearson"),
     )
     # Starting from the list of pairs gives each a row even if no offer has both its measures.
-    named = offers.sparkSession.range(1).select(F.posexplode(F.lit([list(pair) for pair in pairs])).alias("pair", "names"))
+    named = offers.sparkSession.range(1).select(
+        F.posexplode(F.lit([list(pair) for pair in pairs])).alias("pair", "names")
+    )
     return (
         named.join(linear, "pair", "left")
         .join(_spearman(points), "pair", "left")

@@ -98,7 +98,11 @@ def weekly_cohorts(snapshots: DataFrame) -> DataFrame:
     calendar = (
         seen.where(F.col("cohort_week") == F.col("week_start"))
         .withColumn("last_week", seen.select(F.max("week_start")).scalar())
-        .select("cohort_week", F.posexplode(weeks).alias("weeks_after", "week_start"), F.col("seen_items").alias("cohort_items"))
+        .select(
+            "cohort_week",
+            F.posexplode(weeks).alias("weeks_after", "week_start"),
+            F.col("seen_items").alias("cohort_items"),
+        )
     )
     return (
         calendar.join(seen, ["cohort_week", "week_start"], "left")

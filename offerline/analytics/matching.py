@@ -12,7 +12,7 @@ from offerline.functions.numbers import positive
 from offerline.functions.text import empty_to_null, list_entries, words
 from offerline.operators.cleaning import require
 from offerline.operators.components import linked_groups
-from offerline.operators.merging import fan_out_join, join_on
+from offerline.operators.joins import fan_out_join, lookup
 from offerline.operators.similarity import similar_sets
 from offerline.scratch import materialize
 
@@ -35,17 +35,17 @@ def offers_with_similar_titles(offers: DataFrame, threshold: Fraction = MIN_TITL
             F.struct("itemid", F.col("min_promotionprice").alias("price")).alias("offer"),
         )
     ).where(F.size("words") > 0)
-    sets = materialize(worded.groupBy("set_id", "words").agg((F.min("seller") < F.max("seller")).alias("resold")))
-    same = sets.where("resold").select(F.col("set_id").alias("id_a"), F.col("set_id").alias("id_b"), F.lit(1.0).alias("similarity"))
-    titles = similar_sets(sets, threshold).unionByName(same)
+    resold = worded.groupBy("set_id").agg((F.min("seller") < F.max("seller")).alias("resold")).where("resold")
+    same = resold.select(F.col("set_id").alias("set_a"), F.col("set_id").alias("set_b"), F.lit(1.0).alias("similarity"))
+    titles = similar_sets(worded.select("set_id", "words").distinct(), threshold).unionByName(same)
 
-    a, b = (worded.select("set_id", "seller", "offer").toDF(f"id_{side}", f"seller_{side}", f"offer_{side}") for side in "ab")
+    a, b = (worded.drop("words").toDF(f"set_{side}", f"seller_{side}", f"offer_{side}") for side in "ab")
     # Within one title each two sellers would otherwise meet in both orders.
     other_seller = (F.col("seller_a") < F.col("seller_b")) | (
-        (F.col("seller_a") > F.col("seller_b")) & (F.col("id_a") != F.col("id_b"))
+        (F.col("seller_a") > F.col("seller_b")) & (F.col("set_a") != F.col("set_b"))
     )
-    rivals = fan_out_join(fan_out_join(titles, a, ["id_a"]), b.select("id_b", "seller_b").distinct(), ["id_b"])
-    matches = fan_out_join(rivals.where(other_seller), b, ["id_b", "seller_b"])
+    rivals = fan_out_join(fan_out_join(titles, a, ["set_a"]), b.select("set_b", "seller_b").distinct(), ["set_b"])
+    matches = fan_out_join(rivals.where(other_seller), b, ["set_b", "seller_b"])
     first, second = F.least("offer_a", "offer_b"), F.greatest("offer_a", "offer_b")
     return matches.select(
         first["itemid"].alias("itemid_a"),
@@ -59,7 +59,9 @@ def offers_with_similar_titles(offers: DataFrame, threshold: Fraction = MIN_TITL
 def _with_group(members: DataFrame, memberships: DataFrame, member: str, name: str) -> DataFrame:
     """The members with the id of their group; one that shares nothing is a group of its own."""
     groups = linked_groups(memberships, member, "shared")
-    return materialize(members.join(groups, member, "left").select(*members.columns, F.coalesce("group_id", member).alias(name)))
+    return materialize(
+        members.join(groups, member, "left").select(*members.columns, F.coalesce("group_id", member).alias(name))
+    )
 
 
 def picture_families(offers: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def picture_families(offers: DataFrame) -> DataFrame:
         F.sum("sales").alias("family_units"),
         F.min(positive(F.col("min_promotionprice"))).alias("lowest_price"),
     )
-    return join_on(members.select("itemid", "family_id"), families, ["family_id"])
+    return lookup(members.select("itemid", "family_id"), families, ["family_id"])
 
 
 def seller_businesses(listings: DataFrame) -> DataFrame:
@@ -87,6 +89,6 @@ def seller_businesses(listings: DataFrame) -> DataFrame:
     members = _with_group(accounts.select(seller).distinct(), ownerships, seller, "group_id")
 
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_sellers"))
-    items = listed.select(seller, "itemid").distinct().join(members, seller)
+    items = lookup(listed.select(seller, "itemid").distinct(), members, [seller])
     ranges = items.groupBy("group_id").agg(F.count_distinct("itemid").alias("group_items"))
-    return join_on(members, sizes.join(ranges, "group_id"), ["group_id"])
+    return lookup(members, sizes.join(ranges, "group_id"), ["group_id"])

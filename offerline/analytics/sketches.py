@@ -11,6 +11,7 @@ from offerline.functions.times import parse_load_time, utc_date, week_start
 from offerline.operators.cleaning import require
 from offerline.operators.ordered import with_row_number
 from offerline.scratch import materialize
+from offerline.session import shuffle_partitions
 
 # Sketches with 2^14 entries count with a standard error of 0.8%, and small sets almost exactly.
 LOG_SKETCH_SIZE = 14
@@ -40,7 +41,9 @@ def reach_by_period(summaries: DataFrame) -> DataFrame:
     """Distinct items and sellers per destination for each day, each week and all time, from daily summaries alone."""
     day = F.col("load_date")
     periods = {"day": day, "week": week_start(day), "all": F.lit(None).cast("date")}
-    grains = F.array(*(F.struct(F.lit(grain).alias("grain"), start.alias("period")) for grain, start in periods.items()))
+    grains = F.array(
+        *(F.struct(F.lit(grain).alias("grain"), start.alias("period")) for grain, start in periods.items())
+    )
     return (
         summaries.select("*", F.inline(grains))
         .groupBy("shippingto", "grain", "period")
@@ -83,10 +86,14 @@ def assortment_overlap(cleaned: DataFrame) -> DataFrame:
     )
     numbered = materialize(with_row_number(assortments, ["destination"], "number"))
     a, b = (numbered.toDF(*(f"{name}_{side}" for name in numbered.columns)) for side in "ab")
-    with_earlier = b.where("number_b > 1").withColumn("number_a", F.explode(F.sequence(F.lit(1), F.col("number_b") - 1)))
+    earlier = F.explode(F.sequence(F.lit(1), F.col("number_b") - 1))
+    pairs = b.where("number_b > 1").select("number_b", earlier.alias("number_a"))
+    # The pairs are few bytes but much work, so they are spread before the sketches are attached.
+    spread = pairs.repartition(shuffle_partitions(cleaned.sparkSession), "number_a", "number_b")
+    sketched = spread.join(a, "number_a").join(b, "number_b")
     either = F.theta_sketch_estimate(F.theta_union("items_a", "items_b", LOG_SKETCH_SIZE))
     both = F.theta_sketch_estimate(F.theta_intersection("items_a", "items_b"))
-    return with_earlier.join(a, "number_a").select(
+    return sketched.select(
         "destination_a",
         "destination_b",
         either.alias("union_estimate"),

@@ -9,8 +9,9 @@ from offerline.functions.numbers import nan_to_null, or_zero, positive
 from offerline.functions.pricing import delivery_days
 from offerline.functions.text import list_entries
 from offerline.operators.cleaning import map_numbers, require
-from offerline.operators.merging import join_on
+from offerline.operators.joins import join_on, lookup
 from offerline.operators.ranks import medians, value_counts
+from offerline.schemas import PACKAGE_MEASURES
 from offerline.scratch import materialize
 
 
@@ -47,7 +48,9 @@ def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def rank_sellers(fact: DataFrame, sellers: DataFrame) -> DataFrame:
     """Each seller's range, units sold, review score and dispatch time, ranked by units; ties share a rank."""
-    stars, reviews, dispatch = (positive(F.col(name)) for name in ("reviews_averagestarrate", "reviews_count", "shippingoutdays"))
+    stars, reviews, dispatch = (
+        positive(F.col(name)) for name in ("reviews_averagestarrate", "reviews_count", "shippingoutdays")
+    )
     by_item = (
         require(fact, ["seller_sellerid"])
         .groupBy("seller_sellerid", "itemid")
@@ -70,7 +73,7 @@ def rank_sellers(fact: DataFrame, sellers: DataFrame) -> DataFrame:
         )
     )
     ranks = value_counts(scores, [], "units_sold").select("units_sold", (F.col("above") + 1).alias("sales_rank"))
-    ranked = join_on(scores, ranks, ["units_sold"]).join(sellers, "seller_sellerid", "left")
+    ranked = lookup(scores, ranks, ["units_sold"]).join(sellers, "seller_sellerid", "left")
     return ranked.select("seller_sellerid", "seller_storetitle", *scores.columns[1:], "sales_rank")
 
 
@@ -85,9 +88,10 @@ def route_summary(fact: DataFrame, routes: DataFrame) -> DataFrame:
         )
         for grain, kept in kept_by_grain.items()
     )
+    shipped = fact.select("shipping_id", "itemid", "shippingoutdays", *PACKAGE_MEASURES)
     parcels = (
-        map_numbers(fact, nan_to_null)
-        .join(routes, "shipping_id", "left")
+        lookup(shipped, routes, ["shipping_id"], "left")
+        .transform(map_numbers, nan_to_null)
         .select(
             F.inline(F.array(*grains)),
             F.lit(True).alias("in_fact"),
@@ -116,11 +120,12 @@ def route_summary(fact: DataFrame, routes: DataFrame) -> DataFrame:
 def sales_by_service_term(fact: DataFrame, services: DataFrame, products: DataFrame) -> DataFrame:
     """The plans, items, sellers and sold units behind each term, such as returns or tracking, of the service plans."""
     terms = services.select("service_id", F.explode(list_entries(F.col("service_title"))).alias("term"))
-    offered = materialize(
+    by_plan = materialize(
         require(fact, ["itemid"])
         .groupBy("service_id", "itemid", "seller_sellerid")
         .agg(F.max(or_zero(nan_to_null(F.col("sales")))).alias("sales"))
-    ).join(terms, "service_id")
+    )
+    offered = lookup(by_plan, terms, ["service_id"])
     reach = offered.groupBy("term").agg(
         F.count_distinct("service_id").alias("plan_count"), F.count_distinct("seller_sellerid").alias("seller_count")
     )
@@ -129,6 +134,12 @@ def sales_by_service_term(fact: DataFrame, services: DataFrame, products: DataFr
         .agg(F.max("sales").alias("sales"))
         .join(products.select("itemid", "available"), "itemid", "left")
         .groupBy("term")
-        .agg(F.count("*").alias("item_count"), F.count_if("available").alias("available_items"), F.sum("sales").alias("units_sold"))
+        .agg(
+            F.count("*").alias("item_count"),
+            F.count_if("available").alias("available_items"),
+            F.sum("sales").alias("units_sold"),
+        )
+    )
+    return reach.join(items, "term").select(
+        "term", "plan_count", "item_count", "seller_count", "available_items", "units_sold"
     )
-    return reach.join(items, "term").select("term", "plan_count", "item_count", "seller_count", "available_items", "units_sold")

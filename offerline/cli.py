@@ -170,7 +170,9 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("serve", _serve, topic, running, named)
     command.add_argument("--progress", required=True, help="folder in which each feed saves its progress")
     for kind in VIEWS:
-        command.add_argument(f"--{kind}", metavar="STORE", help="a cassandra:// or elasticsearch:// address, or a folder")
+        command.add_argument(
+            f"--{kind}", metavar="STORE", help="a cassandra:// or elasticsearch:// address, or a folder"
+        )
 
     command = add("follow", _follow, topic, running)
     command.add_argument("view", choices=LIVE_VIEWS)

@@ -24,9 +24,11 @@ _NAN_ANYWHERE = rf'\G((?:[^"N]+|"{_STRING_BODY}")*+)NaN'
 # Group 1 is a field name; groups 2 and 3 are the quotes around any other string.
 _NAME_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
 
+# Nearly every package text has exactly this shape, and then needs no parser.
+_USUAL_PACKAGE = r"\A\{" + ", ".join(rf"'{key}': (?:[0-9]+(?:\.[0-9]+)?|None)" for key in PACKAGE_KEYS) + r"\}\z"
 # How a dictionary literal may differ from JSON, with a JSON spelling for each difference.
-_CONSTANTS = ("None", "True", "False")
-_RARE_SPELLINGS = {
+_JSON_SPELLINGS = {
+    r"None|True|False": "null",
     r"\(": "[",
     r"\)": "]",
     r",(?=\s*+[}\]])": "",  # trailing comma
@@ -100,18 +102,19 @@ def json_type(outlined: Column) -> Column:
 
 
 def package_dimensions(text: Column) -> Column:
-    """Weight, length, height and width from text such as ``{'weight': 0.2, 'length': None}``.
+    """The array of weight, length, height and width from text such as ``{'weight': 0.2, 'length': None}``.
 
     The text is parsed, never executed. A measure is null unless it is an unquoted number, and
-    the whole struct is null unless the text is a complete dictionary literal.
+    all are null unless the text is a complete dictionary literal.
     """
-    usual = text
-    for constant in _CONSTANTS:
-        usual = F.replace(usual, F.lit(constant), F.lit("null"))
-    respelled = usual
-    for pattern, spelling in _RARE_SPELLINGS.items():
+    respelled = text
+    for pattern, spelling in _JSON_SPELLINGS.items():
         respelled = F.regexp_replace(respelled, pattern, spelling)
-
-    measures = StructType([StructField(key, NUMBER) for key in PACKAGE_KEYS])
     options = {"allowBackslashEscapingAnyCharacter": "true", "allowUnquotedControlChars": "true"}
-    return F.coalesce(*(_sole_object(attempt, measures, options, F.lit(True)) for attempt in (usual, respelled)))
+    package = _sole_object(
+        respelled, StructType([StructField(key, NUMBER) for key in PACKAGE_KEYS]), options, F.lit(True)
+    )
+
+    usual = F.regexp_extract_all(text, F.lit(": ([^,}]+)")).try_cast("array<double>")
+    parsed = _with_value(package, lambda measures: F.array(*(measures[key] for key in PACKAGE_KEYS)))
+    return F.when(text.rlike(_USUAL_PACKAGE), usual).otherwise(parsed)

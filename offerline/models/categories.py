@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from offerline.functions.text import properties, words
 from offerline.models.fitting import held_out
+from offerline.operators.joins import lookup
 from offerline.scratch import materialize
 
 # A term speaks for a category only if at least this share of its offers are filed there.
@@ -29,7 +30,7 @@ def _term_votes(training: DataFrame, priors: DataFrame) -> DataFrame:
         .where(F.col("count") >= F.col("uses") * MIN_TERM_SHARE)
     )
     lift = (F.col("count") + 1) / (F.col("uses") * F.col("prior") + 1)
-    votes = counted.join(priors, "catid").select("term", "catid", F.floor(F.log(lift) * _VOTE_UNIT).alias("vote"))
+    votes = lookup(counted, priors, ["catid"]).select("term", "catid", F.floor(F.log(lift) * _VOTE_UNIT).alias("vote"))
     return materialize(votes.where("vote > 0"))
 
 
@@ -50,8 +51,7 @@ def classify_offers(offers: DataFrame) -> DataFrame:
 
     odds = F.exp((F.col("votes") - F.max("votes").over(Window.partitionBy("itemid"))) / _VOTE_UNIT)
     elected = (
-        rows.select("itemid", F.explode("terms").alias("term"))
-        .join(_term_votes(training, priors), "term")
+        lookup(rows.select("itemid", F.explode("terms").alias("term")), _term_votes(training, priors), ["term"])
         .groupBy("itemid", "catid")
         .agg(F.sum("vote").alias("votes"))
         .withColumn("odds", odds)

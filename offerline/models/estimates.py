@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from offerline.functions.numbers import or_zero
 from offerline.functions.text import list_entries
 from offerline.models.fitting import DIGITS, fit_amount, held_out, log_of
+from offerline.operators.cleaning import require
+from offerline.operators.joins import lookup
 from offerline.scratch import materialize
 
 
@@ -34,7 +36,11 @@ def estimate_sales(offers: DataFrame) -> DataFrame:
         "terms": F.array_size(list_entries(F.col("service_title"))),
     }
     rows = _prepared(offers, "sales", features)
-    inputs = [*map(F.col, features), _standing_in("wishcount", "reviews_count"), _standing_in("reviews_count", "wishcount")]
+    inputs = [
+        *map(F.col, features),
+        _standing_in("wishcount", "reviews_count"),
+        _standing_in("reviews_count", "wishcount"),
+    ]
     predicted = fit_amount(rows.where(~F.col("held_out")), "sales", inputs)
     return rows.select("itemid", "sales", "held_out", predicted.alias("predicted_sales"))
 
@@ -44,7 +50,9 @@ def _with_category_level(rows: DataFrame, target: str) -> DataFrame:
     own = F.when(~F.col("held_out"), log_of(F.col(target)))
     totals = materialize(rows.groupBy("catid").agg(F.sum(own).alias("total"), F.count(own).alias("known")))
     level = F.try_divide(F.col("total") - or_zero(own), F.col("known") - own.isNotNull().cast("int"))
-    return rows.join(totals, "catid", "left").withColumn("category_level", F.round(level, DIGITS))
+    return lookup(rows, require(totals, ["catid"]), ["catid"], "left").withColumn(
+        "category_level", F.round(level, DIGITS)
+    )
 
 
 def estimate_weights(offers: DataFrame) -> DataFrame:

@@ -49,7 +49,9 @@ def segment_sellers(offers: DataFrame, segments: int = 4) -> DataFrame:
 
     scaled = [(F.col(name) - mean) / (spread or 1.0) for name, (mean, spread) in zip(FEATURES, moments, strict=True)]
     points = complete.select(array_to_vector(F.array(*scaled)).alias("features"))
-    starts = (partial(KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit, points) for seed in range(STARTS))
+    # MLlib fails if it cannot find as many different starting points as it was asked for.
+    k = len(points.distinct().take(segments))
+    starts = (partial(KMeans(k=k, initSteps=k, seed=seed, maxIter=50, tol=0.01).fit, points) for seed in range(STARTS))
     best = min(together(offers.sparkSession, *starts), key=lambda model: model.summary.trainingCost)
     centres = sorted((centre.tolist() for centre in best.clusterCenters()), reverse=True)
     return profiles.withColumn("segment", _nearest(scaled, centres))

@@ -41,8 +41,12 @@ def _neighbours(described: DataFrame, routes: DataFrame) -> DataFrame:
         served.select(*place, F.xxhash64(F.lit("destination"), "catid", "destination").alias("trait"))
     )
     in_stock = F.when(F.col("available"), F.col("itemid"))
-    beside = with_running(shelves, ["trait"], ["price", "itemid"], cheaper=previous(in_stock), dearer=following(in_stock))
-    pairs = beside.where(~F.col("available")).select("itemid", F.explode(F.array("cheaper", "dearer")).alias("substitute_id"))
+    beside = with_running(
+        shelves, ["trait"], ["price", "itemid"], cheaper=previous(in_stock), dearer=following(in_stock)
+    )
+    pairs = beside.where(~F.col("available")).select(
+        "itemid", F.explode(F.array("cheaper", "dearer")).alias("substitute_id")
+    )
     return require(pairs, ["substitute_id"]).distinct()
 
 
@@ -67,7 +71,9 @@ def suggest_substitutes(offers: DataFrame, cleaned: DataFrame, places: int = 5)
         )
     )
     routes = materialize(cleaned.select("itemid", F.col("shippingto").alias("destination")).distinct())
-    substitutes = described.where("available").select(F.col("itemid").alias("substitute_id"), F.struct("*").alias("other"))
+    substitutes = described.where("available").select(
+        F.col("itemid").alias("substitute_id"), F.struct("*").alias("other")
+    )
     price, other_price = F.col("price"), F.col("other.price")
     likeness = {
         "title_similarity": or_zero(jaccard(F.col("words"), F.col("other.words"))),

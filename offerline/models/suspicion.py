@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from offerline.functions.numbers import or_zero, positive
 from offerline.models.fitting import log_of
+from offerline.operators.joins import lookup
 from offerline.operators.offers import item_days
 from offerline.operators.ordered import with_row_number
 from offerline.scratch import materialize
@@ -89,18 +90,22 @@ def rank_suspicious(offers: DataFrame, snapshots: DataFrame) -> DataFrame:
         .withColumns({**measures, **contradictions})
         .select(*shown, *measures, *contradictions)
     )
-    peers = materialize(measured.groupBy("catid").agg(F.struct(*(_usual(name, MIN_PEERS) for name in measures)).alias("peers")))
+    peers = materialize(
+        measured.groupBy("catid").agg(F.struct(*(_usual(name, MIN_PEERS) for name in measures)).alias("peers"))
+    )
     market = measured.agg(*(_usual(name, 1) for name in measures)).first()
 
     points = {name: F.col(name) for name in contradictions}
     for name in measures:
         limit, deviation = (
-            F.coalesce(f"peers.{name}.{part}", F.lit(market[name] and market[name][part])) for part in ("limit", "deviation")
+            F.coalesce(
+                f"peers.{name}.{part}", F.lit(market[name] and market[name][part])
+            ) for part in ("limit", "deviation")
         )
         points[name] = (F.col(name) - limit) / deviation
     capped = {name: F.least(or_zero(positive(value)), F.lit(MAX_POINTS)) for name, value in points.items()}
     scored = (
-        measured.join(peers, "catid", "left")
+        lookup(measured, peers, ["catid"], "left")
         .withColumns(capped)
         .select(
             *shown,

@@ -15,7 +15,7 @@ from offerline.functions.numbers import finite, nan_to_null, number_from_digits
 from offerline.functions.objects import package_dimensions
 from offerline.functions.pricing import range_bounds
 from offerline.functions.text import strip_brackets
-from offerline.schemas import NUMBER, PACKAGE_KEYS, PACKAGE_MEASURES, PRICE_BOUNDS, PRUNED_FIELDS, SERVICE
+from offerline.schemas import NUMBER, PACKAGE_MEASURES, PRICE_BOUNDS, PRUNED_FIELDS, SERVICE
 
 # A listing that lacks one of these cannot be placed in the warehouse.
 REQUIRED_FIELDS = ("shippingfrom", "shippingto", "sku_price", "sku_promotionprice")
@@ -64,7 +64,7 @@ def with_price_bounds(listings: DataFrame) -> DataFrame:
 
 def with_package_measures(listings: DataFrame) -> DataFrame:
     """Add the four package measures, null where the package text does not give them."""
-    measures = (finite(F.col("_package")[key]) for key in PACKAGE_KEYS)
+    measures = (finite(F.get("_package", index)) for index in range(len(PACKAGE_MEASURES)))
     return (
         listings.withColumn("_package", package_dimensions(F.col("packagedetail")))
         .withColumns(dict(zip(PACKAGE_MEASURES, measures, strict=True)))

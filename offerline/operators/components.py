@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerline.operators.merging import join_on
+from offerline.operators.joins import lookup
 from offerline.scratch import materialize
 
 
@@ -17,7 +17,7 @@ def linked_groups(memberships: DataFrame, member: str, shared: str) -> DataFrame
     """
     held = memberships.select(F.col(member).alias("a"), F.col(shared).alias("shared"))
     hubs = held.groupBy("shared").agg(F.min("a").alias("b"), F.count("*").alias("holders")).where("holders > 1")
-    links = join_on(held, hubs, ["shared"]).select("a", "b")
+    links = lookup(held, hubs, ["shared"]).select("a", "b")
     return connected_components(links).withColumnRenamed("node", member)
 
 
@@ -34,19 +34,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         renaming = materialize(_renaming(edges, seed=len(renamings)))
         renamings.append(renaming)
-        edges = _stored_edges(_renamed(_renamed(edges, "a", renaming), "b", renaming))
+        edges = _stored_edges(_renamed(edges, renaming, "a", "b"))
 
     # Going back from the last pass keeps each join as small as the graph was at the time.
     final = renamings.pop() if renamings else nothing
     for renaming in reversed(renamings):
-        final = _renamed(renaming, "name", final)
+        final = _renamed(renaming, final, "name")
     final = materialize(final)
     least = final.groupBy("name").agg(F.min("node").alias("group_id"))
-    return join_on(final, least, ["name"]).drop("name")
+    return lookup(final, least, ["name"]).drop("name")
 
 
 def _stored_edges(links: DataFrame) -> DataFrame:
-    ordered = links.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    ordered = links.where(F.col("a") != F.col("b")).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    )
     return materialize(ordered.distinct())
 
 
@@ -56,6 +58,10 @@ def _renaming(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min("drawn")["end"].alias("name"))
 
 
-def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
-    names = renaming.select(F.col("node").alias(column), F.col("name").alias("_new_name"))
-    return join_on(rows, names, [column], "left").withColumn(column, F.coalesce("_new_name", column)).drop("_new_name")
+def _renamed(rows: DataFrame, renaming: DataFrame, *columns: str) -> DataFrame:
+    renamed = rows
+    for column in columns:
+        names = renaming.select(F.col("node").alias(column), F.col("name").alias("_new_name"))
+        found = lookup(renamed, names, [column], "left", origin=rows)
+        renamed = found.withColumn(column, F.coalesce("_new_name", column)).drop("_new_name")
+    return renamed

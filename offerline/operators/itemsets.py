@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerline.operators.merging import join_on
+from offerline.operators.joins import lookup
 from offerline.scratch import materialize
 
 
@@ -19,7 +19,7 @@ def _without_rare_items(baskets: DataFrame, min_baskets: int) -> DataFrame:
     """The baskets cut down to their frequent items, in order, as ``rest``."""
     held = baskets.select("basket_id", "weight", F.explode("items").alias("item"))
     frequent = materialize(held.groupBy("item").count().where(F.col("count") >= min_baskets))
-    kept = held.join(frequent, "item", "left_semi").groupBy("basket_id", "weight")
+    kept = lookup(held, frequent, ["item"], "left_semi").groupBy("basket_id", "weight")
     return kept.agg(F.sort_array(F.collect_list("item")).alias("rest"), F.lit(1).alias("baskets"))
 
 
@@ -49,4 +49,4 @@ def frequent_combinations(baskets: DataFrame, min_baskets: int) -> DataFrame:
         extensible = grown.where(F.size("rest") > 0)
         if extensible.isEmpty():
             return reduce(DataFrame.unionByName, found)
-        growing = join_on(extensible, found[-1], ["combination"], "left_semi")
+        growing = lookup(extensible, found[-1], ["combination"], "left_semi")

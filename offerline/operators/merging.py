@@ -1,4 +1,4 @@
-"""Picking, joining and overwriting rows by key."""
+"""Picking and overwriting rows by key."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerline.scratch import materialize
-
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each key, with their position from 1 in the column ``rank``.
@@ -30,18 +28,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return top_per_key(rows, keys, [F.desc(name) for name in order], 1, "_recency").drop("_recency")
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join of any kind in which null keys match each other.
-
-    It is also the way to attach an aggregate to the rows of a hot key. Adaptive execution can only
-    split such a key if both sides get a shuffle of their own. A plain join would reuse the
-    aggregate's; this one is keyed on a null-safe form of the keys, so it cannot.
-    """
-    renamed = {key: f"_right_{key}" for key in keys}
-    matching = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matching, how).drop(*renamed.values())
-
-
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target after a merge: known keys overwritten whole, new ones added, the rest kept.
 
@@ -49,26 +35,3 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFr
     """
     both = target.withColumn("_update", F.lit(False)).unionByName(updates.withColumn("_update", F.lit(True)))
     return latest_per_key(both, keys, ["_update"]).drop("_update")
-
-
-def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 256) -> DataFrame:
-    """An inner join for keys that can have many rows on both sides.
-
-    Spark splits a join by the size of its input, so it misses a key that is large only in its
-    output. Here the right rows of a crowded key are dealt into tiles of about ``tile_rows``, and
-    each tile meets the key's left rows wherever it lands. ``right`` is read more than once.
-    """
-    keys = list(keys)
-    crowded = right.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles")).where("_tiles > 1")
-    if crowded.isEmpty():
-        return left.join(right, keys)
-    crowded = materialize(crowded)
-    tiles = F.coalesce("_tiles", F.lit(1))
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def tiled(rows: DataFrame, tile: Column) -> DataFrame:
-        return rows.join(crowded, keys, "left").withColumn("_tile", tile).drop("_tiles").repartition(tasks, *keys, "_tile")
-
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    own_tile = F.pmod(F.xxhash64(*right.columns), tiles)
-    return tiled(left, every_tile).join(tiled(right, own_tile), [*keys, "_tile"]).drop("_tile")

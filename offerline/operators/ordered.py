@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from offerline.functions.numbers import or_zero
-from offerline.operators.merging import join_on
+from offerline.operators.joins import join_on
 from offerline.scratch import materialize
+from offerline.session import shuffle_partitions
 
 _SLICE, _PLACE = "_slice", "_place"
 # monotonically_increasing_id keeps a row's place within its partition in the lower 33 bits.
@@ -115,7 +116,10 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
         near = measure.over_frame(measure.value).over(_frame([*keys, _SLICE], _PLACE, measure.after))
         results[name] = measure.combine(near, F.col(f"_far_{name}"))
     carried = summaries.withColumns(far).drop(*measures)
-    return join_on(sliced, F.broadcast(carried), [*keys, _SLICE], "left").withColumns(results).drop(_SLICE, _PLACE, *far)
+    # Hashing could put several slices of a large group into one task again.
+    by_slice = sliced.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
+    informed = join_on(by_slice, F.broadcast(carried), [*keys, _SLICE], "left")
+    return informed.withColumns(results).drop(_SLICE, _PLACE, *far)
 
 
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

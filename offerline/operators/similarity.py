@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerline.operators.merging import fan_out_join, join_on
+from offerline.operators.joins import fan_out_join, lookup
 from offerline.scratch import materialize
 
 # Larger sets are filed under single words, because their pairs of words would be too many.
@@ -29,11 +29,13 @@ def jaccard(left: Column, right: Column) -> Column:
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Every two different sets with a similarity of at least ``threshold``, which must exceed one half.
 
-    ``sets`` has one row for each distinct set of ``words``, under a ``set_id``, and is read several
-    times. The result has ``id_a``, ``id_b`` and ``similarity``, each pair once.
+    ``sets`` has one row for each distinct set of ``words``, under a ``set_id``. The result has
+    ``set_a``, ``set_b`` and ``similarity``, each pair once.
     """
     if not Fraction(1, 2) < threshold <= 1:
         raise ValueError("The threshold must be above 1/2 and at most 1.")
+    # Each set is shuffled many times over, so it travels under a short number.
+    sets = materialize(sets.withColumn("id", F.monotonically_increasing_id()))
     signed = materialize(_signatures(_by_rarity(sets), threshold))
 
     def side(rows: DataFrame, suffix: str) -> DataFrame:
@@ -49,10 +51,10 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .distinct()
     )
     for suffix in "ab":
-        words = sets.select(F.col("set_id").alias(f"id_{suffix}"), F.col("words").alias(f"words_{suffix}"))
-        candidates = candidates.join(words, f"id_{suffix}")
-    similarity = jaccard(F.col("words_a"), F.col("words_b"))
-    return candidates.select("id_a", "id_b", similarity.alias("similarity")).where(F.col("similarity") >= float(threshold))
+        spelled = sets.select("id", "set_id", "words").toDF(f"id_{suffix}", f"set_{suffix}", f"words_{suffix}")
+        candidates = candidates.join(spelled, f"id_{suffix}")
+    compared = candidates.select("set_a", "set_b", jaccard(F.col("words_a"), F.col("words_b")).alias("similarity"))
+    return compared.where(F.col("similarity") >= float(threshold))
 
 
 def _share(size: Column, share: Fraction) -> Column:
@@ -62,10 +64,10 @@ def _share(size: Column, share: Fraction) -> Column:
 
 def _by_rarity(sets: DataFrame) -> DataFrame:
     """Each set's ``size`` and its ``shared`` words, those that another set has too, as hashes, rarest first."""
-    uses = sets.select(F.col("set_id").alias("id"), F.size("words").alias("size"), F.explode("words").alias("word"))
+    uses = sets.select("id", F.size("words").alias("size"), F.explode("words").alias("word"))
     frequencies = materialize(uses.groupBy("word").count().where("count > 1"))
     ranked = F.sort_array(F.collect_list(F.struct("count", F.xxhash64("word").alias("code"))))
-    return uses.join(frequencies, "word").groupBy("id", "size").agg(ranked["code"].alias("shared"))
+    return lookup(uses, frequencies, ["word"]).groupBy("id", "size").agg(ranked["code"].alias("shared"))
 
 
 def _signatures(ranked: DataFrame, threshold: Fraction) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from offerline.functions.numbers import or_zero
 from offerline.operators.cleaning import require
-from offerline.operators.merging import join_on, latest_per_key
+from offerline.operators.joins import join_on, lookup
+from offerline.operators.merging import latest_per_key
 from offerline.operators.ordered import with_row_number
 from offerline.schemas import DIMENSIONS, FACT, Dimension
 from offerline.scratch import materialize
@@ -34,9 +35,10 @@ def fact_rows(cleaned: DataFrame) -> DataFrame:
 
 def with_attributes(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Join the fact to its dimensions. A null or unknown key keeps its row and has null attributes."""
+    joined = fact
     for dimension, rows in dimensions.items():
-        fact = fact.join(rows.select(*dimension.columns), dimension.key, "left")
-    return fact.select(*FACT.names, *(name for dimension in dimensions for name in dimension.attributes))
+        joined = lookup(joined, rows.select(*dimension.columns), [dimension.key], "left", origin=fact)
+    return joined
 
 
 def in_common_columns(dimension: Dimension) -> list[Column]:
@@ -67,7 +69,9 @@ def assign_keys(cleaned: DataFrame, dimension: Dimension, stored: DataFrame) ->
     matched = join_on(seen, known, attributes, "left").withColumn("is_new", F.isnull("dim_id"))
     numbered = with_row_number(matched, [F.desc("is_new"), "first_seq"], "arrival")
     next_id = numeric.select(or_zero(F.max(stored_id))).scalar() + F.col("arrival")
-    return materialize(numbered.select(*attributes, F.coalesce("dim_id", next_id).alias("dim_id"), "is_new", "listing_rows"))
+    return materialize(
+        numbered.select(*attributes, F.coalesce("dim_id", next_id).alias("dim_id"), "is_new", "listing_rows")
+    )
 
 
 def listed_keys(keys: Mapping[Dimension, DataFrame]) -> DataFrame:
@@ -82,4 +86,5 @@ def listed_keys(keys: Mapping[Dimension, DataFrame]) -> DataFrame:
 def attach_keys(cleaned: DataFrame, dimension: Dimension, keys: DataFrame) -> DataFrame:
     """Set each row's key for the dimension to its id in ``keys``, the result of :func:`assign_keys`."""
     ids = keys.select(*dimension.attributes, F.col("dim_id").cast("string").alias(dimension.key))
-    return join_on(cleaned.drop(dimension.key), ids, dimension.attributes, "left")
+    origin = cleaned.select("row_seq", *dimension.attributes)
+    return lookup(cleaned.drop(dimension.key), ids, dimension.attributes, "left", origin)

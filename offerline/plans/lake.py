@@ -23,7 +23,7 @@ from offerline.sources import csv
 from offerline.sources.cursors import Cursors
 from offerline.sources.landing import Landing
 from offerline.sources.tables import FolderTable, Table
-from offerline.streaming.feeds import await_feeds, batch_label, cached, start_feed
+from offerline.streaming.feeds import await_feeds, batch_label, start_feed
 
 TABLE_IMPORT_JOB = "db_to_lake"
 FROM_FILES = StructType([CSV_RECORD["file_name"], CSV_RECORD["line_no"], *LAKE])
@@ -58,7 +58,7 @@ def import_files(landing: Landing, lake: Lake) -> None:
 
     def store(batch: DataFrame) -> None:
         label = batch_label(batch)
-        with cached(landing.parse(batch)) as parsed:
+        with landing.parsed(batch) as parsed:
             lake.from_files.append_once(csv.sound_records(parsed), label)
             lake.quarantine.append_once(csv.rejected_records(parsed), label)
 

@@ -17,16 +17,7 @@ from offerline.operators import cleaning, enrichment, increments, messages, star
 from offerline.plans.queries import DEFAULT_LOAD_TIME
 from offerline.plans.staging import SHARES
 from offerline.plans.warehouse import NUMBERED_DIMENSIONS
-from offerline.schemas import (
-    LISTING,
-    MESSAGE_POSITION,
-    PACKAGE_MEASURES,
-    PRODUCT,
-    SELLER,
-    SERVICE,
-    SHIPPING,
-    Dimension,
-)
+from offerline.schemas import LISTING, MESSAGE_POSITION, PACKAGE_MEASURES, PRODUCT, SELLER, SERVICE, SHIPPING, Dimension
 from offerline.scratch import scratch_folder
 from offerline.sources.csv import CsvExport
 from offerline.sources.dataset import empty_table, read_table

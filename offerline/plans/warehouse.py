@@ -60,7 +60,9 @@ class Warehouse:
 
     def sales(self) -> DataFrame:
         """Every fact row with the attributes of its four keys."""
-        return with_attributes(self.fact.read(), {dimension: table.read() for dimension, table in self.dimensions.items()})
+        return with_attributes(
+            self.fact.read(), {dimension: table.read() for dimension, table in self.dimensions.items()}
+        )
 
     def key_usage(self) -> DataFrame:
         """Every row of the four dimensions in common columns, with the number of fact rows that use it."""

@@ -13,13 +13,15 @@ from offerline.functions.numbers import nan_to_null, number_from_digits, or_zero
 from offerline.functions.pricing import RANGE_SEPARATOR
 from offerline.operators.cleaning import REQUIRED_FIELDS, with_package_measures, with_price_bounds
 from offerline.operators.enrichment import assess
-from offerline.operators.merging import join_on
+from offerline.operators.joins import lookup
 from offerline.operators.star import in_common_columns
 from offerline.schemas import DIMENSIONS, LISTING, NUMBER, PACKAGE_MEASURES, TEXT
 from offerline.scratch import materialize
 
 # The problem that the lack of each required field is reported as.
-MISSING_FIELD_PROBLEMS = dict(zip(REQUIRED_FIELDS, ("no_origin", "no_destination", "no_price", "no_promotion"), strict=True))
+MISSING_FIELD_PROBLEMS = dict(
+    zip(REQUIRED_FIELDS, ("no_origin", "no_destination", "no_price", "no_promotion"), strict=True)
+)
 
 
 def _has_required_fields() -> Column:
@@ -130,4 +132,4 @@ def version_conflicts(cleaned: DataFrame) -> DataFrame:
         )
     )
     key = ["dimension", "dim_key"]
-    return join_on(distinct, distinct.groupBy(*key).agg(F.count("*").alias("versions")), key)
+    return lookup(distinct, distinct.groupBy(*key).agg(F.count("*").alias("versions")), key)

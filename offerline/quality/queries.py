@@ -13,7 +13,7 @@ from offerline.schemas import DIMENSIONS
 from offerline.scratch import scratch_folder
 from offerline.sources import csv
 from offerline.sources.dataset import read_table
-from offerline.sources.landing import LandedRecords
+from offerline.sources.landing import parse_landed
 from offerline.sources.tables import FolderTable
 
 
@@ -47,7 +47,7 @@ def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source rows that were staged more than once, and whether their copies disagree."""
-    landed = csv.sound_records(LandedRecords.parse(read_table(spark, data_dir, "landing_csv")))
+    landed = csv.sound_records(parse_landed(read_table(spark, data_dir, "landing_csv")))
     return repeated_rows(all_copies(landed, as_lake_rows(read_table(spark, data_dir, "staging_rows"))))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from offerline.functions.objects import json_outline, json_type
 from offerline.functions.times import shifted, utc_date, whole_seconds
+from offerline.operators.joins import lookup
 from offerline.operators.merging import latest_per_key
 from offerline.operators.messages import decode, payload_text
 from offerline.operators.ordered import max_before, with_running
@@ -33,24 +34,24 @@ def schema_drift(messages: DataFrame) -> DataFrame:
         .where("readable")
         .select(utc_date(F.col("sent_at")).alias("sent_date"), json_outline(payload_text()).alias("entries"))
     )
-    fields = outlined.select("sent_date", F.posexplode_outer(_last_of_each_name(F.col("entries"), F.col("entries.key"))))
+    fields = outlined.select(
+        "sent_date", F.posexplode_outer(_last_of_each_name(F.col("entries"), F.col("entries.key")))
+    )
     # Each message is also counted at its first field, or at its null row if it has none.
     counted = materialize(
-        fields.groupBy("sent_date", F.col("col.key").alias("field_name"), json_type(F.col("col.value")).alias("json_type"))
+        fields.groupBy(
+            "sent_date", F.col("col.key").alias("field_name"), json_type(F.col("col.value")).alias("json_type")
+        )
         .agg(F.count("*").alias("messages"), F.count_if(F.isnull("pos") | (F.col("pos") == 0)).alias("opened"))
     )
-    days = materialize(counted.groupBy("sent_date").agg(F.sum("opened").alias("readable")))
-    return (
-        counted.where(F.isnotnull("field_name"))
-        .join(days, "sent_date")
-        .select(
-            "sent_date",
-            "field_name",
-            "json_type",
-            F.col("field_name").isin(list(SOURCE_FIELDS)).alias("known_field"),
-            "messages",
-            (F.col("messages") / F.col("readable")).alias("message_share"),
-        )
+    days = counted.groupBy("sent_date").agg(F.sum("opened").alias("readable"))
+    return lookup(counted.where(F.isnotnull("field_name")), days, ["sent_date"]).select(
+        "sent_date",
+        "field_name",
+        "json_type",
+        F.col("field_name").isin(list(SOURCE_FIELDS)).alias("known_field"),
+        "messages",
+        (F.col("messages") / F.col("readable")).alias("message_share"),
     )
 
 

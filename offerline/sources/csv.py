@@ -77,7 +77,9 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
 
 
 def scan_files(
-    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType, required: Sequence[str] = (), **options: str
+    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType, required: Sequence[
+        str
+    ] = (), **options: str
 ) -> DataFrame:
     """Parse CSV files whose headers name the schema's fields in order; a wrong header is an error.
 
@@ -91,7 +93,9 @@ def scan_files(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         "_malformed",
-        F.explode(F.array(F.when(F.isnull("_malformed"), F.struct(*(f"`{name}`" for name in schema.names))))).alias("_fields"),
+        F.explode(
+            F.array(F.when(F.isnull("_malformed"), F.struct(*(f"`{name}`" for name in schema.names))))
+        ).alias("_fields"),
     )
     text = F.coalesce("_malformed", F.to_csv("_fields", DIALECT))
     return _typed(split, schema, required, text).drop("_malformed")

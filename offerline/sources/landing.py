@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, nullcontext
 from datetime import datetime
 from typing import Protocol
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerline.functions.times import format_load_time
 from offerline.schemas import CSV_RECORD, LAKE, STAGED
+from offerline.scratch import cached
 from offerline.sources import csv
 from offerline.sources.dataset import KEEP_OLD_FILES, empty_table, stream_parquet
 from offerline.sources.files import Folder, escape_glob
@@ -23,8 +25,8 @@ class Landing(Protocol):
     def arrivals(self) -> DataFrame:
         """A stream that delivers each landed file once."""
 
-    def parse(self, batch: DataFrame) -> DataFrame:
-        """A batch of arrivals as parsed records with the lake's fields."""
+    def parsed(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
+        """A batch of arrivals as parsed records with the lake's fields, which can be read twice at little cost."""
 
 
 class LandingFolder:
@@ -52,8 +54,8 @@ class LandingFolder:
         options = {"lineSep": csv.LINE_END, **KEEP_OLD_FILES}
         return csv.scan_files(self.spark.readStream, self._loads, LAKE, REQUIRED_FIELDS, **options)
 
-    def parse(self, batch: DataFrame) -> DataFrame:
-        return csv.with_line_numbers(batch)
+    def parsed(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
+        return nullcontext(csv.with_line_numbers(batch))
 
 
 class LandedRecords:
@@ -66,6 +68,10 @@ class LandedRecords:
     def arrivals(self) -> DataFrame:
         return stream_parquet(self.spark, self.path, CSV_RECORD)
 
-    @staticmethod
-    def parse(batch: DataFrame) -> DataFrame:
-        return csv.parse_records(batch, LAKE, REQUIRED_FIELDS)
+    def parsed(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
+        return cached(parse_landed(batch))
+
+
+def parse_landed(records: DataFrame) -> DataFrame:
+    """A table of landed CSV records as parsed records with the lake's fields."""
+    return csv.parse_records(records, LAKE, REQUIRED_FIELDS)

@@ -36,7 +36,7 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
 
 
 def open_store(spark: SparkSession, address: str) -> ServingStore:
-    """The store at ``cassandra://<catalog>/<keyspace>/<table>`` or ``elasticsearch://<nodes>/<index>``, or in a folder."""
+    """The store at ``cassandra://<catalog>/<keyspace>/<table>``, ``elasticsearch://<nodes>/<index>`` or a folder."""
     parts = urlsplit(address)
     match parts.scheme, [name for name in parts.path.split("/") if name]:
         case "cassandra", [keyspace, table]:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from offerline.operators.increments import after_cursor
-from offerline.operators.merging import join_on, latest_per_key, upsert
+from offerline.operators.joins import join_on
+from offerline.operators.merging import latest_per_key, upsert
 from offerline.schemas import FLAG
 from offerline.sources.commits import FULL, PARTIAL, Commits
 from offerline.sources.dataset import empty_table
@@ -204,4 +205,6 @@ class KeyedTable(_InFolder):
         return join_on(full, changed, self.keys, "left_anti").unionByName(current.select(*full.columns))
 
     def _load_changes(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        return self._load(paths, StructType([*schema, StructField("_commit", LongType()), StructField("_present", FLAG)]))
+        return self._load(
+            paths, StructType([*schema, StructField("_commit", LongType()), StructField("_present", FLAG)])
+        )

@@ -11,6 +11,7 @@ from offerline.functions.pricing import discount_percent
 from offerline.functions.times import shifted, whole_seconds
 from offerline.operators.cleaning import require
 from offerline.operators.enrichment import enrich_messages
+from offerline.operators.joins import lookup
 from offerline.operators.merging import latest_per_key
 from offerline.operators.messages import decode
 from offerline.operators.ordered import following, previous, with_running
@@ -35,7 +36,7 @@ class PriceDrops(RebuiltView):
 
     def apply(self, batch: DataFrame) -> None:
         earliest = self.earliest(self.record(batch), F.col("sent_at"))
-        known = self.log.read().join(earliest, "itemid")
+        known = lookup(self.log.read(), earliest, ["itemid"])
         is_settled = F.col("sent_at") < F.col("since")
         last_settled = latest_per_key(known.where(is_settled), ["itemid"], MESSAGE_ORDER)
         alerts = self._drops(known.where(~is_settled).unionByName(last_settled).drop("since"))

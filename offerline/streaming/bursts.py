@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from offerline.functions.identity import digest
 from offerline.functions.times import shifted, slot_start
 from offerline.operators.cleaning import require
+from offerline.operators.joins import lookup
 from offerline.operators.merging import latest_per_key
 from offerline.operators.messages import decode
 from offerline.schemas import MESSAGE_ORDER, MESSAGE_POSITION
@@ -62,9 +63,9 @@ class SellerSessions(_BurstView):
 
     def apply(self, batch: DataFrame) -> None:
         messages, stale = self.reopen(self.record(batch))
-        session_of_slot = self.slots(messages).select(self.subject, "slot", "first_sent")
+        session_of_slot = materialize(self.slots(messages).select(self.subject, "slot", "first_sent"))
         sessions = (
-            messages.join(session_of_slot, [self.subject, "slot"])
+            lookup(messages, session_of_slot, [self.subject, "slot"])
             .groupBy(*self.keys)
             .agg(
                 F.max("sent_at").alias("last_sent"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from offerline.functions.numbers import positive
 from offerline.operators.cleaning import require
 from offerline.operators.enrichment import enrich_messages
+from offerline.operators.joins import lookup
 from offerline.schemas import MESSAGE_ORDER, MESSAGE_POSITION
 from offerline.scratch import materialize
 from offerline.streaming.live import AggregatedView, LiveView
@@ -50,7 +51,9 @@ class HistoryComparison(LiveView):
 
     keys = MESSAGE_POSITION
 
-    def __init__(self, spark: SparkSession, path: str, fact: DataFrame, products: DataFrame, sellers: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, fact: DataFrame, products: DataFrame, sellers: DataFrame
+    ) -> None:
         super().__init__(spark, path)
         price = positive(F.col("min_promotionprice"))
         sightings = fact.select("itemid", price.alias("price"), F.lit(False).alias("known")).unionByName(
@@ -58,7 +61,9 @@ class HistoryComparison(LiveView):
         )
         # Summed up once, so that no batch has to go through the fact again.
         self.items = materialize(
-            sightings.groupBy("itemid").agg(
+            require(sightings, ["itemid"])
+            .groupBy("itemid")
+            .agg(
                 F.bool_or("known").alias("known_item"),
                 F.min("price").alias("history_low"),
                 F.max("price").alias("history_high"),
@@ -68,19 +73,18 @@ class HistoryComparison(LiveView):
 
     def changes(self, messages: DataFrame) -> DataFrame:
         ids = ("itemid", "seller_sellerid")
-        price, low, high = F.col("promotionprice_min"), F.col("history_low"), F.col("history_high")
+        return enrich_messages(messages, ids).select(
+            *MESSAGE_POSITION, *ids, F.col("promotionprice_min").alias("live_price")
+        )
+
+    def apply(self, batch: DataFrame) -> None:
+        offers = materialize(batch)
+        known = lookup(
+            lookup(offers, self.items, ["itemid"], "left"), self.sellers, ["seller_sellerid"], "left", offers
+        )
+        price, low, high = F.col("live_price"), F.col("history_low"), F.col("history_high")
         verdict = F.when(low.isNull(), "no_history").when(price < low, "below").when(price > high, "above")
-        return (
-            enrich_messages(messages, ids)
-            .join(self.items, "itemid", "left")
-            .join(self.sellers, "seller_sellerid", "left")
-            .select(
-                *MESSAGE_POSITION,
-                *ids,
-                price.alias("live_price"),
-                *(F.coalesce(flag, F.lit(False)).alias(flag) for flag in ("known_item", "known_seller")),
-                low,
-                high,
-                verdict.otherwise("within").alias("verdict"),
-            )
+        flags = (F.coalesce(flag, F.lit(False)).alias(flag) for flag in ("known_item", "known_seller"))
+        self.result.upsert(
+            known.select(*offers.columns, *flags, low, high, verdict.otherwise("within").alias("verdict"))
         )

@@ -144,7 +144,9 @@ class FrequentKeys(LiveView):
     reported_share = 0.0045
 
     def changes(self, messages: DataFrame) -> DataFrame:
-        by_kind = decode(messages, self.kinds.values()).select(*(F.col(name).alias(kind) for kind, name in self.kinds.items()))
+        by_kind = decode(messages, self.kinds.values()).select(
+            *(F.col(name).alias(kind) for kind, name in self.kinds.items())
+        )
         sightings = require(by_kind.unpivot([], list(self.kinds), "key_kind", "key_value"), ["key_value"])
         at_most = math.ceil(1 / (self.reported_share - 3.5 / self.tracked))
         commonest = F.call_function("approx_top_k", F.col("key_value"), F.lit(at_most), F.lit(self.tracked))

@@ -70,12 +70,3 @@ def batch_label(batch: DataFrame) -> str:
     """A name for the batch being handled: the same when it is replayed, and shared with no other."""
     context = batch.sparkSession.sparkContext
     return "-".join(context.getLocalProperty(name) for name in ("sql.streaming.queryId", "streaming.sql.batchId"))
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that one batch uses several times, and release them afterwards."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

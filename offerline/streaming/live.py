@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from offerline.operators.joins import lookup
 from offerline.schemas import MESSAGE_ORDER, MESSAGE_POSITION
 from offerline.scratch import materialize
 from offerline.sources.dataset import empty_table
@@ -110,7 +111,7 @@ class RebuiltView(LiveView):
         """The rows of the subjects in ``earliest`` whose ``time`` is at or after their subject's instant."""
         # The overall bound reaches the scan, which then skips the files that hold only older rows.
         recent = rows.where(F.col(time) >= earliest.select(F.min("since")).scalar())
-        return recent.join(earliest, self.subject).where(F.col(time) >= F.col("since")).select(*rows.columns)
+        return lookup(recent, earliest, [self.subject]).where(F.col(time) >= F.col("since")).select(*rows.columns)
 
     def stored_since(self, time: str, earliest: DataFrame) -> DataFrame | None:
         """:meth:`not_before` applied to the stored result, or None if there is none yet."""

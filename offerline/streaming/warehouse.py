@@ -56,7 +56,9 @@ class LiveWarehouse(LiveView):
 
     def read(self) -> DataFrame:
         """Every fact row with the attributes of its four keys."""
-        return with_attributes(self.result.read(), {dimension: table.read() for dimension, table in self.dimensions.items()})
+        return with_attributes(
+            self.result.read(), {dimension: table.read() for dimension, table in self.dimensions.items()}
+        )
 
     def _merge(self, versions: Mapping[Dimension, DataFrame]) -> None:
         steps = (

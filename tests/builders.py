@@ -40,7 +40,10 @@ TABLE_SCHEMAS = {
     "listing_csv": StructType([ROW_SEQ, *CSV_RECORD]),
     "listing_messages": MESSAGE,
     "staging_rows": StructType(
-        [StructField(field.name, LongType()) if field.name in ("itemid", "seller_storeid") else field for field in STAGED]
+        [
+            StructField(field.name, LongType()) if field.name in ("itemid", "seller_storeid") else field
+            for field in STAGED
+        ]
     ),
     "landing_csv": CSV_RECORD,
     "wh_fact": FACT,
@@ -158,7 +161,14 @@ _AWKWARD_VALUES = {
     "available": [True, True, False, None],
     "catid": ["7", "7", "7", "8", "", "É", None],
     "itemid": _ITEMS,
-    "packagedetail": [SOUND_LISTING["packagedetail"], "{'weight': 2, 'width': None}", "{'weight': '3'}", "{'weight':", "{}", None],
+    "packagedetail": [
+        SOUND_LISTING["packagedetail"],
+        "{'weight': 2, 'width': None}",
+        "{'weight': '3'}",
+        "{'weight':",
+        "{}",
+        None,
+    ],
     "reviews_averagestarrate": [5.0, 5.0, 4.5, 3.0, 0.0, math.nan, None],
     "reviews_count": [1.0, 12.0, 12.0, 4000.0, math.nan, None],
     "sales": ["0", "5", "5", "9", "40", "1,250", "2,000", " 7 ", "12.0", "1,000+", "sold", None],
@@ -175,8 +185,27 @@ _AWKWARD_VALUES = {
     "shippingto": ["South"] * 5 + ["East", "West, Far", "Süd", "", None],
     "shipping_id": ["1", "1", "2", "7", "", None],
     "sku_isbulk": [True, False, None],
-    "sku_price": ["20 - 30"] * 6 + ["21 - 25", "19 - 20", "0.01 - 900", "9e3 - 1", "0 - 0", "1 - 2 - 3", "5.50", "5d - 9d", None],
-    "sku_promotionprice": ["15 - 24"] * 3 + ["10 - 15", "9 - 30", "8.1 - 29", "16 - 40", "0 - 1", "-1 - 2", "3 - ", None],
+    "sku_price": ["20 - 30"] * 6 + [
+        "21 - 25",
+        "19 - 20",
+        "0.01 - 900",
+        "9e3 - 1",
+        "0 - 0",
+        "1 - 2 - 3",
+        "5.50",
+        "5d - 9d",
+        None,
+    ],
+    "sku_promotionprice": ["15 - 24"] * 3 + [
+        "10 - 15",
+        "9 - 30",
+        "8.1 - 29",
+        "16 - 40",
+        "0 - 1",
+        "-1 - 2",
+        "3 - ",
+        None,
+    ],
     "sku_quantity": [2.0, 3.0, 8.0, 9.0, -1.0, math.nan, None],
     "wishcount": [3.0, 3.0, 80.0, 0.0, math.nan, None],
 }
@@ -184,12 +213,16 @@ _AWKWARD_VALUES = {
 
 def _awkward_fields(chance: random.Random) -> dict:
     fields = {name: chance.choice(values) for name, values in _AWKWARD_VALUES.items()}
-    words = chance.sample(["Steel", "KETTLE", "Größe", "2l", "red", "новый", 'tea,"pot"', "a\\b\r\nc"], chance.randint(5, 7))
+    words = chance.sample(
+        ["Steel", "KETTLE", "Größe", "2l", "red", "новый", 'tea,"pot"', "a\\b\r\nc"], chance.randint(5, 7)
+    )
     listed = ["Colour: Red", "colour :RED", "Size: a:b", "Größe: XL", "Brand: X", "bare", "empty: "]
     return {
         **fields,
         "title": chance.choice([" ".join(words)] * 5 + ["Steel kettle"] * 3 + ["", "--", None]),
-        "images": chance.choice([str([f"{chance.randrange(90)}.jpg" for _ in range(2)])] * 4 + ["['none.jpg']", "[]", None]),
+        "images": chance.choice(
+            [str([f"{chance.randrange(90)}.jpg" for _ in range(2)])] * 4 + ["['none.jpg']", "[]", None]
+        ),
         "properties_list": chance.choice([str(chance.sample(listed, chance.randint(0, 6)))] * 9 + [None]),
     }
 
@@ -212,7 +245,9 @@ def awkward_messages(chance: random.Random, count: int = 500) -> list[dict]:
     repeated = [payload(), payload(available=False), b"not json", b"", None]
     sent = []
     for offset in chance.sample(range(count * 2), count):
-        minute = chance.choice([0, 600, 1410, 1440, 2880]) + chance.choice([0, 5, 10, 15.001, 45.001, 76, 360, chance.random() * 99])
+        minute = chance.choice([0, 600, 1410, 1440, 2880]) + chance.choice(
+            [0, 5, 10, 15.001, 45.001, 76, 360, chance.random() * 99]
+        )
         value = chance.choice(repeated) if chance.random() < 0.25 else payload(**_awkward_fields(chance))
         sent.append(message(offset // 2, value, minute, shard=offset % 2 * chance.choice([1, 2])))
     deliveries = sent + chance.choices(sent, k=count // 5) + sent[:1] * (count // 5)
@@ -235,13 +270,17 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     later = [listing(**_awkward_fields(chance)) for _ in range(120)]
 
     copies = [_awkward_staged(chance, chance.randrange(-5, 600)) for _ in range(500)]
-    copies += [staged_row(row_seq, current_datetime=text) for row_seq in (7, 999) for text in ("soon", "2025-02-30 00:00:00")]
+    copies += [
+        staged_row(row_seq, current_datetime=text) for row_seq in (7, 999) for text in ("soon", "2025-02-30 00:00:00")
+    ]
     staged = list({(row["row_seq"], row["current_datetime"]): row for row in copies}.values())
     landed = [*(_awkward_staged(chance, chance.randrange(550, 650)) for _ in range(150)), *staged[:30], *staged[-2:]]
     landed += [{**row, "title": "landed again"} for row in landed[:9]] + [{**staged[0], "row_seq": "1.5"}]
 
     filled = FACT.names[4:16]
-    fact = [{**row, **{name: row[name] or 0.0 for name in filled}, "itemid": chance.choice(_ITEMS)} for row in staged[:200]]
+    fact = [
+        {**row, **{name: row[name] or 0.0 for name in filled}, "itemid": chance.choice(_ITEMS)} for row in staged[:200]
+    ]
     dimensions = {
         f"wh_{dimension.name}": [
             *{row[dimension.key]: row for row in listings[:12] if row[dimension.key] not in (None, "2")}.values(),

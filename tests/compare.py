@@ -69,6 +69,9 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
 def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None:
     """The frame has the columns, types and rows of the statement's result."""
     result = connect(data_dir).sql(statement)
-    types = {name: SPARK_TYPES.get(str(kind), str(kind).lower()) for name, kind in zip(result.columns, result.types, strict=True)}
+    types = {
+        name: SPARK_TYPES.get(str(kind), str(kind).lower())
+        for name, kind in zip(result.columns, result.types, strict=True)
+    }
     assert dict(actual.dtypes) == types, f"columns differ in {set(actual.dtypes) ^ types.items()}"
     assert_same_records(records(actual), sql_records(data_dir, statement))

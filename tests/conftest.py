@@ -13,7 +13,9 @@ from offerline.scratch import scratch_scope
 from offerline.session import build_session
 from tests.builders import TABLE_SCHEMAS, awkward_tables, write_tables
 
-settings.register_profile("spark", max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+settings.register_profile(
+    "spark", max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck)
+)
 settings.load_profile("spark")
 
 

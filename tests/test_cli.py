@@ -40,7 +40,15 @@ def test_publish_serve_and_backfill(spark, listings, tmp_path):
 
 @pytest.mark.parametrize("view", ["catalog", "history-comparison", "tier-windows", "warehouse"])
 def test_follow(spark, awkward_data, tmp_path, view):
-    main(["follow", view, f"--topic={awkward_data}/listing_messages.parquet", f"--store={tmp_path}", f"--data={awkward_data}"])
+    main(
+        [
+            "follow",
+            view,
+            f"--topic={awkward_data}/listing_messages.parquet",
+            f"--store={tmp_path}",
+            f"--data={awkward_data}",
+        ]
+    )
     assert not KeyedTable(spark, f"{tmp_path}/result", LIVE_VIEWS[view].keys).read().isEmpty()
 
 

@@ -69,7 +69,9 @@ def test_an_export_keeps_any_text_for_this_reader_and_for_others(spark, tmp_path
     read_by_python = []
     for path in Path(export.location()).glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
-            read_by_python += [{**row, "row_seq": int(row["row_seq"])} for row in python_csv.DictReader(file, strict=True)]
+            read_by_python += [
+                {**row, "row_seq": int(row["row_seq"])} for row in python_csv.DictReader(file, strict=True)
+            ]
     assert_same_records(read_by_python, rows)
 
 

@@ -24,7 +24,25 @@ def check(spark):
 
 def test_numbers_are_finite_ascii_decimals(check):
     readable = {"5": 5, " -1.5 ": -1.5, "+.5": 0.5, "5.": 5, "1e3": 1000, "2E-2": 0.02, "007": 7, "1e308": 1e308}
-    unreadable = [None, "", " ", ".", "-", "5d", "5f", "0x1p3", "NaN", "Infinity", "1e999", "1e", "1 2", "１２", "5\n", "\t5", "1,5"]
+    unreadable = [
+        None,
+        "",
+        " ",
+        ".",
+        "-",
+        "5d",
+        "5f",
+        "0x1p3",
+        "NaN",
+        "Infinity",
+        "1e999",
+        "1e",
+        "1 2",
+        "１２",
+        "5\n",
+        "\t5",
+        "1,5",
+    ]
     check(numbers.to_number, {**readable, **dict.fromkeys(unreadable)})
 
 
@@ -33,7 +51,10 @@ def test_very_long_text_is_no_number(check):
 
 
 def test_integers_fit_64_bits(check):
-    check(numbers.to_integer, {"9223372036854775807": 2**63 - 1, "-4": -4, "9223372036854775808": None, "1.0": None, "": None})
+    check(
+        numbers.to_integer,
+        {"9223372036854775807": 2**63 - 1, "-4": -4, "9223372036854775808": None, "1.0": None, "": None},
+    )
 
 
 def test_flags_are_true_or_false_in_any_case(check):
@@ -41,7 +62,9 @@ def test_flags_are_true_or_false_in_any_case(check):
 
 
 def test_the_two_readings_of_sales(check):
-    check(numbers.number_from_digits, {"1,250": 1250, "1,000+": 1000, "12.0": 120, "1.2K": 12, "sold": None, "１２": None})
+    check(
+        numbers.number_from_digits, {"1,250": 1250, "1,000+": 1000, "12.0": 120, "1.2K": 12, "sold": None, "１２": None}
+    )
     check(numbers.number_without_commas, {"1,250": 1250, "1,000+": None, "12.0": 12, "1.2K": None, "sold": None})
 
 
@@ -101,7 +124,12 @@ def test_package_text_is_read_as_a_dictionary_literal(check):
         "{'weight': 1+2}",
         "{'weight': len('abc')}",
     ]
-    check(lambda value: objects.package_dimensions(value)["weight"], {**weights, **dict.fromkeys(weightless)})
+    check(lambda value: objects.package_dimensions(value)[0], {**weights, **dict.fromkeys(weightless)})
+
+
+def test_usual_and_unusual_package_texts_agree(check):
+    usual = "{'weight': None, 'length': 13, 'height': 6.5, 'width': 0}"
+    check(objects.package_dimensions, dict.fromkeys([usual, f" {usual}", usual.replace("'", '"')], [None, 13, 6.5, 0]))
 
 
 def test_stripping(check):
@@ -116,12 +144,21 @@ def test_list_entries_and_properties(check):
 
 
 def test_words(check):
-    check(text.words, {"Größe-XL, größe 2pcs\tНОВИНКА_x²": ["größe", "xl", "2pcs", "новинка", "x"], "--": [], None: None})
+    check(
+        text.words, {"Größe-XL, größe 2pcs\tНОВИНКА_x²": ["größe", "xl", "2pcs", "новинка", "x"], "--": [], None: None}
+    )
 
 
 def test_load_times_are_strict_and_in_utc(check, configure):
     configure({"spark.sql.session.timeZone": "America/New_York"})
-    invalid = ["2025-02-30 00:00:00", "2025-3-9 02:30:00", "2025-03-09 24:00:00", "2025-03-09T02:30:00", "2025-03-09", ""]
+    invalid = [
+        "2025-02-30 00:00:00",
+        "2025-3-9 02:30:00",
+        "2025-03-09 24:00:00",
+        "2025-03-09T02:30:00",
+        "2025-03-09",
+        "",
+    ]
     check(times.parse_load_time, {"2025-03-09 02:30:00": datetime(2025, 3, 9, 2, 30), **dict.fromkeys(invalid)})
     assert times.format_load_time(datetime(2025, 1, 1, tzinfo=timezone(timedelta(hours=2)))) == "2024-12-31 22:00:00"
 

@@ -79,10 +79,12 @@ def test_unusual_payloads(spark):
         '﻿{"title": "a"}',
         ' \n{"title" :NaN,"wishCount":\tNaN, "available":NaN}\r\n',
         '{"title": "NaN", "sales": "\\"NaN\\"", "images": "a\\": NaN", "catId": ": NaN", "itemId": NaN}',
-        '{"wishCount": "NaN", "sku_quantity": "3", "reviews_count": true, "available": "true", "sku_isBulk": 1, "title": "a"}',
+        '{"wishCount": "NaN", "sku_quantity": "3", "reviews_count": true, "title": "a"}',
+        '{"available": "true", "sku_isBulk": 1, "title": "a"}',
         '{"wishCount": {"title": "inner"}, "available": [{"title": "inner"}], "reviews_count": 2}',
         '{"wishCount": 1e999, "reviews_count": 123456789012345678901234567890, "sku_quantity": ""}',
-        '{"itemId": 123456789012345678901234567890123456789012345, "sales": 12.5, "title": {"a": [1, "b"]}, "catId": true}',
+        '{"itemId": 123456789012345678901234567890123456789012345}',
+        '{"sales": 12.5, "title": {"a": [1, "b"]}, "catId": true}',
         '{"Title": "other", "\\u0074itle": "caf\\u00e9 \\ud83d\\ude00", "extra": {"title": "inner"}}',
         '{"title": "first", "title": "last"}',
         json.dumps({"title": '\\"' * 20_000 + "NaN", "sales": math.nan, "wishCount": "x"}),
@@ -127,14 +129,23 @@ def test_published_messages_hold_every_listing_exactly(spark, sample_data):
 
 def test_drift_names_the_type_of_the_last_value_of_each_field(spark):
     texts = [
-        '{"title": 1, "title": "NaN", "sales": NaN, "\\u0061": "\\"NaN\\"", "b" : {"c": 1}, "d": ["e"], "f": false, "": null}',
+        '{"title": 1, "title": "NaN", "sales": NaN, "\\u0061": "\\"NaN\\"", '
+        '"b" : {"c": 1}, "d": ["e"], "f": false, "": null}',
         '{"title": "\\":", "sales": 1e999, "a": "true", "b": "{", "f": -0.5}',
         "{}",
         '{"cut": ',
     ]
     deliveries = [message(offset, text.encode()) for offset, text in enumerate(texts)] * 2
     rows = records(schema_drift(frame(spark, deliveries, "listing_messages")))
-    names = {str: "string", int: "number", float: "number", bool: "boolean", dict: "object", list: "array", object: "nan"}
+    names = {
+        str: "string",
+        int: "number",
+        float: "number",
+        bool: "boolean",
+        dict: "object",
+        list: "array",
+        object: "nan",
+    }
     expected = Counter(
         (name, names.get(type(value), "null"))
         for text in texts

@@ -71,11 +71,15 @@ def test_without_training_offers_nothing_is_predicted(spark):
     offers = offers_of(spark, listing(itemid="10"), listing(itemid="2", catid=None, sales=None, packagedetail=None))
     assert set(classify_offers(offers).select("predicted_catid", "confidence").collect()) == {(None, None)}
     assert set(estimate_sales(offers).select("predicted_sales").collect()) == {(None,)}
-    assert set(estimate_weights(offers).select("predicted_weight", "filled_weight").collect()) == {(None, 0.5), (None, None)}
+    assert set(
+        estimate_weights(offers).select("predicted_weight", "filled_weight").collect()
+    ) == {(None, 0.5), (None, None)}
 
 
 def test_one_training_offer_is_enough(spark):
-    offers = offers_of(spark, listing(itemid="2"), listing(itemid="10", title=None, properties_list=None, packagedetail=None))
+    offers = offers_of(
+        spark, listing(itemid="2"), listing(itemid="10", title=None, properties_list=None, packagedetail=None)
+    )
     assert set(classify_offers(offers).select("predicted_catid").collect()) == {("7",)}
     assert set(estimate_sales(offers).select("predicted_sales").collect()) == {(1250,)}
     assert set(estimate_weights(offers).select("filled_weight").collect()) == {(0.5,)}
@@ -122,14 +126,20 @@ def test_a_stockout_is_the_next_known_state_within_a_week(spark):
 
 
 def test_stockout_risk_does_not_look_ahead(spark, sample_data):
-    snapshots, past = daily_snapshots(read_table(spark, sample_data, "staging_rows")), F.col("snapshot_date") < "2025-04-01"
-    whole, cut = (stockout_risk(rows).where(held_out() & past) for rows in (snapshots, snapshots.where(past | ~held_out())))
+    snapshots, past = daily_snapshots(
+        read_table(spark, sample_data, "staging_rows")
+    ), F.col("snapshot_date") < "2025-04-01"
+    whole, cut = (
+        stockout_risk(rows).where(held_out() & past) for rows in (snapshots, snapshots.where(past | ~held_out()))
+    )
     assert sorted(whole.drop("ran_out").collect()) == sorted(cut.drop("ran_out").collect())
 
 
 def test_the_backtest_beats_repeating_the_previous_total(spark, larger_data):
     totals = defaultdict(list)
-    for row in sorted(sql_records(larger_data, definition("daily_item_snapshots")), key=lambda row: row["snapshot_date"]):
+    for row in sorted(
+        sql_records(larger_data, definition("daily_item_snapshots")), key=lambda row: row["snapshot_date"]
+    ):
         if (row["sales"] or 0) > 0:
             totals[row["itemid"]].append(row["sales"])
     rows = records(queries.forecast_item_sales(spark, larger_data))
@@ -159,7 +169,9 @@ def test_segments_are_tight_and_everyone_is_in_the_nearest(spark, request, data)
     rows = records(queries.seller_segments(spark, request.getfixturevalue(data)))
     assert all((row["segment"] is None) == any(row[name] is None for name in FEATURES) for row in rows)
     placed = [row for row in rows if row["segment"]]
-    points, segments = np.array([[row[name] for name in FEATURES] for row in placed]), np.array([row["segment"] for row in placed])
+    points, segments = np.array([[row[name] for name in FEATURES] for row in placed]), np.array(
+        [row["segment"] for row in placed]
+    )
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     means = np.array([points[segments == segment].mean(axis=0) for segment in (1, 2, 3, 4)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
@@ -184,7 +196,9 @@ def test_planted_fakes_rank_first_with_their_findings(spark, tmp_path):
     def honest(item, **changes):
         price, sales = chance.uniform(10, 30), chance.randint(100, 900)
         usual = {"sku_price": str(price), "sku_promotionprice": str(price * 0.8), "sales": str(sales)}
-        return listing(item, **{**usual, "itemid": str(item), "reviews_count": sales / 3, "wishcount": sales / 2, **changes})
+        return listing(
+            item, **{**usual, "itemid": str(item), "reviews_count": sales / 3, "wishcount": sales / 2, **changes}
+        )
 
     fakes = {
         "extreme_discount": honest(1, sku_price="30", sku_promotionprice="0.30"),
@@ -199,7 +213,9 @@ def test_planted_fakes_rank_first_with_their_findings(spark, tmp_path):
         item, price = int(row["itemid"]), float(row["sku_price"])
         for day in (0, 1):
             sales = 100.0 + day * (9000 if item == 4 else 2)
-            staged.append(staged_row(item * 2 + day, day, itemid=item, sales=sales, min_price=price / (9 if item == 5 else 1)))
+            staged.append(
+                staged_row(item * 2 + day, day, itemid=item, sales=sales, min_price=price / (9 if item == 5 else 1))
+            )
 
     ranked = records(queries.suspicious_listings(spark, write_tables(tmp_path, listings=listings, staging_rows=staged)))
     findings = {row["itemid"]: row["findings"].split(",") for row in ranked}
@@ -221,6 +237,10 @@ def test_substitutes_are_available_alike_and_best_first(spark, tmp_path):
         "unrelated": {"title": "Wool socks", "catid": "9"},
     }
     listings = [listing(place, itemid=item, **changes) for place, (item, changes) in enumerate(shelf.items())]
-    suggested = queries.recommend_substitutes(spark, write_tables(tmp_path, listings=listings)).orderBy("substitute_rank")
+    suggested = queries.recommend_substitutes(
+        spark, write_tables(tmp_path, listings=listings)
+    ).orderBy("substitute_rank")
     assert {row.itemid for row in suggested.collect()} == {"wanted", "also gone"}
-    assert [row.substitute_id for row in suggested.where("itemid = 'wanted'").collect()] == ["twin", "twin elsewhere", "similar"]
+    assert [
+        row.substitute_id for row in suggested.where("itemid = 'wanted'").collect()
+    ] == ["twin", "twin elsewhere", "similar"]

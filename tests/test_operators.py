@@ -17,7 +17,8 @@ from offerline.operators import ordered
 from offerline.operators.components import connected_components, linked_groups
 from offerline.operators.increments import after_cursor, paginate, route
 from offerline.operators.itemsets import frequent_combinations
-from offerline.operators.merging import fan_out_join, latest_per_key, upsert
+from offerline.operators.joins import fan_out_join, join_on, lookup
+from offerline.operators.merging import latest_per_key, upsert
 from offerline.operators.ranks import medians, quantiles
 from offerline.operators.similarity import similar_sets
 from tests.builders import frame
@@ -104,6 +105,21 @@ def test_fan_out_join_equals_a_plain_join_and_shares_out_a_crowded_key(skewed):
     assert max(per_task) < sum(per_task) / 3
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_a_salted_lookup_equals_a_plain_join_and_shares_out_the_hot_keys(spark, skewed, how):
+    table = frame(spark, [("hot", 1), ("hot", 2), (None, 3), ("key 1", 4), ("unused", 5)], "key string, found int")
+    joined = lookup(skewed, table, ["key"], how)
+    assert_same_rows(joined, join_on(skewed, table, ["key"], how))
+    per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 4
+
+
+def test_a_few_rows_are_looked_up_in_a_large_table(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 1000})
+    table = spark.range(100_000).withColumn("found", -F.col("id"))
+    assert sorted(lookup(spark.range(-1, 2), table, ["id"], "left").collect()) == [(-1, None), (0, 0), (1, -1)]
+
+
 def test_pages_resume_from_any_cursor(spark):
     rows = frame(spark, [(row_seq,) for row_seq in (-4, 0, 1, 7, 8, 30, 31)], "row_seq bigint")
     assert sorted(paginate(after_cursor(rows, -4), 4).collect()) == [
@@ -155,7 +171,9 @@ def test_similar_sets_are_all_found(spark, threshold):
             distinct.add(frozenset(kept + chance.sample(vocabulary, chance.randint(0, size // 4 + 1))))
     sets = sorted(map(sorted, distinct))
     similarity = {
-        (a, b): Fraction(len({*sets[a]} & {*sets[b]}), len({*sets[a], *sets[b]})) for a, b in combinations(range(len(sets)), 2)
+        (a, b): Fraction(
+            len({*sets[a]} & {*sets[b]}), len({*sets[a], *sets[b]})
+        ) for a, b in combinations(range(len(sets)), 2)
     }
     found = similar_sets(frame(spark, list(enumerate(sets)), "set_id bigint, words array<string>"), threshold).collect()
     assert sorted((min(a, b), max(a, b), value) for a, b, value in found) == [

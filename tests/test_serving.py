@@ -14,7 +14,7 @@ from offerline.sources.serving import CassandraTable
 from offerline.sources.tables import KeyedTable
 from offerline.sources.topic import KAFKA_COLUMNS, FolderTopic, from_kafka, to_kafka
 from offerline.streaming.serving import serve, start_serving
-from tests.builders import deliver, frame, listing, message, payload
+from tests.builders import deliver, frame, message, payload
 from tests.compare import assert_same_rows
 
 
@@ -38,7 +38,13 @@ def offsets(rows):
 
 
 def test_each_message_is_served_or_rejected_once(tmp_path, topic, stores, progress):
-    sent = [message(0, payload()), message(1, payload()), message(5, payload(sales="sold")), message(6, b"{"), message(9, None)]
+    sent = [
+        message(0, payload()),
+        message(1, payload()),
+        message(5, payload(sales="sold")),
+        message(6, b"{"),
+        message(9, None),
+    ]
     for _ in range(2):
         deliver(tmp_path / "topic", sent * 2)
         serve(topic, stores, progress)
@@ -119,7 +125,9 @@ def test_cassandra_definitions_are_valid_and_keyed_by_id(spark):
     table = open_store(spark, "cassandra://main/shop/listings")
     assert table == CassandraTable(spark, "shop", "listings", catalog="main")
     keyspace, definition = table.definitions(frame(spark, [], "id string, sales double").schema)
-    assert definition.endswith("`main`.`shop`.`listings` (`id` string, `sales` double) USING cassandra PARTITIONED BY (id)")
+    assert definition.endswith(
+        "`main`.`shop`.`listings` (`id` string, `sales` double) USING cassandra PARTITIONED BY (id)"
+    )
     for statement in (keyspace, definition):
         assert "IF NOT EXISTS" in statement
         spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
@@ -127,6 +135,10 @@ def test_cassandra_definitions_are_valid_and_keyed_by_id(spark):
 
 def test_search_documents_are_written_under_their_id(spark):
     options = open_store(spark, "elasticsearch://search.example:9200/product").writer_options()
-    assert (options["es.nodes"], options["es.resource"], options["es.mapping.id"]) == ("search.example:9200", "product", "id")
+    assert (
+        options["es.nodes"],
+        options["es.resource"],
+        options["es.mapping.id"],
+    ) == ("search.example:9200", "product", "id")
     with pytest.raises(ValueError, match="exactly one"):
         open_store(spark, "elasticsearch://search.example:9200")

@@ -88,7 +88,18 @@ def test_overlap_of_every_two_destinations(spark, data_dir):
 
 
 def test_overlap_of_large_assortments(spark, spread_out):
-    spans = {"a": (0, 300_000), "b": (100_000, 400_000), "copy of a": (0, 300_000), "far": (900_000, 950_000), "few": (5, 9)}
-    parts = [spark.range(*span).select(F.lit(name).alias("shippingto"), F.col("id").alias("itemid")) for name, span in spans.items()]
+    spans = {
+        "a": (0, 300_000),
+        "b": (100_000, 400_000),
+        "copy of a": (0, 300_000),
+        "far": (900_000, 950_000),
+        "few": (5, 9),
+    }
+    parts = [
+        spark.range(*span).select(F.lit(name).alias("shippingto"), F.col("id").alias("itemid"))
+        for name, span in spans.items()
+    ]
     cleaned = parts[0].union(parts[1]).union(parts[2]).union(parts[3]).union(parts[4])
-    assert_overlaps(records(sketches.assortment_overlap(cleaned)), {name: set(range(*span)) for name, span in spans.items()})
+    assert_overlaps(
+        records(sketches.assortment_overlap(cleaned)), {name: set(range(*span)) for name, span in spans.items()}
+    )

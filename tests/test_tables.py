@@ -57,7 +57,9 @@ def test_merge_overwrites_whole_rows_and_compares_keys_exactly(spark, table):
 @pytest.mark.parametrize("write", ["append", "replace"])
 def test_a_failed_write_changes_nothing(spark, table, write):
     table.append(spark.range(2).toDF("row_seq"))
-    failing = spark.range(100, numPartitions=4).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")))
+    failing = spark.range(100, numPartitions=4).select(
+        F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost"))
+    )
     with pytest.raises(FAILURES, match="lost"):
         getattr(table, write)(failing.toDF("row_seq"))
     assert content(table) == [(0,), (1,)]

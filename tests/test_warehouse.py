@@ -43,7 +43,11 @@ def test_a_second_load_merges_the_dimensions_and_replaces_the_fact(spark, wareho
 
     assert stored(warehouse, PRODUCT) == {"kept": "K", "emptied": None, "changed": "A"}
     assert fact_items(warehouse) == [None, "changed", "emptied"]
-    assert {row.itemid: row.title for row in warehouse.sales().collect()} == {None: None, "changed": "A", "emptied": None}
+    assert {row.itemid: row.title for row in warehouse.sales().collect()} == {
+        None: None,
+        "changed": "A",
+        "emptied": None,
+    }
     usage = warehouse.key_usage().where("dimension = 'product'")
     assert {row.dim_key: row.fact_rows for row in usage.collect()} == {"kept": 0, "emptied": 1, "changed": 1}
 
@@ -75,8 +79,16 @@ def test_ids_follow_first_appearance_and_stay_across_loads(spark, warehouse):
 
 
 def test_the_whole_load_from_csv_files(spark, warehouse, tmp_path):
-    listings = [listing(title="first"), listing(title=' last, "quoted"\nand broken '), listing(itemid="x", sku_price=None)]
-    lines = [csv_line(SOURCE_FIELDS), *(csv_line(row[name.lower()] for name in SOURCE_FIELDS) for row in listings), "short"]
+    listings = [
+        listing(title="first"),
+        listing(title=' last, "quoted"\nand broken '),
+        listing(itemid="x", sku_price=None),
+    ]
+    lines = [
+        csv_line(SOURCE_FIELDS),
+        *(csv_line(row[name.lower()] for name in SOURCE_FIELDS) for row in listings),
+        "short",
+    ]
     extract = tmp_path / "extract.csv"
     extract.write_text("\n".join(lines))
     export, quarantine = str(tmp_path / "export"), str(tmp_path / "quarantine")
