@@ -21,7 +21,7 @@ WEIGHTS = {
     "price_similarity": 0.15,
     "property_similarity": 0.1,
 }
-# How alike its title must be for an offer to be suggested although it is not known to share the category.
+# How alike its title must be for an offer to be suggested although it is filed in another category.
 MIN_TITLE_SIMILARITY = 0.2
 
 
@@ -75,13 +75,17 @@ def suggest_substitutes(offers: DataFrame, cleaned: DataFrame, places: int = 5)
         F.col("itemid").alias("substitute_id"), F.struct("*").alias("other")
     )
     price, other_price = F.col("price"), F.col("other.price")
+    same_category = F.col("catid") == F.col("other.catid")
     likeness = {
         "title_similarity": or_zero(jaccard(F.col("words"), F.col("other.words"))),
-        "same_category": F.coalesce(F.col("catid") == F.col("other.catid"), F.lit(False)),
+        "same_category": F.coalesce(same_category, F.lit(False)),
         "ships_there": F.isnotnull("ships_there"),
         "price_similarity": or_zero(F.least(price / other_price, other_price / price)),
         "property_similarity": or_zero(jaccard(F.col("properties"), F.col("other.properties"))),
     }
+    titles = F.col("title_similarity")
+    # Where a category is unknown, any common word has to do in its place.
+    is_related = F.coalesce(same_category, titles > 0) | (titles >= MIN_TITLE_SIMILARITY)
     reaches = routes.toDF("substitute_id", "shippingto").withColumn("ships_there", F.lit(True))
     scored = (
         _neighbours(described, routes)
@@ -89,7 +93,7 @@ def suggest_substitutes(offers: DataFrame, cleaned: DataFrame, places: int = 5)
         .join(described.where(~F.col("available")), "itemid")
         .join(reaches, ["substitute_id", "shippingto"], "left")
         .withColumns(likeness)
-        .where(F.col("same_category") | (F.col("title_similarity") >= MIN_TITLE_SIMILARITY))
+        .where(is_related)
         .withColumn("score", sum(weight * F.col(name).cast("double") for name, weight in WEIGHTS.items()))
     )
     return top_per_key(scored, ["itemid"], [F.desc("score"), F.asc("substitute_id")], places, "substitute_rank").select(
