@@ -83,6 +83,7 @@ def chained_price_index(snapshots: DataFrame) -> DataFrame:
             F.exp(or_zero(F.avg("change"))).alias("link_ratio"),
         )
     )
+    # By now there is one row per week, so a single window over all of them is small.
     return links.withColumn("price_index", 100 * F.product("link_ratio").over(Window.orderBy("week_start")))
 
 

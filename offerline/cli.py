@@ -9,44 +9,23 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from offerline.operators.cleaning import clean
-from offerline.operators.offers import latest_offers
 from offerline.plans.lake import Lake, daily_load
 from offerline.plans.publishing import backfill_index, publish
 from offerline.plans.staging import StagingArea
 from offerline.plans.warehouse import Warehouse, extract_listings, load_extract, parse_extract
 from offerline.registry import named_queries
-from offerline.schemas import DIMENSIONS
 from offerline.scratch import scratch_scope
 from offerline.session import build_session
 from offerline.sources.commits import Commits
-from offerline.sources.dataset import read_star, read_table
 from offerline.sources.jdbc import JdbcTable
 from offerline.sources.locations import open_database, open_store, open_topic
 from offerline.sources.tables import FolderTable, Table
-from offerline.streaming.alerts import PriceDrops, RestockWaits
-from offerline.streaming.bursts import MessagesWithoutRetries, SellerSessions
-from offerline.streaming.catalog import HistoryComparison, LiveCatalog
-from offerline.streaming.dashboards import CategoryWindows, FrequentKeys, TierWindows, TrendingItems
 from offerline.streaming.feeds import await_feeds
 from offerline.streaming.serving import VIEWS, serve
-from offerline.streaming.warehouse import LiveWarehouse
+from offerline.streaming.views import LIVE_VIEWS, open_view
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
-LIVE_VIEWS = {
-    "catalog": LiveCatalog,
-    "category-windows": CategoryWindows,
-    "frequent-keys": FrequentKeys,
-    "history-comparison": HistoryComparison,
-    "price-drops": PriceDrops,
-    "restock-waits": RestockWaits,
-    "seller-sessions": SellerSessions,
-    "tier-windows": TierWindows,
-    "trending-items": TrendingItems,
-    "warehouse": LiveWarehouse,
-    "without-retries": MessagesWithoutRetries,
-}
-
 
 def _listings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.format == "csv":
@@ -95,19 +74,7 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one live view current from the topic."""
-    kind = LIVE_VIEWS[args.view]
-    if kind is HistoryComparison:
-        if not args.data:
-            raise SystemExit("This view needs --data, the folder with the warehouse's tables.")
-        star = read_star(spark, args.data)
-        view = HistoryComparison(spark, args.store, star["fact"], star["product"], star["seller"])
-    else:
-        view = kind(spark, args.store)
-    if args.data and isinstance(view, LiveCatalog):
-        view.seed(latest_offers(read_table(spark, args.data, "listings")))
-    if args.data and isinstance(view, LiveWarehouse):
-        star = read_star(spark, args.data)
-        view.seed({dimension: star[dimension.name] for dimension in DIMENSIONS})
+    view = open_view(spark, args.view, args.store, args.data, args.horizon)
     await_feeds([view.start(open_topic(spark, args.topic), args.interval)])
 
 
@@ -178,6 +145,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("view", choices=LIVE_VIEWS)
     command.add_argument("--store", required=True, help="folder for the view and its progress")
     command.add_argument("--data", help="folder of tables with the history to start from or to compare with")
+    command.add_argument("--horizon", type=_seconds, help="seconds of delay beyond which a message may be ignored")
 
     command = add("query", _query)
     command.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")

@@ -7,12 +7,13 @@ path first, so that only unusual rows pay for the thorough one.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from offerline.functions.evaluation import with_value
 from offerline.schemas import FLAG, NUMBER, PACKAGE_KEYS, TEXT
 
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
@@ -38,11 +39,6 @@ _JSON_SPELLINGS = {
 }
 
 
-def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often ``use`` refers to it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def _sole_object(text: Column, schema: StructType, options: Mapping[str, str], harmless: Column) -> Column:
     """The fields of a text that is exactly one object, else null.
 
@@ -62,7 +58,7 @@ def _sole_object(text: Column, schema: StructType, options: Mapping[str, str], h
         StructType([StructField("wrapped_text", ArrayType(element)), StructField("failed", TEXT)]),
         {"columnNameOfCorruptRecord": "failed", "allowNonNumericNumbers": "false", **options},
     )
-    return _with_value(parsed, unwrap)
+    return with_value(parsed, unwrap)
 
 
 def json_object(text: Column, schema: StructType) -> Column:
@@ -74,7 +70,7 @@ def json_object(text: Column, schema: StructType) -> Column:
     def without_other_nan(usual: Column) -> Column:
         return F.when(usual.contains("NaN"), F.regexp_replace(usual, _NAN_ANYWHERE, "$1null")).otherwise(usual)
 
-    strict = _with_value(F.regexp_replace(text, _NAN_AFTER_NAME, '": null'), without_other_nan)
+    strict = with_value(F.regexp_replace(text, _NAN_AFTER_NAME, '": null'), without_other_nan)
     only_type_errors = text.rlike(_ONLY_VALID_STRINGS)
     return _sole_object(strict, schema, {"allowSingleQuotes": "false"}, only_type_errors)
 
@@ -116,5 +112,5 @@ def package_dimensions(text: Column) -> Column:
     )
 
     usual = F.regexp_extract_all(text, F.lit(": ([^,}]+)")).try_cast("array<double>")
-    parsed = _with_value(package, lambda measures: F.array(*(measures[key] for key in PACKAGE_KEYS)))
+    parsed = with_value(package, lambda measures: F.array(*(measures[key] for key in PACKAGE_KEYS)))
     return F.when(text.rlike(_USUAL_PACKAGE), usual).otherwise(parsed)

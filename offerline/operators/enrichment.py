@@ -11,6 +11,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerline.functions.evaluation import computed_once
 from offerline.functions.identity import stable_uuid
 from offerline.functions.numbers import finite, number_without_commas
 from offerline.functions.pricing import delivery_days, discount_percent, price_tier, range_bounds, stock_value
@@ -80,11 +81,10 @@ def assess(listings: DataFrame) -> DataFrame:
         promotion_min.alias("promotionprice_min"),
         promotion_max.alias("promotionprice_max"),
     )
-    # As generated columns, the numbers are not parsed again by each filter that tests them.
     return (
         listings.withColumnRenamed("sales", "sales_text")
-        .withColumn("_numbers", numbers)
-        .select("*", F.inline(F.array("_numbers")))
+        .withColumn("_numbers", computed_once(numbers))
+        .select("*", "_numbers.*")
         .drop("_numbers")
         .withColumn("reason", _rejection())
     )

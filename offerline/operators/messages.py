@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from offerline.functions.evaluation import computed_once
 from offerline.functions.numbers import finite
 from offerline.functions.objects import json_object
 from offerline.operators.cleaning import map_numbers
@@ -41,9 +42,7 @@ def decode(messages: DataFrame, fields: Collection[str] = tuple(SOURCE_NAMES)) -
     """
     wanted = [field for field in LISTING if field.name in fields]
     declared = StructType([StructField(SOURCE_NAMES[field.name], field.dataType) for field in wanted])
-    # Spark copies a projected expression into every later filter on it, but not a generated one.
-    # Passing the object through explode therefore keeps it at one parse per message.
-    parsed = messages.withColumn("_listing", F.explode(F.array(json_object(payload_text(), declared))))
+    parsed = messages.withColumn("_listing", computed_once(json_object(payload_text(), declared)))
     flat = parsed.select(
         *messages.columns,
         F.col("_listing").isNotNull().alias("readable"),

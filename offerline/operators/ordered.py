@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -101,11 +102,13 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     Without keys all rows are one group. Rows that tie in ``order`` share a slice and come in no
     particular order, so end it with a unique column or aggregate the ties first.
     """
+    if not keys:
+        return with_running(rows.withColumn("_group", F.lit(0)), ["_group"], order, **measures).drop("_group")
     sliced = _sliced(rows, [*keys, *order])
 
     # A group can only reach beyond one slice by being the first group of another.
     openers = sliced.where((F.col(_PLACE) == 0) & (F.col(_SLICE) > 0)).select(*keys)
-    spanning = join_on(sliced, F.broadcast(openers), keys, "left_semi") if keys else sliced
+    spanning = join_on(sliced, F.broadcast(openers), keys, "left_semi")
     summaries = spanning.groupBy(*keys, _SLICE).agg(
         *(measure.over_slice(measure.value).alias(name) for name, measure in measures.items())
     )
@@ -125,7 +128,7 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 def with_row_number(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps. Only one count per slice is brought together."""
     sliced = _sliced(rows, order)
-    earlier = or_zero(F.sum("count").over(_frame([], _SLICE, after=False)))
-    offsets = sliced.groupBy(_SLICE).count().select(_SLICE, earlier.alias("_earlier"))
-    number = F.col("_earlier") + F.col(_PLACE) + 1
-    return sliced.join(F.broadcast(offsets), _SLICE).select(*rows.columns, number.alias(name))
+    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
+    start = F.get(F.lit(list(starts)).cast("array<bigint>"), F.col(_SLICE))
+    return sliced.select(*rows.columns, (start + F.col(_PLACE)).alias(name))

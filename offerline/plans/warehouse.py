@@ -55,8 +55,11 @@ class Warehouse:
     @classmethod
     def in_database(cls, spark: SparkSession, database: Database) -> Warehouse:
         """A warehouse of the tables ProductDim, ShippingDim, ServiceDim, SellerDim and SalesFact."""
-        dimensions = {dimension: JdbcTable(spark, database, f"{dimension.name.title()}Dim") for dimension in DIMENSIONS}
-        return cls(dimensions, JdbcTable(spark, database, "SalesFact"))
+        dimensions = {
+            dimension: JdbcTable(spark, database, f"{dimension.name.title()}Dim", dimension.key)
+            for dimension in DIMENSIONS
+        }
+        return cls(dimensions, JdbcTable(spark, database, "SalesFact", "itemid"))
 
     def sales(self) -> DataFrame:
         """Every fact row with the attributes of its four keys."""

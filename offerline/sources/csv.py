@@ -15,6 +15,7 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
+from offerline.functions.evaluation import computed_once
 from offerline.functions.numbers import to_flag, to_integer, to_number
 from offerline.functions.times import parse_load_time
 from offerline.operators.ordered import with_row_number
@@ -39,12 +40,12 @@ _POSITIONS_PER_FILE = 10**11
 
 
 def _typed(split: DataFrame, schema: StructType, required: Sequence[str], text: Column) -> DataFrame:
-    """Turn ``_fields``, a struct of texts that is null for a malformed record, into parsed records."""
+    """Type the struct of texts in ``_fields``, and reject the records where a ``required`` column is null."""
     values = {}
     for field in schema:
         raw = F.col("_fields")[field.name]
         values[field.name] = _READERS[field.dataType](raw) if field.dataType in _READERS else raw
-    rejected = F.coalesce(*(F.when(F.isnull(name), text) for name in ("_fields", *required)))
+    rejected = F.coalesce(*(F.when(F.isnull(name), text) for name in required))
     return split.withColumns(values).withColumn("rejected_text", rejected).drop("_fields")
 
 
@@ -57,11 +58,14 @@ def parse_records(records: DataFrame, schema: StructType, required: Sequence[str
     text = F.col("line_text")
     well_formed = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
     # An empty field goes first, because the parser takes a byte order mark off the start of a task's input.
-    as_text = ", ".join(f"`{name}` string" for name in ("_padding", *schema.names))
-    fields = F.from_csv(F.when(well_formed, F.concat(F.lit(","), text)), as_text, _READING)
-    # Passing the fields through explode keeps later filters from parsing the record again.
-    split = records.where((F.col("line_no") > 0) & text.rlike(r"\S")).withColumn("_fields", F.explode(F.array(fields)))
-    return _typed(split, schema, required, text).drop("line_text")
+    padded = F.when(well_formed, F.concat(F.lit(","), text))
+    fields = F.from_csv("_padded", ", ".join(f"`{name}` string" for name in ("_padding", *schema.names)), _READING)
+    split = (
+        records.where((F.col("line_no") > 0) & text.rlike(r"\S"))
+        .withColumn("_padded", computed_once(padded))
+        .withColumn("_fields", computed_once(fields) if required else fields)
+    )
+    return _typed(split, schema, ["_padded", *required], text).drop("line_text", "_padded")
 
 
 def sound_records(parsed: DataFrame) -> DataFrame:
@@ -89,16 +93,15 @@ def scan_files(
     settings = {"header": "true", "enforceSchema": "false", "columnPruning": "false"}
     as_text = StructType([StructField(name, TEXT) for name in (*schema.names, "_malformed")])
     raw = reader.schema(as_text).options(**{**_READING, **settings, **options}, columnNameOfCorruptRecord="_malformed")
+    fields = F.when(F.isnull("_malformed"), F.struct(*(f"`{name}`" for name in schema.names)))
     split = raw.csv(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         "_malformed",
-        F.explode(
-            F.array(F.when(F.isnull("_malformed"), F.struct(*(f"`{name}`" for name in schema.names))))
-        ).alias("_fields"),
+        computed_once(fields).alias("_fields"),
     )
     text = F.coalesce("_malformed", F.to_csv("_fields", DIALECT))
-    return _typed(split, schema, required, text).drop("_malformed")
+    return _typed(split, schema, ["_fields", *required], text).drop("_malformed")
 
 
 def with_line_numbers(scanned: DataFrame) -> DataFrame:

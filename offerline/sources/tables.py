@@ -139,9 +139,10 @@ class DatedTable(_InFolder):
 class KeyedTable(_InFolder):
     """A table with one row per key, for streams that change a few keys at a time.
 
-    An upsert writes only the rows given, and repeating it changes nothing. Readers lay the
-    changes over the last full copy, which is rewritten after every ``compact_every`` upserts.
-    The row written last wins; if ``version`` names columns, the row that is greatest in them does.
+    An upsert writes only the rows given, and repeating it changes nothing. The row written
+    last wins; if ``version`` names columns, the row that is greatest in them does. Readers lay the
+    changes over the last full copy. That is rewritten after ``compact_after`` upserts, and ever more
+    rarely as the table ages, so that rewriting stays in proportion to what is written.
     """
 
     def __init__(
@@ -150,12 +151,12 @@ class KeyedTable(_InFolder):
         path: str,
         keys: Sequence[str],
         version: Sequence[str] = (),
-        compact_every: int = 64,
+        compact_after: int = 64,
     ) -> None:
         super().__init__(spark, path)
         self.keys = list(keys)
         self.version = list(version)
-        self.compact_every = compact_every
+        self.compact_after = compact_after
 
     def create(self, schema: StructType) -> None:
         """Make the folder if it is absent, and read as empty until rows arrive."""
@@ -169,7 +170,7 @@ class KeyedTable(_InFolder):
         if not live:
             self.commits.add(FULL, latest_per_key(rows, self.keys, self.version or self.keys).write.parquet)
             return
-        if len(live) > self.compact_every:
+        if len(live) > max(self.compact_after, live[0].number // 4):
             self.compact()
         changes = rows.withColumn("_present", F.lit(True))
         if replacing is not None:

@@ -9,18 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerline.operators.offers import latest_offers
-from offerline.schemas import DIMENSIONS, MESSAGE_POSITION
+from offerline.schemas import MESSAGE_POSITION
 from offerline.scratch import scratch_folder
-from offerline.sources.dataset import read_table, table_path
+from offerline.sources.dataset import table_path
 from offerline.sources.tables import KeyedTable
 from offerline.sources.topic import FolderTopic
-from offerline.streaming.alerts import PriceDrops, RestockWaits
-from offerline.streaming.bursts import MessagesWithoutRetries, SellerSessions
-from offerline.streaming.catalog import HistoryComparison, LiveCatalog
-from offerline.streaming.dashboards import CategoryWindows, FrequentKeys, TierWindows, TrendingItems
 from offerline.streaming.serving import serve
-from offerline.streaming.warehouse import LiveWarehouse
+from offerline.streaming.views import open_view
 
 
 def _topic(spark: SparkSession, data_dir: str) -> FolderTopic:
@@ -34,6 +29,10 @@ def _served(spark: SparkSession, data_dir: str, *kinds: str) -> list[DataFrame]:
     return [store.read() for store in stores.values()]
 
 
+def _followed(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
+    return open_view(spark, view, scratch_folder(spark), history=data_dir).catch_up(_topic(spark, data_dir))
+
+
 def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's archive: every message once, as it was sent."""
     (archive,) = _served(spark, data_dir, "archive")
@@ -82,60 +81,54 @@ def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star schema after the stream has been merged into the stored dimensions and an empty fact."""
-    warehouse = LiveWarehouse(spark, scratch_folder(spark))
-    warehouse.seed({dimension: read_table(spark, data_dir, f"wh_{dimension.name}") for dimension in DIMENSIONS})
-    return warehouse.catch_up(_topic(spark, data_dir))
+    return _followed(spark, data_dir, "warehouse")
 
 
 def stream_live_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per item, starting from the historical offers and updated by the stream."""
-    catalog = LiveCatalog(spark, scratch_folder(spark))
-    catalog.seed(latest_offers(read_table(spark, data_dir, "listings")))
-    return catalog.catch_up(_topic(spark, data_dir))
+    return _followed(spark, data_dir, "catalog")
 
 
 def stream_history_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live offer against the warehouse: new item or seller, and price outside the past range."""
-    history = (read_table(spark, data_dir, name) for name in ("wh_fact", "wh_product", "wh_seller"))
-    return HistoryComparison(spark, scratch_folder(spark), *history).catch_up(_topic(spark, data_dir))
+    return _followed(spark, data_dir, "history-comparison")
 
 
 def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that are no retry of an equal payload, with the number of retries after each."""
-    kept = MessagesWithoutRetries(spark, scratch_folder(spark)).catch_up(_topic(spark, data_dir))
-    return kept.drop("msg_key", "msg_value")
+    return _followed(spark, data_dir, "without-retries").drop("msg_key", "msg_value")
 
 
 def stream_seller_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's bursts of catalogue updates."""
-    return SellerSessions(spark, scratch_folder(spark)).catch_up(_topic(spark, data_dir))
+    return _followed(spark, data_dir, "seller-sessions")
 
 
 def stream_tier_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly offer counts, stock value, discount and delivery time per price tier."""
-    return TierWindows(spark, scratch_folder(spark)).catch_up(_topic(spark, data_dir))
+    return _followed(spark, data_dir, "tier-windows")
 
 
 def stream_category_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category over a sliding six hours: active items, lowest price and unavailable share."""
-    return CategoryWindows(spark, scratch_folder(spark)).catch_up(_topic(spark, data_dir))
+    return _followed(spark, data_dir, "category-windows")
 
 
 def stream_trending_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily top ten of the items whose sales rose most."""
-    return TrendingItems(spark, scratch_folder(spark)).catch_up(_topic(spark, data_dir))
+    return _followed(spark, data_dir, "trending-items")
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items and sellers behind about half a percent of the deliveries or more."""
-    return FrequentKeys(spark, scratch_folder(spark)).catch_up(_topic(spark, data_dir))
+    return _followed(spark, data_dir, "frequent-keys")
 
 
 def stream_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for promotion prices that fell by a tenth or more from one message to the next."""
-    return PriceDrops(spark, scratch_folder(spark)).catch_up(_topic(spark, data_dir))
+    return _followed(spark, data_dir, "price-drops")
 
 
 def stream_restock_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each out-of-stock message with the wait until the item was back, if that was within a day."""
-    return RestockWaits(spark, scratch_folder(spark)).catch_up(_topic(spark, data_dir))
+    return _followed(spark, data_dir, "restock-waits")

@@ -2,9 +2,10 @@
 
 import pytest
 
-from offerline.cli import LIVE_VIEWS, main
+from offerline.cli import main
 from offerline.plans.warehouse import Warehouse
 from offerline.sources.tables import FolderTable, KeyedTable
+from offerline.streaming.views import LIVE_VIEWS
 from tests.builders import listing, write_tables
 
 

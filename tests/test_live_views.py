@@ -8,44 +8,28 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from offerline.definitions import definition
-from offerline.operators.offers import latest_offers
-from offerline.schemas import DIMENSIONS
-from offerline.sources.dataset import read_star, read_table
 from offerline.sources.topic import FolderTopic
 from offerline.streaming.alerts import PriceDrops, RestockWaits
 from offerline.streaming.bursts import MessagesWithoutRetries, SellerSessions
-from offerline.streaming.catalog import HistoryComparison, LiveCatalog
-from offerline.streaming.dashboards import CategoryWindows, FrequentKeys, TierWindows, TrendingItems
-from offerline.streaming.warehouse import LiveWarehouse
+from offerline.streaming.dashboards import FrequentKeys, TierWindows, TrendingItems
+from offerline.streaming.views import open_view
 from tests.builders import awkward_tables, deliver, message, payload, write_tables
 from tests.compare import assert_matches_sql
 
 VIEWS = {
-    "stream_category_sliding": CategoryWindows,
-    "stream_drop_retries": MessagesWithoutRetries,
-    "stream_history_compare": HistoryComparison,
-    "stream_live_catalog": LiveCatalog,
-    "stream_price_drops": PriceDrops,
-    "stream_restock_waits": RestockWaits,
-    "stream_seller_sessions": SellerSessions,
-    "stream_tier_windows": TierWindows,
-    "stream_trending_items": TrendingItems,
-    "stream_warehouse_load": LiveWarehouse,
+    "stream_category_sliding": "category-windows",
+    "stream_drop_retries": "without-retries",
+    "stream_history_compare": "history-comparison",
+    "stream_live_catalog": "catalog",
+    "stream_price_drops": "price-drops",
+    "stream_restock_waits": "restock-waits",
+    "stream_seller_sessions": "seller-sessions",
+    "stream_tier_windows": "tier-windows",
+    "stream_trending_items": "trending-items",
+    "stream_warehouse_load": "warehouse",
 }
 
 
-def opened(kind, spark, path, data_dir):
-    star = read_star(spark, data_dir)
-    if kind is HistoryComparison:
-        return HistoryComparison(spark, path, star["fact"], star["product"], star["seller"])
-    view = kind(spark, path)
-    if kind is LiveCatalog:
-        view.seed(latest_offers(read_table(spark, data_dir, "listings")))
-    if kind is LiveWarehouse:
-        view.seed({dimension: star[dimension.name] for dimension in DIMENSIONS})
-    return view
-
-
 @pytest.fixture
 def topic(spark, tmp_path):
     (tmp_path / "topic").mkdir()
@@ -85,11 +69,21 @@ def test_the_view_is_right_after_every_batch(spark, tmp_path, topic, name):
         deliver(tmp_path / "topic", batch)
         if number in (0, 3):
             with pytest.raises(StreamingQueryException, match="stopped"):
-                stop_after_next_batch(opened(VIEWS[name], spark, str(tmp_path / "view"), data_dir)).catch_up(topic)
-        result = opened(VIEWS[name], spark, str(tmp_path / "view"), data_dir).catch_up(topic)
+                stop_after_next_batch(open_view(spark, VIEWS[name], str(tmp_path / "view"), data_dir)).catch_up(topic)
+        result = open_view(spark, VIEWS[name], str(tmp_path / "view"), data_dir).catch_up(topic)
         assert_matches_sql(result.drop("msg_key", "msg_value"), data_dir, definition(name))
 
 
+@pytest.mark.parametrize("name", ["stream_category_sliding", "stream_live_catalog", "stream_trending_items"])
+def test_a_horizon_beyond_every_delay_changes_nothing(spark, awkward_data, tmp_path, topic, name):
+    deliveries = awkward_tables(seed=1)["listing_messages"]
+    for batch in (deliveries[:300], deliveries[300:]):
+        deliver(tmp_path / "topic", batch)
+        view = open_view(spark, VIEWS[name], str(tmp_path / "view"), awkward_data, horizon=timedelta(days=3))
+        result = view.catch_up(topic)
+    assert_matches_sql(result, awkward_data, definition(name))
+
+
 def test_a_topic_without_any_file_gives_an_empty_view(spark, tmp_path, topic):
     assert SellerSessions(spark, str(tmp_path / "view")).catch_up(topic).isEmpty()
 

@@ -83,6 +83,14 @@ def test_the_unread_part_of_a_database_table_is_read_in_even_ranges(spark):
     assert max(per_task) < 30
 
 
+def test_a_database_table_with_text_keys_is_read_in_parallel(spark):
+    keys = [None, "", "x", "7 ", *map(str, range(400))]
+    table = JdbcTable(spark, in_process_database(), "ProductDim", split_by="itemid")
+    table.append(frame(spark, [(key,) for key in keys], "itemid string"))
+    assert sorted((row.itemid for row in table.read().collect()), key=str) == sorted(keys, key=str)
+    assert max(row[1] for row in table.read().groupBy(F.spark_partition_id()).count().collect()) < 100
+
+
 def test_logins_stay_out_of_logs():
     # A made-up password.
     assert "sesame" not in repr(Database("jdbc:example:;password=sesame", {"password": "sesame"}))
@@ -118,13 +126,13 @@ def test_one_date_is_replaced_and_read_alone(spark, tmp_path):
     assert all(str(tuesday) in path for path in reopened.read([tuesday]).inputFiles())
 
 
-@pytest.mark.parametrize("compact_every", [1, 64])
-def test_keyed_rows_are_overwritten_removed_and_restored(spark, tmp_path, compact_every):
+@pytest.mark.parametrize("compact_after", [1, 64])
+def test_keyed_rows_are_overwritten_removed_and_restored(spark, tmp_path, compact_after):
     def rows(*pairs):
         return frame(spark, pairs, "value int, key string")
 
     def reopened():
-        return KeyedTable(spark, str(tmp_path), ["key"], compact_every=compact_every)
+        return KeyedTable(spark, str(tmp_path), ["key"], compact_after=compact_after)
 
     reopened().upsert(rows((1, "a"), (1, "a"), (2, "b"), (3, None)))
     reopened().upsert(rows((4, None), (5, "c")))
@@ -135,11 +143,11 @@ def test_keyed_rows_are_overwritten_removed_and_restored(spark, tmp_path, compac
     table.upsert(rows((7, "b")))
     assert content(table) == [(4, None), (6, "a"), (7, "b")]
     assert table.last_upserted().collect() == [(7, "b")]
-    assert len(table.commits.live()) == min(4, compact_every + 1)
+    assert len(table.commits.live()) == min(4, compact_after + 1)
 
 
 def test_an_older_version_never_overwrites_a_newer_one(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], version=["version"], compact_every=2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], version=["version"], compact_after=2)
     for rows in ([("a", 5), ("b", None)], [("a", 3), ("b", 2)], [("b", 1)], [("a", 4), ("b", 1)]):
         table.upsert(frame(spark, rows, "key string, version int"))
     assert content(table) == [("a", 5), ("b", 2)]
