@@ -28,10 +28,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return top_per_key(rows, keys, [F.desc(name) for name in order], 1, "_recency").drop("_recency")
 
 
-def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The target after a merge: known keys overwritten whole, new ones added, the rest kept.
+def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """The target after a merge, in one shuffle: known keys overwritten whole, new ones added, the rest kept.
 
-    Each side must have one row per key. An update to null takes effect like any other.
+    Of a key's updates the one that is greatest in ``order`` counts. An update to null takes effect
+    like any other.
     """
-    both = target.withColumn("_update", F.lit(False)).unionByName(updates.withColumn("_update", F.lit(True)))
-    return latest_per_key(both, keys, ["_update"]).drop("_update")
+    marked = updates.withColumn("_update", F.lit(True))
+    both = target.withColumn("_update", F.lit(False)).unionByName(marked, allowMissingColumns=True)
+    return latest_per_key(both, keys, ["_update", *order]).select(*target.columns)

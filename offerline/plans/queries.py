@@ -172,6 +172,6 @@ def publish_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search index after it was filled from the historical listings by the real-time rules."""
-    index = KeyedTable(spark, scratch_folder(spark), ["id"])
+    index = KeyedTable(spark, scratch_folder(spark), ["id"], unique_input=True)
     backfill_index(read_table(spark, data_dir, "listings"), index)
     return index.read()

@@ -14,15 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerline.functions.numbers import or_zero
-from offerline.operators.cleaning import clean
-from offerline.operators.star import (
-    assign_keys,
-    attach_keys,
-    dimension_updates,
-    fact_rows,
-    in_common_columns,
-    with_attributes,
-)
+from offerline.operators.cleaning import clean, require
+from offerline.operators.star import assign_keys, attach_keys, fact_rows, in_common_columns, with_attributes
 from offerline.parallel import together
 from offerline.schemas import CSV_RECORD, DIMENSIONS, FACT, LISTING, SERVICE, SHIPPING, Dimension
 from offerline.scratch import materialize
@@ -77,8 +70,9 @@ class Warehouse:
 
 
 def merge_dimension(cleaned: DataFrame, dimension: Dimension, table: Table) -> None:
-    """Give each key in the listings its latest attributes, and leave the other stored keys alone."""
-    table.merge(dimension_updates(cleaned, dimension), [dimension.key])
+    """Give each key in the listings its latest attributes, so that A, B, A ends as A; leave other keys alone."""
+    updates = require(cleaned, [dimension.key]).select(*dimension.columns, "row_seq")
+    table.merge(updates, [dimension.key], order=["row_seq"])
 
 
 def refresh_fact(cleaned: DataFrame, table: Table) -> None:

@@ -37,8 +37,11 @@ class Table(Protocol):
     def replace(self, rows: DataFrame) -> None:
         """Make these the only rows. They may be computed from the table itself."""
 
-    def merge(self, updates: DataFrame, keys: Sequence[str]) -> None:
-        """Overwrite the rows of known keys and add those of new ones. Keys are unique and not null."""
+    def merge(self, updates: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> None:
+        """Overwrite the rows of known keys and add those of new ones. No key may be null.
+
+        ``order`` names further columns, which are not stored: of a key's updates the greatest in them counts.
+        """
 
 
 class _InFolder:
@@ -99,14 +102,16 @@ class FolderTable(_InFolder):
     def replace(self, rows: DataFrame) -> None:
         self.commits.add(FULL, self._conformed(rows).write.parquet)
 
-    def merge(self, updates: DataFrame, keys: Sequence[str]) -> None:
-        self.replace(upsert(self.read(), self._conformed(updates), keys) if self.exists() else updates)
+    def merge(self, updates: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> None:
+        stored = self.read() if self.exists() else updates.drop(*order).limit(0)
+        self.replace(upsert(stored, self._conformed(updates, *order), keys, order))
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
+    def _conformed(self, rows: DataFrame, *others: str) -> DataFrame:
         """The rows in the table's columns and types, so that a mismatch fails the write, not a later read."""
         if self.schema is None:
             return rows
-        return rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema))
+        typed = (f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema)
+        return rows.selectExpr(*typed, *others)
 
 
 class DatedTable(_InFolder):
@@ -143,6 +148,8 @@ class KeyedTable(_InFolder):
     last wins; if ``version`` names columns, the row that is greatest in them does. Readers lay the
     changes over the last full copy. That is rewritten after ``compact_after`` upserts, and ever more
     rarely as the table ages, so that rewriting stays in proportion to what is written.
+
+    ``unique_input`` promises that no single upsert holds a key twice, which saves it a shuffle.
     """
 
     def __init__(
@@ -152,11 +159,13 @@ class KeyedTable(_InFolder):
         keys: Sequence[str],
         version: Sequence[str] = (),
         compact_after: int = 64,
+        unique_input: bool = False,
     ) -> None:
         super().__init__(spark, path)
         self.keys = list(keys)
         self.version = list(version)
         self.compact_after = compact_after
+        self.unique_input = unique_input
 
     def create(self, schema: StructType) -> None:
         """Make the folder if it is absent, and read as empty until rows arrive."""
@@ -166,17 +175,18 @@ class KeyedTable(_InFolder):
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Store rows under their keys. Stored rows in ``replacing`` that get no successor are removed."""
         self.schema = rows.schema
+        if not self.unique_input:
+            rows = latest_per_key(rows, self.keys, self.version or self.keys)
         live = self.commits.live()
         if not live:
-            self.commits.add(FULL, latest_per_key(rows, self.keys, self.version or self.keys).write.parquet)
+            self.commits.add(FULL, rows.write.parquet)
             return
         if len(live) > max(self.compact_after, live[0].number // 4):
             self.compact()
         changes = rows.withColumn("_present", F.lit(True))
         if replacing is not None:
             removals = replacing.select(*self.keys, *self.version, F.lit(False).alias("_present"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = latest_per_key(changes, self.keys, ["_present", *self.version])
+            changes = latest_per_key(changes.unionByName(removals, allowMissingColumns=True), self.keys, ["_present"])
         number = F.lit(self.commits.next_number()).cast("bigint")
         self.commits.add(PARTIAL, changes.withColumn("_commit", number).write.parquet)
 

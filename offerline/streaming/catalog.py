@@ -78,7 +78,7 @@ class HistoryComparison(LiveView):
         )
 
     def apply(self, batch: DataFrame) -> None:
-        offers = materialize(batch)
+        offers = materialize(batch.distinct())
         known = lookup(
             lookup(offers, self.items, ["itemid"], "left"), self.sellers, ["seller_sellerid"], "left", offers
         )

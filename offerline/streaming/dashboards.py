@@ -56,7 +56,7 @@ class CategoryWindows(AggregatedView):
 
     def __init__(self, spark: SparkSession, path: str, horizon: timedelta | None = None) -> None:
         super().__init__(spark, path, horizon)
-        self.item_hours = KeyedTable(spark, f"{path}/item_hours", ("hour", "catid", "itemid"))
+        self.item_hours = KeyedTable(spark, f"{path}/item_hours", ("hour", "catid", "itemid"), unique_input=True)
 
     def changes(self, messages: DataFrame) -> DataFrame:
         fields = ("catid", "itemid", "available")
@@ -104,7 +104,7 @@ class TrendingItems(AggregatedView):
 
     def __init__(self, spark: SparkSession, path: str, horizon: timedelta | None = None) -> None:
         super().__init__(spark, path, horizon)
-        self.gains = KeyedTable(spark, f"{path}/gains", ("sent_date", "itemid"))
+        self.gains = KeyedTable(spark, f"{path}/gains", ("sent_date", "itemid"), unique_input=True)
 
     def changes(self, messages: DataFrame) -> DataFrame:
         offers = require(enrich_messages(messages, ["itemid"]), ["itemid"])

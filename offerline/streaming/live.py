@@ -35,11 +35,13 @@ class LiveView(ABC):
 
     # The columns that identify a row of the stored result.
     keys: tuple[str, ...]
+    # Whether a batch can yield a row more than once, as when copies of a message go straight through.
+    repeats_rows = False
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.result = KeyedTable(spark, f"{path}/result", self.keys)
+        self.result = KeyedTable(spark, f"{path}/result", self.keys, unique_input=not self.repeats_rows)
 
     @abstractmethod
     def changes(self, messages: DataFrame) -> DataFrame:

@@ -27,6 +27,7 @@ class LiveWarehouse(LiveView):
     """
 
     keys = tuple(FACT.names)
+    repeats_rows = True
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
