@@ -41,11 +41,9 @@ def offers_with_similar_titles(offers: DataFrame, threshold: Fraction = MIN_TITL
 
     a, b = (worded.drop("words").toDF(f"set_{side}", f"seller_{side}", f"offer_{side}") for side in "ab")
     # Within one title each two sellers would otherwise meet in both orders.
-    other_seller = (F.col("seller_a") < F.col("seller_b")) | (
-        (F.col("seller_a") > F.col("seller_b")) & (F.col("set_a") != F.col("set_b"))
-    )
+    in_order = (F.col("set_a") != F.col("set_b")) | (F.col("seller_a") < F.col("seller_b"))
     rivals = fan_out_join(fan_out_join(titles, a, ["set_a"]), b.select("set_b", "seller_b").distinct(), ["set_b"])
-    matches = fan_out_join(rivals.where(other_seller), b, ["set_b", "seller_b"])
+    matches = fan_out_join(rivals.where(in_order).where("seller_a != seller_b"), b, ["set_b", "seller_b"])
     first, second = F.least("offer_a", "offer_b"), F.greatest("offer_a", "offer_b")
     return matches.select(
         first["itemid"].alias("itemid_a"),

@@ -6,7 +6,9 @@ WITH shares AS (
     WHERE seller_sellerid IS NOT NULL AND sales > 0
     GROUP BY catid, seller_sellerid
 ), dominance AS (
-    SELECT catid, sum(share * share) AS concentration, first(seller_sellerid ORDER BY share DESC, seller_sellerid) AS top_seller
+    SELECT
+        catid, sum(share * share) AS concentration,
+        first(seller_sellerid ORDER BY share DESC, seller_sellerid) AS top_seller
     FROM shares
     GROUP BY catid
 ), sizes AS (

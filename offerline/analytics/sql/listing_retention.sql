@@ -1,7 +1,8 @@
 -- Each weekly cohort of new items in its own week and every later one.
 -- uses: daily_item_snapshots
 WITH weekly AS (
-    SELECT itemid, date_trunc('week', snapshot_date)::DATE AS monday, last(available ORDER BY snapshot_date) AS available
+    SELECT
+        itemid, date_trunc('week', snapshot_date)::DATE AS monday, last(available ORDER BY snapshot_date) AS available
     FROM daily_item_snapshots
     GROUP BY ALL
 ), expected AS (

@@ -4,7 +4,8 @@ WITH worded AS (
     SELECT *, count(*) OVER (PARTITION BY itemid) AS word_count
     FROM (
         SELECT DISTINCT
-            itemid, seller_sellerid, min_promotionprice, lower(unnest(regexp_extract_all(title, '[\p{L}\p{Nd}]+'))) AS word
+            itemid, seller_sellerid, min_promotionprice,
+            lower(unnest(regexp_extract_all(title, '[\p{L}\p{Nd}]+'))) AS word
         FROM current_offers
     )
 )

@@ -9,7 +9,8 @@ WITH measures AS (
     SELECT itemid, measure, amount
     FROM current_offers
     UNPIVOT (amount FOR measure IN (
-        min_promotionprice, reviews_averagestarrate, reviews_count, sales, seller_storerating, shippingoutdays, wishcount
+        min_promotionprice, reviews_averagestarrate, reviews_count, sales,
+        seller_storerating, shippingoutdays, wishcount
     ))
     WHERE amount > 0
 ), points AS (
@@ -25,6 +26,9 @@ SELECT
     measure_a, measure_b, count(x) AS item_count,
     CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS pearson,
     CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(rank_x, rank_y) END AS spearman
-FROM (SELECT a.measure AS measure_a, b.measure AS measure_b FROM measures AS a JOIN measures AS b ON a.measure < b.measure)
+FROM (
+    SELECT a.measure AS measure_a, b.measure AS measure_b
+    FROM measures AS a JOIN measures AS b ON a.measure < b.measure
+)
 LEFT JOIN points USING (measure_a, measure_b)
 GROUP BY measure_a, measure_b

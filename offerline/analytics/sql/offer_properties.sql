@@ -9,6 +9,9 @@ FROM (
         unnest(string_split(
             translate(properties_list, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ[]''"', 'abcdefghijklmnopqrstuvwxyz'), ','
         )) AS piece
-    FROM (SELECT *, count(*) OVER (PARTITION BY catid) AS category_items, count(*) OVER () AS all_items FROM current_offers)
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY catid) AS category_items, count(*) OVER () AS all_items
+        FROM current_offers
+    )
 )
 WHERE contains(piece, ':') AND facet_name <> '' AND facet_value <> ''

@@ -11,6 +11,7 @@ WITH RECURSIVE pictures AS (
 )
 SELECT
     itemid, family_id, count(*) OVER kin AS family_items, count(DISTINCT seller_sellerid) OVER kin AS family_sellers,
-    sum(sales) OVER kin AS family_units, min(min_promotionprice) FILTER (min_promotionprice > 0) OVER kin AS lowest_price
+    sum(sales) OVER kin AS family_units,
+    min(min_promotionprice) FILTER (min_promotionprice > 0) OVER kin AS lowest_price
 FROM current_offers JOIN (SELECT itemid, min(other) AS family_id FROM reached GROUP BY itemid) USING (itemid)
 WINDOW kin AS (PARTITION BY family_id)

@@ -1,7 +1,8 @@
 -- Each seller with the figures of all sellers that it can reach through shared companies and stores.
 WITH RECURSIVE accounts AS (
     SELECT DISTINCT
-        seller_sellerid, unnest(['company ' || nullif(seller_companyid, ''), 'store ' || nullif(seller_storeid, '')]) AS tie
+        seller_sellerid,
+        unnest(['company ' || nullif(seller_companyid, ''), 'store ' || nullif(seller_storeid, '')]) AS tie
     FROM listings
     WHERE seller_sellerid IS NOT NULL
 ), reached AS (

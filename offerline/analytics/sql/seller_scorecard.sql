@@ -21,5 +21,7 @@ WITH units AS (
     WHERE seller_sellerid IS NOT NULL
     GROUP BY ALL
 )
-SELECT figures.*, seller_storetitle, coalesce(units, 0) AS units_sold, rank() OVER (ORDER BY units_sold DESC) AS sales_rank
+SELECT
+    figures.*, seller_storetitle, coalesce(units, 0) AS units_sold,
+    rank() OVER (ORDER BY units_sold DESC) AS sales_rank
 FROM figures LEFT JOIN units USING (seller_sellerid) LEFT JOIN wh_seller USING (seller_sellerid)

@@ -1,7 +1,9 @@
 -- The product of the weekly geometric means of price changes.
 -- uses: daily_item_snapshots
 WITH prices AS (
-    SELECT itemid, date_trunc('week', snapshot_date)::DATE AS week_start, arg_max(min_promotionprice, snapshot_date) AS price
+    SELECT
+        itemid, date_trunc('week', snapshot_date)::DATE AS week_start,
+        arg_max(min_promotionprice, snapshot_date) AS price
     FROM daily_item_snapshots
     WHERE min_promotionprice > 0
     GROUP BY ALL

@@ -19,13 +19,16 @@ from offerline.session import build_session
 from offerline.sources.commits import Commits
 from offerline.sources.jdbc import JdbcTable
 from offerline.sources.locations import open_database, open_store, open_topic
-from offerline.sources.tables import FolderTable, Table
+from offerline.sources.tables import FolderTable, KeyedTable, Table
 from offerline.streaming.feeds import await_feeds
+from offerline.streaming.replay import replay
 from offerline.streaming.serving import VIEWS, serve
 from offerline.streaming.views import LIVE_VIEWS, open_view
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+STORE_HELP = "a cassandra:// or elasticsearch:// address, or a folder"
+
 
 def _listings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.format == "csv":
@@ -72,6 +75,11 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
     serve(open_topic(spark, args.topic), stores, args.progress, args.interval, args.namespace)
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Respell the prices and sales of rejected messages, and serve those that then pass."""
+    replay(KeyedTable(spark, args.rejects, ["id"]), open_store(spark, args.wide), open_store(spark, args.search))
+
+
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one live view current from the topic."""
     view = open_view(spark, args.view, args.store, args.data, args.horizon)
@@ -137,9 +145,12 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("serve", _serve, topic, running, named)
     command.add_argument("--progress", required=True, help="folder in which each feed saves its progress")
     for kind in VIEWS:
-        command.add_argument(
-            f"--{kind}", metavar="STORE", help="a cassandra:// or elasticsearch:// address, or a folder"
-        )
+        command.add_argument(f"--{kind}", metavar="STORE", help=STORE_HELP)
+
+    command = add("replay", _replay)
+    command.add_argument("--rejects", required=True, help="the folder in which the serving job keeps them")
+    for kind in ("wide", "search"):
+        command.add_argument(f"--{kind}", required=True, metavar="STORE", help=STORE_HELP)
 
     command = add("follow", _follow, topic, running)
     command.add_argument("view", choices=LIVE_VIEWS)

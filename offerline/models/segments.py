@@ -43,15 +43,17 @@ def segment_sellers(offers: DataFrame, segments: int = 4) -> DataFrame:
     """
     profiles = materialize(seller_profiles(offers))
     complete = require(profiles, FEATURES)
-    moments = complete.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
-    if not any(spread for _, spread in moments):
-        return profiles.withColumn("segment", F.when(F.forall(F.array(*FEATURES), F.isnotnull), 1))
+    moments = complete.agg(*(F.struct(F.avg(name), finite(F.stddev_pop(name))) for name in FEATURES)).first()
+    # A feature without a spread tells no sellers apart.
+    scaled = [(F.col(name) - mean) / spread for name, (mean, spread) in zip(FEATURES, moments, strict=True) if spread]
+    is_complete = F.forall(F.array(*FEATURES), F.isnotnull)
+    if not scaled:
+        return profiles.withColumn("segment", F.when(is_complete, 1))
 
-    scaled = [(F.col(name) - mean) / (spread or 1.0) for name, (mean, spread) in zip(FEATURES, moments, strict=True)]
     points = complete.select(array_to_vector(F.array(*scaled)).alias("features"))
     # MLlib fails if it cannot find as many different starting points as it was asked for.
     k = len(points.distinct().take(segments))
     starts = (partial(KMeans(k=k, initSteps=k, seed=seed, maxIter=50, tol=0.01).fit, points) for seed in range(STARTS))
     best = min(together(offers.sparkSession, *starts), key=lambda model: model.summary.trainingCost)
     centres = sorted((centre.tolist() for centre in best.clusterCenters()), reverse=True)
-    return profiles.withColumn("segment", _nearest(scaled, centres))
+    return profiles.withColumn("segment", F.when(is_complete, _nearest(scaled, centres)))

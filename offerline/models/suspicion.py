@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -71,10 +73,23 @@ def _contradictions() -> dict[str, Column]:
 
 
 def _usual(name: str, min_values: int) -> Column:
+    """A measure's median and robust standard deviation, or null if there are too few values to tell."""
     quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], 1000)
     deviation = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN, F.lit(MIN_DEVIATION))
-    limit = quartiles[1] + TOLERATED_DEVIATIONS * deviation
-    return F.when(F.count(name) >= min_values, F.struct(limit.alias("limit"), deviation.alias("deviation"))).alias(name)
+    usual = F.struct(quartiles[1].alias("median"), deviation.alias("deviation"))
+    return F.when(F.count(name) >= min_values, usual).alias(name)
+
+
+def _beyond_peers(measured: DataFrame, names: Collection[str]) -> DataFrame:
+    """Replace each named measure by the number of deviations by which it exceeds what is tolerated."""
+    in_category, overall = (F.struct(*(_usual(name, least) for name in names)) for least in (MIN_PEERS, 1))
+    peers = measured.groupBy("catid").agg(in_category.alias("category"))
+    peers = peers.withColumn("market", measured.select(overall).scalar())
+    excesses = {}
+    for name in names:
+        usual = F.coalesce(f"category.{name}", f"market.{name}")
+        excesses[name] = (F.col(name) - usual["median"]) / usual["deviation"] - TOLERATED_DEVIATIONS
+    return lookup(measured, materialize(peers), ["catid"]).withColumns(excesses)
 
 
 def rank_suspicious(offers: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -90,28 +105,12 @@ def rank_suspicious(offers: DataFrame, snapshots: DataFrame) -> DataFrame:
         .withColumns({**measures, **contradictions})
         .select(*shown, *measures, *contradictions)
     )
-    peers = materialize(
-        measured.groupBy("catid").agg(F.struct(*(_usual(name, MIN_PEERS) for name in measures)).alias("peers"))
-    )
-    market = measured.agg(*(_usual(name, 1) for name in measures)).first()
-
-    points = {name: F.col(name) for name in contradictions}
-    for name in measures:
-        limit, deviation = (
-            F.coalesce(
-                f"peers.{name}.{part}", F.lit(market[name] and market[name][part])
-            ) for part in ("limit", "deviation")
-        )
-        points[name] = (F.col(name) - limit) / deviation
-    capped = {name: F.least(or_zero(positive(value)), F.lit(MAX_POINTS)) for name, value in points.items()}
-    scored = (
-        lookup(measured, peers, ["catid"], "left")
-        .withColumns(capped)
-        .select(
-            *shown,
-            sum(map(F.col, capped)).alias("score"),
-            F.concat_ws(",", *(F.when(F.col(name) > 0, name) for name in capped)).alias("findings"),
-        )
+    findings = (*contradictions, *measures)
+    points = (F.least(or_zero(positive(F.col(name))), F.lit(MAX_POINTS)) for name in findings)
+    scored = _beyond_peers(measured, measures).select(
+        *shown,
+        sum(points).alias("score"),
+        F.concat_ws(",", *(F.when(F.col(name) > 0, name) for name in findings)).alias("findings"),
     )
     ranked = with_row_number(scored.where("score > 0"), [F.desc("score"), "itemid"], "suspicion_rank")
     return ranked.select("suspicion_rank", *scored.columns)

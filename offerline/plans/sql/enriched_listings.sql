@@ -9,7 +9,7 @@ WITH accepted AS (
             sku_bulk_quantity, sku_bulk_discount, shippingoutdays
         ),
         sales_without_commas AS sales,
-        CASE WHEN NOT isnan(COLUMNS('wishcount|^reviews_|^sku_bulk_|sku_quantity|shippingoutdays'))
+        CASE WHEN isfinite(COLUMNS('wishcount|^reviews_|^sku_bulk_|sku_quantity|shippingoutdays'))
             THEN COLUMNS('wishcount|^reviews_|^sku_bulk_|sku_quantity|shippingoutdays') ELSE 0
         END
     FROM parsed_listings

@@ -1,7 +1,8 @@
 -- Each listed route and service with its smallest stored id, or else the next free one.
 -- uses: clean_listings
 WITH seen AS (
-    SELECT 'shipping' AS dimension, shippingfrom AS attr_1, shippingto AS attr_2, min(row_seq) AS first_seq, count(*) AS n
+    SELECT
+        'shipping' AS dimension, shippingfrom AS attr_1, shippingto AS attr_2, min(row_seq) AS first_seq, count(*) AS n
     FROM clean_listings GROUP BY ALL
     UNION ALL
     SELECT 'service', service_title, service_desc, min(row_seq), count(*) FROM clean_listings GROUP BY ALL

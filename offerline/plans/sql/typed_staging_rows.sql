@@ -4,8 +4,8 @@ SELECT
     shippingfrom, shippingto, shipping_id, sku_isbulk, title,
     itemid::VARCHAR AS itemid,
     seller_storeid::VARCHAR AS seller_storeid,
-    CASE WHEN NOT isnan(COLUMNS('^(reviews|min|max|package|sku_bulk)_|sales|storerating|outdays|sku_quantity|wishcount'))
-        THEN COLUMNS('^(reviews|min|max|package|sku_bulk)_|sales|storerating|outdays|sku_quantity|wishcount')
+    CASE WHEN NOT isnan(COLUMNS('^(reviews|min|max|package|sku_bulk)_|sales|rating|outdays|quantity|wishcount'))
+        THEN COLUMNS('^(reviews|min|max|package|sku_bulk)_|sales|rating|outdays|quantity|wishcount')
     END,
     CASE WHEN regexp_full_match(current_datetime, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
         THEN try_strptime(current_datetime, '%Y-%m-%d %H:%M:%S')

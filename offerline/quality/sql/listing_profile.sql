@@ -1,11 +1,17 @@
 -- Missing, empty and distinct values, skew and length of each listing field.
 WITH cells AS (
-    FROM (SELECT {'type': typeof(COLUMNS(* EXCLUDE row_seq)), 'text': COLUMNS(* EXCLUDE row_seq)::VARCHAR} FROM listings)
+    FROM (
+        SELECT {'type': typeof(COLUMNS(* EXCLUDE row_seq)), 'text': COLUMNS(* EXCLUDE row_seq)::VARCHAR}
+        FROM listings
+    )
     UNPIVOT (cell FOR column_name IN (COLUMNS(*)))
 ), counted AS (
     SELECT
         column_name, cell.type = 'VARCHAR' AS is_text,
-        CASE WHEN cell.type = 'DOUBLE' THEN nullif(cell.text, 'nan') ELSE cell.text END AS content, count(*) AS n
+        CASE WHEN cell.type = 'DOUBLE' THEN nullif((TRY_CAST(cell.text AS DOUBLE) + 0)::VARCHAR, 'nan')
+            ELSE cell.text
+        END AS content,
+        count(*) AS n
     FROM cells
     GROUP BY ALL
 )

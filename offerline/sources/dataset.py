@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 from offerline.schemas import DIMENSIONS
 from offerline.sources.files import Folder, escape_glob
 
-# By default a file stream skips files that are a week older than the newest it has seen.
-KEEP_OLD_FILES = {"maxFileAge": "36500d"}
+# A long backlog is worked off in batches of this many bytes, so that a failure repeats only one of them.
+BATCH_BYTES = 256 * 2**30
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,6 +28,15 @@ def read_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, f"wh_{name}") for name in names}
 
 
+def file_stream_options(**options: str) -> dict[str, str]:
+    """The given options of a file stream, with defaults that suit a large archive."""
+    # Spark would skip the files that are a week older than the newest it has seen.
+    defaults = {"maxFileAge": "36500d"}
+    if "maxFilesPerTrigger" not in options:
+        defaults["maxBytesPerTrigger"] = str(BATCH_BYTES)
+    return {**defaults, **options}
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
     """The Parquet files at a path, present and future, as a stream."""
     pattern = escape_glob(path)
@@ -35,7 +44,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
         parent, separator, name = pattern.rpartition("/")
         pattern = f"{parent}{separator}{{{name}}}"
-    return spark.readStream.schema(schema).options(**{**KEEP_OLD_FILES, **options}).parquet(pattern)
+    return spark.readStream.schema(schema).options(**file_stream_options(**options)).parquet(pattern)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -12,7 +12,7 @@ from offerline.functions.times import format_load_time
 from offerline.schemas import CSV_RECORD, LAKE, STAGED
 from offerline.scratch import cached
 from offerline.sources import csv
-from offerline.sources.dataset import KEEP_OLD_FILES, empty_table, stream_parquet
+from offerline.sources.dataset import empty_table, file_stream_options, stream_parquet
 from offerline.sources.files import Folder, escape_glob
 
 # Without these a record cannot be matched with, or ranked among, the other copies of its row.
@@ -51,7 +51,7 @@ class LandingFolder:
         return csv.read_csv(self.spark, self._loads, STAGED)
 
     def arrivals(self) -> DataFrame:
-        options = {"lineSep": csv.LINE_END, **KEEP_OLD_FILES}
+        options = file_stream_options(lineSep=csv.LINE_END)
         return csv.scan_files(self.spark.readStream, self._loads, LAKE, REQUIRED_FIELDS, **options)
 
     def parsed(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:

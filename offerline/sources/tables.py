@@ -190,6 +190,10 @@ class KeyedTable(_InFolder):
         number = F.lit(self.commits.next_number()).cast("bigint")
         self.commits.add(PARTIAL, changes.withColumn("_commit", number).write.parquet)
 
+    def remove(self, rows: DataFrame) -> None:
+        """Remove the stored rows that have these rows' keys."""
+        self.upsert(self.read().limit(0), replacing=rows)
+
     def last_upserted(self) -> DataFrame:
         """The rows that the latest upsert stored, one per key. Call it before any compaction."""
         last = self.commits.live()[-1]

@@ -81,7 +81,7 @@ def to_kafka(encoded: DataFrame) -> DataFrame:
 class FolderTopic:
     """A :class:`Topic` kept as Parquet files, for archives, replays and work without a broker.
 
-    ``options`` go to Spark's file stream; ``maxBytesPerTrigger`` works off a backlog in parts.
+    ``options`` go to Spark's file stream; ``maxBytesPerTrigger``, for one, sets the size of a batch.
     """
 
     spark: SparkSession

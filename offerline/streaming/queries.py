@@ -14,6 +14,7 @@ from offerline.scratch import scratch_folder
 from offerline.sources.dataset import table_path
 from offerline.sources.tables import KeyedTable
 from offerline.sources.topic import FolderTopic
+from offerline.streaming.replay import replay
 from offerline.streaming.serving import serve
 from offerline.streaming.views import open_view
 
@@ -22,11 +23,16 @@ def _topic(spark: SparkSession, data_dir: str) -> FolderTopic:
     return FolderTopic(spark, table_path(data_dir, "listing_messages"))
 
 
-def _served(spark: SparkSession, data_dir: str, *kinds: str) -> list[DataFrame]:
+def _filled_stores(spark: SparkSession, data_dir: str, *kinds: str) -> list[KeyedTable]:
     folder = scratch_folder(spark)
     stores = {kind: KeyedTable(spark, f"{folder}/{kind}", ["id"]) for kind in kinds}
     serve(_topic(spark, data_dir), stores, f"{folder}/progress")
-    return [store.read() for store in stores.values()]
+    return list(stores.values())
+
+
+def _served(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    (store,) = _filled_stores(spark, data_dir, kind)
+    return store.read()
 
 
 def _followed(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
@@ -35,37 +41,32 @@ def _followed(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
 
 def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's archive: every message once, as it was sent."""
-    (archive,) = _served(spark, data_dir, "archive")
-    return archive.drop("id")
+    return _served(spark, data_dir, "archive").drop("id")
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as the 32 typed listing fields, with the unreadable ones marked."""
-    (decoded,) = _served(spark, data_dir, "decoded")
-    return decoded.drop("id")
+    return _served(spark, data_dir, "decoded").drop("id")
 
 
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted message with all its fields and all the figures derived from them."""
-    (enriched,) = _served(spark, data_dir, "enriched")
-    return enriched
+    return _served(spark, data_dir, "enriched")
 
 
 def stream_wide_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide-row table: each accepted message as a flat record with its text uncleaned."""
-    (wide,) = _served(spark, data_dir, "wide")
-    return wide
+    return _served(spark, data_dir, "wide")
 
 
 def stream_search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search index: each accepted message with stock value, discount, price tier and delivery days."""
-    (search,) = _served(spark, data_dir, "search")
-    return search
+    return _served(spark, data_dir, "search")
 
 
 def stream_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed both serving stores, and show what each holds under every id."""
-    wide, search = _served(spark, data_dir, "wide", "search")
+    wide, search = (store.read() for store in _filled_stores(spark, data_dir, "wide", "search"))
     key = [*MESSAGE_POSITION, "id"]
     raw = wide.select(*key, "itemid", "title", "sku_price", F.col("seller_storetitle").alias("raw_storetitle"))
     derived = ("seller_storetitle", "total_price", "discount_percentage", "price_category", "shipping_duration")
@@ -74,11 +75,18 @@ def stream_serving(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the real-time rules drop, each with its reason."""
-    (rejects,) = _served(spark, data_dir, "rejects")
+    rejects = _served(spark, data_dir, "rejects")
     size = F.octet_length("msg_value").cast("bigint").alias("payload_bytes")
     return rejects.select(*MESSAGE_POSITION, "sent_at", "itemid", "reason", size)
 
 
+def stream_rejects_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search index after the rejected messages whose prices or sales could be respelled were served too."""
+    rejects, wide, search = _filled_stores(spark, data_dir, "rejects", "wide", "search")
+    replay(rejects, wide, search)
+    return search.read()
+
+
 def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The star schema after the stream has been merged into the stored dimensions and an empty fact."""
     return _followed(spark, data_dir, "warehouse")

@@ -20,7 +20,9 @@ WITH looked_up AS (
             list_transform(fields, lambda field: TRY_CAST(field::VARCHAR AS DOUBLE)),
             lambda number: CASE WHEN isfinite(number) THEN number END
         ) AS numbers,
-        list_transform(fields, lambda field: CASE field::VARCHAR WHEN 'true' THEN true WHEN 'false' THEN false END) AS flags
+        list_transform(
+            fields, lambda field: CASE field::VARCHAR WHEN 'true' THEN true WHEN 'false' THEN false END
+        ) AS flags
     FROM looked_up
 )
 SELECT

@@ -31,10 +31,11 @@ def test_daily_load(spark, listings, tmp_path):
     assert FolderTable(spark, f"{tmp_path}/daily/warehouse").read().count() == 2
 
 
-def test_publish_serve_and_backfill(spark, listings, tmp_path):
+def test_publish_serve_replay_and_backfill(spark, listings, tmp_path):
     topic, search = f"--topic={tmp_path}/topic", f"--search={tmp_path}/search"
     main(["publish", listings, topic])
     main(["serve", topic, search, f"--rejects={tmp_path}/rejects", f"--progress={tmp_path}/progress"])
+    main(["replay", search, f"--rejects={tmp_path}/rejects", f"--wide={tmp_path}/wide"])
     main(["backfill", listings, search])
     assert [KeyedTable(spark, f"{tmp_path}/{name}", ["id"]).read().count() for name in ("search", "rejects")] == [4, 1]
 

@@ -13,6 +13,7 @@ from offerline.sources.locations import open_store, open_topic
 from offerline.sources.serving import CassandraTable
 from offerline.sources.tables import KeyedTable
 from offerline.sources.topic import KAFKA_COLUMNS, FolderTopic, from_kafka, to_kafka
+from offerline.streaming.replay import replay
 from offerline.streaming.serving import serve, start_serving
 from tests.builders import deliver, frame, message, payload
 from tests.compare import assert_same_rows
@@ -95,6 +96,25 @@ def test_a_new_namespace_gives_a_recreated_topic_new_ids(tmp_path, topic, stores
     assert offsets(stores["wide"].read()) == [0, 0]
 
 
+def test_replay_serves_what_can_be_respelled_and_keeps_the_rest(tmp_path, topic, stores, progress):
+    repaired = {"5.50": (5.5, 5.5), "1-2": (1, 2), "$3 – $1,004.50": (3, 1004.5), "2e1 - 3e1": (20, 30)}
+    hopeless = [{"sku_price": price} for price in ("1,5 - 2,5", "ask - seller", "3 - ", None)] + [{"sales": "1.2K"}]
+    sent = [{"sku_price": price, "sales": "1,000+"} for price in repaired] + hopeless
+    deliver(tmp_path / "topic", [message(offset, payload(**fields)) for offset, fields in enumerate(sent)])
+    serve(topic, stores, progress)
+    ids = stores["rejects"].read().select("msg_offset", "id").where("msg_offset < 4")
+
+    with pytest.raises(ConnectionError):
+        replay(stores["rejects"], stores["wide"], Mock(**{"upsert.side_effect": ConnectionError}))
+    for _ in range(2):
+        replay(stores["rejects"], stores["wide"], stores["search"])
+
+    documents = stores["search"].read().orderBy("msg_offset").select("price_min", "price_max", "sales").collect()
+    assert documents == [(*bounds, 1000) for bounds in repaired.values()]
+    assert_same_rows(stores["wide"].read().select("msg_offset", "id"), ids)
+    assert offsets(stores["rejects"].read()) == [4, 5, 6, 7, 8]
+
+
 def test_backfill_equals_publishing_and_serving(spark, awkward_data, tmp_path, topic, stores, progress):
     listings, index = read_table(spark, awkward_data, "listings"), KeyedTable(spark, str(tmp_path / "index"), ["id"])
     for _ in range(2):
