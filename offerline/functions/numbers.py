@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's casts also accept text such as '5d', '0x1p3' and 'NaN', so the shape is checked first.
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+# Text that a cast cannot misread: it has no letters, and too few digits to overflow.
+_PLAIN = r"\A[0-9.-]{0,300}\z"
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 
 
@@ -19,8 +22,7 @@ def nan_to_null(value: Column) -> Column:
 
 def finite(value: Column) -> Column:
     """The value, or null if it is NaN or infinite."""
-    # The remainder leaves finite values alone and makes the others NaN, in one evaluation of the value.
-    return nan_to_null(value % math.inf)
+    return F.when(F.abs(value) < math.inf, value)
 
 
 def positive(value: Column) -> Column:
@@ -33,9 +35,23 @@ def or_zero(value: Column) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def _finite_cast(text: Column) -> Column:
+    # The remainder leaves finite values alone and makes the others NaN. Unlike a comparison, it
+    # mentions the cast only once, so the text is not parsed a second time.
+    return nan_to_null(text.try_cast("double") % math.inf)
+
+
 def to_number(text: Column) -> Column:
     """A finite decimal number in ASCII digits, outer spaces ignored; anything else is null."""
-    return finite(F.when((text != "") & text.rlike(_DECIMAL), text.try_cast("double")))
+    return _finite_cast(F.when((text != "") & text.rlike(_DECIMAL), text))
+
+
+def to_numbers(texts: Sequence[Column]) -> Column:
+    """The array of :func:`to_number` of each text. One check of them all spares most rows a check of each."""
+    is_plain = F.concat_ws("", *texts).rlike(_PLAIN)
+    return F.when(is_plain, F.array(*texts).try_cast("array<double>")).otherwise(
+        F.transform(F.array(*texts), to_number)
+    )
 
 
 def to_integer(text: Column) -> Column:
@@ -50,7 +66,7 @@ def to_flag(text: Column) -> Column:
 
 def number_from_digits(text: Column) -> Column:
     """The number that the ASCII digits of the text form: '1,000+' is 1000 and '12.0' is 120."""
-    return finite(F.regexp_replace(text, "[^0-9]+", "").try_cast("double"))
+    return _finite_cast(F.regexp_replace(text, "[^0-9]+", ""))
 
 
 def number_without_commas(text: Column) -> Column:

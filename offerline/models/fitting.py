@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerline.functions.numbers import finite, or_zero, positive
+from offerline.functions.numbers import finite, or_zero
 
 # Sums over many tasks differ in their last digits from run to run; dropping those makes scores repeatable.
 DIGITS = 6
@@ -25,7 +25,7 @@ def held_out() -> Column:
 
 def log_of(value: Column) -> Column:
     """The logarithm of a known value, that is a finite one above 0; else null."""
-    return finite(F.log(positive(value)))
+    return F.log(finite(value))
 
 
 def _linear_score(training: DataFrame, label: Column, features: Sequence[Column], estimator: Estimator) -> Column:

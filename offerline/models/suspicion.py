@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerline.functions.numbers import or_zero, positive
+from offerline.functions.numbers import positive
 from offerline.models.fitting import log_of
 from offerline.operators.joins import lookup
 from offerline.operators.offers import item_days
@@ -84,12 +84,13 @@ def _beyond_peers(measured: DataFrame, names: Collection[str]) -> DataFrame:
     """Replace each named measure by the number of deviations by which it exceeds what is tolerated."""
     in_category, overall = (F.struct(*(_usual(name, least) for name in names)) for least in (MIN_PEERS, 1))
     peers = measured.groupBy("catid").agg(in_category.alias("category"))
-    peers = peers.withColumn("market", measured.select(overall).scalar())
-    excesses = {}
-    for name in names:
-        usual = F.coalesce(f"category.{name}", f"market.{name}")
-        excesses[name] = (F.col(name) - usual["median"]) / usual["deviation"] - TOLERATED_DEVIATIONS
-    return lookup(measured, materialize(peers), ["catid"]).withColumns(excesses)
+    either = F.struct(*(F.coalesce(f"category.{name}", f"market.{name}").alias(name) for name in names))
+    norms = peers.withColumn("market", measured.select(overall).scalar()).select("catid", either.alias("usual"))
+    excesses = {
+        name: (F.col(name) - F.col(f"usual.{name}.median")) / F.col(f"usual.{name}.deviation") - TOLERATED_DEVIATIONS
+        for name in names
+    }
+    return lookup(measured, materialize(norms), ["catid"]).withColumns(excesses)
 
 
 def rank_suspicious(offers: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def rank_suspicious(offers: DataFrame, snapshots: DataFrame) -> DataFrame:
         .select(*shown, *measures, *contradictions)
     )
     findings = (*contradictions, *measures)
-    points = (F.least(or_zero(positive(F.col(name))), F.lit(MAX_POINTS)) for name in findings)
+    points = (F.least(F.greatest(name, F.lit(0.0)), F.lit(MAX_POINTS)) for name in findings)
     scored = _beyond_peers(measured, measures).select(
         *shown,
         sum(points).alias("score"),

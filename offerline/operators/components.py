@@ -24,9 +24,9 @@ def linked_groups(memberships: DataFrame, member: str, shared: str) -> DataFrame
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` that the links (``a``, ``b``) join to another, with its component's least node as ``group_id``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node takes
-    the name of its neighbour, or itself, with the least hash. That shrinks a graph of any shape by
-    a constant factor, so even a long chain needs only logarithmically many passes.
+    This is local contraction (Łącki, Mirrokni and Włodarczyk, 2018). In each pass every node takes
+    the name of the node with the least hash within two links of it. A star collapses at once, and a
+    graph of any shape shrinks by a constant factor, so a chain needs logarithmically many passes.
     """
     renamings = []
     edges = _stored_edges(links)
@@ -53,9 +53,10 @@ def _stored_edges(links: DataFrame) -> DataFrame:
 
 
 def _renaming(edges: DataFrame, seed: int) -> DataFrame:
-    drawn = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("end")) for end in "ab"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), drawn.alias("drawn"))
-    return ends.groupBy("node").agg(F.min("drawn")["end"].alias("name"))
+    arcs = edges.unionByName(edges.toDF("b", "a"))
+    lots = (F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("holder")) for end in "ab")
+    nearby = arcs.groupBy("b").agg(F.min(F.least(*lots)).alias("least"))
+    return lookup(arcs, nearby, ["b"]).groupBy(F.col("a").alias("node")).agg(F.min("least")["holder"].alias("name"))
 
 
 def _renamed(rows: DataFrame, renaming: DataFrame, *columns: str) -> DataFrame:

@@ -83,7 +83,8 @@ def assess(listings: DataFrame) -> DataFrame:
     )
     return (
         listings.withColumnRenamed("sales", "sales_text")
-        .withColumn("_numbers", computed_once(numbers))
+        .withColumn("_numbers", numbers)
+        .withColumn("_numbers", computed_once(F.col("_numbers")))
         .select("*", "_numbers.*")
         .drop("_numbers")
         .withColumn("reason", _rejection())

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from offerline.functions.evaluation import computed_once
-from offerline.functions.numbers import to_flag, to_integer, to_number
+from offerline.functions.numbers import to_flag, to_integer, to_numbers
 from offerline.functions.times import parse_load_time
 from offerline.operators.ordered import with_row_number
 from offerline.schemas import FLAG, NUMBER, ROW_SEQ, SOURCE_NAMES, TEXT
@@ -34,19 +34,24 @@ RECORDS_PER_FILE = 500_000
 HEADER_NAMES = {**SOURCE_NAMES, "min_promotionprice": "min_promotionPrice", "max_promotionprice": "max_promotionPrice"}
 
 _FIELD = r'(?>"(?:[^"]+|"")*+"|[^",\r\n]*)'
-_READERS = {NUMBER: to_number, FLAG: to_flag, LongType(): to_integer, TimestampType(): parse_load_time}
+_READERS = {FLAG: to_flag, LongType(): to_integer, TimestampType(): parse_load_time}
 # The positions set aside for each file when an extract has to be given a row_seq.
 _POSITIONS_PER_FILE = 10**11
 
 
 def _typed(split: DataFrame, schema: StructType, required: Sequence[str], text: Column) -> DataFrame:
     """Type the struct of texts in ``_fields``, and reject the records where a ``required`` column is null."""
-    values = {}
+    values = {name: F.col("_fields")[name] for name in schema.names}
+    numeric = [field.name for field in schema if field.dataType == NUMBER]
+    if numeric:
+        split = split.withColumn("_numbers", to_numbers([values[name] for name in numeric]))
     for field in schema:
-        raw = F.col("_fields")[field.name]
-        values[field.name] = _READERS[field.dataType](raw) if field.dataType in _READERS else raw
+        if field.name in numeric:
+            values[field.name] = F.get("_numbers", numeric.index(field.name))
+        elif field.dataType in _READERS:
+            values[field.name] = _READERS[field.dataType](values[field.name])
     rejected = F.coalesce(*(F.when(F.isnull(name), text) for name in required))
-    return split.withColumns(values).withColumn("rejected_text", rejected).drop("_fields")
+    return split.withColumns(values).withColumn("rejected_text", rejected).drop("_fields", "_numbers")
 
 
 def parse_records(records: DataFrame, schema: StructType, required: Sequence[str] = ()) -> DataFrame:
@@ -98,7 +103,7 @@ def scan_files(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         "_malformed",
-        computed_once(fields).alias("_fields"),
+        fields.alias("_fields"),
     )
     text = F.coalesce("_malformed", F.to_csv("_fields", DIALECT))
     return _typed(split, schema, ["_fields", *required], text).drop("_malformed")

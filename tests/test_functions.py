@@ -43,7 +43,9 @@ def test_numbers_are_finite_ascii_decimals(check):
         "\t5",
         "1,5",
     ]
-    check(numbers.to_number, {**readable, **dict.fromkeys(unreadable)})
+    cases = {**readable, **dict.fromkeys([*unreadable, "1-2", "1.2.3", "9" * 400])}
+    check(numbers.to_number, cases)
+    check(lambda value: numbers.to_numbers([F.lit("1"), value])[1], cases)
 
 
 def test_very_long_text_is_no_number(check):
