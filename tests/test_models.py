@@ -2,6 +2,8 @@
 
 import math
 import random
+import re
+from bisect import bisect
 from collections import Counter, defaultdict
 from statistics import fmean, median
 
@@ -16,6 +18,7 @@ from offerline.models.demand import sales_forecast, stockout_risk
 from offerline.models.estimates import estimate_sales, estimate_weights
 from offerline.models.fitting import held_out
 from offerline.models.segments import FEATURES, segment_sellers
+from offerline.models.substitutes import MIN_TITLE_SIMILARITY, WEIGHTS
 from offerline.operators.offers import daily_snapshots, latest_offers
 from offerline.sources.dataset import read_table
 from tests.builders import frame, listing, staged_row, write_tables
@@ -244,3 +247,52 @@ def test_substitutes_are_available_alike_and_best_first(spark, tmp_path):
     assert [
         row.substitute_id for row in suggested.where("itemid = 'wanted'").collect()
     ] == ["twin", "twin elsewhere", "similar"]
+
+
+def test_substitutes_equal_a_search_through_all_offers(spark, sample_data, spread_out):
+    destinations, listed = defaultdict(set), defaultdict(set)
+    for row in sql_records(sample_data, definition("clean_listings")):
+        destinations[row["itemid"]].add(row["shippingto"])
+    for row in sql_records(sample_data, definition("offer_properties")):
+        listed[row["itemid"]].add((row["facet_name"], row["facet_value"]))
+    offers = {row["itemid"]: row for row in sql_records(sample_data, definition("current_offers"))}
+    words = {item: set(re.findall(r"[^\W_]+", (row["title"] or "").lower())) for item, row in offers.items()}
+    prices = {item: row["min_promotionprice"] or row["min_price"] for item, row in offers.items()}
+
+    def traits(item):
+        row = offers[item]
+        places = destinations[item] if row["available"] else {row["shippingto"]}
+        return words[item] | {(row["catid"], trait) for trait in {None, *listed[item], *places}}
+
+    def overlap(sets, a, b):
+        return len(sets[a] & sets[b]) / max(len(sets[a] | sets[b]), 1)
+
+    def is_related(a, b):
+        categories, titles = {offers[a]["catid"], offers[b]["catid"]}, overlap(words, a, b)
+        return titles > 0 if None in categories else len(categories) == 1 or titles >= MIN_TITLE_SIMILARITY
+
+    def score(a, b):
+        likeness = {
+            "title_similarity": overlap(words, a, b),
+            "same_category": offers[a]["catid"] is not None and offers[a]["catid"] == offers[b]["catid"],
+            "ships_there": offers[a]["shippingto"] in destinations[b],
+            "price_similarity": min(prices[a], prices[b]) / (max(prices[a], prices[b]) or 1),
+            "property_similarity": overlap(listed, a, b),
+        }
+        return sum(WEIGHTS[name] * value for name, value in likeness.items())
+
+    in_stock = {item: traits(item) for item, row in offers.items() if row["available"]}
+    suggested = defaultdict(list)
+    for row in queries.recommend_substitutes(spark, sample_data).orderBy("substitute_rank").collect():
+        assert row.score == pytest.approx(score(row.itemid, row.substitute_id))
+        suggested[row.itemid].append(row.score)
+
+    for item in (item for item, row in offers.items() if row["available"] is False):
+        neighbours = set()
+        for trait in traits(item):
+            shelf = sorted((prices[other], other) for other, held in in_stock.items() if trait in held)
+            place = bisect(shelf, (prices[item], item))
+            neighbours |= {other for _, other in shelf[max(place - 1, 0) : place + 1] if is_related(item, other)}
+        best = sorted((score(item, other) for other in neighbours), reverse=True)[:5]
+        assert suggested.pop(item, []) == pytest.approx(best)
+    assert not suggested
