@@ -38,9 +38,9 @@ def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_item_snapshots(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """The staged history as one row per item and day, after it replaced those dates in ``store``."""
+    """The staged history as one row per item and day, after it was stored by date in ``store``."""
     table = DatedTable(spark, store or scratch_folder(spark), "snapshot_date")
-    table.replace_dates(_snapshots(spark, data_dir))
+    table.replace(_snapshots(spark, data_dir))
     return table.read()
 
 

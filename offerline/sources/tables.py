@@ -18,6 +18,9 @@ from offerline.sources.commits import FULL, PARTIAL, Commits
 from offerline.sources.dataset import empty_table
 from offerline.sources.files import Folder, escape_glob
 
+# What a change to a keyed table adds to the row: when it was written, and false if it removes the key.
+_CHANGE_FIELDS = StructType([StructField("_commit", LongType()), StructField("_present", FLAG)])
+
 
 class Table(Protocol):
     """What the batch jobs need of a store. Each write happens entirely or not at all."""
@@ -123,18 +126,25 @@ class DatedTable(_InFolder):
         # The files keep their date, so that a date's folder can be read on its own; a copy names the folder.
         self._partition = f"by_{date_column}"
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make these the only rows. No date may be null."""
+        self._store(rows, FULL)
+
     def replace_dates(self, rows: DataFrame) -> None:
-        """Make these the only rows of the dates that they have. No date may be null."""
+        """Make these the only rows of the dates that they have, and leave the other dates alone."""
+        self._store(rows, PARTIAL)
+
+    def _store(self, rows: DataFrame, kind: str) -> None:
         self.schema = rows.schema
         # Rebalancing gives a quiet date one file and still spreads a busy one over many tasks.
         by_day = rows.withColumn(self._partition, F.col(self.date_column)).hint("rebalance", self._partition)
-        self.commits.add(PARTIAL, by_day.write.partitionBy(self._partition).parquet)
+        self.commits.add(kind, by_day.write.partitionBy(self._partition).parquet)
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows of the given dates, or of all."""
         newest = {
             name: f"{commit.path}/{name}"
-            for commit in self.commits.history()
+            for commit in self.commits.live()
             for name in Folder(self.spark, commit.path).find(f"{self._partition}=*")
         }
         wanted = newest.keys() if dates is None else newest.keys() & {f"{self._partition}={day}" for day in dates}
@@ -202,16 +212,22 @@ class KeyedTable(_InFolder):
         return self._load_changes([last.path], self.schema).where("_present").select(*self.schema.names)
 
     def compact(self) -> None:
-        """Fold the changes into a new full copy."""
-        self.commits.add(FULL, self.read().write.parquet)
+        """Fold the changes into a new full copy, which keeps every column that any writer has stored."""
+        self.commits.add(FULL, self._current(schema=None).write.parquet)
 
     def read(self) -> DataFrame:
         """The current row of every key. Filters on the result reach the scan of the full copy."""
+        return self._current(self.schema)
+
+    def _current(self, schema: StructType | None) -> DataFrame:
         paths = [commit.path for commit in self.commits.live()]
-        full = self._load(paths[:1])
+        if schema is None and paths:
+            stored = self.spark.read.parquet(*map(escape_glob, paths), mergeSchema=True)
+            schema = stored.drop(*_CHANGE_FIELDS.names).schema
+        full = self._load(paths[:1], schema)
         if len(paths) < 2:
             return full
-        changes = self._load_changes(paths[1:], full.schema)
+        changes = self._load_changes(paths[1:], schema)
         changed = changes.select(*self.keys).distinct()
         if self.version:
             rivals = join_on(full, changed, self.keys, "left_semi").withColumn("_present", F.lit(True))
@@ -220,6 +236,4 @@ class KeyedTable(_InFolder):
         return join_on(full, changed, self.keys, "left_anti").unionByName(current.select(*full.columns))
 
     def _load_changes(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        return self._load(
-            paths, StructType([*schema, StructField("_commit", LongType()), StructField("_present", FLAG)])
-        )
+        return self._load(paths, StructType([*schema, *_CHANGE_FIELDS]))

@@ -22,7 +22,8 @@ from offerline.streaming.live import RebuiltView
 class PriceDrops(RebuiltView):
     """The messages whose promotion price is at least a tenth below that of the item's message before.
 
-    A late message takes its place in the order, so it may add, change or withdraw an alert.
+    A late message takes its place in the order, so it may add, change or withdraw an alert. The
+    message before may be of any age, so each batch scans the log, but shuffles only one old row per item.
     """
 
     keys = MESSAGE_POSITION

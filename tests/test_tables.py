@@ -124,6 +124,8 @@ def test_one_date_is_replaced_and_read_alone(spark, tmp_path):
     reopened = DatedTable(spark, str(tmp_path), "day")
     assert content(reopened) == [(monday, 1), (tuesday, 4)]
     assert all(str(tuesday) in path for path in reopened.read([tuesday]).inputFiles())
+    table.replace(frame(spark, [(tuesday, 5)], "day date, value int"))
+    assert content(reopened) == [(tuesday, 5)]
 
 
 @pytest.mark.parametrize("compact_after", [1, 64])
@@ -146,6 +148,14 @@ def test_keyed_rows_are_overwritten_removed_and_restored(spark, tmp_path, compac
     assert len(table.commits.live()) == min(4, compact_after + 1)
 
 
+def test_compaction_keeps_the_columns_of_every_writer(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.upsert(frame(spark, [("streamed", 1)], "id string, msg_offset bigint"))
+    table.upsert(frame(spark, [("backfilled", 2)], "id string, row_seq bigint"))
+    table.compact()
+    assert content(KeyedTable(spark, str(tmp_path), ["id"])) == [("backfilled", None, 2), ("streamed", 1, None)]
+
+
 def test_an_older_version_never_overwrites_a_newer_one(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], version=["version"], compact_after=2)
     for rows in ([("a", 5), ("b", None)], [("a", 3), ("b", 2)], [("b", 1)], [("a", 4), ("b", 1)]):
