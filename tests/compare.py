@@ -75,3 +75,8 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None
     }
     assert dict(actual.dtypes) == types, f"columns differ in {set(actual.dtypes) ^ types.items()}"
     assert_same_records(records(actual), sql_records(data_dir, statement))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The frame's physical plan, as ``explain`` would print it."""
+    return rows._jdf.queryExecution().executedPlan().toString()

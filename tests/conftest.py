@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator, Mapping
 
 import pytest
 from hypothesis import HealthCheck, settings
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from offerline.scratch import scratch_scope
 from offerline.session import build_session
 from tests.builders import TABLE_SCHEMAS, awkward_tables, write_tables
+from tests.compare import plan_of
 
 settings.register_profile(
     "spark", max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck)
@@ -57,6 +59,23 @@ def spread_out(configure: Callable[[Mapping[str, object]], None]) -> None:
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
 
 
+@pytest.fixture
+def only_scalable_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Fail the test if anything that it writes or fetches runs Python on rows or compares all pairs of them."""
+    frame_class, plans = type(spark.range(0)), []
+    open_writer, fetch = DataFrameWriter.__init__, frame_class.toArrow
+
+    def record(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda writer, rows: open_writer(writer, record(rows)))
+    monkeypatch.setattr(frame_class, "toArrow", lambda rows: fetch(record(rows)))
+    yield
+    assert plans
+    assert not re.findall("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", "".join(plans))
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -17,6 +17,7 @@ def test_sample_tables(spark, sample_data, name):
     assert_matches_sql(QUERIES[name](spark, sample_data), sample_data, definition(name))
 
 
+@pytest.mark.usefixtures("only_scalable_plans")
 @pytest.mark.parametrize("name", DEFINED)
 def test_awkward_tables_spread_out_in_a_far_time_zone(spark, awkward_data, spread_out, configure, name):
     configure({"spark.sql.session.timeZone": "Pacific/Chatham"})

@@ -134,7 +134,7 @@ def test_a_horizon_trades_very_late_messages_for_bounded_state(feed, horizon, co
     assert sum(row.messages for row in feed(TierWindows, *late, horizon=horizon).collect()) == counted
 
 
-def test_frequent_keys_among_more_keys_than_the_sketch_holds(feed):
+def test_frequent_keys_among_more_keys_than_the_sketch_holds(feed, only_scalable_plans):
     shares = {"flood": 9000, "just in": 300, "just out": 239, "": 500}
     items = [item for item, rows in shares.items() for _ in range(rows)]
     items += [f"rare {number}" for number in range(60_000 - len(items))]

@@ -114,7 +114,7 @@ def test_decoding_undoes_encoding(spark, listings):
     assert records(decoded) == [{name: finite_or_none(value) for name, value in row.items()} for row in listings]
 
 
-def test_published_messages_hold_every_listing_exactly(spark, sample_data):
+def test_published_messages_hold_every_listing_exactly(spark, sample_data, only_scalable_plans):
     published = publish_listings(spark, sample_data)
     sent = []
     for row in records(published):

@@ -109,6 +109,7 @@ def test_extreme_inputs_give_finite_estimates(spark):
         (queries.recommend_substitutes, "score", 0, 1),
     ],
 )
+@pytest.mark.usefixtures("only_scalable_plans")
 def test_awkward_tables_are_scored_in_range(spark, awkward_data, spread_out, query, column, low, high):
     values = [row[column] for row in records(query(spark, awkward_data))]
     assert values
@@ -168,6 +169,7 @@ def test_the_backtest_ignores_the_total_that_it_predicts(spark):
 
 
 @pytest.mark.parametrize("data", ["sample_data", "larger_data"])
+@pytest.mark.usefixtures("only_scalable_plans")
 def test_segments_are_tight_and_everyone_is_in_the_nearest(spark, request, data):
     rows = records(queries.seller_segments(spark, request.getfixturevalue(data)))
     assert all((row["segment"] is None) == any(row[name] is None for name in FEATURES) for row in rows)

@@ -1,31 +1,18 @@
 """The shapes of plan on which the jobs' scaling depends."""
 
-import io
 import re
-from contextlib import redirect_stdout
-from threading import Lock
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from offerline.operators.cleaning import clean
 from offerline.operators.enrichment import enrich_messages
 from offerline.operators.increments import after_cursor
 from offerline.operators.offers import latest_offers
-from offerline.registry import named_queries
 from offerline.sources import csv
 from offerline.sources.dataset import read_table
 from offerline.sources.landing import parse_landed
 from offerline.sources.tables import KeyedTable
-
-QUERIES = named_queries()
-_EXPLAINING = Lock()
-
-
-def plan_of(rows):
-    with _EXPLAINING, redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+from tests.compare import plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -38,19 +25,6 @@ def listings(spark, sample_data):
     return read_table(spark, sample_data, "listings")
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_no_step_runs_python_or_compares_all_pairs(spark, awkward_data, monkeypatch, name):
-    plans, open_writer = [], DataFrameWriter.__init__
-
-    def record_and_open(writer, rows):
-        plans.append(plan_of(rows))
-        open_writer(writer, rows)
-
-    monkeypatch.setattr(DataFrameWriter, "__init__", record_and_open)
-    plans.append(plan_of(QUERIES[name](spark, awkward_data)))
-    assert not re.findall("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", "".join(plans))
-
-
 def test_cleaning_is_one_stage_with_its_filters_in_the_scan(listings):
     plan = plan_of(after_cursor(clean(listings), 7))
     assert "Exchange" not in plan

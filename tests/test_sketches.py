@@ -14,7 +14,7 @@ from tests.compare import records, sql_records
 
 
 @pytest.fixture(params=["larger_data", "awkward_data"])
-def data_dir(request):
+def data_dir(request, only_scalable_plans):
     return request.getfixturevalue(request.param)
 
 
