@@ -20,6 +20,7 @@ from offerline.parallel import together
 from offerline.schemas import CSV_RECORD, DIMENSIONS, FACT, LISTING, SERVICE, SHIPPING, Dimension
 from offerline.scratch import materialize
 from offerline.sources import csv
+from offerline.sources.dataset import empty_table
 from offerline.sources.files import escape_glob
 from offerline.sources.jdbc import Database, JdbcTable
 from offerline.sources.tables import FolderTable, Table
@@ -82,8 +83,8 @@ def refresh_fact(cleaned: DataFrame, table: Table) -> None:
 
 def extend_dimension(cleaned: DataFrame, dimension: Dimension, table: Table) -> DataFrame:
     """Store the listings' new routes or services under new ids, and return the ids of all of theirs."""
-    unused = cleaned.select(F.lit("").alias(dimension.key), *dimension.attributes).limit(0)
-    keys = assign_keys(cleaned, dimension, table.read() if table.exists() else unused)
+    stored = table.read() if table.exists() else empty_table(cleaned.sparkSession, dimension.schema)
+    keys = assign_keys(cleaned, dimension, stored)
     added = keys.where("is_new").select(F.col("dim_id").cast("string").alias(dimension.key), *dimension.attributes)
     table.merge(added, [dimension.key])
     return keys
@@ -92,19 +93,25 @@ def extend_dimension(cleaned: DataFrame, dimension: Dimension, table: Table) ->
 def load_star(cleaned: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load cleaned listings, and return them with the keys under which they were loaded.
 
-    If they have no ``shipping_id`` or ``service_id`` column, the warehouse supplies those ids.
+    If they have no ``shipping_id`` or ``service_id`` column, the warehouse supplies those ids. They
+    are read once per table, so materialize them first if they are costly to compute or may change.
     """
-    spark, tables = cleaned.sparkSession, warehouse.dimensions
-    unkeyed = [dimension for dimension in NUMBERED_DIMENSIONS if dimension.key not in cleaned.columns]
-    steps = (
-        partial(extend_dimension if dimension in unkeyed else merge_dimension, cleaned, dimension, table)
-        for dimension, table in tables.items()
-    )
-    keys = dict(zip(tables, together(spark, *steps), strict=True))
-    for dimension in unkeyed:
-        cleaned = attach_keys(cleaned, dimension, keys[dimension])
-    refresh_fact(cleaned, warehouse.fact)
-    return cleaned
+    new_keys: dict[Dimension, DataFrame] = {}
+
+    def load_dimension(dimension: Dimension) -> None:
+        table = warehouse.dimensions[dimension]
+        if dimension in NUMBERED_DIMENSIONS and dimension.key not in cleaned.columns:
+            new_keys[dimension] = extend_dimension(cleaned, dimension, table)
+        else:
+            merge_dimension(cleaned, dimension, table)
+
+    together(cleaned.sparkSession, *(partial(load_dimension, dimension) for dimension in warehouse.dimensions))
+    keyed = cleaned
+    for dimension in NUMBERED_DIMENSIONS:
+        if dimension in new_keys:
+            keyed = attach_keys(keyed, dimension, new_keys[dimension])
+    refresh_fact(keyed, warehouse.fact)
+    return keyed
 
 
 def parse_extract(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:

@@ -7,7 +7,7 @@ and ``rejected_text``. The last is null for a sound record and holds the text of
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 from offerline.functions.evaluation import computed_once
 from offerline.functions.numbers import to_flag, to_integer, to_numbers
 from offerline.functions.times import parse_load_time
+from offerline.operators.joins import lookup
 from offerline.operators.ordered import with_row_number
 from offerline.schemas import FLAG, NUMBER, ROW_SEQ, SOURCE_NAMES, TEXT
 from offerline.scratch import materialize
@@ -86,19 +87,24 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
 
 
 def scan_files(
-    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType, required: Sequence[
-        str
-    ] = (), **options: str
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    schema: StructType,
+    required: Sequence[str] = (),
+    spellings: Mapping[str, str] = HEADER_NAMES,
+    **options: str,
 ) -> DataFrame:
     """Parse CSV files whose headers name the schema's fields in order; a wrong header is an error.
 
     The records lack ``line_no`` until :func:`with_line_numbers` is applied, which a stream can
     only do batch by batch.
     """
+    header = {name: spellings.get(name, name) for name in schema.names}
     settings = {"header": "true", "enforceSchema": "false", "columnPruning": "false"}
-    as_text = StructType([StructField(name, TEXT) for name in (*schema.names, "_malformed")])
+    as_text = StructType([StructField(name, TEXT) for name in (*header.values(), "_malformed")])
     raw = reader.schema(as_text).options(**{**_READING, **settings, **options}, columnNameOfCorruptRecord="_malformed")
-    fields = F.when(F.isnull("_malformed"), F.struct(*(f"`{name}`" for name in schema.names)))
+    texts = (F.col(f"`{spelled}`").alias(name) for name, spelled in header.items())
+    fields = F.when(F.isnull("_malformed"), F.struct(*texts))
     split = raw.csv(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -120,7 +126,7 @@ def with_line_numbers(scanned: DataFrame) -> DataFrame:
     last_line = F.sum("records").over(Window.partitionBy("file_name").orderBy("_block"))
     shifts = materialize(blocks.select("file_name", "_block", (last_line - F.col("last_id")).alias("_shift")))
     return (
-        placed.join(shifts, ["file_name", "_block"])
+        lookup(placed, shifts, ["file_name", "_block"])
         .withColumn("line_no", F.col("_id") + F.col("_shift"))
         .drop("_block", "_id", "_shift")
     )
@@ -134,17 +140,17 @@ def read_extract(spark: SparkSession, path: str, schema: StructType, multiline:
     in the file. If no field holds a line break, ``multiline=False`` lets Spark split large files.
     """
     mode = {"multiLine": str(multiline).lower()}
-    header = [name.lower() for name in spark.read.options(**DIALECT, **mode, header="true").csv(path).columns]
+    header = {name.lower(): name for name in spark.read.options(**DIALECT, **mode, header="true").csv(path).columns}
     known = {field.name: field for field in (ROW_SEQ, *schema)}
     in_file_order = StructType([known.get(name, StructField(name, TEXT)) for name in header])
     required = [name for name in header if name == ROW_SEQ.name]
-    scanned = scan_files(spark.read, path, in_file_order, required, **mode)
+    scanned = scan_files(spark.read, path, in_file_order, required, header, **mode)
     parsed = with_line_numbers(scanned.drop(*(name for name in header if name not in known)))
     if required:
         return parsed
     files = materialize(with_row_number(parsed.select("file_name").distinct(), ["file_name"], "_file_no"))
     row_seq = F.col("_file_no") * _POSITIONS_PER_FILE + F.col("line_no")
-    return parsed.join(files, "file_name").select(row_seq.alias("row_seq"), *parsed.columns)
+    return lookup(parsed, files, ["file_name"]).select(row_seq.alias("row_seq"), *parsed.columns)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

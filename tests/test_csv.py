@@ -83,7 +83,9 @@ def test_an_export_replaces_the_one_before_and_spells_names_as_the_source_does(s
     assert next(Path(export.location()).glob("*.csv")).read_text().startswith("itemId,price,available\n")
 
 
-def test_an_extract_is_matched_by_name_and_numbered_in_file_order(spark, tmp_path):
+@pytest.mark.parametrize("case_sensitive", [False, True])
+def test_an_extract_is_matched_by_name_and_numbered_in_file_order(spark, tmp_path, configure, case_sensitive):
+    configure({"spark.sql.caseSensitive": case_sensitive})
     (tmp_path / "b.csv").write_bytes(b'Price,note,itemId\r\n3,x,third\r\nbroken\r\n\r\n4,x,"four\nth"\r\n')
     (tmp_path / "a 1.csv").write_bytes(b"Price,note,itemId\n1,x,first\n2,x,second\n")
     parsed = csv.read_extract(spark, str(tmp_path), TYPED)

@@ -47,9 +47,8 @@ def test_staging_takes_each_row_once(spark, area):
     assert stage(source(spark, 6), area, START) == 5
     assert stage(source(spark, 6), area, START + timedelta(days=1)) is None
     assert area.cursors.get(STAGING_JOB) == 5
-    assert [
-        row.staged_in for row in area.read().orderBy("row_seq").collect()
-    ] == ["csv", "csv", "db", "db", "csv", "csv"]
+    staged = area.read().orderBy("row_seq").collect()
+    assert [row.staged_in for row in staged] == ["csv", "csv", "db", "db", "csv", "csv"]
     assert [path.name for path in Path(area.landing.folder.path).iterdir()] == ["data_csv_2025-04-21 00-00-00"]
 
 

@@ -99,9 +99,8 @@ def test_a_late_message_withdraws_one_alert_and_adds_another(feed):
 
 def test_a_late_message_joins_two_sessions(feed):
     shown = ("messages", "item_count")
-    assert feed(
-        SellerSessions, message(0, payload(), 0), message(1, payload(), 60)
-    ).select(*shown).collect() == [(1, 1)] * 2
+    apart = feed(SellerSessions, message(0, payload(), 0), message(1, payload(), 60))
+    assert apart.select(*shown).collect() == [(1, 1)] * 2
     assert feed(SellerSessions, message(2, payload(itemid="other"), 30)).select(*shown).collect() == [(3, 2)]
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from offerline.analytics.matching import offers_with_similar_titles, picture_families, seller_businesses
+from tests.builders import frame
 
 
 def offers(spark, count, **columns):
@@ -28,11 +29,10 @@ def test_a_title_that_many_sellers_use_gives_each_pair_once(spark, spread_out):
     assert dict(matches.groupBy("similarity").count().collect()) == {1.0: 300 * 299, 0.75: 300 * 300}
 
 
-def test_titles_that_share_only_common_words_are_not_compared(spark):
-    titles = F.format_string("new hot sale free gift brand%d model%d", F.col("id"), F.col("id") % 1000)
-    assert offers_with_similar_titles(
-        offers(spark, 100_000, title=F.concat(titles, F.lit(" size"), F.col("id")))
-    ).isEmpty()
+def test_very_many_titles_that_share_only_common_words(spark):
+    number = F.col("id")
+    titles = F.format_string("new hot sale free gift brand%d model%d size%d", number, number % 1000, number)
+    assert offers_with_similar_titles(offers(spark, 100_000, title=titles)).isEmpty()
 
 
 def test_a_placeholder_picture_and_a_long_chain_form_one_family(spark):
@@ -44,9 +44,8 @@ def test_a_placeholder_picture_and_a_long_chain_form_one_family(spark):
 
 
 def test_a_company_never_matches_a_store_and_empty_ids_link_nothing(spark):
-    accounts = spark.sql(
-        "VALUES ('a', '1', ''), ('b', '', '1'), ('c', NULL, ''), ('d', '1', '2'), ('e', NULL, '2')"
-    ).toDF("seller_sellerid", "seller_companyid", "seller_storeid")
+    rows = [("a", "1", ""), ("b", "", "1"), ("c", None, ""), ("d", "1", "2"), ("e", None, "2")]
+    accounts = frame(spark, rows, "seller_sellerid string, seller_companyid string, seller_storeid string")
     groups = seller_businesses(accounts.withColumn("itemid", F.lit("same")))
     assert sorted(groups.collect()) == [
         ("a", "a", 3, 1),

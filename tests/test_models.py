@@ -74,9 +74,8 @@ def test_without_training_offers_nothing_is_predicted(spark):
     offers = offers_of(spark, listing(itemid="10"), listing(itemid="2", catid=None, sales=None, packagedetail=None))
     assert set(classify_offers(offers).select("predicted_catid", "confidence").collect()) == {(None, None)}
     assert set(estimate_sales(offers).select("predicted_sales").collect()) == {(None,)}
-    assert set(
-        estimate_weights(offers).select("predicted_weight", "filled_weight").collect()
-    ) == {(None, 0.5), (None, None)}
+    weights = estimate_weights(offers).select("predicted_weight", "filled_weight")
+    assert set(weights.collect()) == {(None, 0.5), (None, None)}
 
 
 def test_one_training_offer_is_enough(spark):
@@ -242,13 +241,10 @@ def test_substitutes_are_available_alike_and_best_first(spark, tmp_path):
         "unrelated": {"title": "Wool socks", "catid": "9"},
     }
     listings = [listing(place, itemid=item, **changes) for place, (item, changes) in enumerate(shelf.items())]
-    suggested = queries.recommend_substitutes(
-        spark, write_tables(tmp_path, listings=listings)
-    ).orderBy("substitute_rank")
+    suggested = queries.recommend_substitutes(spark, write_tables(tmp_path, listings=listings))
     assert {row.itemid for row in suggested.collect()} == {"wanted", "also gone"}
-    assert [
-        row.substitute_id for row in suggested.where("itemid = 'wanted'").collect()
-    ] == ["twin", "twin elsewhere", "similar"]
+    for_wanted = suggested.where("itemid = 'wanted'").orderBy("substitute_rank").collect()
+    assert [row.substitute_id for row in for_wanted] == ["twin", "twin elsewhere", "similar"]
 
 
 def test_substitutes_equal_a_search_through_all_offers(spark, sample_data, spread_out):

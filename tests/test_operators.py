@@ -171,9 +171,8 @@ def test_similar_sets_are_all_found(spark, threshold):
             distinct.add(frozenset(kept + chance.sample(vocabulary, chance.randint(0, size // 4 + 1))))
     sets = sorted(map(sorted, distinct))
     similarity = {
-        (a, b): Fraction(
-            len({*sets[a]} & {*sets[b]}), len({*sets[a], *sets[b]})
-        ) for a, b in combinations(range(len(sets)), 2)
+        (a, b): Fraction(len({*sets[a]} & {*sets[b]}), len({*sets[a], *sets[b]}))
+        for a, b in combinations(range(len(sets)), 2)
     }
     found = similar_sets(frame(spark, list(enumerate(sets)), "set_id bigint, words array<string>"), threshold).collect()
     assert sorted((min(a, b), max(a, b), value) for a, b, value in found) == [

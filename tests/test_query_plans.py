@@ -38,9 +38,8 @@ def test_a_message_is_parsed_once_however_many_filters_follow(spark, sample_data
 
 
 def test_a_csv_record_is_parsed_once(spark, sample_data):
-    assert plan_of(
-        csv.sound_records(parse_landed(read_table(spark, sample_data, "landing_csv")))
-    ).count("from_csv") == 1
+    parsed = parse_landed(read_table(spark, sample_data, "landing_csv"))
+    assert plan_of(csv.sound_records(parsed)).count("from_csv") == 1
 
 
 def test_offers_are_reduced_before_their_one_shuffle_and_read_only_what_is_used(listings):

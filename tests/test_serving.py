@@ -155,10 +155,7 @@ def test_cassandra_definitions_are_valid_and_keyed_by_id(spark):
 
 def test_search_documents_are_written_under_their_id(spark):
     options = open_store(spark, "elasticsearch://search.example:9200/product").writer_options()
-    assert (
-        options["es.nodes"],
-        options["es.resource"],
-        options["es.mapping.id"],
-    ) == ("search.example:9200", "product", "id")
+    expected = {"es.nodes": "search.example:9200", "es.resource": "product", "es.mapping.id": "id"}
+    assert expected.items() <= options.items()
     with pytest.raises(ValueError, match="exactly one"):
         open_store(spark, "elasticsearch://search.example:9200")

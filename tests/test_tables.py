@@ -75,6 +75,21 @@ def test_a_database_table_keeps_its_definition_and_rolls_back(spark):
     assert content(table) == [(9007199254740993, 1)]
 
 
+def test_rows_that_a_repeated_task_inserted_twice_never_reach_the_table(spark, monkeypatch):
+    table, create, repeated = JdbcTable(spark, in_process_database(), "staged"), JdbcTable._create, []
+
+    def create_and_repeat_once(created, rows, keys):
+        create(created, rows, keys)
+        if created is not table and not repeated:
+            created._transaction(f"INSERT INTO {created.name} SELECT * FROM {created.name}")
+            repeated.append(created)
+
+    monkeypatch.setattr(JdbcTable, "_create", create_and_repeat_once)
+    table.append(spark.range(2))
+    assert content(table) == [(0,), (1,)]
+    assert not repeated[0].exists()
+
+
 def test_the_unread_part_of_a_database_table_is_read_in_even_ranges(spark):
     table = JdbcTable(spark, in_process_database(), "staged")
     table.append(spark.range(1000).toDF("row_seq"))
