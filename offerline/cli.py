@@ -54,7 +54,7 @@ def _daily_load(spark: SparkSession, args: argparse.Namespace) -> None:
     area = StagingArea.in_folder(spark, f"{args.root}/staging", _table(spark, args.staging_url, args.staging_table))
     target = _table(spark, args.target_url, args.target_table) or FolderTable(spark, f"{args.root}/warehouse")
     lake = Lake.in_folder(spark, f"{args.root}/lake")
-    daily_load(clean(_listings(spark, args)), area, lake, target, args.load_time or datetime.now(UTC))
+    daily_load(clean(_listings(spark, args)), area, lake, target, args.load_time or datetime.now(UTC), args.max_rows)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -132,6 +132,7 @@ def build_parser() -> argparse.ArgumentParser:
     command = add("daily-load", _daily_load, listings)
     command.add_argument("--root", required=True, help="folder for the staging area, the lake and their progress")
     command.add_argument("--load-time", type=datetime.fromisoformat, help="UTC unless it has a zone; now by default")
+    command.add_argument("--max-rows", type=int, help="stage at most this many and leave the rest to later runs")
     command.add_argument("--staging-url", help="jdbc: address of the staging table; under --root by default")
     command.add_argument("--staging-table", default="staged_listings")
     command.add_argument("--target-url", help="jdbc: address of the warehouse table; under --root by default")

@@ -22,8 +22,8 @@ _ONLY_VALID_STRINGS = rf'\A(?:[^"]+|"{_STRING_BODY}")*+\z'
 _NAN_AFTER_NAME = r'": NaN(?<=\w": NaN)'
 # Group 1 is everything up to the next bare NaN, skipping whole strings.
 _NAN_ANYWHERE = rf'\G((?:[^"N]+|"{_STRING_BODY}")*+)NaN'
-# Group 1 is a field name; groups 2 and 3 are the quotes around any other string.
-_NAME_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
+# Group 1 is a field name, groups 2 and 3 are the quotes around any other string, and group 4 starts a number.
+_NAME_OR_VALUE = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")|([0-9])[0-9.eE+-]*+'
 
 # Nearly every package text has exactly this shape, and then needs no parser.
 _USUAL_PACKAGE = r"\A\{" + ", ".join(rf"'{key}': (?:[0-9]+(?:\.[0-9]+)?|None)" for key in PACKAGE_KEYS) + r"\}\z"
@@ -76,16 +76,17 @@ def json_object(text: Column, schema: StructType) -> Column:
 
 
 def json_outline(text: Column) -> Column:
-    """The top-level (key, value) entries of a JSON object in order, with every string emptied.
+    """JSON text with only its names and types left: strings are emptied and numbers cut to one digit."""
+    return F.regexp_replace(text, _NAME_OR_VALUE, "$1$2$3$4")
 
-    Repeated names stay. :func:`json_type` tells the type of each value.
-    """
-    emptied = F.regexp_replace(text, _NAME_OR_STRING, "$1$2$3")
-    return F.map_entries(F.from_json(emptied, "map<string,string>"))
+
+def outline_entries(outline: Column) -> Column:
+    """The top-level (key, value) entries of an outlined object, in order. Repeated names stay."""
+    return F.map_entries(F.from_json(outline, "map<string,string>"))
 
 
 def json_type(outlined: Column) -> Column:
-    """The JSON type of a value from :func:`json_outline`, or 'nan' for a bare NaN."""
+    """The JSON type of a value from :func:`outline_entries`, or 'nan' for a bare NaN."""
     return (
         F.when(outlined.isNull(), "null")
         .when(outlined == "", "string")

@@ -18,8 +18,10 @@ def after_cursor(rows: DataFrame, cursor: int | None) -> DataFrame:
     return rows if cursor is None else rows.where(F.col("row_seq") > cursor)
 
 
-def last_position(rows: DataFrame) -> int | None:
-    """The greatest row_seq, or None if there are no rows."""
+def last_position(rows: DataFrame, max_rows: int | None = None) -> int | None:
+    """The greatest row_seq among all rows or the first ``max_rows`` of them; None if there are none."""
+    if max_rows is not None:
+        rows = with_row_number(rows.select("row_seq"), ["row_seq"], "number").where(F.col("number") <= max_rows)
     return rows.agg(F.max("row_seq")).first()[0]
 
 

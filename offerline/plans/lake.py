@@ -111,7 +111,9 @@ def import_and_export(landing: Landing, staging: Table, lake: Lake, target: Tabl
     export_lake(lake, target)
 
 
-def daily_load(cleaned: DataFrame, area: StagingArea, lake: Lake, target: Table, load_time: datetime) -> None:
+def daily_load(
+    cleaned: DataFrame, area: StagingArea, lake: Lake, target: Table, load_time: datetime, max_rows: int | None = None
+) -> None:
     """One daily run, from cleaned listings to the warehouse table. After a stop, run it again."""
-    stage(cleaned, area, load_time)
+    stage(cleaned, area, load_time, max_rows)
     import_and_export(area.landing, area.table, lake, target)

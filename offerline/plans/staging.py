@@ -46,14 +46,15 @@ class StagingArea:
         return both.select("row_seq", "staged_in", *STAGED.names[1:])
 
 
-def stage(cleaned: DataFrame, area: StagingArea, load_time: datetime) -> int | None:
+def stage(cleaned: DataFrame, area: StagingArea, load_time: datetime, max_rows: int | None = None) -> int | None:
     """Stage the rows after the saved cursor; return the new cursor, or None if there were none.
 
     The cursor moves only after both writes. A run that stops before that is repeated in full, and
-    the export to the warehouse keeps the copy with the later load time.
+    the export to the warehouse keeps the copy with the later load time. ``max_rows`` spreads a
+    backlog over several runs.
     """
     unread = after_cursor(cleaned, area.cursors.get(STAGING_JOB))
-    last = last_position(unread)
+    last = last_position(unread, max_rows)
     if last is None:
         return None
     # The upper bound leaves rows that reach the source during this run to the next one.

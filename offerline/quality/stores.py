@@ -6,9 +6,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from offerline.functions.identity import digest
 from offerline.functions.text import empty_to_null
-from offerline.schemas import CLEANED, TEXT, Dimension
+from offerline.schemas import CLEANED, NUMBER, TEXT, Dimension
 
 
 def _key_of(dimension: Dimension) -> list[Column]:
@@ -35,15 +37,24 @@ def key_problems(fact: DataFrame, dimensions: Mapping[Dimension, DataFrame]) ->
     )
 
 
+def _comparable(field: StructField) -> Column:
+    """A value in the form in which equal ones are written alike: no empty text and no negative zero."""
+    value = F.col(field.name)
+    if field.dataType == TEXT:
+        return empty_to_null(value)
+    return value + 0.0 if field.dataType == NUMBER else value
+
+
 def repeated_rows(copies: DataFrame) -> DataFrame:
     """The source rows that the lake holds more than once, and in how many ``versions``.
 
-    Empty text counts as null, because CSV cannot tell the two apart.
+    Empty text counts as null, because CSV cannot tell the two apart. Only a digest of each copy
+    is shuffled.
     """
-    texts = {field.name: empty_to_null(F.col(field.name)) for field in CLEANED if field.dataType == TEXT}
+    content = F.to_json(F.struct(*(_comparable(field).alias(field.name) for field in CLEANED)))
     versions = (
-        copies.withColumns(texts)
-        .groupBy("row_seq", *CLEANED.names)
+        copies.withColumn("version", digest(content))
+        .groupBy("row_seq", "version")
         .agg(
             F.count_if(F.col("staged_in") == "csv").alias("csv_copies"),
             F.count_if(F.col("staged_in") == "db").alias("db_copies"),

@@ -7,10 +7,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerline.functions.objects import json_outline, json_type
+from offerline.functions.objects import json_outline, json_type, outline_entries
 from offerline.functions.times import shifted, utc_date, whole_seconds
 from offerline.operators.joins import lookup
-from offerline.operators.merging import latest_per_key
 from offerline.operators.messages import decode, payload_text
 from offerline.operators.ordered import max_before, with_running
 from offerline.schemas import MESSAGE_POSITION, SOURCE_FIELDS
@@ -28,11 +27,13 @@ def _last_of_each_name(entries: Column, names: Column) -> Column:
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """For each UTC day, the top-level fields and JSON types that the readable messages really carry."""
-    once = latest_per_key(messages, MESSAGE_POSITION, ["sent_at"])
+    sent_date, outline = utc_date(F.col("sent_at")), json_outline(payload_text())
     outlined = (
-        decode(once, fields=())
+        decode(messages, fields=())
         .where("readable")
-        .select(utc_date(F.col("sent_at")).alias("sent_date"), json_outline(payload_text()).alias("entries"))
+        .select(*MESSAGE_POSITION, sent_date.alias("sent_date"), outline.alias("outline"))
+        .distinct()
+        .withColumn("entries", outline_entries(F.col("outline")))
     )
     fields = outlined.select(
         "sent_date", F.posexplode_outer(_last_of_each_name(F.col("entries"), F.col("entries.key")))

@@ -52,6 +52,12 @@ def test_staging_takes_each_row_once(spark, area):
     assert [path.name for path in Path(area.landing.folder.path).iterdir()] == ["data_csv_2025-04-21 00-00-00"]
 
 
+def test_a_backlog_can_be_staged_in_portions(spark, area):
+    cursors = [stage(source(spark, 7), area, START + timedelta(days=day), max_rows=3) for day in range(4)]
+    assert cursors == [2, 5, 6, None]
+    assert sorted(row.row_seq for row in area.read().collect()) == list(range(7))
+
+
 def test_daily_runs_through_a_database(spark, tmp_path, lake):
     database = in_process_database()
     area = StagingArea.in_folder(spark, str(tmp_path / "staging"), JdbcTable(spark, database, "staged"))

@@ -84,6 +84,15 @@ def test_a_horizon_beyond_every_delay_changes_nothing(spark, awkward_data, tmp_p
     assert_matches_sql(result, awkward_data, definition(name))
 
 
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, tmp_path, topic):
+    deliver(tmp_path / "topic", [message(0, payload())])
+    before = spark.conf.getAll
+    running = TierWindows(spark, str(tmp_path / "view")).start(topic)
+    running.awaitTermination()
+    assert spark.conf.getAll == before
+    assert any("rocksdb" in metric for metric in running.lastProgress.stateOperators[0].customMetrics)
+
+
 def test_a_topic_without_any_file_gives_an_empty_view(spark, tmp_path, topic):
     assert SellerSessions(spark, str(tmp_path / "view")).catch_up(topic).isEmpty()
 
