@@ -95,6 +95,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show()
 
 
+def _list(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Describe every query."""
+    for name, query in named_queries().items():
+        print(f"{name}: {query.__doc__}")
+
+
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the subfolders of a table that new readers no longer need."""
     for commit in Commits(spark, args.table).superseded():
@@ -160,10 +166,11 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--horizon", type=_seconds, help="seconds of delay beyond which a message may be ignored")
 
     command = add("query", _query)
-    command.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s")
+    command.add_argument("name", choices=sorted(named_queries()), metavar="name", help="see the command list")
     command.add_argument("--data", required=True, help="folder with the input tables, each as <name>.parquet")
     command.add_argument("--output", help="new folder for the whole result; without it the first rows are shown")
 
+    add("list", _list)
     add("superseded", _superseded).add_argument("table", help="the table's folder")
     return parser
 

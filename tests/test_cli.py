@@ -4,6 +4,7 @@ import pytest
 
 from offerline.cli import main
 from offerline.plans.warehouse import Warehouse
+from offerline.registry import named_queries
 from offerline.sources.tables import FolderTable, KeyedTable
 from offerline.streaming.views import LIVE_VIEWS
 from tests.builders import listing, write_tables
@@ -57,3 +58,10 @@ def test_follow(spark, awkward_data, tmp_path, view):
 def test_query(spark, awkward_data, tmp_path):
     main(["query", "listing_profile", f"--data={awkward_data}", f"--output={tmp_path}/profile"])
     assert spark.read.parquet(f"{tmp_path}/profile").count() == 32
+
+
+def test_every_query_is_listed_with_a_description(spark, capsys):
+    main(["list"])
+    described = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())
+    assert described.keys() == named_queries().keys()
+    assert all(description.endswith(".") for description in described.values())
