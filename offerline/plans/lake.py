@@ -95,6 +95,7 @@ def all_copies(from_files: DataFrame, from_table: DataFrame) -> DataFrame:
 
 def latest_copies(copies: DataFrame) -> DataFrame:
     """One row per row_seq: the copy loaded last, a table's before a file's, a later record's before an earlier's."""
+    # The greatest value wins in each column, and 'db' sorts after 'csv'.
     precedence = ["current_datetime", "staged_in", "file_name", "line_no", "load_time_text"]
     return latest_per_key(copies, ["row_seq"], precedence).select("row_seq", "staged_in", *LAKE.names[1:])
 

@@ -16,7 +16,7 @@ from offerline.operators.merging import latest_per_key
 from offerline.operators.messages import decode
 from offerline.operators.ordered import following, previous, with_running
 from offerline.schemas import MESSAGE_ORDER, MESSAGE_POSITION
-from offerline.streaming.live import RebuiltView
+from offerline.streaming.live import RebuiltView, Reopened
 
 
 class PriceDrops(RebuiltView):
@@ -35,18 +35,18 @@ class PriceDrops(RebuiltView):
         priced = offers.select(*MESSAGE_ORDER, "itemid", F.col("promotionprice_min").alias("new_price"))
         return priced.where(F.col("new_price") > 0)
 
-    def apply(self, batch: DataFrame) -> None:
-        earliest = self.earliest(self.record(batch), F.col("sent_at"))
+    def reopen(self, arrived: DataFrame) -> Reopened:
+        earliest = self.earliest(arrived, F.col("sent_at"))
         known = lookup(self.log.read(), earliest, ["itemid"])
         is_settled = F.col("sent_at") < F.col("since")
         last_settled = latest_per_key(known.where(is_settled), ["itemid"], MESSAGE_ORDER)
-        alerts = self._drops(known.where(~is_settled).unionByName(last_settled).drop("since"))
-        self.result.upsert(alerts, replacing=self.stored_since("sent_at", earliest))
+        prices = known.where(~is_settled).unionByName(last_settled).drop("since")
+        return Reopened(prices, stale=self.not_before(self.result.read(), "sent_at", earliest))
 
-    def _drops(self, prices: DataFrame) -> DataFrame:
+    def rebuild(self, messages: DataFrame) -> DataFrame:
         old, new = F.col("old_price"), F.col("new_price")
         return (
-            with_running(prices, ["itemid"], MESSAGE_ORDER, old_price=previous(new))
+            with_running(messages, ["itemid"], MESSAGE_ORDER, old_price=previous(new))
             .where(new <= self.alert_ratio * old)
             .select(*MESSAGE_POSITION, "itemid", "sent_at", old, new, discount_percent(old, new).alias("drop_percent"))
         )
@@ -63,19 +63,19 @@ class RestockWaits(RebuiltView):
         fields = ("itemid", "available")
         return require(decode(messages, fields), fields).select(*MESSAGE_ORDER, *fields)
 
-    def apply(self, batch: DataFrame) -> None:
+    def reopen(self, arrived: DataFrame) -> Reopened:
         sent_at = F.col("sent_at")
         reach = F.when(F.col("available"), shifted(sent_at, -self.patience)).otherwise(sent_at)
-        earliest = self.earliest(self.record(batch), reach)
-        self.result.upsert(self._waits(self.not_before(self.log.read(), "sent_at", earliest)))
+        earliest = self.earliest(arrived, reach)
+        return Reopened(self.not_before(self.log.read(), "sent_at", earliest))
 
-    def _waits(self, signs: DataFrame) -> DataFrame:
+    def rebuild(self, messages: DataFrame) -> DataFrame:
         sent_at, available, back_at = F.col("sent_at"), F.col("available"), F.col("back_at")
         # At equal times the available messages come first, so that only a strictly later one follows.
         order = [sent_at, available.desc(), *MESSAGE_POSITION]
         restocked_at = F.when(back_at <= shifted(sent_at, self.patience), back_at)
         return (
-            with_running(signs, ["itemid"], order, back_at=following(F.when(available, sent_at)))
+            with_running(messages, ["itemid"], order, back_at=following(F.when(available, sent_at)))
             .where(~available)
             .select(
                 *MESSAGE_POSITION,

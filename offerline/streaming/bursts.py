@@ -19,7 +19,7 @@ from offerline.operators.merging import latest_per_key
 from offerline.operators.messages import decode
 from offerline.schemas import MESSAGE_ORDER, MESSAGE_POSITION
 from offerline.scratch import materialize
-from offerline.streaming.live import RebuiltView
+from offerline.streaming.live import RebuiltView, Reopened
 
 
 class _BurstView(RebuiltView):
@@ -27,23 +27,24 @@ class _BurstView(RebuiltView):
 
     gap: timedelta
 
-    def reopen(self, arrived: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The logged messages from which bursts must be rebuilt, and the stored bursts that this replaces."""
-        starts = arrived.select(self.subject, F.col("sent_at").alias("first_sent"))
-        stale = None
-        if self.result.exists():
-            reach = self.earliest(arrived, shifted(F.col("sent_at"), -self.gap))
-            stale = self.stored_since("last_sent", reach)
-            starts = starts.unionByName(stale.select(*starts.columns))
-        messages = self.not_before(self.log.read(), "sent_at", self.earliest(starts, F.col("first_sent")))
-        return messages.withColumn("slot", slot_start(F.col("sent_at"), self.gap)), stale
+    def reopen(self, arrived: DataFrame) -> Reopened:
+        # A stored burst that a new message could touch is rebuilt from its very start.
+        reach = self.earliest(arrived, shifted(F.col("sent_at"), -self.gap))
+        stale = self.not_before(self.result.read(), "last_sent", reach)
+        starts = stale.select(self.subject, "first_sent").union(arrived.select(self.subject, "sent_at"))
+        return Reopened(self.not_before(self.log.read(), "sent_at", self.earliest(starts, F.col("first_sent"))), stale)
+
+    def with_slot(self, messages: DataFrame) -> DataFrame:
+        """The messages with the start of their ``slot``."""
+        return messages.withColumn("slot", slot_start(F.col("sent_at"), self.gap))
 
     def slots(self, messages: DataFrame, *aggregates: Column) -> DataFrame:
         """One row per subject and slot, with the aggregates, ``last_sent`` and its burst's ``first_sent``."""
         in_order = Window.partitionBy(self.subject).orderBy("slot")
         continues = F.col("opened") <= shifted(F.lag("last_sent").over(in_order), self.gap)
         return (
-            messages.groupBy(self.subject, "slot")
+            self.with_slot(messages)
+            .groupBy(self.subject, "slot")
             .agg(F.min("sent_at").alias("opened"), F.max("sent_at").alias("last_sent"), *aggregates)
             .withColumn("burst_start", F.when(continues, None).otherwise(F.col("opened")))
             .withColumn("first_sent", F.max("burst_start").over(in_order))
@@ -61,11 +62,10 @@ class SellerSessions(_BurstView):
         fields = (self.subject, "itemid")
         return require(decode(messages, fields), [self.subject]).select(*MESSAGE_ORDER, *fields)
 
-    def apply(self, batch: DataFrame) -> None:
-        messages, stale = self.reopen(self.record(batch))
+    def rebuild(self, messages: DataFrame) -> DataFrame:
         session_of_slot = materialize(self.slots(messages).select(self.subject, "slot", "first_sent"))
-        sessions = (
-            lookup(messages, session_of_slot, [self.subject, "slot"])
+        return (
+            lookup(self.with_slot(messages), session_of_slot, [self.subject, "slot"])
             .groupBy(*self.keys)
             .agg(
                 F.max("sent_at").alias("last_sent"),
@@ -73,7 +73,6 @@ class SellerSessions(_BurstView):
                 F.count_distinct("itemid").alias("item_count"),
             )
         )
-        self.result.upsert(sessions, replacing=stale)
 
 
 class MessagesWithoutRetries(_BurstView):
@@ -91,11 +90,9 @@ class MessagesWithoutRetries(_BurstView):
         sent = require(messages, ["msg_value"])
         return sent.select(digest(F.col("msg_value")).alias(self.subject), *MESSAGE_ORDER, "msg_key", "msg_value")
 
-    def apply(self, batch: DataFrame) -> None:
-        batch = materialize(batch)
-        messages, stale = self.reopen(self.record(batch.drop("msg_value")))
+    def rebuild(self, messages: DataFrame) -> DataFrame:
         first = F.min(F.struct(*MESSAGE_ORDER, "msg_key")).alias("first")
-        bursts = (
+        return (
             self.slots(messages, first, F.count("*").alias("messages"))
             .groupBy(self.subject, "first_sent")
             .agg(
@@ -106,9 +103,13 @@ class MessagesWithoutRetries(_BurstView):
             .select("*", "first.*")
             .drop("first")
         )
+
+    def apply(self, batch: DataFrame) -> None:
+        batch = materialize(batch)
+        messages, stale = self.record(batch.drop("msg_value"))
         # Every rebuilt burst shares its payload with a message of this batch.
         payloads = latest_per_key(batch, [self.subject], ["msg_offset"]).select(self.subject, "msg_value")
-        self.result.upsert(bursts.join(payloads, self.subject), replacing=stale)
+        self.result.upsert(self.rebuild(messages).join(payloads, self.subject), replacing=stale)
 
     def read(self) -> DataFrame:
         return self.result.read().select(*MESSAGE_POSITION, "sent_at", "retries", "msg_key", "msg_value")

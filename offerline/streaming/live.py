@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +88,13 @@ class AggregatedView(LiveView):
         return narrow.withWatermark("sent_at", duration(self.horizon)).dropDuplicates(list(MESSAGE_ORDER))
 
 
+class Reopened(NamedTuple):
+    """The logged messages to rebuild from, and the stored rows that are withdrawn unless they are rebuilt."""
+
+    messages: DataFrame
+    stale: DataFrame | None = None
+
+
 class RebuiltView(LiveView):
     """A live view in which a late message can change what was concluded from the others of its ``subject``.
 
@@ -100,10 +108,22 @@ class RebuiltView(LiveView):
         super().__init__(spark, path)
         self.log = KeyedTable(spark, f"{path}/log", MESSAGE_POSITION)
 
-    def record(self, batch: DataFrame) -> DataFrame:
-        """Add the batch to the log, and return it without copies."""
+    @abstractmethod
+    def reopen(self, arrived: DataFrame) -> Reopened:
+        """What has to be worked out again now that these messages have been logged."""
+
+    @abstractmethod
+    def rebuild(self, messages: DataFrame) -> DataFrame:
+        """The rows of the result that follow from these logged messages."""
+
+    def apply(self, batch: DataFrame) -> None:
+        messages, stale = self.record(batch)
+        self.result.upsert(self.rebuild(messages), replacing=stale)
+
+    def record(self, batch: DataFrame) -> Reopened:
+        """Add the batch to the log, and return what it reopens: everything, if there is no result yet."""
         self.log.upsert(batch)
-        return self.log.last_upserted()
+        return self.reopen(self.log.last_upserted()) if self.result.exists() else Reopened(self.log.read())
 
     def earliest(self, rows: DataFrame, instant: Column) -> DataFrame:
         """Each subject of the rows with its least ``instant``, as ``since``."""
@@ -114,7 +134,3 @@ class RebuiltView(LiveView):
         # The overall bound reaches the scan, which then skips the files that hold only older rows.
         recent = rows.where(F.col(time) >= earliest.select(F.min("since")).scalar())
         return lookup(recent, earliest, [self.subject]).where(F.col(time) >= F.col("since")).select(*rows.columns)
-
-    def stored_since(self, time: str, earliest: DataFrame) -> DataFrame | None:
-        """:meth:`not_before` applied to the stored result, or None if there is none yet."""
-        return self.not_before(self.result.read(), time, earliest) if self.result.exists() else None
