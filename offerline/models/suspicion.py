@@ -7,6 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerline.functions.evaluation import computed_once
 from offerline.functions.numbers import positive
 from offerline.models.fitting import log_of
 from offerline.operators.joins import lookup
@@ -110,7 +111,7 @@ def rank_suspicious(offers: DataFrame, snapshots: DataFrame) -> DataFrame:
     points = (F.least(F.greatest(name, F.lit(0.0)), F.lit(MAX_POINTS)) for name in findings)
     scored = _beyond_peers(measured, measures).select(
         *shown,
-        sum(points).alias("score"),
+        computed_once(sum(points)).alias("score"),
         F.concat_ws(",", *(F.when(F.col(name) > 0, name) for name in findings)).alias("findings"),
     )
     ranked = with_row_number(scored.where("score > 0"), [F.desc("score"), "itemid"], "suspicion_rank")

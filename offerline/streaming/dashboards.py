@@ -12,9 +12,11 @@ from offerline.functions.numbers import positive
 from offerline.functions.times import shifted, utc_date
 from offerline.operators.cleaning import require
 from offerline.operators.enrichment import enrich_messages
+from offerline.operators.joins import lookup
 from offerline.operators.merging import top_per_key
 from offerline.operators.messages import decode
 from offerline.schemas import MESSAGE_ORDER
+from offerline.scratch import materialize
 from offerline.sources.tables import KeyedTable
 from offerline.streaming.live import AggregatedView, LiveView, duration
 
@@ -76,11 +78,11 @@ class CategoryWindows(AggregatedView):
     def apply(self, batch: DataFrame) -> None:
         self.item_hours.upsert(batch)
         changed = self.item_hours.last_upserted()
-        touched = self._in_windows(changed.select("hour", "catid").distinct())
+        touched = materialize(self._in_windows(changed).select(*self.keys).distinct())
         start = changed.select(shifted(F.min("hour"), -self.length)).scalar()
         hours = self._in_windows(self.item_hours.read().where(F.col("hour") > start))
         self.result.upsert(
-            hours.join(touched, list(self.keys), "left_semi")
+            lookup(hours, touched, self.keys, "left_semi")
             .groupBy(*self.keys)
             .agg(
                 F.sum("messages").alias("messages"),

@@ -12,9 +12,10 @@ from offerline.sources.topic import FolderTopic
 from offerline.streaming.alerts import PriceDrops, RestockWaits
 from offerline.streaming.bursts import MessagesWithoutRetries, SellerSessions
 from offerline.streaming.dashboards import FrequentKeys, TierWindows, TrendingItems
+from offerline.streaming.queries import approx_frequent_keys
 from offerline.streaming.views import open_view
 from tests.builders import awkward_tables, deliver, message, payload, write_tables
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, sql_records
 
 VIEWS = {
     "stream_category_sliding": "category-windows",
@@ -154,3 +155,18 @@ def test_frequent_keys_among_more_keys_than_the_sketch_holds(feed, only_scalable
     exact = Counter(items)
     assert {row.key_value for row in reported} == {"flood", "just in", ""}
     assert all(row.total_rows == 60_000 and abs(row.row_estimate - exact[row.key_value]) <= 60 for row in reported)
+
+
+def test_frequent_keys_of_the_sample_topic(spark, larger_data):
+    reported = approx_frequent_keys(spark, larger_data).collect()
+    deliveries = sql_records(larger_data, f"SELECT itemid, seller_sellerid FROM ({definition('json_decode')})")
+    for kind, field in FrequentKeys.kinds.items():
+        exact = Counter(row[field] for row in deliveries if row[field] is not None)
+        rows = {row.key_value: row for row in reported if row.key_kind == kind}
+        total = exact.total()
+        assert rows
+        assert rows.keys() >= {key for key, count in exact.items() if count >= 0.005 * total}
+        for key, row in rows.items():
+            assert row.total_rows == total
+            assert exact[key] >= 0.004 * total
+            assert abs(row.row_estimate - exact[key]) <= 0.001 * total
