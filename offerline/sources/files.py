@@ -26,6 +26,10 @@ class Folder:
         """The full path of something inside the folder."""
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The folder's full address, for clients that do not know Spark's default file system."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def create(self) -> None:
         """Make the folder and its parents, if they are absent."""
         self._fs.mkdirs(self._hadoop_path(self.path))
