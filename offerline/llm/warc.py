@@ -252,7 +252,7 @@ def _parse(record: bytes) -> tuple[dict[str, str], bytes]:
 
 
 def _read_file(address: str) -> Iterator[dict]:
-    files, path = FileSystem.from_uri(address)
+    files, path = FileSystem.from_uri(quote(address, safe=string.punctuation))
     with files.open_input_file(path) as source:
         for headers, block in map(_parse, _frames(io.BufferedReader(source, 2**22))):
             if headers["warc-type"] not in ("response", "revisit"):
