@@ -44,7 +44,7 @@ SCRIPTS = (
 )
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_MEASURES = ("chars_per_token", "tokens_per_word", "fallback_share", "evenness")
+_MEASURES = ("chars_per_token", "tokens_per_word", "fallback_share", "evenness", "top_share")
 _SPACES = " \t\n\v\f\r"
 # Each distinct word of a portion is tokenised once, so larger portions save work.
 _PORTION_BYTES = 6 * 2**20
@@ -66,8 +66,9 @@ class Bands:
     max_chars_per_token: float = 2.5
     max_tokens_per_word: float = 1.5
     min_evenness: float = 0.88
-    # Added to the median, which is often 0.
+    # Added to the median, which may be close to 0.
     max_extra_fallback: float = 0.15
+    max_extra_top_share: float = 0.12
 
 
 # These scripts put no spaces between words, so tokens per word say nothing about them.
@@ -90,7 +91,8 @@ def judge_quality(
     too short or mostly repeats has ``base_failed``, and takes no part in the medians.
 
     Measures: ``script``, ``n_tokens``, ``chars_per_token``, ``tokens_per_word``, ``fallback_share``,
-    ``token_entropy`` in bits, and ``evenness``, the entropy over what a text of that length can reach.
+    ``token_entropy`` in bits, ``evenness``, the entropy over what a text of that length can reach, and
+    ``top_share``, that of the commonest token, which gives tables away.
     ``rejected_for`` lists the rules broken, and a text that breaks none is ``kept``. A value on a limit passes.
 
     A null text is empty: its counts are 0, its measures null, and it fails. A null language is one more
@@ -112,6 +114,7 @@ def judge_quality(
         "long_tokens": relative("chars_per_token") > band["max_chars_per_token"],
         "fragmented_words": relative("tokens_per_word") > band["max_tokens_per_word"],
         "low_entropy": relative("evenness") < band["min_evenness"],
+        "dominant_token": F.col("top_share") - F.col("usual.top_share") > band["max_extra_top_share"],
         "byte_fallback": F.col("fallback_share") - F.col("usual.fallback_share") > band["max_extra_fallback"],
     }
     broken = F.array_compact(F.array(*(F.when(rule, name) for name, rule in rules.items())))
@@ -204,6 +207,7 @@ def _token_measures(tokens: np.ndarray, is_fallback: np.ndarray, n_words: int, w
         "tokens_per_word": len(tokens) / n_words,
         "fallback_share": np.count_nonzero(is_fallback[tokens]) / len(tokens),
         "token_entropy": entropy,
+        "top_share": float(shares.max()),
         "evenness": entropy / math.log2(min(max(len(tokens), 2), _SATURATING_TOKENS)),
     }
 
