@@ -1,33 +1,37 @@
 """All-or-nothing writes to a folder.
 
-Each write goes to a new subfolder and counts only once an empty marker file follows it. Nothing
-is renamed, overwritten or deleted, so a table can be rewritten from itself, a stopped write leaves
-it as it was, and object stores behave like HDFS. A folder has one writer at a time.
+Each write goes to a new subfolder and counts only once a new manifest names it. Nothing is overwritten
+or deleted, so a table can be rewritten from itself, a stopped write leaves it as it was, and object
+stores behave like HDFS. A manifest lists just the live subfolders, so neither readers nor writers ever
+go through a table's past. A folder has one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from offerline.sources.files import Folder
+from offerline.sources.files import Folder, Journal
 
 # A full commit holds the whole table; a partial one builds on those before it.
 FULL, PARTIAL = "full", "partial"
-_MARKER = "_COMMITTED"
+# Commits that are smaller than this together are folded only when there are too many of them.
+_SMALL_BYTES = 256 * 2**20
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write."""
+    """One finished write, with its size in bytes and the subfolders into which it was partitioned."""
 
     number: int
     kind: str
     label: str
     path: str
+    size: int
+    parts: Sequence[str]
 
 
 class Commits:
@@ -35,33 +39,48 @@ class Commits:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.folder = Folder(spark, path)
+        self._manifests = Journal(spark, self.folder.child("_manifests"))
 
-    def history(self) -> list[Commit]:
-        """Every commit, oldest first."""
+    def live(self) -> list[Commit]:
+        """The commits that make up the table now, oldest first."""
         commits = []
-        for marker in self.folder.find(f"*.*.*.*/{_MARKER}"):
-            name = marker.split("/")[0]
-            number, kind, _, label = name.split(".", 3)
-            commits.append(Commit(int(number), kind, label, self.folder.child(name)))
+        for entry in self._manifests.latest()[1] or []:
+            number, kind, _, label = entry["name"].split(".", 3)
+            path = self.folder.child(entry["name"])
+            commits.append(Commit(int(number), kind, label, path, entry["size"], entry["parts"]))
         return commits
 
-    def live(self) -> list[Commit]:
-        """The commits that make up the table now: the last full one, if any, and all after it."""
-        history = self.history()
-        start = max((index for index, commit in enumerate(history) if commit.kind == FULL), default=0)
-        return history[start:]
-
-    def superseded(self) -> list[Commit]:
-        """The commits that no new reader needs, for a retention policy to expire."""
+    def superseded(self) -> list[str]:
+        """The subfolders that no new reader needs, those of stopped writes too, for a retention policy to expire."""
         live = self.live()
-        return [commit for commit in self.history() if live and commit.number < live[0].number]
+        older = (name for name in self.folder.find("[0-9]*.*.*.*") if live and int(name[:10]) <= live[-1].number)
+        return sorted(set(map(self.folder.child, older)) - {commit.path for commit in live})
 
     def next_number(self) -> int:
         """The number that the next commit will get."""
-        return max((commit.number for commit in self.history()), default=0) + 1
+        return self._manifests.latest()[0] + 1
+
+    def add(self, kind: str, write: Callable[[str], None], label: str = "rows", folding: int = 0) -> None:
+        """Call ``write`` with the path of a new subfolder, and commit it if that succeeds.
 
-    def add(self, kind: str, write: Callable[[str], None], label: str = "rows") -> None:
-        """Call ``write`` with the path of a new subfolder, and commit it if that succeeds."""
-        name = f"{self.next_number():010d}.{kind}.{uuid.uuid4().hex[:12]}.{label}"
+        A partial commit takes the place of the last ``folding`` live ones.
+        """
+        number, entries = self._manifests.latest()
+        name = f"{number + 1:010d}.{kind}.{uuid.uuid4().hex[:12]}.{label}"
         write(self.folder.child(name))
-        self.folder.mark(f"{name}/{_MARKER}")
+        parts = [path.split("/")[1] for path in self.folder.find(f"{name}/*=*")]
+        kept = entries[: len(entries) - folding] if entries and kind == PARTIAL else []
+        self._manifests.append(number + 1, [*kept, {"name": name, "size": self.folder.size(name), "parts": parts}])
+
+
+def due_for_folding(live: Sequence[Commit], max_commits: int) -> Sequence[Commit]:
+    """The last commits, if any, that should now be rewritten as one.
+
+    A commit is rewritten only when those after it have as many bytes, so a row is rewritten a
+    logarithmic number of times, and small batches never cause a large table to be rewritten.
+    """
+    later = [sum(commit.size for commit in live[place + 1 :]) for place in range(len(live))]
+    if len(live) < 2 or len(live) <= max_commits and later[0] < max(live[0].size, _SMALL_BYTES):
+        return []
+    outweighed = (place for place, commit in enumerate(live[:-1]) if commit.size <= later[place])
+    return live[next(outweighed, len(live) - 2) :]

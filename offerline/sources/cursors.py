@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerline.sources.files import Folder, escape_glob
+from offerline.sources.files import Journal
 
 
 def cursor_in(marks: DataFrame, job: str) -> int | None:
@@ -15,32 +15,26 @@ def cursor_in(marks: DataFrame, job: str) -> int | None:
 
 
 class Cursors:
-    """The last row_seq that each job has taken.
+    """The last position, such as a row_seq, that each job has taken.
 
-    Every save adds an empty file named ``<job>/<number>_<row_seq>``, so it cannot be half written
-    and earlier positions stay on record. A job that has never saved starts from its row in
-    ``initial``, if there is one.
+    Every save adds an entry to the job's journal, so it cannot be half written and earlier
+    positions stay on record. A job that has never saved starts from its row in ``initial``, if
+    there is one.
     """
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None) -> None:
-        self._folder = Folder(spark, path)
+        self._spark = spark
+        self._path = path
         self._initial = initial
 
-    def _latest(self, job: str) -> tuple[int, int | None]:
-        saves = self._folder.find(f"{escape_glob(job)}/[0-9]*_*")
-        if not saves:
-            return 0, None
-        number, row_seq = saves[-1].split("/")[-1].split("_")
-        return int(number), int(row_seq)
-
     def get(self, job: str) -> int | None:
         """The job's cursor, or None if it is to start at the beginning."""
-        _, row_seq = self._latest(job)
-        if row_seq is None and self._initial is not None:
+        _, position = Journal(self._spark, f"{self._path}/{job}").latest()
+        if position is None and self._initial is not None:
             return cursor_in(self._initial, job)
-        return row_seq
+        return position
 
-    def save(self, job: str, row_seq: int) -> None:
-        """Record that the job has taken every row up to and including ``row_seq``."""
-        number, _ = self._latest(job)
-        self._folder.mark(f"{job}/{number + 1:010d}_{row_seq}")
+    def save(self, job: str, position: int) -> None:
+        """Record that the job has taken everything up to and including ``position``."""
+        journal = Journal(self._spark, f"{self._path}/{job}")
+        journal.append(journal.latest()[0] + 1, position)

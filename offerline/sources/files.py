@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
+from contextlib import closing
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -54,12 +58,63 @@ class Folder:
         """Whether the path names a single file rather than a folder."""
         return self._fs.isFile(self._hadoop_path(self.path))
 
-    def mark(self, name: str) -> None:
-        """Create a new, empty file. Having no content, it appears whole or not at all."""
-        self._fs.create(self._hadoop_path(self.child(name)), False).close()
+    def exists(self, name: str = "") -> bool:
+        """Whether the folder, or something of that name in it, is there."""
+        return self._fs.exists(self._hadoop_path(self.child(name)))
+
+    def size(self, name: str) -> int:
+        """The bytes of all files under something in the folder."""
+        return self._fs.getContentSummary(self._hadoop_path(self.child(name))).getLength()
+
+    def move_to(self, path: str, name: str = "") -> None:
+        """Give the folder, or something of that name in it, a path at which there is nothing yet."""
+        target = self._hadoop_path(path)
+        if self._fs.exists(target) or not self._fs.rename(self._hadoop_path(self.child(name)), target):
+            raise OSError(f"Could not move {self.child(name)} to {path}. Is another writer at work?")
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a new, small file, which appears whole or not at all."""
+        draft = f"_{uuid.uuid4().hex}"
+        with closing(self._fs.create(self._hadoop_path(self.child(draft)), False)) as stream:
+            stream.write(text.encode())
+        self.move_to(self.child(name), draft)
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._fs.open(self._hadoop_path(self.child(name)))) as stream:
+            return stream.readAllBytes().decode()
 
     def find(self, pattern: str) -> list[str]:
         """The sorted paths, relative to the folder, that match a glob pattern."""
         depth = pattern.count("/") + 1
         matches = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.path)}/{pattern}")) or []
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+
+
+class Journal:
+    """Small JSON files numbered from 1, of which the last counts.
+
+    It is found by probing for numbers instead of by listing, so a long journal costs no more than a short one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._folder = Folder(spark, path)
+        self._known: tuple[int, Any] = (0, None)
+
+    def latest(self) -> tuple[int, Any]:
+        """The number and content of the last entry, or 0 and None."""
+        known, step = self._known[0], 1
+        while not self._lacks(known + step):
+            step *= 2
+        if step > 1:
+            last = bisect_left(range(known + step), True, lo=known + step // 2, key=self._lacks) - 1
+            self._known = last, json.loads(self._folder.read_text(f"{last:010d}.json"))
+        return self._known
+
+    def append(self, number: int, content: Any) -> None:
+        """Add the entry that follows the last. This fails if another writer has taken its number."""
+        self._folder.write_text(f"{number:010d}.json", json.dumps(content))
+        self._known = number, content
+
+    def _lacks(self, number: int) -> bool:
+        return not self._folder.exists(f"{number:010d}.json")

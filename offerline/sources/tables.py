@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from offerline.functions.times import utc_date
 from offerline.operators.increments import after_cursor
 from offerline.operators.joins import join_on
 from offerline.operators.merging import latest_per_key, upsert
 from offerline.schemas import FLAG
-from offerline.sources.commits import FULL, PARTIAL, Commits
+from offerline.scratch import materialize
+from offerline.sources.commits import FULL, PARTIAL, Commit, Commits, due_for_folding
 from offerline.sources.dataset import empty_table
-from offerline.sources.files import Folder, escape_glob
+from offerline.sources.files import escape_glob
 
 # What a change to a keyed table adds to the row: when it was written, and false if it removes the key.
 _CHANGE_FIELDS = StructType([StructField("_commit", LongType()), StructField("_present", FLAG)])
@@ -25,6 +27,9 @@ _CHANGE_FIELDS = StructType([StructField("_commit", LongType()), StructField("_p
 class Table(Protocol):
     """What the batch jobs need of a store. Each write happens entirely or not at all."""
 
+    # Where the table is, which tells it from every other.
+    address: str
+
     def exists(self) -> bool:
         """Whether the table has been created."""
 
@@ -53,11 +58,12 @@ class _InFolder:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
         self.spark = spark
         self.commits = Commits(spark, path)
+        self.address = self.commits.folder.path
         self.schema = schema
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return bool(self.commits.history())
+        return bool(self.commits.live())
 
     def _load(self, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or self.schema
@@ -68,6 +74,19 @@ class _InFolder:
             raise FileNotFoundError(f"No table has been written to {self.commits.folder.path}.")
         return empty_table(self.spark, schema)
 
+    def _load_parts(self, partition: str, values: Collection[object] | None) -> DataFrame:
+        """The given partitions, or all, each as the last commit that has it left it."""
+        newest = {name: f"{commit.path}/{name}" for commit in self.commits.live() for name in commit.parts}
+        wanted = newest.keys() if values is None else newest.keys() & {f"{partition}={value}" for value in values}
+        return self._load([newest[name] for name in sorted(wanted)])
+
+
+def _partitioned(rows: DataFrame, partition: str, value: Column, *order: str) -> Callable[[str], None]:
+    """A writer of one subfolder per value. The files keep every column, so a subfolder can be read on its own."""
+    # Rebalancing gives a quiet partition one file and still spreads a busy one over many tasks.
+    dealt = rows.withColumn(partition, value).hint("rebalance", partition)
+    return dealt.sortWithinPartitions(partition, *order).write.partitionBy(partition).parquet
+
 
 class FolderTable(_InFolder):
     """A :class:`Table` in a folder.
@@ -94,12 +113,16 @@ class FolderTable(_InFolder):
     def read_after(self, cursor: int | None) -> DataFrame:
         return after_cursor(self.read(), cursor)
 
+    def appended_after(self, number: int) -> DataFrame:
+        """The rows of the commits with a greater number."""
+        return self._load([commit.path for commit in self.commits.live() if commit.number > number])
+
     def append(self, rows: DataFrame) -> None:
         self.commits.add(PARTIAL, self._conformed(rows).write.parquet)
 
     def append_once(self, rows: DataFrame, label: str) -> None:
         """Add rows unless a write with this label has already finished, as after a replayed batch."""
-        if all(commit.label != label for commit in self.commits.history()):
+        if all(commit.label != label for commit in self.commits.live()):
             self.commits.add(PARTIAL, self._conformed(rows).write.parquet, label)
 
     def replace(self, rows: DataFrame) -> None:
@@ -123,7 +146,6 @@ class DatedTable(_InFolder):
     def __init__(self, spark: SparkSession, path: str, date_column: str, schema: StructType | None = None) -> None:
         super().__init__(spark, path, schema)
         self.date_column = date_column
-        # The files keep their date, so that a date's folder can be read on its own; a copy names the folder.
         self._partition = f"by_{date_column}"
 
     def replace(self, rows: DataFrame) -> None:
@@ -136,19 +158,88 @@ class DatedTable(_InFolder):
 
     def _store(self, rows: DataFrame, kind: str) -> None:
         self.schema = rows.schema
-        # Rebalancing gives a quiet date one file and still spreads a busy one over many tasks.
-        by_day = rows.withColumn(self._partition, F.col(self.date_column)).hint("rebalance", self._partition)
-        self.commits.add(kind, by_day.write.partitionBy(self._partition).parquet)
+        self.commits.add(kind, _partitioned(rows, self._partition, F.col(self.date_column)))
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows of the given dates, or of all."""
-        newest = {
-            name: f"{commit.path}/{name}"
-            for commit in self.commits.live()
-            for name in Folder(self.spark, commit.path).find(f"{self._partition}=*")
-        }
-        wanted = newest.keys() if dates is None else newest.keys() & {f"{self._partition}={day}" for day in dates}
-        return self._load([newest[name] for name in sorted(wanted)])
+        return self._load_parts(self._partition, dates)
+
+
+class RangedTable(_InFolder):
+    """A :class:`Table` stored in ranges of row_seq, of which a write rewrites only those that it touches.
+
+    Keep ``width`` the same for the table's life, and such that a range holds some millions of rows.
+    """
+
+    _PARTITION = "by_range"
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, width: int = 2**24) -> None:
+        super().__init__(spark, path, schema)
+        self._range = F.call_function("div", F.col("row_seq"), F.lit(width))
+
+    def read(self) -> DataFrame:
+        return self._load_parts(self._PARTITION, None)
+
+    def read_after(self, cursor: int | None) -> DataFrame:
+        return after_cursor(self.read(), cursor)
+
+    def append(self, rows: DataFrame) -> None:
+        self._rewrite(rows, lambda stored, added: stored.unionByName(added))
+
+    def replace(self, rows: DataFrame) -> None:
+        self.schema = rows.schema
+        self.commits.add(FULL, _partitioned(rows, self._PARTITION, self._range))
+
+    def merge(self, updates: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> None:
+        if "row_seq" not in keys:
+            raise ValueError("A key without row_seq could lie in any range.")
+        self.schema = self.schema or updates.drop(*order).schema
+        self._rewrite(updates, lambda stored, changed: upsert(stored, changed, keys, order))
+
+    def _rewrite(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        rows, self.schema = materialize(rows), self.schema or rows.schema
+        touched = [number for (number,) in rows.select(self._range).distinct().collect()]
+        rewritten = combine(self._load_parts(self._PARTITION, touched), rows)
+        self.commits.add(PARTIAL, _partitioned(rewritten, self._PARTITION, self._range))
+
+
+class LogTable(_InFolder):
+    """A table that a stream only adds to, sorted so that a filter on ``order`` skips most of each file.
+
+    With a ``time`` column it is also stored by UTC day, and the days before a given one are not even listed.
+    """
+
+    _PARTITION = "by_day"
+
+    def __init__(
+        self, spark: SparkSession, path: str, order: Sequence[str], time: str | None = None, compact_after: int = 16
+    ) -> None:
+        super().__init__(spark, path)
+        self.order = order
+        self.time = time
+        self.compact_after = compact_after
+
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows, whether or not it has them already."""
+        self.schema = rows.schema
+        if due := due_for_folding(self.commits.live(), self.compact_after):
+            self.commits.add(PARTIAL, self._writer(self._rows_of(due)), folding=len(due))
+        self.commits.add(PARTIAL, self._writer(rows))
+
+    def read(self, first_day: date = date.min) -> DataFrame:
+        """The rows from that day on, or all."""
+        return self._rows_of(self.commits.live(), first_day)
+
+    def _rows_of(self, commits: Sequence[Commit], first_day: date = date.min) -> DataFrame:
+        if self.time is None:
+            return self._load([commit.path for commit in commits])
+        first = f"{self._PARTITION}={first_day}"
+        return self._load([f"{commit.path}/{name}" for commit in commits for name in commit.parts if name >= first])
+
+    def _writer(self, rows: DataFrame) -> Callable[[str], None]:
+        if self.time is None:
+            return rows.sortWithinPartitions(*self.order).write.parquet
+        return _partitioned(rows, self._PARTITION, utc_date(F.col(self.time)), *self.order)
 
 
 class KeyedTable(_InFolder):
@@ -156,8 +247,8 @@ class KeyedTable(_InFolder):
 
     An upsert writes only the rows given, and repeating it changes nothing. The row written
     last wins; if ``version`` names columns, the row that is greatest in them does. Readers lay the
-    changes over the last full copy. That is rewritten after ``compact_after`` upserts, and ever more
-    rarely as the table ages, so that rewriting stays in proportion to what is written.
+    changes over the last full copy. Beyond ``compact_after`` commits the latest changes are folded into
+    one, and the full copy is rewritten only once the changes have as many bytes.
 
     ``unique_input`` promises that no single upsert holds a key twice, which saves it a shuffle.
     """
@@ -168,7 +259,7 @@ class KeyedTable(_InFolder):
         path: str,
         keys: Sequence[str],
         version: Sequence[str] = (),
-        compact_after: int = 64,
+        compact_after: int = 16,
         unique_input: bool = False,
     ) -> None:
         super().__init__(spark, path)
@@ -191,8 +282,8 @@ class KeyedTable(_InFolder):
         if not live:
             self.commits.add(FULL, rows.write.parquet)
             return
-        if len(live) > max(self.compact_after, live[0].number // 4):
-            self.compact()
+        if due := due_for_folding(live, self.compact_after):
+            self._fold(due)
         changes = rows.withColumn("_present", F.lit(True))
         if replacing is not None:
             removals = replacing.select(*self.keys, *self.version, F.lit(False).alias("_present"))
@@ -213,21 +304,33 @@ class KeyedTable(_InFolder):
 
     def compact(self) -> None:
         """Fold the changes into a new full copy, which keeps every column that any writer has stored."""
-        self.commits.add(FULL, self._current(schema=None).write.parquet)
+        self.commits.add(FULL, self._current(schema=None).sortWithinPartitions(*self.keys).write.parquet)
 
-    def read(self) -> DataFrame:
-        """The current row of every key. Filters on the result reach the scan of the full copy."""
-        return self._current(self.schema)
+    def read(self, keys_wanted: Column | None = None) -> DataFrame:
+        """The current row of every key. Filters on the result reach the scan of the full copy.
+
+        ``keys_wanted`` is a condition on the keys alone, which reaches the scans of the changes too.
+        """
+        return self._current(self.schema, keys_wanted)
+
+    def _fold(self, commits: Sequence[Commit]) -> None:
+        if commits[0].kind == FULL:
+            self.compact()
+            return
+        changes = self.spark.read.parquet(*(escape_glob(commit.path) for commit in commits), mergeSchema=True)
+        folded = latest_per_key(changes, self.keys, [*self.version, "_commit"])
+        self.commits.add(PARTIAL, folded.write.parquet, folding=len(commits))
 
-    def _current(self, schema: StructType | None) -> DataFrame:
+    def _current(self, schema: StructType | None, keys_wanted: Column | None = None) -> DataFrame:
         paths = [commit.path for commit in self.commits.live()]
         if schema is None and paths:
             stored = self.spark.read.parquet(*map(escape_glob, paths), mergeSchema=True)
             schema = stored.drop(*_CHANGE_FIELDS.names).schema
-        full = self._load(paths[:1], schema)
+        wanted = F.lit(True) if keys_wanted is None else keys_wanted
+        full = self._load(paths[:1], schema).where(wanted)
         if len(paths) < 2:
             return full
-        changes = self._load_changes(paths[1:], schema)
+        changes = self._load_changes(paths[1:], schema).where(wanted)
         changed = changes.select(*self.keys).distinct()
         if self.version:
             rivals = join_on(full, changed, self.keys, "left_semi").withColumn("_present", F.lit(True))
