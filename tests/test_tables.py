@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from offerline.parallel import together
 from offerline.scratch import materialize, scratch_folder, scratch_scope
 from offerline.sources.cursors import Cursors
+from offerline.sources.files import Folder, Journal
 from offerline.sources.jdbc import Database, JdbcTable
-from offerline.sources.tables import DatedTable, FolderTable, KeyedTable
+from offerline.sources.tables import DatedTable, FolderTable, KeyedTable, LogTable, RangedTable
 from tests.builders import frame, in_process_database
+from tests.compare import assert_same_rows
 
 ROWS = "row_seq bigint, item string, title string, available boolean"
 FAILURES = (Py4JJavaError, PySparkException)
@@ -24,8 +26,10 @@ def content(table):
     return sorted(tuple(row) for row in table.read().collect())
 
 
-@pytest.fixture(params=["folder", "database"])
+@pytest.fixture(params=["folder", "ranges", "database"])
 def table(request, spark, tmp_path):
+    if request.param == "ranges":
+        return RangedTable(spark, str(tmp_path))
     if request.param == "folder":
         return FolderTable(spark, str(tmp_path / "a [b] {c}"))
     return JdbcTable(spark, in_process_database(), "items")
@@ -47,6 +51,7 @@ def test_a_table_can_be_replaced_from_itself(spark, table):
     assert content(table) == [(2, "b", "y", False)]
 
 
+@pytest.mark.parametrize("table", ["folder", "database"], indirect=True)
 def test_merge_overwrites_whole_rows_and_compares_keys_exactly(spark, table):
     table.merge(frame(spark, [(1, "a", "old", True), (2, "b", "kept", True)], ROWS), ["item"])
     for _ in range(2):
@@ -98,9 +103,10 @@ def test_the_unread_part_of_a_database_table_is_read_in_even_ranges(spark):
     assert max(per_task) < 30
 
 
-def test_a_database_table_with_text_keys_is_read_in_parallel(spark):
-    keys = [None, "", "x", "7 ", *map(str, range(400))]
-    table = JdbcTable(spark, in_process_database(), "ProductDim", split_by="itemid")
+@pytest.mark.parametrize("split_by", ["itemid", "row_seq"])
+def test_a_database_table_with_text_keys_is_read_in_ranges(spark, split_by):
+    keys = [None, "", "x", "7 ", "it's", "é", "\U0001f600", *(f"900{number}a" for number in range(400))]
+    table = JdbcTable(spark, in_process_database(), "ProductDim", split_by)
     table.append(frame(spark, [(key,) for key in keys], "itemid string"))
     assert sorted((row.itemid for row in table.read().collect()), key=str) == sorted(keys, key=str)
     assert max(row[1] for row in table.read().groupBy(F.spark_partition_id()).count().collect()) < 100
@@ -117,7 +123,7 @@ def test_an_adopted_table_is_the_start_and_is_never_changed(spark, tmp_path):
     assert content(table) == [(0,), (1,), (5,)]
     table.replace(spark.range(7, 8))
     assert content(table) == content(FolderTable(spark, str(tmp_path))) == [(7,)]
-    assert [commit.number for commit in table.commits.superseded()] == [1]
+    assert [Path(path).name[:10] for path in table.commits.superseded()] == ["0000000001"]
 
 
 def test_a_labelled_append_happens_once(spark, tmp_path):
@@ -163,6 +169,44 @@ def test_keyed_rows_are_overwritten_removed_and_restored(spark, tmp_path, compac
     assert len(table.commits.live()) == min(4, compact_after + 1)
 
 
+def test_small_upserts_never_list_the_past_or_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    def rows(start, end, value):
+        return spark.range(start, end, numPartitions=1).select("id", F.md5(F.concat("id", F.lit(value))).alias("text"))
+
+    table, listed, find = KeyedTable(spark, str(tmp_path), ["id"], compact_after=3), [], Folder.find
+    monkeypatch.setattr(Folder, "find", lambda folder, pattern: listed.append(pattern) or find(folder, pattern))
+    table.upsert(rows(0, 5000, "first"))
+    table.remove(rows(10, 5000, "any").where("id < 12"))
+    for key in range(6):
+        table.upsert(rows(key, key + 1, "second"))
+    assert (table.commits.live()[0].number, len(table.commits.live()) <= 4) == (1, True)
+    assert_same_rows(table.read(), rows(0, 6, "second").union(rows(6, 5000, "first").where("id NOT IN (10, 11)")))
+    assert not any("*" in pattern.split("/")[0] for pattern in listed)
+
+    for value in ("third", "fourth", "fifth"):
+        table.upsert(rows(0, 5000, value))
+    assert table.commits.live()[0].number > 1
+
+
+def test_a_long_journal_is_searched_in_a_few_steps_and_refuses_a_second_writer(spark, tmp_path, monkeypatch):
+    for number in range(1, 10_001):
+        (tmp_path / f"{number:010d}.json").write_text(str(-number))
+    probes, exists = [], Folder.exists
+    monkeypatch.setattr(Folder, "exists", lambda folder, name: probes.append(name) or exists(folder, name))
+    assert Journal(spark, str(tmp_path)).latest() == (10_000, -10_000)
+    assert len(probes) < 30
+    with pytest.raises(OSError, match="another writer"):
+        Journal(spark, str(tmp_path)).append(10_000, 0)
+
+
+def test_a_log_keeps_every_row_when_it_is_folded(spark, tmp_path):
+    log = LogTable(spark, str(tmp_path), ["id"], time="at", compact_after=2)
+    for day in range(5):
+        log.append(spark.range(day, day + 2).selectExpr("id", "timestamp_seconds(id * 86400) AS at"))
+    assert len(log.commits.live()) <= 3
+    assert sorted(row.id for row in log.read(date(1970, 1, 2)).collect()) == [1, 1, 2, 2, 3, 3, 4, 4, 5]
+
+
 def test_compaction_keeps_the_columns_of_every_writer(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     table.upsert(frame(spark, [("streamed", 1)], "id string, msg_offset bigint"))
