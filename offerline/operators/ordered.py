@@ -1,14 +1,14 @@
 """Row numbers, running totals and neighbours within groups of any size.
 
 A plain window sends each group to one task, which fails when one item or one shard holds much of
-the data. Here the rows are cut into slices of about equal size along (group, order), so a large
-group spans many slices. Windows run inside a slice, and what a group has in other slices reaches
-it through a summary with at most two rows per slice.
+the data. So the rows of large groups are cut into slices of about equal size along (group, order).
+Windows run inside a slice, and what a group has in other slices reaches it through a summary with
+at most two rows per slice. All other groups take a plain window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -16,13 +16,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from offerline.functions.numbers import or_zero
-from offerline.operators.joins import join_on
+from offerline.operators.joins import join_on, lookup
 from offerline.scratch import materialize
-from offerline.session import shuffle_partitions
+from offerline.session import partition_bytes, shuffle_partitions
 
 _SLICE, _PLACE = "_slice", "_place"
 # monotonically_increasing_id keeps a row's place within its partition in the lower 33 bits.
 _PLACE_BITS = (1 << 33) - 1
+# A group is large if, at this many bytes a row, it exceeds the size that Spark aims at for a partition.
+_ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -99,11 +101,34 @@ def _frame(group: Sequence[str], position: str, after: bool) -> WindowSpec:
 def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Running) -> DataFrame:
     """Add a column for each running measure, taken in ``order`` among the rows with equal ``keys``.
 
-    Without keys all rows are one group. Rows that tie in ``order`` share a slice and come in no
-    particular order, so end it with a unique column or aggregate the ties first.
+    Without keys all rows are one group. Rows that tie in ``order`` come in no particular order,
+    so end it with a unique column or aggregate the ties first.
     """
     if not keys:
-        return with_running(rows.withColumn("_group", F.lit(0)), ["_group"], order, **measures).drop("_group")
+        return _in_slices(rows.withColumn("_group", F.lit(0)), ["_group"], order, measures).drop("_group")
+    limit = partition_bytes(rows.sparkSession) // _ROW_BYTES
+    large = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit).select(*keys)
+    if large.isEmpty():
+        return _in_one_window(rows, keys, order, measures)
+    large = materialize(large)
+    plain = _in_one_window(lookup(rows, large, keys, "left_anti"), keys, order, measures)
+    return plain.unionByName(_in_slices(lookup(rows, large, keys, "left_semi"), keys, order, measures))
+
+
+def _in_one_window(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Running]
+) -> DataFrame:
+    placed = rows.withColumn(_PLACE, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    results = {
+        name: measure.combine(measure.over_frame(measure.value).over(_frame(keys, _PLACE, measure.after)), F.lit(None))
+        for name, measure in measures.items()
+    }
+    return placed.withColumns(results).drop(_PLACE)
+
+
+def _in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: Mapping[str, Running]
+) -> DataFrame:
     sliced = _sliced(rows, [*keys, *order])
 
     # A group can only reach beyond one slice by being the first group of another.

@@ -30,3 +30,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions with which a shuffle starts in this session."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partition_bytes(spark: SparkSession) -> int:
+    """The size that adaptive execution aims at for a shuffle partition in this session."""
+    setting = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(setting)

@@ -24,6 +24,8 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     local = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"}
+    # Thousands of small plans each run once, which the quick compiler serves best, given room for their code.
+    local["spark.driver.extraJavaOptions"] = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
     session = build_session("local[*]", local)
     session.sparkContext.setLogLevel("OFF")
     return session
@@ -55,8 +57,14 @@ def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, object]],
 
 @pytest.fixture
 def spread_out(configure: Callable[[Mapping[str, object]], None]) -> None:
-    """Make small data behave like large: many partitions, and no join by broadcast unless the code asks for it."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    """Make small data behave like large: many tiny partitions, and no join by broadcast unless the code asks for it."""
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": 4096,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+        }
+    )
 
 
 @pytest.fixture
@@ -76,14 +84,20 @@ def only_scalable_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) ->
     assert not re.findall("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", "".join(plans))
 
 
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def larger_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
