@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 
 from offerline.functions.text import properties, words
 from offerline.models.fitting import held_out
-from offerline.operators.joins import lookup
+from offerline.operators.joins import fan_out_join, lookup
 from offerline.scratch import materialize
 
-# A term speaks for a category only if at least this share of its offers are filed there.
-MIN_TERM_SHARE = 0.05
 # Votes are whole thousandths, so that their sums do not depend on the order in which tasks finish.
 _VOTE_UNIT = 1000
 
@@ -27,7 +25,6 @@ def _term_votes(training: DataFrame, priors: DataFrame) -> DataFrame:
         .groupBy("term", "catid")
         .count()
         .withColumn("uses", F.sum("count").over(Window.partitionBy("term")))
-        .where(F.col("count") >= F.col("uses") * MIN_TERM_SHARE)
     )
     lift = (F.col("count") + 1) / (F.col("uses") * F.col("prior") + 1)
     votes = lookup(counted, priors, ["catid"]).select("term", "catid", F.floor(F.log(lift) * _VOTE_UNIT).alias("vote"))
@@ -51,7 +48,8 @@ def classify_offers(offers: DataFrame) -> DataFrame:
 
     odds = F.exp((F.col("votes") - F.max("votes").over(Window.partitionBy("itemid"))) / _VOTE_UNIT)
     elected = (
-        lookup(rows.select("itemid", F.explode("terms").alias("term")), _term_votes(training, priors), ["term"])
+        # A common term is in many offers and may vote for many categories.
+        fan_out_join(_term_votes(training, priors), rows.select("itemid", F.explode("terms").alias("term")), ["term"])
         .groupBy("itemid", "catid")
         .agg(F.sum("vote").alias("votes"))
         .withColumn("odds", odds)

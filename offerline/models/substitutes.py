@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from fractions import Fraction
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerline.functions.identity import digest
 from offerline.functions.numbers import or_zero, positive
 from offerline.functions.text import properties, words
 from offerline.operators.cleaning import require
+from offerline.operators.joins import fan_out_join, lookup
 from offerline.operators.merging import top_per_key
-from offerline.operators.ordered import following, previous, with_running
-from offerline.operators.similarity import jaccard
+from offerline.operators.similarity import jaccard, similar_across
 from offerline.scratch import materialize
 
 # What each likeness, from 0 to 1, adds to a substitute's score.
@@ -21,89 +26,76 @@ WEIGHTS = {
     "price_similarity": 0.15,
     "property_similarity": 0.1,
 }
-# How alike its title must be for an offer to be suggested although it is filed in another category.
-MIN_TITLE_SIMILARITY = 0.2
-
+# How alike the titles must be for a close substitute, and for a loose one.
+TIERS = (Fraction(1, 2), Fraction(1, 5))
 
-def _neighbours(described: DataFrame, routes: DataFrame) -> DataFrame:
-    """For each unavailable offer and each of its traits, the available offers with that trait that are next in price.
-
-    A trait is a word of the title or, within the category, a property, a destination or nothing more.
-    """
-    in_category = F.concat(F.array(F.lit("")), "properties")
-    traits = F.concat(
-        F.transform("words", lambda word: F.xxhash64(F.lit("word"), word)),
-        F.transform(in_category, lambda trait: F.xxhash64(F.lit("property"), "catid", trait)),
-    )
-    place = ("itemid", "available", "price")
-    served = described.join(routes, "itemid").where(F.col("available") | (F.col("destination") == F.col("shippingto")))
-    shelves = described.select(*place, F.explode(traits).alias("trait")).unionByName(
-        served.select(*place, F.xxhash64(F.lit("destination"), "catid", "destination").alias("trait"))
-    )
-    in_stock = F.when(F.col("available"), F.col("itemid"))
-    beside = with_running(
-        shelves, ["trait"], ["price", "itemid"], cheaper=previous(in_stock), dearer=following(in_stock)
-    )
-    pairs = beside.where(~F.col("available")).select(
-        "itemid", F.explode(F.array("cheaper", "dearer")).alias("substitute_id")
-    )
-    return require(pairs, ["substitute_id"]).distinct()
+_TRAITS = ("words", "catid", "properties", "price")
 
 
-def suggest_substitutes(offers: DataFrame, cleaned: DataFrame, places: int = 5) -> DataFrame:
-    """The best available substitutes for each unavailable offer, with their score and its parts.
+def suggest_substitutes(
+    offers: DataFrame, cleaned: DataFrame, places: int = 5, tiers: Sequence[Fraction] = TIERS
+) -> DataFrame:
+    """The best available substitutes for each unavailable offer, with their tier, their score and its parts.
 
-    A substitute is an offer that shares a trait with the missing one and, among those that do, is
-    the next cheaper or the next dearer. Finding these takes a sort, and no comparison of everything
-    in a category; a rare word such as a model number leads straight to the same product from
-    another seller. ``cleaned`` tells to which destinations each item has been offered.
+    A substitute is any available offer whose title reaches one of the falling ``tiers`` of Jaccard
+    similarity. They are ranked by tier, then by score, then by id. Every one of them is considered, but a
+    looser tier, which costs more to search, only for the offers that the closer ones leave short.
+    ``cleaned`` tells to which destinations each item has been offered.
     """
+    routes = cleaned.groupBy("itemid").agg(F.sort_array(F.collect_set("shippingto")).alias("destinations"))
     described = materialize(
-        require(offers, ["available"]).select(
+        require(offers, ["available"])
+        .join(routes, "itemid")
+        .select(
             "itemid",
             "available",
             "catid",
             "shippingto",
+            "destinations",
             "title",
             F.coalesce(positive(F.col("min_promotionprice")), positive(F.col("min_price"))).alias("price"),
-            words(F.coalesce("title", F.lit(""))).alias("words"),
+            F.sort_array(words(F.coalesce("title", F.lit("")))).alias("words"),
             properties(F.coalesce("properties_list", F.lit(""))).alias("properties"),
         )
     )
-    routes = materialize(cleaned.select("itemid", F.col("shippingto").alias("destination")).distinct())
-    substitutes = described.where("available").select(
-        F.col("itemid").alias("substitute_id"), F.struct("*").alias("other")
-    )
+    # Offers that agree in all that is scored need one search between them, and only their first few can win one.
+    missing = described.where("NOT available").withColumn("need", digest(F.to_json(F.struct(*_TRAITS, "shippingto"))))
+    needs = materialize(missing.select("need", *_TRAITS, "shippingto").distinct())
+    stock = top_per_key(described.where("available"), [*_TRAITS, "destinations"], [F.asc("itemid")], places, "twin")
+    stock = materialize(stock.select(F.col("words").alias("other_words"), F.struct("*").alias("other")))
+
+    found = []
+    for threshold in tiers[:-1]:
+        best = materialize(_best(needs, stock, threshold, tiers, places))
+        met = best.where(F.col("substitute_rank") == places).select("need")
+        found.append(best.join(met, "need", "left_semi"))
+        needs = materialize(needs.join(met, "need", "left_anti"))
+    found.append(materialize(_best(needs, stock, tiers[-1], tiers, places)))
+    asked = missing.select("itemid", "title", "price", "need")
+    return lookup(asked, reduce(DataFrame.unionByName, found), ["need"]).drop("need")
+
+
+def _best(needs: DataFrame, stock: DataFrame, threshold: Fraction, tiers: Sequence[Fraction], places: int) -> DataFrame:
+    """For each need, the best offers among all whose titles are at least so alike."""
+    titles = similar_across(needs.select("words").distinct(), stock.select("other.words").distinct(), threshold)
+    matches = fan_out_join(fan_out_join(titles, needs, ["words"]), stock, ["other_words"])
+
     price, other_price = F.col("price"), F.col("other.price")
-    same_category = F.col("catid") == F.col("other.catid")
     likeness = {
-        "title_similarity": or_zero(jaccard(F.col("words"), F.col("other.words"))),
-        "same_category": F.coalesce(same_category, F.lit(False)),
-        "ships_there": F.isnotnull("ships_there"),
+        "title_similarity": F.col("similarity"),
+        "same_category": (F.col("catid") == F.col("other.catid")).eqNullSafe(True),
+        "ships_there": F.array_contains("other.destinations", F.col("shippingto")).eqNullSafe(True),
         "price_similarity": or_zero(F.least(price / other_price, other_price / price)),
         "property_similarity": or_zero(jaccard(F.col("properties"), F.col("other.properties"))),
     }
-    titles = F.col("title_similarity")
-    # Where a category is unknown, any common word has to do in its place.
-    is_related = F.coalesce(same_category, titles > 0) | (titles >= MIN_TITLE_SIMILARITY)
-    reaches = routes.toDF("substitute_id", "shippingto").withColumn("ships_there", F.lit(True))
-    scored = (
-        _neighbours(described, routes)
-        .join(substitutes, "substitute_id")
-        .join(described.where(~F.col("available")), "itemid")
-        .join(reaches, ["substitute_id", "shippingto"], "left")
-        .withColumns(likeness)
-        .where(is_related)
-        .withColumn("score", sum(weight * F.col(name).cast("double") for name, weight in WEIGHTS.items()))
-    )
-    return top_per_key(scored, ["itemid"], [F.desc("score"), F.asc("substitute_id")], places, "substitute_rank").select(
-        "itemid",
-        "title",
-        "price",
-        "substitute_rank",
-        "substitute_id",
+    scored = matches.withColumns(likeness).select(
+        "need",
+        F.col("other.itemid").alias("substitute_id"),
         F.col("other.title").alias("substitute_title"),
         other_price.alias("substitute_price"),
-        "score",
+        sum(((F.col("similarity") < float(tier)).cast("int") for tier in tiers), 1).alias("tier"),
+        sum(weight * F.col(name).cast("double") for name, weight in WEIGHTS.items()).alias("score"),
         *WEIGHTS,
     )
+    order = [F.asc("tier"), F.desc("score"), F.asc("substitute_id")]
+    return top_per_key(scored, ["need"], order, places, "substitute_rank")

@@ -57,6 +57,34 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return compared.where(F.col("similarity") >= float(threshold))
 
 
+def similar_across(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
+    """Every set on the left with every set on the right whose similarity reaches ``threshold``, however low that is.
+
+    Both sides have distinct sets of ``words``. The result has ``words``, ``other_words`` and ``similarity``.
+    Similar sets may have just one word in common here, so they meet on single words.
+    """
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1.")
+    both = left.select("words", F.lit(True).alias("is_left")).union(right.select("words", F.lit(False)))
+    sets = materialize(both.withColumn("id", F.monotonically_increasing_id()))
+    reach = F.size("shared") - F.col("place")
+    prefixes = materialize(
+        _by_rarity(sets)
+        .join(sets, "id")
+        .select("*", F.posexplode("shared").alias("place", "word"))
+        .where(reach >= _share(F.col("size"), threshold))
+        .select("is_left", "word", "words", F.slice("shared", 1, F.col("place")).alias("rarer"))
+    )
+    others = prefixes.where("NOT is_left").withColumnsRenamed({"words": "other_words", "rarer": "other_rarer"})
+    return (
+        fan_out_join(prefixes.where("is_left").drop("is_left"), others.drop("is_left"), ["word"])
+        # Two sets count where they meet on their rarest common word, and so just once.
+        .where(~F.arrays_overlap("rarer", "other_rarer"))
+        .select("words", "other_words", jaccard(F.col("words"), F.col("other_words")).alias("similarity"))
+        .where(F.col("similarity") >= float(threshold))
+    )
+
+
 def _share(size: Column, share: Fraction) -> Column:
     """That share of a size, rounded up."""
     return F.ceil(size * share.numerator / share.denominator).cast("int")

@@ -3,7 +3,6 @@
 import math
 import random
 import re
-from bisect import bisect
 from collections import Counter, defaultdict
 from statistics import fmean, median
 
@@ -18,7 +17,7 @@ from offerline.models.demand import sales_forecast, stockout_risk
 from offerline.models.estimates import estimate_sales, estimate_weights
 from offerline.models.fitting import held_out
 from offerline.models.segments import FEATURES, segment_sellers
-from offerline.models.substitutes import MIN_TITLE_SIMILARITY, WEIGHTS
+from offerline.models.substitutes import TIERS, WEIGHTS
 from offerline.operators.offers import daily_snapshots, latest_offers
 from offerline.sources.dataset import read_table
 from tests.builders import frame, listing, staged_row, write_tables
@@ -40,6 +39,13 @@ def test_categories_beat_the_commonest_guess(spark, larger_data):
     assert all(row["predicted_catid"] in training and 0 <= row["confidence"] <= 1 for row in rows)
 
 
+def test_categories_that_only_a_pair_of_common_words_tells_apart(spark):
+    titled = [(f"{a} {b}", f"kind{a} style{b}") for a in range(30) for b in range(30)]
+    shelf = (listing(itemid=f"{catid} {digit}", catid=catid, title=title) for catid, title in titled for digit in "023")
+    tested = classify_offers(offers_of(spark, *shelf)).where("held_out").collect()
+    assert [row.predicted_catid == row.catid for row in tested] == [True] * 900
+
+
 @pytest.mark.parametrize(
     ("query", "actual", "predicted", "allowed"),
     [
@@ -247,6 +253,13 @@ def test_substitutes_are_available_alike_and_best_first(spark, tmp_path):
     assert [row.substitute_id for row in for_wanted] == ["twin", "twin elsewhere", "similar"]
 
 
+def test_many_equal_titles_fill_every_place(spark, tmp_path):
+    shelf = [listing(place, itemid=str(place), sku_promotionprice=str(20 + place // 7)) for place in range(10, 26)]
+    listings = [listing(1, itemid="gone", available=False), *shelf]
+    suggested = queries.recommend_substitutes(spark, write_tables(tmp_path, listings=listings))
+    assert [row.substitute_id for row in suggested.orderBy("substitute_rank").collect()] == "10 11 12 13 14".split()
+
+
 def test_substitutes_equal_a_search_through_all_offers(spark, sample_data, spread_out):
     destinations, listed = defaultdict(set), defaultdict(set)
     for row in sql_records(sample_data, definition("clean_listings")):
@@ -257,17 +270,11 @@ def test_substitutes_equal_a_search_through_all_offers(spark, sample_data, sprea
     words = {item: set(re.findall(r"[^\W_]+", (row["title"] or "").lower())) for item, row in offers.items()}
     prices = {item: row["min_promotionprice"] or row["min_price"] for item, row in offers.items()}
 
-    def traits(item):
-        row = offers[item]
-        places = destinations[item] if row["available"] else {row["shippingto"]}
-        return words[item] | {(row["catid"], trait) for trait in {None, *listed[item], *places}}
-
     def overlap(sets, a, b):
         return len(sets[a] & sets[b]) / max(len(sets[a] | sets[b]), 1)
 
-    def is_related(a, b):
-        categories, titles = {offers[a]["catid"], offers[b]["catid"]}, overlap(words, a, b)
-        return titles > 0 if None in categories else len(categories) == 1 or titles >= MIN_TITLE_SIMILARITY
+    def tier(a, b):
+        return 1 + sum(overlap(words, a, b) < float(threshold) for threshold in TIERS)
 
     def score(a, b):
         likeness = {
@@ -279,18 +286,15 @@ def test_substitutes_equal_a_search_through_all_offers(spark, sample_data, sprea
         }
         return sum(WEIGHTS[name] * value for name, value in likeness.items())
 
-    in_stock = {item: traits(item) for item, row in offers.items() if row["available"]}
+    in_stock = [item for item, row in offers.items() if row["available"]]
     suggested = defaultdict(list)
     for row in queries.recommend_substitutes(spark, sample_data).orderBy("substitute_rank").collect():
+        assert row.tier == tier(row.itemid, row.substitute_id)
         assert row.score == pytest.approx(score(row.itemid, row.substitute_id))
         suggested[row.itemid].append(row.score)
 
+    assert suggested
     for item in (item for item, row in offers.items() if row["available"] is False):
-        neighbours = set()
-        for trait in traits(item):
-            shelf = sorted((prices[other], other) for other, held in in_stock.items() if trait in held)
-            place = bisect(shelf, (prices[item], item))
-            neighbours |= {other for _, other in shelf[max(place - 1, 0) : place + 1] if is_related(item, other)}
-        best = sorted((score(item, other) for other in neighbours), reverse=True)[:5]
-        assert suggested.pop(item, []) == pytest.approx(best)
+        ranked = sorted((tier(item, other), -score(item, other)) for other in in_stock)
+        assert suggested.pop(item, []) == pytest.approx([-worth for level, worth in ranked[:5] if level <= len(TIERS)])
     assert not suggested
