@@ -83,12 +83,16 @@ def clean(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Columns that are no listing fields, such as ``row_seq``, pass through, as do the raw fields
     named in ``keep``.
     """
+    return tidy(require(listings), keep)
+
+
+def tidy(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The projection of :func:`clean` without its filter: every row stays."""
     tidied = {name: strip_brackets(F.col(name)) for name in SERVICE.attributes}
     tidied["sales"] = number_from_digits(F.col("sales"))
     tidied["seller_storerating"] = nan_to_null(F.col("seller_storerating"))
     return (
-        require(listings)
-        .withColumns(tidied)
+        listings.withColumns(tidied)
         .transform(with_price_bounds)
         .transform(fill_zero, (*ZERO_FILLED, *PRICE_BOUNDS, "sales"))
         .transform(with_package_measures)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from offerline.operators.increments import after_cursor, last_position, route, stamp
 from offerline.parallel import together
 from offerline.schemas import STAGED
+from offerline.scratch import materialize
+from offerline.sources.csv import LINE_END
 from offerline.sources.cursors import Cursors
 from offerline.sources.landing import LandingFolder
 from offerline.sources.tables import FolderTable, Table
@@ -30,11 +32,16 @@ class StagingArea:
 
     @classmethod
     def in_folder(
-        cls, spark: SparkSession, path: str, table: Table | None = None, marks: DataFrame | None = None
+        cls,
+        spark: SparkSession,
+        path: str,
+        table: Table | None = None,
+        marks: DataFrame | None = None,
+        line_end: str = LINE_END,
     ) -> StagingArea:
         """A staging area under one folder. ``table`` puts the staging table elsewhere, as in a database."""
         return cls(
-            LandingFolder(spark, f"{path}/landing"),
+            LandingFolder(spark, f"{path}/landing", line_end),
             table or FolderTable(spark, f"{path}/table", STAGED),
             Cursors(spark, f"{path}/cursors", marks),
         )
@@ -54,11 +61,14 @@ def stage(cleaned: DataFrame, area: StagingArea, load_time: datetime, max_rows:
     backlog over several runs.
     """
     unread = after_cursor(cleaned, area.cursors.get(STAGING_JOB))
-    last = last_position(unread, max_rows)
+    if max_rows is not None:
+        unread = unread.where(F.col("row_seq") <= last_position(unread, max_rows))
+    # Storing the increment reads the source once, and leaves rows that reach it meanwhile to the next run.
+    increment = materialize(stamp(unread, load_time).select(*STAGED.names))
+    last = last_position(increment)
     if last is None:
         return None
-    # The upper bound leaves rows that reach the source during this run to the next one.
-    targets = route(stamp(unread.where(F.col("row_seq") <= last), load_time).select(*STAGED.names), SHARES)
+    targets = route(increment, SHARES)
     together(
         cleaned.sparkSession,
         lambda: area.landing.land(targets["csv"], load_time),

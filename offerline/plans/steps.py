@@ -220,7 +220,7 @@ def ids_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned listings as a reader of their CSV export gets them."""
-    cleaned, export = _cleaned(spark, data_dir), CsvExport(spark, scratch_folder(spark))
+    cleaned, export = _cleaned(spark, data_dir), CsvExport(spark, f"{scratch_folder(spark)}/export")
     export.replace(cleaned)
     return export.read(cleaned.schema)
 

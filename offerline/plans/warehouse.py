@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerline.functions.numbers import or_zero
-from offerline.operators.cleaning import clean, require
+from offerline.operators.cleaning import REQUIRED_FIELDS, prune, require, tidy
 from offerline.operators.star import assign_keys, attach_keys, fact_rows, in_common_columns, with_attributes
 from offerline.parallel import together
 from offerline.schemas import CSV_RECORD, DIMENSIONS, FACT, LISTING, SERVICE, SHIPPING, Dimension
@@ -114,11 +114,11 @@ def load_star(cleaned: DataFrame, warehouse: Warehouse) -> DataFrame:
     return keyed
 
 
-def parse_extract(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def parse_extract(spark: SparkSession, path: str, multiline: bool = True, may_number: bool = True) -> DataFrame:
     """The parsed records of a listing extract: CSV files, or a ``.parquet`` table of CSV records."""
     if path.rstrip("/").endswith(".parquet"):
         return csv.parse_records(spark.read.parquet(escape_glob(path)), LISTING)
-    return csv.read_extract(spark, path, LISTING, multiline)
+    return csv.read_extract(spark, path, LISTING, multiline, may_number)
 
 
 def extract_listings(parsed: DataFrame) -> DataFrame:
@@ -137,11 +137,12 @@ def load_extract(
     for output in (export, quarantine):
         if f"{output.rstrip('/')}/".startswith(f"{extract.rstrip('/')}/"):
             raise ValueError(f"The output {output} must lie outside the extract {extract}.")
-    parsed = parse_extract(spark, extract, multiline)
-    cleaned, _ = together(
+    # The extract is read once. Rejected and incomplete records are stored with the rest and told apart afterwards.
+    tidied = materialize(tidy(parse_extract(spark, extract, multiline), keep=REQUIRED_FIELDS))
+    cleaned = prune(require(extract_listings(tidied)))
+    together(
         spark,
-        lambda: materialize(clean(extract_listings(parsed))),
-        lambda: FolderTable(spark, quarantine, CSV_RECORD).replace(csv.rejected_records(parsed)),
+        lambda: FolderTable(spark, quarantine, CSV_RECORD).replace(csv.rejected_records(tidied)),
+        lambda: csv.CsvExport(spark, export).replace(cleaned),
     )
-    csv.CsvExport(spark, export).replace(cleaned)
     load_star(cleaned, warehouse)

@@ -1,18 +1,20 @@
 """CSV in one dialect: quotes are doubled, backslashes are ordinary, and nothing is trimmed.
 
-CSV comes as files, or as a table with one record per row (see ``CSV_RECORD``), which Spark can
-split anywhere. Both are read into *parsed records*: the typed fields, ``file_name``, ``line_no``
-and ``rejected_text``. The last is null for a sound record and holds the text of any other.
+CSV comes as files, or as a table with one record per row (see ``CSV_RECORD``). Files are first turned
+into such a table (see ``lines``), so the same rules hold for both. The result is *parsed records*: the
+typed fields, ``file_name``, ``line_no`` and ``rejected_text``. The last is null for a sound record and
+holds the text of any other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+import uuid
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from offerline.functions.evaluation import computed_once
@@ -22,26 +24,25 @@ from offerline.operators.joins import lookup
 from offerline.operators.ordered import with_row_number
 from offerline.schemas import FLAG, NUMBER, ROW_SEQ, SOURCE_NAMES, TEXT
 from offerline.scratch import materialize
-from offerline.sources.commits import FULL, Commits
-from offerline.sources.files import escape_glob
+from offerline.sources.files import Folder, escape_glob
+from offerline.sources.lines import FIELD, as_records, has_fields, scan_lines
 
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # The parser drops one character from fields with quotes. By default that is NUL; U+FFFF is no character at all.
 _READING = {**DIALECT, "charToEscapeQuoteEscaping": "\uffff", "multiLine": "true"}
 LINE_END = "\n"
-# A file whose records may span lines is read by one task, so written files are kept short.
+# Most readers give a file whose records may span lines to one task, so written files are kept short.
 RECORDS_PER_FILE = 500_000
 # Headers spell names as the sources do.
 HEADER_NAMES = {**SOURCE_NAMES, "min_promotionprice": "min_promotionPrice", "max_promotionprice": "max_promotionPrice"}
 
-_FIELD = r'(?>"(?:[^"]+|"")*+"|[^",\r\n]*)'
 _READERS = {FLAG: to_flag, LongType(): to_integer, TimestampType(): parse_load_time}
 # The positions set aside for each file when an extract has to be given a row_seq.
 _POSITIONS_PER_FILE = 10**11
 
 
-def _typed(split: DataFrame, schema: StructType, required: Sequence[str], text: Column) -> DataFrame:
-    """Type the struct of texts in ``_fields``, and reject the records where a ``required`` column is null."""
+def _typed(split: DataFrame, schema: StructType) -> DataFrame:
+    """Replace the struct of texts in ``_fields`` by typed columns."""
     values = {name: F.col("_fields")[name] for name in schema.names}
     numeric = [field.name for field in schema if field.dataType == NUMBER]
     if numeric:
@@ -51,8 +52,7 @@ def _typed(split: DataFrame, schema: StructType, required: Sequence[str], text:
             values[field.name] = F.get("_numbers", numeric.index(field.name))
         elif field.dataType in _READERS:
             values[field.name] = _READERS[field.dataType](values[field.name])
-    rejected = F.coalesce(*(F.when(F.isnull(name), text) for name in required))
-    return split.withColumns(values).withColumn("rejected_text", rejected).drop("_fields", "_numbers")
+    return split.withColumns(values).drop("_fields", "_numbers")
 
 
 def parse_records(records: DataFrame, schema: StructType, required: Sequence[str] = ()) -> DataFrame:
@@ -62,16 +62,16 @@ def parse_records(records: DataFrame, schema: StructType, required: Sequence[str
     or one of the ``required`` fields is unreadable. Any other bad value nulls only its own field.
     """
     text = F.col("line_text")
-    well_formed = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
     # An empty field goes first, because the parser takes a byte order mark off the start of a task's input.
-    padded = F.when(well_formed, F.concat(F.lit(","), text))
+    padded = F.when(has_fields(text, len(schema)), F.concat(F.lit(","), text))
     fields = F.from_csv("_padded", ", ".join(f"`{name}` string" for name in ("_padding", *schema.names)), _READING)
     split = (
         records.where((F.col("line_no") > 0) & text.rlike(r"\S"))
         .withColumn("_padded", computed_once(padded))
         .withColumn("_fields", computed_once(fields) if required else fields)
     )
-    return _typed(split, schema, ["_padded", *required], text).drop("line_text", "_padded")
+    rejected = F.coalesce(*(F.when(F.isnull(name), text) for name in ("_padded", *required)))
+    return _typed(split, schema).withColumn("rejected_text", rejected).drop("line_text", "_padded")
 
 
 def sound_records(parsed: DataFrame) -> DataFrame:
@@ -86,103 +86,93 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def scan_files(
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
-    schema: StructType,
-    required: Sequence[str] = (),
-    spellings: Mapping[str, str] = HEADER_NAMES,
-    **options: str,
-) -> DataFrame:
-    """Parse CSV files whose headers name the schema's fields in order; a wrong header is an error.
+def _header_names() -> Column:
+    """The names in a header record, in lower case."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), F.lower("line_text")), F.lit(f",({FIELD})"))
+    return F.transform(fields, lambda name: F.btrim(name, F.lit('"')))
 
-    The records lack ``line_no`` until :func:`with_line_numbers` is applied, which a stream can
-    only do batch by batch.
-    """
-    header = {name: spellings.get(name, name) for name in schema.names}
-    settings = {"header": "true", "enforceSchema": "false", "columnPruning": "false"}
-    as_text = StructType([StructField(name, TEXT) for name in (*header.values(), "_malformed")])
-    raw = reader.schema(as_text).options(**{**_READING, **settings, **options}, columnNameOfCorruptRecord="_malformed")
-    texts = (F.col(f"`{spelled}`").alias(name) for name, spelled in header.items())
-    fields = F.when(F.isnull("_malformed"), F.struct(*texts))
-    split = raw.csv(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        "_malformed",
-        fields.alias("_fields"),
-    )
-    text = F.coalesce("_malformed", F.to_csv("_fields", DIALECT))
-    return _typed(split, schema, ["_fields", *required], text).drop("_malformed")
 
+def parse_files(records: DataFrame, schema: StructType, required: Sequence[str] = ()) -> DataFrame:
+    """:func:`parse_records`, but a file whose header does not name the schema's fields in order is rejected whole."""
+    strays = records.where((F.col("line_no") == 0) & (_header_names() != F.lit(schema.names))).select("file_name")
+    strays = materialize(strays)
+    parsed = parse_records(lookup(records, strays, ["file_name"], "left_anti"), schema, required)
+    refused = lookup(records, strays, ["file_name"], "left_semi").where(F.col("line_text").rlike(r"\S"))
+    return parsed.unionByName(refused.withColumnRenamed("line_text", "rejected_text"), allowMissingColumns=True)
 
-def with_line_numbers(scanned: DataFrame) -> DataFrame:
-    """Number the records of each file from 1, blank lines not counted.
-
-    A task reads a block of a file in order, so the ids that it hands out give the order within the
-    block. They are stored before use, as they would change if the files were split otherwise.
-    """
-    placed = materialize(scanned.withColumn("_id", F.monotonically_increasing_id()))
-    blocks = placed.groupBy("file_name", "_block").agg(F.max("_id").alias("last_id"), F.count("*").alias("records"))
-    last_line = F.sum("records").over(Window.partitionBy("file_name").orderBy("_block"))
-    shifts = materialize(blocks.select("file_name", "_block", (last_line - F.col("last_id")).alias("_shift")))
-    return (
-        lookup(placed, shifts, ["file_name", "_block"])
-        .withColumn("line_no", F.col("_id") + F.col("_shift"))
-        .drop("_block", "_id", "_shift")
-    )
 
+def read_extract(
+    spark: SparkSession, path: str, schema: StructType, multiline: bool = True, may_number: bool = True
+) -> DataFrame:
+    """Parse the CSV files of an extract, matching their common header to the schema's fields by name.
 
-def read_extract(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
-    """Parse the CSV files of an extract, matching their header to the schema's fields by name.
+    Fields that the header lacks are left out, and columns that the schema lacks are ignored. If no field
+    holds a line break, ``multiline=False`` saves the search for records of several lines.
 
-    Fields that the header lacks are left out, and columns that the schema lacks are ignored. Unless
-    the files have a ``row_seq``, each record gets one that rises with the file's path and the place
-    in the file. If no field holds a line break, ``multiline=False`` lets Spark split large files.
+    Unless the files have a ``row_seq``, each record gets one that rises with the file's path and the place
+    in the file. Such numbers start afresh in every extract, so a job that remembers them from run to run
+    passes ``may_number=False``, which refuses these files.
     """
-    mode = {"multiLine": str(multiline).lower()}
-    header = {name.lower(): name for name in spark.read.options(**DIALECT, **mode, header="true").csv(path).columns}
+    records = as_records(scan_lines(spark.read, path), multiline)
+    headers = records.where("line_no = 0").select(_header_names()).distinct().take(2)
+    if len(headers) > 1:
+        raise ValueError(f"The files of {path} have different headers.")
     known = {field.name: field for field in (ROW_SEQ, *schema)}
-    in_file_order = StructType([known.get(name, StructField(name, TEXT)) for name in header])
-    required = [name for name in header if name == ROW_SEQ.name]
-    scanned = scan_files(spark.read, path, in_file_order, required, header, **mode)
-    parsed = with_line_numbers(scanned.drop(*(name for name in header if name not in known)))
-    if required:
+    header = headers[0][0] if headers else list(known)
+    if ROW_SEQ.name not in header and not may_number:
+        raise ValueError(f"The files of {path} need a column row_seq that keeps rising from extract to extract.")
+
+    fields = [known.pop(name, StructField(f"_ignored_{place}", TEXT)) for place, name in enumerate(header)]
+    parsed = parse_records(records, StructType(fields), [ROW_SEQ.name] if ROW_SEQ.name in header else [])
+    parsed = parsed.drop(*(f"_ignored_{place}" for place in range(len(header))))
+    if ROW_SEQ.name in header:
         return parsed
-    files = materialize(with_row_number(parsed.select("file_name").distinct(), ["file_name"], "_file_no"))
+    files = materialize(with_row_number(records.where("line_no = 0").select("file_name"), ["file_name"], "_file_no"))
     row_seq = F.col("_file_no") * _POSITIONS_PER_FILE + F.col("line_no")
-    return lookup(parsed, files, ["file_name"]).select(row_seq.alias("row_seq"), *parsed.columns)
+    return parsed.join(files, "file_name").select(row_seq.alias("row_seq"), *parsed.columns)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, line_end: str = LINE_END) -> None:
     """Add the rows to a folder as new CSV files, each with a header."""
     spelled = rows.toDF(*(HEADER_NAMES.get(name, name) for name in rows.columns))
-    writer = spelled.write.options(**DIALECT, header="true", lineSep=LINE_END, maxRecordsPerFile=RECORDS_PER_FILE)
+    writer = spelled.write.options(**DIALECT, header="true", lineSep=line_end, maxRecordsPerFile=RECORDS_PER_FILE)
     writer.mode("append").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows in files that :func:`write_csv` made. Empty text comes back as null."""
-    return sound_records(scan_files(spark.read, path, schema, lineSep=LINE_END)).select(*schema.names)
+def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str = LINE_END) -> DataFrame:
+    """The rows in files that :func:`write_csv` made with this line end. Empty text comes back as null.
+
+    Being sound, such files need none of the checks of :func:`read_extract`, and are read in one pass.
+    """
+    as_text = StructType([StructField(HEADER_NAMES.get(name, name), TEXT) for name in schema.names])
+    options = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST", "lineSep": line_end}
+    raw = spark.read.schema(as_text).options(**_READING, **options, columnPruning="false").csv(path)
+    return _typed(raw.toDF(*schema.names).select(F.struct("*").alias("_fields")), schema)
 
 
 class CsvExport:
-    """A CSV export that each run replaces whole: a reader finds the old one or the new one."""
+    """A folder that holds the latest CSV export and nothing else, for other tools to read by its path.
+
+    An export is written beside it, under ``<path>.versions``, and then takes its place. The one before
+    stays there for a retention policy to expire. A reader that comes during the swap finds no folder.
+    """
+
+    _OWN_FILE = re.compile(r"\.?(part-.*\.csv|_SUCCESS)(\.crc)?")
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.commits = Commits(spark, path)
+        self.folder = Folder(spark, path)
 
     def replace(self, rows: DataFrame) -> None:
         """Export the rows in place of any earlier export."""
-        self.commits.add(FULL, lambda path: write_csv(rows, path), label="csv")
-
-    def location(self) -> str:
-        """The folder that holds the files of the current export."""
-        live = self.commits.live()
-        if not live:
-            raise FileNotFoundError(f"Nothing has been exported to {self.commits.folder.path}.")
-        return live[-1].path
+        if self.folder.is_file() or not all(map(self._OWN_FILE.fullmatch, self.folder.find("*"))):
+            raise FileExistsError(f"{self.folder.path} holds something other than an export.")
+        version = f"{self.folder.path}.versions/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        write_csv(rows, f"{version}.draft")
+        if self.folder.exists():
+            self.folder.move_to(f"{version}.replaced")
+        Folder(self.spark, f"{version}.draft").move_to(self.folder.path)
 
     def read(self, schema: StructType) -> DataFrame:
         """The rows of the current export."""
-        return read_csv(self.spark, escape_glob(self.location()), schema)
+        return read_csv(self.spark, escape_glob(self.folder.path), schema)

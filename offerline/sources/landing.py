@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager, nullcontext
+from contextlib import AbstractContextManager
 from datetime import datetime
 from typing import Protocol
 
@@ -14,6 +14,7 @@ from offerline.scratch import cached
 from offerline.sources import csv
 from offerline.sources.dataset import empty_table, file_stream_options, stream_parquet
 from offerline.sources.files import Folder, escape_glob
+from offerline.sources.lines import as_records, scan_lines
 
 # Without these a record cannot be matched with, or ranked among, the other copies of its row.
 REQUIRED_FIELDS = ("row_seq", "current_datetime")
@@ -30,32 +31,35 @@ class Landing(Protocol):
 
 
 class LandingFolder:
-    """A :class:`Landing` of CSV files, with a subfolder for each load."""
+    """A :class:`Landing` of CSV files, with a subfolder for each load.
+
+    Other writers may add files, with either line end. One with a wrong header goes to the quarantine.
+    """
 
     PREFIX = "data_csv_"
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, line_end: str = csv.LINE_END) -> None:
         self.spark = spark
+        self.line_end = line_end
         self.folder = Folder(spark, path)
         self._loads = f"{escape_glob(self.folder.path)}/{self.PREFIX}*"
 
     def land(self, staged: DataFrame, load_time: datetime) -> None:
         """Write one load, named by its time with hyphens for the colons that paths cannot hold."""
         name = self.PREFIX + format_load_time(load_time).replace(":", "-")
-        csv.write_csv(staged.select(*STAGED.names), self.folder.child(name))
+        csv.write_csv(staged.select(*STAGED.names), self.folder.child(name), self.line_end)
 
     def read(self) -> DataFrame:
-        """Every row landed so far."""
+        """Every row landed so far, in a folder that no other writer adds to."""
         if not self.folder.find(f"{self.PREFIX}*"):
             return empty_table(self.spark, STAGED)
-        return csv.read_csv(self.spark, self._loads, STAGED)
+        return csv.read_csv(self.spark, self._loads, STAGED, self.line_end)
 
     def arrivals(self) -> DataFrame:
-        options = file_stream_options(lineSep=csv.LINE_END)
-        return csv.scan_files(self.spark.readStream, self._loads, LAKE, REQUIRED_FIELDS, **options)
+        return scan_lines(self.spark.readStream.options(**file_stream_options()), self._loads)
 
     def parsed(self, batch: DataFrame) -> AbstractContextManager[DataFrame]:
-        return nullcontext(csv.with_line_numbers(batch))
+        return cached(csv.parse_files(as_records(batch), LAKE, REQUIRED_FIELDS))
 
 
 class LandedRecords:

@@ -2,10 +2,8 @@
 
 import csv as python_csv
 import random
-from pathlib import Path
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql.types import StructField, StructType
 
 from offerline.schemas import FLAG, NUMBER, ROW_SEQ, TEXT
@@ -67,7 +65,7 @@ def test_an_export_keeps_any_text_for_this_reader_and_for_others(spark, tmp_path
     assert_same_records(records(export.read(schema)), with_empty_as_null(rows))
 
     read_by_python = []
-    for path in Path(export.location()).glob("*.csv"):
+    for path in (tmp_path / "odd [name]").glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             read_by_python += [
                 {**row, "row_seq": int(row["row_seq"])} for row in python_csv.DictReader(file, strict=True)
@@ -76,11 +74,18 @@ def test_an_export_keeps_any_text_for_this_reader_and_for_others(spark, tmp_path
 
 
 def test_an_export_replaces_the_one_before_and_spells_names_as_the_source_does(spark, tmp_path):
-    export = csv.CsvExport(spark, str(tmp_path))
+    export = csv.CsvExport(spark, f"{tmp_path}/export")
     export.replace(frame(spark, [("old", 1.0, True)], TYPED))
     export.replace(frame(spark, [("new", 1e21, None)], TYPED))
     assert [tuple(row) for row in export.read(TYPED).collect()] == [("new", 1e21, None)]
-    assert next(Path(export.location()).glob("*.csv")).read_text().startswith("itemId,price,available\n")
+    (only_file,) = (tmp_path / "export").rglob("*.csv")
+    assert only_file.read_text() == "itemId,price,available\nnew,1.0E21,\n"
+
+
+def test_an_export_leaves_a_folder_with_other_files_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        csv.CsvExport(spark, str(tmp_path)).replace(spark.range(1))
 
 
 @pytest.mark.parametrize("case_sensitive", [False, True])
@@ -90,11 +95,26 @@ def test_an_extract_is_matched_by_name_and_numbered_in_file_order(spark, tmp_pat
     (tmp_path / "a 1.csv").write_bytes(b"Price,note,itemId\n1,x,first\n2,x,second\n")
     parsed = csv.read_extract(spark, str(tmp_path), TYPED)
     rows = csv.sound_records(parsed).orderBy("row_seq").select("itemid", "price", "line_no").collect()
-    assert [tuple(row) for row in rows] == [("first", 1, 1), ("second", 2, 2), ("third", 3, 1), ("four\nth", 4, 3)]
+    assert [tuple(row) for row in rows] == [("first", 1, 1), ("second", 2, 2), ("third", 3, 1), ("four\nth", 4, 4)]
     assert [(row.line_no, row.line_text.strip()) for row in csv.rejected_records(parsed).collect()] == [(2, "broken")]
     assert not {"note", "available"} & set(parsed.columns)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_files_and_records_agree_on_what_is_sound(spark, tmp_path, configure, spread_out, line_end):
+    damaged = ['"ab"cd,x,y', '1,"never closed,3', "4,5,6", "7,8,9", 'stray",x,y', "a,b", '"too\nshort",x', 'x,y,"open']
+    # The last line of the one and the first line of the other would make a third record.
+    chained = ['x,y,"\nb,c,"', '"\nx",y,z']
+    lines = ["1,2,3", *damaged, '"sound",2,3', *chained, *(csv_line(row.values()) for row in troublesome_rows(600))]
+    (tmp_path / "f.csv").write_bytes(line_end.join(["a,b,c", *lines, ""]).encode())
+    configure({"spark.sql.files.maxPartitionBytes": 9000, "spark.sql.files.openCostInBytes": 1})
+
+    readings = csv.read_extract(spark, str(tmp_path), TEXTS), parse(spark, lines, TEXTS)
+    from_file, from_records = (records(rows.orderBy("line_no").select(*"abc", "rejected_text")) for rows in readings)
+    assert from_file == from_records
+    assert sum(row["rejected_text"] is not None for row in from_file) == 6
+
+
 def test_positions_do_not_depend_on_how_a_file_is_split(spark, tmp_path, configure):
     (tmp_path / "a.csv").write_text("itemId,price\n" + "".join(f"item,{number}\n" for number in range(1, 501)))
     configure({"spark.sql.files.maxPartitionBytes": 300, "spark.sql.files.openCostInBytes": 1})
@@ -105,5 +125,5 @@ def test_positions_do_not_depend_on_how_a_file_is_split(spark, tmp_path, configu
 def test_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text("itemId,price\na,1\n")
     (tmp_path / "b.csv").write_text("price,itemId\n2,b\n")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
+    with pytest.raises(ValueError, match="different headers"):
         csv.read_extract(spark, str(tmp_path), TYPED)
