@@ -7,6 +7,7 @@ path first, so that only unusual rows pay for the thorough one.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -16,6 +17,9 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from offerline.functions.evaluation import with_value
 from offerline.schemas import FLAG, NUMBER, PACKAGE_KEYS, TEXT
 
+# A field name that no sender can know, and so no text can imitate.
+_END_MARK = f"end_{secrets.token_hex(8)}"
+
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _ONLY_VALID_STRINGS = rf'\A(?:[^"]+|"{_STRING_BODY}")*+\z'
 # A quote after a word character can only close a string, so this NaN lies outside all strings.
@@ -49,12 +53,12 @@ def _sole_object(text: Column, schema: StructType, options: Mapping[str, str], h
 
     def unwrap(wrapper: Column) -> Column:
         elements = wrapper["wrapped_text"]
-        complete = (F.size(elements) == 2) & F.get(elements, 1)["end_mark"]
+        complete = (F.size(elements) == 2) & F.get(elements, 1)[_END_MARK]
         return F.when(complete & (wrapper["failed"].isNull() | harmless), F.get(elements, 0))
 
-    element = StructType([*schema, StructField("end_mark", FLAG)])
+    element = StructType([*schema, StructField(_END_MARK, FLAG)])
     parsed = F.from_json(
-        F.concat(F.lit('{"wrapped_text":['), text, F.lit(',{"end_mark":true}]}')),
+        F.concat(F.lit('{"wrapped_text":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}')),
         StructType([StructField("wrapped_text", ArrayType(element)), StructField("failed", TEXT)]),
         {"columnNameOfCorruptRecord": "failed", "allowNonNumericNumbers": "false", **options},
     )

@@ -67,6 +67,7 @@ def test_unusual_payloads(spark):
         '{"title": "a"}{"title": "b"}',
         '{"title": "a"}, {"title": "b"}',
         '{"title": "a"}]}',
+        '{"title": "a"},{"end_mark": true}]}',
         '{"title": "a"}, "sales": "1"',
         '{"title": "a",}',
         "{'title': 'a'}",
