@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerline.functions.pricing import discount_percent
@@ -16,46 +16,67 @@ from offerline.operators.merging import latest_per_key
 from offerline.operators.messages import decode
 from offerline.operators.ordered import following, previous, with_running
 from offerline.schemas import MESSAGE_ORDER, MESSAGE_POSITION
-from offerline.streaming.live import RebuiltView, Reopened
+from offerline.scratch import materialize
+from offerline.sources.tables import KeyedTable
+from offerline.streaming.live import RebuiltView, without_copies
+from offerline.streaming.scope import BUCKET, in_buckets_of
 
 
 class PriceDrops(RebuiltView):
     """The messages whose promotion price is at least a tenth below that of the item's message before.
 
-    A late message takes its place in the order, so it may add, change or withdraw an alert. The
-    message before may be of any age, so each batch scans the log, but shuffles only one old row per item.
+    A late message takes its place in the order, so it may add, change or withdraw an alert. Each item's
+    last message is kept apart, so the log is read only for the items that get one before their last.
     """
 
-    keys = MESSAGE_POSITION
+    keys = (BUCKET, *MESSAGE_ORDER)
     subject = "itemid"
     alert_ratio = 0.9
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self.last_prices = KeyedTable(spark, f"{path}/last_prices", [BUCKET, "itemid"], version=MESSAGE_ORDER)
+
     def changes(self, messages: DataFrame) -> DataFrame:
         offers = require(enrich_messages(messages, ["itemid"]), ["itemid"])
         priced = offers.select(*MESSAGE_ORDER, "itemid", F.col("promotionprice_min").alias("new_price"))
         return priced.where(F.col("new_price") > 0)
 
-    def reopen(self, arrived: DataFrame) -> Reopened:
-        earliest = self.earliest(arrived, F.col("sent_at"))
-        known = lookup(self.log.read(), earliest, ["itemid"])
-        is_settled = F.col("sent_at") < F.col("since")
-        last_settled = latest_per_key(known.where(is_settled), ["itemid"], MESSAGE_ORDER)
-        prices = known.where(~is_settled).unionByName(last_settled).drop("since")
-        return Reopened(prices, stale=self.not_before(self.result.read(), "sent_at", earliest))
-
-    def rebuild(self, messages: DataFrame) -> DataFrame:
+    def revise(self, arrived: DataFrame) -> None:
+        prices, stale = self._reopen(arrived) if self.last_prices.exists() else (arrived, None)
+        self.result.upsert(self._alerts(prices), replacing=stale)
+        self.last_prices.upsert(arrived)
+
+    def _reopen(self, arrived: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """Each item's messages from the one before its first new one on, and the alerts that no longer count."""
+        firsts = arrived.groupBy("itemid").agg(F.min(F.struct(*MESSAGE_ORDER)).alias("first"))
+        last = materialize(self.last_prices.read(in_buckets_of(arrived)).join(firsts, "itemid"))
+        in_order = F.struct(*MESSAGE_ORDER) < F.col("first")
+        prices, late = arrived.unionByName(last.where(in_order).drop("first")), last.where(~in_order)
+        if late.isEmpty():
+            return prices, None
+
+        # The message before a late one may be of any age, so only the bucket narrows the search for it.
+        scope = self.scope(late, F.col("first.sent_at"))
+        known = lookup(self.log.read().where(in_buckets_of(late)), scope.starts, ["itemid"])
+        before = latest_per_key(known.where("sent_at < since"), ["itemid"], MESSAGE_ORDER).drop("since")
+        prices = without_copies(prices.unionByName(before).unionByName(scope.of_log(self.log)))
+        return materialize(prices), scope.of_table(self.result, "sent_at")
+
+    def _alerts(self, messages: DataFrame) -> DataFrame:
         old, new = F.col("old_price"), F.col("new_price")
         return (
             with_running(messages, ["itemid"], MESSAGE_ORDER, old_price=previous(new))
             .where(new <= self.alert_ratio * old)
-            .select(*MESSAGE_POSITION, "itemid", "sent_at", old, new, discount_percent(old, new).alias("drop_percent"))
+            .select(BUCKET, *MESSAGE_POSITION, "itemid", "sent_at", old, new)
+            .withColumn("drop_percent", discount_percent(old, new))
         )
 
 
 class RestockWaits(RebuiltView):
     """Each out-of-stock message with the first sign, within a day, that the item is back."""
 
-    keys = MESSAGE_POSITION
+    keys = (BUCKET, *MESSAGE_ORDER)
     subject = "itemid"
     patience = timedelta(hours=24)
 
@@ -63,13 +84,12 @@ class RestockWaits(RebuiltView):
         fields = ("itemid", "available")
         return require(decode(messages, fields), fields).select(*MESSAGE_ORDER, *fields)
 
-    def reopen(self, arrived: DataFrame) -> Reopened:
+    def revise(self, arrived: DataFrame) -> None:
         sent_at = F.col("sent_at")
         reach = F.when(F.col("available"), shifted(sent_at, -self.patience)).otherwise(sent_at)
-        earliest = self.earliest(arrived, reach)
-        return Reopened(self.not_before(self.log.read(), "sent_at", earliest))
+        self.result.upsert(self._waits(materialize(self.logged(self.scope(arrived, reach)))))
 
-    def rebuild(self, messages: DataFrame) -> DataFrame:
+    def _waits(self, messages: DataFrame) -> DataFrame:
         sent_at, available, back_at = F.col("sent_at"), F.col("available"), F.col("back_at")
         # At equal times the available messages come first, so that only a strictly later one follows.
         order = [sent_at, available.desc(), *MESSAGE_POSITION]
@@ -78,6 +98,7 @@ class RestockWaits(RebuiltView):
             with_running(messages, ["itemid"], order, back_at=following(F.when(available, sent_at)))
             .where(~available)
             .select(
+                BUCKET,
                 *MESSAGE_POSITION,
                 "itemid",
                 sent_at,

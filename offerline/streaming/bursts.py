@@ -1,17 +1,20 @@
 """Bursts: runs of messages about one subject in which no pause is longer than a given gap.
 
-Time is cut into slots as long as the gap. The messages of one slot are always in one burst, so
-they are summed up before any shuffle, and only one row per subject and slot is put in order.
+Time is cut into slots as long as the gap. The messages of one slot are always in one burst, so each
+slot is summed up and stored. A batch reads the messages of just the slots that it reaches, and a burst,
+however long it has lasted, is rebuilt from one row per slot.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerline.functions.identity import digest
+from offerline.functions.numbers import or_zero
 from offerline.functions.times import shifted, slot_start
 from offerline.operators.cleaning import require
 from offerline.operators.joins import lookup
@@ -19,60 +22,94 @@ from offerline.operators.merging import latest_per_key
 from offerline.operators.messages import decode
 from offerline.schemas import MESSAGE_ORDER, MESSAGE_POSITION
 from offerline.scratch import materialize
-from offerline.streaming.live import RebuiltView, Reopened
+from offerline.sources.tables import KeyedTable, LogTable
+from offerline.streaming.live import RebuiltView
+from offerline.streaming.scope import BUCKET, Scope
+
+
+class _Reopened(NamedTuple):
+    """The bursts that a batch touches: their scope, their slots with ``first_sent``, and their stored rows."""
+
+    scope: Scope
+    slots: DataFrame
+    stale: DataFrame | None
 
 
 class _BurstView(RebuiltView):
-    """A live view with one row per burst, which has the columns ``first_sent`` and ``last_sent``."""
+    """A live view with one row per burst, which has the column ``first_sent`` and the key ``last_sent``."""
 
     gap: timedelta
 
-    def reopen(self, arrived: DataFrame) -> Reopened:
-        # A stored burst that a new message could touch is rebuilt from its very start.
-        reach = self.earliest(arrived, shifted(F.col("sent_at"), -self.gap))
-        stale = self.not_before(self.result.read(), "last_sent", reach)
-        starts = stale.select(self.subject, "first_sent").union(arrived.select(self.subject, "sent_at"))
-        return Reopened(self.not_before(self.log.read(), "sent_at", self.earliest(starts, F.col("first_sent"))), stale)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self.slots = KeyedTable(spark, f"{path}/slots", [BUCKET, "slot", self.subject], unique_input=True)
 
     def with_slot(self, messages: DataFrame) -> DataFrame:
         """The messages with the start of their ``slot``."""
         return messages.withColumn("slot", slot_start(F.col("sent_at"), self.gap))
 
-    def slots(self, messages: DataFrame, *aggregates: Column) -> DataFrame:
-        """One row per subject and slot, with the aggregates, ``last_sent`` and its burst's ``first_sent``."""
+    def reopen(self, arrived: DataFrame, *aggregates: Column) -> _Reopened:
+        """Sum up the slots that the messages reach, with the aggregates, and find the bursts to rebuild."""
+        scope, stale = self.scope(self.with_slot(arrived), F.col("slot")), None
+        ends = F.min("sent_at").alias("opened"), F.max("sent_at").alias("last_sent")
+        by_slot = self.with_slot(self.logged(scope)).groupBy(*self.slots.keys)
+        self.slots.upsert(by_slot.agg(*ends, F.count("*").alias("messages"), *aggregates))
+
+        if self.result.exists():
+            reach = self.scope(arrived, shifted(F.col("sent_at"), -self.gap))
+            stale = materialize(reach.of_table(self.result, "last_sent").drop("msg_value"))
+            starts = stale.select(self.subject, "first_sent").union(arrived.select(self.subject, "sent_at"))
+            scope = self.scope(starts, slot_start(F.col("first_sent"), self.gap))
         in_order = Window.partitionBy(self.subject).orderBy("slot")
         continues = F.col("opened") <= shifted(F.lag("last_sent").over(in_order), self.gap)
-        return (
-            self.with_slot(messages)
-            .groupBy(self.subject, "slot")
-            .agg(F.min("sent_at").alias("opened"), F.max("sent_at").alias("last_sent"), *aggregates)
+        slots = (
+            scope.of_table(self.slots, "slot")
             .withColumn("burst_start", F.when(continues, None).otherwise(F.col("opened")))
             .withColumn("first_sent", F.max("burst_start").over(in_order))
         )
+        return _Reopened(scope, slots, stale)
+
+    def bursts(self, slots: DataFrame, *aggregates: Column) -> DataFrame:
+        """One row per burst, with ``last_sent``, its number of ``messages`` and the aggregates."""
+        totals = F.max("last_sent").alias("last_sent"), F.sum("messages").alias("messages")
+        return slots.groupBy(BUCKET, self.subject, "first_sent").agg(*totals, *aggregates)
 
 
 class SellerSessions(_BurstView):
-    """Each seller's bursts of catalogue updates. A late message may join two sessions into one."""
+    """Each seller's bursts of catalogue updates. A late message may join two sessions into one.
+
+    Items are counted from one sighting of each per session. Sessions only grow, so a sighting stays valid.
+    """
 
-    keys = ("seller_sellerid", "first_sent")
+    keys = (BUCKET, "last_sent", "seller_sellerid")
     subject = "seller_sellerid"
     gap = timedelta(minutes=30)
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self.sightings = LogTable(spark, f"{path}/sightings", [BUCKET, "sent_at"], time="sent_at")
+
     def changes(self, messages: DataFrame) -> DataFrame:
         fields = (self.subject, "itemid")
         return require(decode(messages, fields), [self.subject]).select(*MESSAGE_ORDER, *fields)
 
-    def rebuild(self, messages: DataFrame) -> DataFrame:
-        session_of_slot = materialize(self.slots(messages).select(self.subject, "slot", "first_sent"))
-        return (
-            lookup(self.with_slot(messages), session_of_slot, [self.subject, "slot"])
-            .groupBy(*self.keys)
-            .agg(
-                F.max("sent_at").alias("last_sent"),
-                F.count("*").alias("messages"),
-                F.count_distinct("itemid").alias("item_count"),
-            )
+    def revise(self, arrived: DataFrame) -> None:
+        scope, slots, stale = self.reopen(arrived)
+        slots, session = materialize(slots), [self.subject, "first_sent"]
+
+        sighting = [BUCKET, self.subject, "itemid", "sent_at"]
+        seen = require(arrived, ["itemid"]).select(*sighting, F.lit(True).alias("is_new"))
+        if self.sightings.exists():
+            seen = seen.unionByName(scope.of_log(self.sightings).withColumn("is_new", F.lit(False)))
+        items = materialize(
+            lookup(self.with_slot(seen), slots.select(*session, "slot"), [self.subject, "slot"])
+            .groupBy(BUCKET, *session, "itemid")
+            .agg(F.min("sent_at").alias("sent_at"), F.bool_and("is_new").alias("is_new"))
         )
+        self.sightings.append(items.where("is_new").select(*sighting))
+
+        counted = self.bursts(slots).join(items.groupBy(*session).count(), session, "left")
+        self.result.upsert(counted.withColumn("item_count", or_zero(F.col("count"))).drop("count"), replacing=stale)
 
 
 class MessagesWithoutRetries(_BurstView):
@@ -82,7 +119,7 @@ class MessagesWithoutRetries(_BurstView):
     number of ``retries``. The log holds only a digest of each payload.
     """
 
-    keys = ("payload_digest", *MESSAGE_POSITION)
+    keys = (BUCKET, "last_sent", "payload_digest")
     subject = "payload_digest"
     gap = timedelta(minutes=5)
 
@@ -90,26 +127,13 @@ class MessagesWithoutRetries(_BurstView):
         sent = require(messages, ["msg_value"])
         return sent.select(digest(F.col("msg_value")).alias(self.subject), *MESSAGE_ORDER, "msg_key", "msg_value")
 
-    def rebuild(self, messages: DataFrame) -> DataFrame:
-        first = F.min(F.struct(*MESSAGE_ORDER, "msg_key")).alias("first")
-        return (
-            self.slots(messages, first, F.count("*").alias("messages"))
-            .groupBy(self.subject, "first_sent")
-            .agg(
-                F.min("first").alias("first"),
-                F.max("last_sent").alias("last_sent"),
-                (F.sum("messages") - 1).alias("retries"),
-            )
-            .select("*", "first.*")
-            .drop("first")
-        )
-
-    def apply(self, batch: DataFrame) -> None:
-        batch = materialize(batch)
-        messages, stale = self.record(batch.drop("msg_value"))
+    def revise(self, arrived: DataFrame) -> None:
+        _, slots, stale = self.reopen(arrived, F.min(F.struct(*MESSAGE_ORDER, "msg_key")).alias("first"))
+        kept = self.bursts(slots, F.min("first").alias("first")).select("*", "first.*").drop("first")
         # Every rebuilt burst shares its payload with a message of this batch.
-        payloads = latest_per_key(batch, [self.subject], ["msg_offset"]).select(self.subject, "msg_value")
-        self.result.upsert(self.rebuild(messages).join(payloads, self.subject), replacing=stale)
+        payloads = latest_per_key(arrived, [self.subject], ["msg_offset"]).select(self.subject, "msg_value")
+        self.result.upsert(kept.join(payloads, self.subject), replacing=stale)
 
     def read(self) -> DataFrame:
-        return self.result.read().select(*MESSAGE_POSITION, "sent_at", "retries", "msg_key", "msg_value")
+        retries = (F.col("messages") - 1).alias("retries")
+        return self.result.read().select(*MESSAGE_POSITION, "sent_at", retries, "msg_key", "msg_value")

@@ -2,32 +2,31 @@
 
 A live view counts every message once, however late or often it arrives, and its content does not
 depend on how the messages were batched. Sums and latest values are kept in Spark's state store.
-Results that depend on the order of messages are rebuilt from a narrow log, for just the keys that
-a batch touched and from just the instant on that it can have changed. Either way a batch ends in
-upserts, so replaying it changes nothing.
+Results that depend on the order of messages are rebuilt from a narrow log, for just the subjects
+that a batch touched and from just the instant on that it can have changed. Either way a batch ends
+in upserts, so replaying it changes nothing.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from datetime import timedelta
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from offerline.operators.joins import lookup
+from offerline.operators.merging import latest_per_key
 from offerline.schemas import MESSAGE_ORDER, MESSAGE_POSITION
 from offerline.scratch import materialize
 from offerline.sources.dataset import empty_table
-from offerline.sources.tables import KeyedTable
+from offerline.sources.tables import KeyedTable, LogTable
 from offerline.sources.topic import Topic
 from offerline.streaming.feeds import await_feeds, start_feed
+from offerline.streaming.scope import BUCKET, Scope, with_bucket
 
 
 def duration(span: timedelta) -> str:
-    """A span of time as Spark's windows and watermarks take it."""
+    """A span of time as Spark's windows take it."""
     return f"{span // timedelta(milliseconds=1)} milliseconds"
 
 
@@ -36,13 +35,11 @@ class LiveView(ABC):
 
     # The columns that identify a row of the stored result.
     keys: tuple[str, ...]
-    # Whether a batch can yield a row more than once, as when copies of a message go straight through.
-    repeats_rows = False
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.result = KeyedTable(spark, f"{path}/result", self.keys, unique_input=not self.repeats_rows)
+        self.result = KeyedTable(spark, f"{path}/result", self.keys, unique_input=True)
 
     @abstractmethod
     def changes(self, messages: DataFrame) -> DataFrame:
@@ -71,66 +68,49 @@ class LiveView(ABC):
 class AggregatedView(LiveView):
     """A live view whose figures Spark keeps as streaming state.
 
-    By default the state remembers every message's position, which is what lets any delay count.
-    A ``horizon`` bounds it instead, and messages later than that may be ignored. Choose before
-    the first run: saved state cannot be switched from one to the other.
+    The state remembers every message's position, which is what lets any delay count.
     """
 
-    def __init__(self, spark: SparkSession, path: str, horizon: timedelta | None = None) -> None:
-        super().__init__(spark, path)
-        self.horizon = horizon
-
     def first_deliveries(self, messages: DataFrame, *columns: str) -> DataFrame:
         """The time, position and given columns of each message, without its copies."""
-        narrow = messages.select(*MESSAGE_ORDER, *columns)
-        if self.horizon is None:
-            return narrow.dropDuplicates(list(MESSAGE_POSITION))
-        return narrow.withWatermark("sent_at", duration(self.horizon)).dropDuplicates(list(MESSAGE_ORDER))
-
-
-class Reopened(NamedTuple):
-    """The logged messages to rebuild from, and the stored rows that are withdrawn unless they are rebuilt."""
-
-    messages: DataFrame
-    stale: DataFrame | None = None
+        return messages.select(*MESSAGE_ORDER, *columns).dropDuplicates(list(MESSAGE_POSITION))
 
 
 class RebuiltView(LiveView):
     """A live view in which a late message can change what was concluded from the others of its ``subject``.
 
-    Per-key streaming state would put all of a busy subject's messages through one task. The log
-    is spread evenly by position instead, and rebuilding uses operators that split large groups.
+    Per-key streaming state would put all of a busy subject's messages through one task. They are
+    logged by day and bucket instead, and rebuilding uses operators that split large groups. The keys of
+    every stored table include the bucket and a time, so that a :class:`Scope` prunes all of its files.
     """
 
     subject: str
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.log = KeyedTable(spark, f"{path}/log", MESSAGE_POSITION)
-
-    @abstractmethod
-    def reopen(self, arrived: DataFrame) -> Reopened:
-        """What has to be worked out again now that these messages have been logged."""
+        self.log = LogTable(spark, f"{path}/log", [BUCKET, "sent_at"], time="sent_at")
 
     @abstractmethod
-    def rebuild(self, messages: DataFrame) -> DataFrame:
-        """The rows of the result that follow from these logged messages."""
+    def revise(self, arrived: DataFrame) -> None:
+        """Bring the stored result up to date now that these messages, each once, have been logged."""
 
     def apply(self, batch: DataFrame) -> None:
-        messages, stale = self.record(batch)
-        self.result.upsert(self.rebuild(messages), replacing=stale)
-
-    def record(self, batch: DataFrame) -> Reopened:
-        """Add the batch to the log, and return what it reopens: everything, if there is no result yet."""
-        self.log.upsert(batch)
-        return self.reopen(self.log.last_upserted()) if self.result.exists() else Reopened(self.log.read())
-
-    def earliest(self, rows: DataFrame, instant: Column) -> DataFrame:
-        """Each subject of the rows with its least ``instant``, as ``since``."""
-        return materialize(rows.groupBy(self.subject).agg(F.min(instant).alias("since")))
-
-    def not_before(self, rows: DataFrame, time: str, earliest: DataFrame) -> DataFrame:
-        """The rows of the subjects in ``earliest`` whose ``time`` is at or after their subject's instant."""
-        # The overall bound reaches the scan, which then skips the files that hold only older rows.
-        recent = rows.where(F.col(time) >= earliest.select(F.min("since")).scalar())
-        return lookup(recent, earliest, [self.subject]).where(F.col(time) >= F.col("since")).select(*rows.columns)
+        arrived = materialize(without_copies(with_bucket(batch, self.subject)))
+        self.log.append(arrived.drop("msg_value"))
+        self.revise(arrived)
+
+    def read(self) -> DataFrame:
+        return self.result.read().drop(BUCKET)
+
+    def scope(self, rows: DataFrame, instant: Column) -> Scope:
+        """The subjects of the rows, each from its least ``instant`` on."""
+        return Scope(rows, self.subject, instant)
+
+    def logged(self, scope: Scope) -> DataFrame:
+        """The messages within a scope, each once."""
+        return without_copies(scope.of_log(self.log))
+
+
+def without_copies(messages: DataFrame) -> DataFrame:
+    """One delivery of each message."""
+    return latest_per_key(messages, MESSAGE_POSITION, ["sent_at"])

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import SparkSession
 
 from offerline.operators.offers import latest_offers
@@ -13,7 +11,7 @@ from offerline.streaming.alerts import PriceDrops, RestockWaits
 from offerline.streaming.bursts import MessagesWithoutRetries, SellerSessions
 from offerline.streaming.catalog import HistoryComparison, LiveCatalog
 from offerline.streaming.dashboards import CategoryWindows, FrequentKeys, TierWindows, TrendingItems
-from offerline.streaming.live import AggregatedView, LiveView
+from offerline.streaming.live import LiveView
 from offerline.streaming.warehouse import LiveWarehouse
 
 LIVE_VIEWS: dict[str, type[LiveView]] = {
@@ -31,24 +29,20 @@ LIVE_VIEWS: dict[str, type[LiveView]] = {
 }
 
 
-def open_view(
-    spark: SparkSession, name: str, path: str, history: str | None = None, horizon: timedelta | None = None
-) -> LiveView:
+def open_view(spark: SparkSession, name: str, path: str, history: str | None = None) -> LiveView:
     """The named view at ``path``, new or as an earlier run left it.
 
     ``history`` is a folder of tables from which the catalogue and the warehouse start, and against
     which the history comparison holds each offer.
     """
     kind = LIVE_VIEWS[name]
-    if horizon is not None and not issubclass(kind, AggregatedView):
-        raise ValueError(f"The view {name} takes no horizon.")
     if kind is HistoryComparison:
         if history is None:
             raise ValueError(f"The view {name} needs the folder with the warehouse's tables.")
         tables = (read_table(spark, history, table) for table in ("wh_fact", "wh_product", "wh_seller"))
         return HistoryComparison(spark, path, *tables)
 
-    view = kind(spark, path, horizon) if issubclass(kind, AggregatedView) else kind(spark, path)
+    view = kind(spark, path)
     if history and isinstance(view, LiveCatalog):
         view.seed(latest_offers(read_table(spark, history, "listings")))
     if history and isinstance(view, LiveWarehouse):

@@ -8,29 +8,31 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerline.functions.identity import digest
 from offerline.operators.cleaning import clean, require
 from offerline.operators.messages import decode
-from offerline.operators.star import with_attributes
+from offerline.operators.star import fact_rows, with_attributes
 from offerline.parallel import together
 from offerline.schemas import CLEANED, DIMENSIONS, FACT, MESSAGE, MESSAGE_ORDER, Dimension
 from offerline.scratch import materialize
-from offerline.sources.tables import KeyedTable
+from offerline.sources.tables import KeyedTable, LogTable
 from offerline.streaming.live import LiveView
+from offerline.streaming.scope import BUCKET, in_buckets_of, with_bucket
 
 
 class LiveWarehouse(LiveView):
     """Messages cleaned by the batch rules, merged into four dimensions and added to a fact.
 
     A dimension row carries the time and position of its message as a version, so a late message
-    never overwrites a newer one. The fact is keyed by its whole row, so only rows that are not
-    stored yet add to it. A batch therefore writes its own rows and reads no stored ones.
+    never overwrites a newer one. Fact rows are stored with a digest. A batch looks its own digests up
+    and appends the rows that are new, so readers take the fact as it lies.
     """
 
-    keys = tuple(FACT.names)
-    repeats_rows = True
+    keys = ("digest",)
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
+        self.result = LogTable(spark, f"{path}/result", [BUCKET])
         self.dimensions = {
             dimension: KeyedTable(spark, f"{path}/{dimension.name}", [dimension.key], version=MESSAGE_ORDER)
             for dimension in DIMENSIONS
@@ -53,13 +55,22 @@ class LiveWarehouse(LiveView):
     def apply(self, batch: DataFrame) -> None:
         cleaned = materialize(batch)
         self._merge({dimension: cleaned.select(*dimension.columns, *MESSAGE_ORDER) for dimension in DIMENSIONS})
-        self.result.upsert(cleaned.select(*FACT.names))
+        self._add_facts(fact_rows(cleaned))
 
     def read(self) -> DataFrame:
         """Every fact row with the attributes of its four keys."""
-        return with_attributes(
-            self.result.read(), {dimension: table.read() for dimension, table in self.dimensions.items()}
-        )
+        fact = self.result.read().select(*FACT.names)
+        return with_attributes(fact, {dimension: table.read() for dimension, table in self.dimensions.items()})
+
+    def _add_facts(self, facts: DataFrame) -> None:
+        facts = with_bucket(facts.withColumn("digest", digest(F.to_json(F.struct(*FACT.names)))), "digest")
+        if self.result.exists():
+            facts = materialize(facts)
+            stored = self.result.read().where(in_buckets_of(facts)).select("digest")
+            facts = materialize(facts.join(stored.join(facts, "digest", "left_semi"), "digest", "left_anti"))
+            if facts.isEmpty():
+                return
+        self.result.append(facts)
 
     def _merge(self, versions: Mapping[Dimension, DataFrame]) -> None:
         steps = (

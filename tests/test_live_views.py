@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,8 +13,8 @@ from offerline.streaming.bursts import MessagesWithoutRetries, SellerSessions
 from offerline.streaming.dashboards import FrequentKeys, TierWindows, TrendingItems
 from offerline.streaming.queries import approx_frequent_keys
 from offerline.streaming.views import open_view
-from tests.builders import awkward_tables, deliver, message, payload, write_tables
-from tests.compare import assert_matches_sql, sql_records
+from tests.builders import awkward_tables, deliver, frame, message, payload, write_tables
+from tests.compare import assert_matches_sql, assert_same_rows, sql_records
 
 VIEWS = {
     "stream_category_sliding": "category-windows",
@@ -39,9 +38,9 @@ def topic(spark, tmp_path):
 
 @pytest.fixture
 def feed(spark, tmp_path, topic):
-    def run(kind, *messages, **options):
+    def run(kind, *messages):
         deliver(tmp_path / "topic", messages)
-        return kind(spark, str(tmp_path / "view"), **options).catch_up(topic)
+        return kind(spark, str(tmp_path / "view")).catch_up(topic)
 
     return run
 
@@ -75,16 +74,6 @@ def test_the_view_is_right_after_every_batch(spark, tmp_path, topic, name):
         assert_matches_sql(result.drop("msg_key", "msg_value"), data_dir, definition(name))
 
 
-@pytest.mark.parametrize("name", ["stream_category_sliding", "stream_live_catalog", "stream_trending_items"])
-def test_a_horizon_beyond_every_delay_changes_nothing(spark, awkward_data, tmp_path, topic, name):
-    deliveries = awkward_tables(seed=1)["listing_messages"]
-    for batch in (deliveries[:300], deliveries[300:]):
-        deliver(tmp_path / "topic", batch)
-        view = open_view(spark, VIEWS[name], str(tmp_path / "view"), awkward_data, horizon=timedelta(days=3))
-        result = view.catch_up(topic)
-    assert_matches_sql(result, awkward_data, definition(name))
-
-
 def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, tmp_path, topic):
     deliver(tmp_path / "topic", [message(0, payload())])
     before = spark.conf.getAll
@@ -136,11 +125,37 @@ def test_an_item_leaves_the_top_ten_when_a_late_message_undoes_its_gain(feed):
     assert feed(TrendingItems, message(2, payload(sales="9"), 0)).isEmpty()
 
 
-@pytest.mark.parametrize(("horizon", "counted"), [(None, 4), (timedelta(hours=2), 3)])
-def test_a_horizon_trades_very_late_messages_for_bounded_state(feed, horizon, counted):
-    feed(TierWindows, message(0, payload(), 0), message(1, payload(), 600), horizon=horizon)
-    late = [message(1, payload(), 600), message(2, payload(), 1), message(3, payload(), 540)]
-    assert sum(row.messages for row in feed(TierWindows, *late, horizon=horizon).collect()) == counted
+def test_a_message_counts_however_late_it_is(feed):
+    feed(TierWindows, message(0, payload(), 0), message(1, payload(), 10**6))
+    late = [message(1, payload(), 10**6), message(2, payload(), 1)]
+    assert sorted(row.messages for row in feed(TierWindows, *late).collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("kind", [PriceDrops, RestockWaits, SellerSessions, MessagesWithoutRetries])
+def test_a_batch_in_order_needs_none_of_the_old_log(spark, tmp_path, kind):
+    def batch(minutes):
+        # One unbroken burst of one item, whose last message differs.
+        last = payload(available=False, sku_promotionprice="1 - 2")
+        sent = [message(minute, last if minute == 4400 else payload(), minute) for minute in minutes]
+        return view.changes(frame(spark, sent, "listing_messages"))
+
+    view, at_once = kind(spark, f"{tmp_path}/view"), kind(spark, f"{tmp_path}/at once")
+    view.apply(batch(range(0, 4395, 5)))
+    old_files = list(tmp_path.glob("view/log/*/by_day=2025-04-2[12]/*.parquet"))
+    assert len(old_files) == 2
+    for path in old_files:
+        path.write_text("unreadable")
+    view.apply(batch([4395, 4400]))
+    at_once.apply(batch(range(0, 4405, 5)))
+    assert not view.read().isEmpty()
+    assert_same_rows(view.read(), at_once.read())
+
+
+def test_a_known_fact_row_is_not_written_again(spark, tmp_path):
+    view = open_view(spark, "warehouse", str(tmp_path))
+    for offset, wishes in enumerate([0.0, -0.0, 5.0]):
+        view.apply(view.changes(frame(spark, [message(offset, payload(wishcount=wishes))], "listing_messages")))
+    assert spark.read.parquet(f"{tmp_path}/result/0*").count() == len(view.result.commits.live()) == 2
 
 
 def test_frequent_keys_among_more_keys_than_the_sketch_holds(feed, only_scalable_plans):

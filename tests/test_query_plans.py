@@ -3,15 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from offerline.operators.cleaning import clean
 from offerline.operators.enrichment import enrich_messages
 from offerline.operators.increments import after_cursor
 from offerline.operators.offers import latest_offers
+from offerline.operators.ordered import previous, with_running
 from offerline.sources import csv
 from offerline.sources.dataset import read_table
 from offerline.sources.landing import parse_landed
-from offerline.sources.tables import KeyedTable
+from offerline.sources.tables import KeyedTable, LogTable
+from offerline.streaming.scope import BUCKET, Scope, with_bucket
 from tests.compare import plan_of
 
 
@@ -55,3 +58,25 @@ def test_a_filter_on_a_keyed_table_reaches_its_full_copy(spark, tmp_path):
     for _ in range(2):
         table.upsert(spark.range(9).selectExpr("id", "id * 2 AS twice"))
     assert re.search(r"full.*PushedFilters: \[.*GreaterThan\(twice,4\)", plan_of(table.read().where("twice > 4")))
+
+
+def test_a_scope_reaches_every_scan_of_a_log_and_of_a_keyed_table(spark, tmp_path):
+    rows = with_bucket(spark.range(9).selectExpr("id", "timestamp_seconds(id * 86400) AS at"), "id")
+    log = LogTable(spark, f"{tmp_path}/log", [BUCKET], "at")
+    table = KeyedTable(spark, f"{tmp_path}/keyed", rows.columns)
+    for _ in range(2):
+        log.append(rows)
+        table.upsert(rows)
+    scope = Scope(rows.where("id = 7"), "id", F.col("at"))
+    for scoped, copies in [(scope.of_log(log), 2), (scope.of_table(table, "at"), 1)]:
+        scans = [line for line in plan_of(scoped).splitlines() if str(tmp_path) in line]
+        assert scans
+        assert all(re.search(r"PushedFilters: .*EqualTo\(bucket.*GreaterThanOrEqual\(at", scan) for scan in scans)
+        assert [row.id for row in scoped.collect()] == [7] * copies
+    assert not any("1970-01-07" in path for path in scope.of_log(log).inputFiles())
+
+
+def test_small_groups_take_one_shuffle_for_their_running_measures(listings):
+    plan = plan_of(with_running(listings, ["itemid"], ["row_seq"], before=previous(F.col("sales"))))
+    assert plan.count("Exchange") == 1
+    assert "listings.parquet" in plan
