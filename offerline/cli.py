@@ -9,7 +9,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from offerline.operators.cleaning import clean
-from offerline.plans.lake import Lake, daily_load
+from offerline.plans.lake import Lake, daily_load, daily_load_through_export
 from offerline.plans.publishing import backfill_index, publish
 from offerline.plans.staging import StagingArea
 from offerline.plans.warehouse import Warehouse, extract_listings, load_extract, parse_extract
@@ -19,7 +19,7 @@ from offerline.session import build_session
 from offerline.sources.commits import Commits
 from offerline.sources.jdbc import JdbcTable
 from offerline.sources.locations import open_database, open_store, open_topic
-from offerline.sources.tables import FolderTable, KeyedTable, Table
+from offerline.sources.tables import KeyedTable, RangedTable, Table
 from offerline.streaming.feeds import await_feeds
 from offerline.streaming.replay import replay
 from offerline.streaming.serving import VIEWS, serve
@@ -30,9 +30,9 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 STORE_HELP = "a cassandra:// or elasticsearch:// address, or a folder"
 
 
-def _listings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _listings(spark: SparkSession, args: argparse.Namespace, may_number: bool) -> DataFrame:
     if args.format == "csv":
-        return extract_listings(parse_extract(spark, args.listings))
+        return extract_listings(parse_extract(spark, args.listings, may_number=may_number))
     return spark.read.parquet(args.listings)
 
 
@@ -52,19 +52,25 @@ def _load_warehouse(spark: SparkSession, args: argparse.Namespace) -> None:
 def _daily_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage the unread listings, import both staging targets into the lake and export the lake."""
     area = StagingArea.in_folder(spark, f"{args.root}/staging", _table(spark, args.staging_url, args.staging_table))
-    target = _table(spark, args.target_url, args.target_table) or FolderTable(spark, f"{args.root}/warehouse")
+    target = _table(spark, args.target_url, args.target_table) or RangedTable(spark, f"{args.root}/warehouse")
     lake = Lake.in_folder(spark, f"{args.root}/lake")
-    daily_load(clean(_listings(spark, args)), area, lake, target, args.load_time or datetime.now(UTC), args.max_rows)
+    listings, load_time = _listings(spark, args, may_number=False), args.load_time or datetime.now(UTC)
+    if args.export:
+        daily_load_through_export(listings, args.export, area, lake, target, load_time, args.max_rows)
+    else:
+        daily_load(clean(listings), area, lake, target, load_time, args.max_rows)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send each listing to the topic as a JSON message."""
-    publish(_listings(spark, args), open_topic(spark, args.topic))
+    publish(_listings(spark, args, may_number=True), open_topic(spark, args.topic))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fill the search index from stored listings by the real-time rules."""
-    backfill_index(_listings(spark, args), open_store(spark, args.search), args.namespace)
+    # Positions that start afresh in every extract give distinct ids only under a namespace of its own.
+    listings = _listings(spark, args, may_number=bool(args.namespace))
+    backfill_index(listings, open_store(spark, args.search), args.namespace)
 
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -82,7 +88,7 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one live view current from the topic."""
-    view = open_view(spark, args.view, args.store, args.data, args.horizon)
+    view = open_view(spark, args.view, args.store, args.data)
     await_feeds([view.start(open_topic(spark, args.topic), args.interval)])
 
 
@@ -103,8 +109,8 @@ def _list(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the subfolders of a table that new readers no longer need."""
-    for commit in Commits(spark, args.table).superseded():
-        print(commit.path)
+    for path in Commits(spark, args.table).superseded():
+        print(path)
 
 
 def _seconds(text: str) -> timedelta:
@@ -137,6 +143,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add("daily-load", _daily_load, listings)
     command.add_argument("--root", required=True, help="folder for the staging area, the lake and their progress")
+    command.add_argument("--export", help="folder for the cleaned CSV, from which the rows are then staged")
     command.add_argument("--load-time", type=datetime.fromisoformat, help="UTC unless it has a zone; now by default")
     command.add_argument("--max-rows", type=int, help="stage at most this many and leave the rest to later runs")
     command.add_argument("--staging-url", help="jdbc: address of the staging table; under --root by default")
@@ -163,7 +170,6 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("view", choices=LIVE_VIEWS)
     command.add_argument("--store", required=True, help="folder for the view and its progress")
     command.add_argument("--data", help="folder of tables with the history to start from or to compare with")
-    command.add_argument("--horizon", type=_seconds, help="seconds of delay beyond which a message may be ignored")
 
     command = add("query", _query)
     command.add_argument("name", choices=sorted(named_queries()), metavar="name", help="see the command list")

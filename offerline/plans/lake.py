@@ -5,6 +5,7 @@ The lake keeps every copy of a row that was ever staged. The export picks one.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -14,11 +15,12 @@ from pyspark.sql.types import StructField, StructType
 
 from offerline.functions.numbers import nan_to_null
 from offerline.functions.times import parse_load_time
-from offerline.operators.cleaning import ids_as_text, map_numbers
+from offerline.operators.cleaning import clean, ids_as_text, map_numbers
 from offerline.operators.increments import last_position
 from offerline.operators.merging import latest_per_key
 from offerline.plans.staging import StagingArea, stage
-from offerline.schemas import CSV_RECORD, LAKE, TEXT
+from offerline.schemas import CLEANED, CSV_RECORD, LAKE, ROW_SEQ, TEXT
+from offerline.scratch import materialize
 from offerline.sources import csv
 from offerline.sources.cursors import Cursors
 from offerline.sources.landing import Landing
@@ -26,6 +28,7 @@ from offerline.sources.tables import FolderTable, Table
 from offerline.streaming.feeds import await_feeds, batch_label, start_feed
 
 TABLE_IMPORT_JOB = "db_to_lake"
+_FIRST_STRETCH = 2**20
 FROM_FILES = StructType([CSV_RECORD["file_name"], CSV_RECORD["line_no"], *LAKE])
 # The load time is also kept as it was written, because it may not be a valid time.
 FROM_TABLE = StructType([*LAKE, StructField("load_time_text", TEXT)])
@@ -101,8 +104,34 @@ def latest_copies(copies: DataFrame) -> DataFrame:
 
 
 def export_lake(lake: Lake, target: Table) -> None:
-    """Replace the warehouse table by the latest copy of every row in the lake."""
-    target.replace(latest_copies(all_copies(lake.from_files.read(), lake.from_table.read())))
+    """Make the warehouse table the latest copy of every row in the lake, in one write.
+
+    The first export to a table replaces its content. Later ones work out only the rows of which a copy has
+    been imported since, so nothing else may write to the table.
+    """
+    place = hashlib.sha256(target.address.encode()).hexdigest()[:16]
+    imports = {f"export_files_{place}": lake.from_files, f"export_table_{place}": lake.from_table}
+    exported = {job: lake.cursors.get(job) for job in imports}
+    imported = {job: table.commits.next_number() - 1 for job, table in imports.items()}
+    copies = all_copies(lake.from_files.read(), lake.from_table.read())
+    if None in exported.values() or not target.exists():
+        target.replace(latest_copies(copies))
+    elif exported != imported:
+        arrived = all_copies(*(table.appended_after(exported[job]) for job, table in imports.items()))
+        target.merge(latest_copies(_copies_of(arrived, copies)), ["row_seq"])
+    for job, number in imported.items():
+        lake.cursors.save(job, number)
+
+
+def _copies_of(arrived: DataFrame, copies: DataFrame) -> DataFrame:
+    """All copies of the rows that have arrived. The scan skips the files outside their stretches of row_seq."""
+    positions = materialize(arrived.select("row_seq").distinct())
+    # Stretches double in length with their distance from the newest row, so they are few however far back a retry lies.
+    distance = F.lit(last_position(positions)).cast("double") - F.col("row_seq")
+    stretch = F.floor(F.log2(1 + distance / _FIRST_STRETCH))
+    stretches = positions.groupBy(stretch).agg(F.min("row_seq"), F.max("row_seq"))
+    within = " OR ".join(f"row_seq BETWEEN {low} AND {high}" for _, low, high in stretches.collect())
+    return copies.where(within or "FALSE").join(positions, "row_seq", "left_semi")
 
 
 def import_and_export(landing: Landing, staging: Table, lake: Lake, target: Table) -> None:
@@ -118,3 +147,18 @@ def daily_load(
     """One daily run, from cleaned listings to the warehouse table. After a stop, run it again."""
     stage(cleaned, area, load_time, max_rows)
     import_and_export(area.landing, area.table, lake, target)
+
+
+def daily_load_through_export(
+    listings: DataFrame,
+    export: str,
+    area: StagingArea,
+    lake: Lake,
+    target: Table,
+    load_time: datetime,
+    max_rows: int | None = None,
+) -> None:
+    """Clean a raw extract into the CSV ``export``, which other tools read too, and run the daily load from there."""
+    files, columns = csv.CsvExport(listings.sparkSession, export), StructType([ROW_SEQ, *CLEANED])
+    files.replace(clean(listings).select(*columns.names))
+    daily_load(files.read(columns), area, lake, target, load_time, max_rows)

@@ -6,17 +6,18 @@ tables are only read. To keep the stores from run to run, use the jobs directly.
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from offerline.operators.cleaning import clean
 from offerline.operators.increments import after_cursor, paginate
 from offerline.operators.star import listed_keys
 from offerline.parallel import together
-from offerline.plans.lake import Lake, import_and_export, import_files, import_table
+from offerline.plans.lake import Lake, daily_load_through_export, import_and_export, import_files, import_table
 from offerline.plans.publishing import backfill_index, publish
 from offerline.plans.staging import StagingArea, stage
 from offerline.plans.warehouse import (
@@ -30,13 +31,13 @@ from offerline.plans.warehouse import (
     parse_extract,
     refresh_fact,
 )
-from offerline.schemas import CSV_RECORD, LAKE, PRODUCT, SELLER, SERVICE, SHIPPING, Dimension
-from offerline.scratch import scratch_folder
+from offerline.schemas import CLEANED, CSV_RECORD, LAKE, PRODUCT, ROW_SEQ, SELLER, SERVICE, SHIPPING, Dimension
+from offerline.scratch import materialize, scratch_folder
 from offerline.sources import csv
 from offerline.sources.cursors import cursor_in
 from offerline.sources.dataset import read_star, read_table, table_path
 from offerline.sources.landing import LandedRecords
-from offerline.sources.tables import FolderTable, KeyedTable
+from offerline.sources.tables import FolderTable, KeyedTable, RangedTable
 from offerline.sources.topic import FolderTopic
 
 # The load time used when the caller gives none, so that two runs can be compared.
@@ -61,8 +62,8 @@ def read_listing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_listings(spark: SparkSession, data_dir: str, export: str | None = None) -> DataFrame:
     """The listings cleaned by the batch rules, which also replace the CSV ``export``."""
-    cleaned = _cleaned(spark, data_dir)
-    csv.CsvExport(spark, export or scratch_folder(spark)).replace(cleaned)
+    cleaned = materialize(_cleaned(spark, data_dir))
+    csv.CsvExport(spark, export or f"{scratch_folder(spark)}/export").replace(cleaned)
     return cleaned
 
 
@@ -157,11 +158,24 @@ def lake_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse table after both imports and the export: the latest copy of every staged row."""
     folder = scratch_folder(spark)
     landing = LandedRecords(spark, table_path(data_dir, "landing_csv"))
-    lake, target = Lake.in_folder(spark, f"{folder}/lake"), FolderTable(spark, f"{folder}/warehouse")
+    lake, target = Lake.in_folder(spark, f"{folder}/lake"), RangedTable(spark, f"{folder}/warehouse")
     import_and_export(landing, _working_copy(spark, data_dir, "staging_rows"), lake, target)
     return target.read()
 
 
+def extract_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse table after two daily extracts went through the CSV export and files with either line end."""
+    folder = scratch_folder(spark)
+    lake, target = Lake.in_folder(spark, f"{folder}/lake"), RangedTable(spark, f"{folder}/warehouse")
+    extracts = {"\r\n": read_table(spark, data_dir, "listings"), "\n": read_listing_csv(spark, data_dir)}
+    for day, (line_end, listings) in enumerate(extracts.items()):
+        area = StagingArea.in_folder(spark, f"{folder}/staging", line_end=line_end)
+        daily_load_through_export(listings, f"{folder}/export", area, lake, target, DEFAULT_LOAD_TIME + timedelta(day))
+    exported = csv.CsvExport(spark, f"{folder}/export").read(StructType([ROW_SEQ, *CLEANED]))
+    marks = exported.select("row_seq", F.lit(True).alias("in_export"))
+    return target.read().join(marks, "row_seq", "left").fillna(False, ["in_export"])
+
+
 def publish_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic after every listing was published to it, keys and payloads shown as text."""
     topic = FolderTopic(spark, scratch_folder(spark))

@@ -12,8 +12,11 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from offerline.sources.tables import KeyedTable
+
 
 class ServingStore(Protocol):
     """A store of rows keyed by ``id``."""
@@ -25,9 +28,30 @@ class ServingStore(Protocol):
         """Write each row under its id."""
 
 
+def in_columns_of(rows: DataFrame, table: StructType) -> DataFrame:
+    """The rows in just the columns and types of a table that exists already. What they lack is null."""
+    values = {column.name: column.name.lower() for column in table if column.name.lower() in rows.columns}
+    typed = (F.expr(values.get(column.name, "NULL")).cast(column.dataType).alias(column.name) for column in table)
+    return rows.select(*typed)
+
+
+class ExistingTable:
+    """A :class:`ServingStore` in a folder whose table somebody else has laid out. Its columns and types stay."""
+
+    def __init__(self, table: KeyedTable) -> None:
+        self.table = table
+        self.columns = table.read().schema
+
+    def create(self, schema: StructType) -> None:
+        """Nothing to do: the table is there."""
+
+    def upsert(self, rows: DataFrame) -> None:
+        self.table.upsert(in_columns_of(rows, self.columns))
+
+
 @dataclass(frozen=True)
 class CassandraTable:
-    """A :class:`ServingStore` in Cassandra.
+    """A :class:`ServingStore` in Cassandra. A table that exists keeps its own columns and types.
 
     Needs the Spark Cassandra connector, registered under the name in ``catalog``:
     ``spark.sql.catalog.cassandra=com.datastax.spark.connector.datasource.CassandraCatalog``.
@@ -59,7 +83,7 @@ class CassandraTable:
             self.spark.sql(statement)
 
     def upsert(self, rows: DataFrame) -> None:
-        rows.writeTo(self.full_name).append()
+        in_columns_of(rows, self.spark.table(self.full_name).schema).writeTo(self.full_name).append()
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerline.schemas import MESSAGE
+from offerline.sources.cursors import Cursors
 from offerline.sources.dataset import stream_parquet
 from offerline.sources.files import escape_glob
 
@@ -39,8 +40,9 @@ class Topic(Protocol):
 class KafkaTopic:
     """A :class:`Topic` in Kafka. Needs the ``spark-sql-kafka-0-10`` package.
 
-    A new reader starts at the end of the topic and carries on past lost offsets. ``options``
-    overrides that and takes any other connector option, such as ``maxOffsetsPerTrigger``, or
+    A new reader starts at the topic's first message, so feeds that start moments apart see the same
+    ones, and it carries on past lost offsets. ``options`` overrides that and takes any other connector
+    option: ``startingTimestamp`` for a later common start, ``maxOffsetsPerTrigger``, or
     ``maxRecordsPerPartition`` to spread a busy shard over several tasks.
     """
 
@@ -54,7 +56,7 @@ class KafkaTopic:
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": "latest",
+            "startingOffsets": "earliest",
             "failOnDataLoss": "false",
             **self.options,
         }
@@ -98,12 +100,28 @@ class FolderTopic:
         return self.spark.read.schema(MESSAGE).parquet(escape_glob(self.path))
 
     def publish(self, encoded: DataFrame) -> None:
-        """Add the messages with row_seq as their offset, so that a row published twice is one message."""
+        """Add the messages. Their offsets are their row_seq, moved up as far as it takes to follow all earlier ones.
+
+        An extract that is published again, as after a stop, gets the offsets that it had, and so adds only copies.
+        """
         encoded.select(
-            F.col("row_seq").alias("msg_offset"),
+            (F.col("row_seq") + self._reserve_offsets(encoded)).alias("msg_offset"),
             F.pmod(F.hash("msg_key"), F.lit(self.shards)).alias("msg_partition"),
             F.lit(self.name).alias("topic"),
             F.current_timestamp().alias("sent_at"),
             "msg_key",
             "msg_value",
         ).write.mode("append").parquet(self.path)
+
+    def _reserve_offsets(self, encoded: DataFrame) -> int:
+        content = F.bit_xor(F.xxhash64("row_seq", "msg_value"))
+        first, last, fingerprint = encoded.agg(F.min("row_seq"), F.max("row_seq"), content).first()
+        if first is None:
+            return 0
+        register, extract = Cursors(self.spark, f"{self.path}/_offsets"), f"shift_{fingerprint % 2**64:016x}"
+        if (shift := register.get(extract)) is None:
+            taken = register.get("taken")
+            shift = 0 if taken is None else max(taken + 1 - first, 0)
+            register.save("taken", last + shift)
+            register.save(extract, shift)
+        return shift

@@ -9,9 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerline.operators.enrichment import enrich_extract, wide_rows
+from offerline.plans.publishing import publish
+from offerline.plans.queries import read_listing_csv
 from offerline.schemas import MESSAGE_POSITION
 from offerline.scratch import scratch_folder
-from offerline.sources.dataset import table_path
+from offerline.sources.dataset import read_table, table_path
+from offerline.sources.serving import ExistingTable
 from offerline.sources.tables import KeyedTable
 from offerline.sources.topic import FolderTopic
 from offerline.streaming.replay import replay
@@ -73,6 +77,18 @@ def stream_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.join(search.select(*key, *derived), key, "full")
 
 
+def extract_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An existing wide-row table after two extracts were published and served in turn, with each row's price tier."""
+    folder, listings = scratch_folder(spark), read_table(spark, data_dir, "listings")
+    topic = FolderTopic(spark, f"{folder}/topic")
+    wide, search = (KeyedTable(spark, f"{folder}/{kind}", ["id"]) for kind in ("wide", "search"))
+    wide.upsert(wide_rows(enrich_extract(listings)).limit(0))
+    for extract in (listings, read_listing_csv(spark, data_dir)):
+        publish(extract, topic)
+        serve(topic, {"wide": ExistingTable(wide), "search": search}, f"{folder}/progress")
+    return wide.read().join(search.read().select("id", "price_category"), "id", "full")
+
+
 def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the real-time rules drop, each with its reason."""
     rejects = _served(spark, data_dir, "rejects")

@@ -15,7 +15,7 @@ from offerline.functions.pricing import RANGE_SEPARATOR
 from offerline.operators.enrichment import enrich, search_documents, wide_rows
 from offerline.operators.messages import decode
 from offerline.parallel import together
-from offerline.schemas import MESSAGE, MESSAGE_POSITION
+from offerline.schemas import LISTING, MESSAGE, MESSAGE_POSITION, TEXT
 from offerline.scratch import materialize
 from offerline.sources.serving import ServingStore
 from offerline.sources.tables import KeyedTable
@@ -43,11 +43,15 @@ def replay(
 ) -> None:
     """Serve the rejected messages that pass once ``repair`` has been applied to their fields.
 
+    The repair shows in the search document and in the numbers; the wide row keeps the text that was sent.
     They keep their ids and leave the quarantine only after both stores have them, so a replay that
     stopped can be repeated. Run it while the serving job is not writing to the same folders.
     """
     held = rejects.read().select("id", *MESSAGE.names)
-    passed = materialize(enrich(repair(decode(held))).drop("msg_key", "msg_value"))
+    texts = [field.name for field in LISTING if field.dataType == TEXT and field.name != "sales"]
+    decoded = decode(held).withColumn("as_sent", F.struct(*texts))
+    passed = materialize(enrich(repair(decoded)).drop("msg_key", "msg_value"))
+    as_sent = passed.withColumns({name: F.col("as_sent")[name] for name in texts})
 
     def store(target: ServingStore, rows: DataFrame) -> None:
         target.create(rows.schema)
@@ -55,7 +59,7 @@ def replay(
 
     together(
         passed.sparkSession,
-        lambda: store(wide, wide_rows(passed, *MESSAGE_POSITION)),
+        lambda: store(wide, wide_rows(as_sent, *MESSAGE_POSITION)),
         lambda: store(search, search_documents(passed, *MESSAGE_POSITION)),
     )
     rejects.remove(passed)

@@ -5,9 +5,10 @@ import pytest
 from offerline.cli import main
 from offerline.plans.warehouse import Warehouse
 from offerline.registry import named_queries
-from offerline.sources.tables import FolderTable, KeyedTable
-from offerline.streaming.views import LIVE_VIEWS
-from tests.builders import listing, write_tables
+from offerline.schemas import LISTING
+from offerline.sources.tables import KeyedTable, RangedTable
+from offerline.streaming.views import open_view
+from tests.builders import csv_line, listing, write_tables
 
 
 @pytest.fixture
@@ -29,7 +30,35 @@ def test_load_warehouse_twice_and_list_what_is_superseded(spark, awkward_data, t
 
 def test_daily_load(spark, listings, tmp_path):
     main(["daily-load", listings, f"--root={tmp_path}/daily", "--load-time=2025-04-28T22:00:00"])
-    assert FolderTable(spark, f"{tmp_path}/daily/warehouse").read().count() == 2
+    assert RangedTable(spark, f"{tmp_path}/daily/warehouse").read().count() == 2
+
+
+def csv_extracts(tmp_path, *leading):
+    """The arguments for two daily extracts of the same hundred items."""
+    columns = [*leading, *LISTING.names]
+    for day in range(2):
+        rows = (listing(100 * day + item, itemid=str(item), sales=str(day)) for item in range(100))
+        path = tmp_path / f"day{day}.csv"
+        path.write_text("\n".join(map(csv_line, [columns, *([row[name] for name in columns] for row in rows)])))
+        yield [f"--listings={path}", "--format=csv"]
+
+
+def test_csv_extracts_with_positions_are_all_staged(spark, tmp_path):
+    for extract in csv_extracts(tmp_path, "row_seq"):
+        main(["daily-load", *extract, f"--root={tmp_path}/daily", f"--export={tmp_path}/export"])
+    assert RangedTable(spark, f"{tmp_path}/daily/warehouse").read().count() == 200
+
+
+def test_csv_extracts_without_positions_are_all_served_or_refused(spark, tmp_path):
+    topic, search = f"--topic={tmp_path}/topic", f"--search={tmp_path}/search"
+    first, second = csv_extracts(tmp_path)
+    for command in (["daily-load", f"--root={tmp_path}/daily"], ["backfill", search]):
+        with pytest.raises(ValueError, match="need a column row_seq"):
+            main([*command, *first])
+    for extract in (first, second, first):
+        main(["publish", *extract, topic])
+    main(["serve", topic, search, f"--progress={tmp_path}/progress"])
+    assert KeyedTable(spark, f"{tmp_path}/search", ["id"]).read().count() == 200
 
 
 def test_publish_serve_replay_and_backfill(spark, listings, tmp_path):
@@ -52,7 +81,7 @@ def test_follow(spark, awkward_data, tmp_path, view):
             f"--data={awkward_data}",
         ]
     )
-    assert not KeyedTable(spark, f"{tmp_path}/result", LIVE_VIEWS[view].keys).read().isEmpty()
+    assert not open_view(spark, view, str(tmp_path), awkward_data).read().isEmpty()
 
 
 def test_query(spark, awkward_data, tmp_path):

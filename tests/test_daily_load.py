@@ -2,18 +2,20 @@
 
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from offerline.operators.cleaning import clean
-from offerline.plans.lake import TABLE_IMPORT_JOB, Lake, daily_load, import_files
+from offerline.plans.lake import TABLE_IMPORT_JOB, Lake, as_lake_rows, daily_load, export_lake, import_files
 from offerline.plans.staging import STAGING_JOB, StagingArea, stage
 from offerline.schemas import CSV_RECORD, STAGED
 from offerline.sources.jdbc import JdbcTable
 from offerline.sources.landing import LandedRecords
-from offerline.sources.tables import FolderTable
+from offerline.sources.tables import RangedTable
 from tests.builders import START, csv_line, deliver, frame, in_process_database, listing, staged_row
-from tests.compare import records
+from tests.compare import assert_same_rows, records
 
 TITLE = ' a "title",\r\nover two lines '
 
@@ -34,7 +36,7 @@ def lake(spark, tmp_path):
 
 @pytest.fixture
 def target(spark, tmp_path):
-    return FolderTable(spark, str(tmp_path / "warehouse"))
+    return RangedTable(spark, str(tmp_path / "warehouse"), width=10)
 
 
 def exported(target):
@@ -75,7 +77,7 @@ def test_daily_runs_through_a_database(spark, tmp_path, lake):
         ("area.cursors", "save", True, 4),
         ("lake.quarantine", "append_once", False, 0),
         ("lake.cursors", "save", False, 0),
-        ("target", "replace", False, 0),
+        ("target", "merge", False, 0),
     ],
 )
 def test_a_stop_at_any_step_loses_and_doubles_nothing(
@@ -121,10 +123,45 @@ def test_landed_records_are_imported_once_and_bad_ones_kept(spark, tmp_path, lak
     assert [row.line_text for row in lake.quarantine.read().orderBy("line_no").collect()] == bad
 
 
-def test_a_file_landed_by_another_writer_is_imported_too(area, lake):
-    good, bad = (csv_line(staged_row(row_seq)[name] for name in STAGED.names) for row_seq in (1, "x"))
+def test_files_of_other_writers_are_imported_or_quarantined_without_blocking(area, lake):
+    header = csv_line(STAGED.names)
+    good, bad = (csv_line(staged_row(seq)[name] for name in STAGED.names) for seq in (1, "x"))
+    files = {"a": f"{header}\n{bad}\n{good}", "b": f"other,header\n{good}\n"}
+    files["c"] = f"\ufeff{header.upper()}\r\n{good}\r\n"
     area.landing.folder.create()
-    Path(area.landing.folder.child("data_csv_other.csv")).write_text("\n".join([csv_line(STAGED.names), bad, good]))
+    for name, content in files.items():
+        Path(area.landing.folder.child(f"data_csv_{name}")).write_bytes(content.encode())
     import_files(area.landing, lake)
-    assert lake.from_files.read().select("row_seq", "line_no").collect() == [(1, 2)]
-    assert lake.quarantine.read().select("line_no", "line_text").collect() == [(1, bad)]
+
+    def listed(table, column):
+        return sorted((row.file_name[-1], row.line_no, row[column]) for row in table.read().collect())
+
+    assert listed(lake.from_files, "row_seq") == [("a", 2, 1), ("c", 1, 1)]
+    assert listed(lake.quarantine, "line_text") == [("a", 1, bad), ("b", 0, "other,header"), ("b", 1, good)]
+
+
+@pytest.mark.parametrize("sql_state", ["40XL1", "42501"])
+def test_a_failing_database_stops_the_chain_before_the_export(spark, tmp_path, lake, target, monkeypatch, sql_state):
+    connection, staging = MagicMock(), JdbcTable(spark, in_process_database(), "staged")
+    failure = Py4JJavaError("probe", spark._jvm.java.sql.SQLException("lock timeout or no grant", sql_state))
+    connection.__enter__().createStatement().executeQuery.side_effect = failure
+    monkeypatch.setattr(staging, "_connection", lambda: connection)
+    with pytest.raises(Py4JJavaError, match="lock timeout"):
+        daily_load(source(spark, 0), StagingArea.in_folder(spark, str(tmp_path), staging), lake, target, START)
+    assert not target.exists()
+
+
+def test_a_later_export_rewrites_only_the_ranges_that_it_touches(spark, tmp_path, lake, target):
+    def export(day, positions):
+        lake.from_table.append(as_lake_rows(frame(spark, [staged_row(seq, day) for seq in positions], "staging_rows")))
+        export_lake(lake, target)
+        return target.commits.live()[-1].parts
+
+    assert len(export(1, range(50))) == 5
+    assert export(2, [12, 50, 2**40]) == ["by_range=1", f"by_range={2**40 // 10}", "by_range=5"]
+    assert export(0, [33]) == ["by_range=3"]
+    export_lake(lake, target)
+    assert len(target.commits.live()) == 3
+
+    export_lake(lake, afresh := RangedTable(spark, str(tmp_path / "afresh")))
+    assert_same_rows(target.read(), afresh.read())

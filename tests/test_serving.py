@@ -6,17 +6,20 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from offerline.definitions import definition, expand
+from offerline.operators.enrichment import WIDE_ROW
 from offerline.plans.publishing import backfill_index, publish
 from offerline.schemas import MESSAGE
 from offerline.sources.dataset import read_table
 from offerline.sources.locations import open_store, open_topic
-from offerline.sources.serving import CassandraTable
+from offerline.sources.serving import CassandraTable, in_columns_of
 from offerline.sources.tables import KeyedTable
 from offerline.sources.topic import KAFKA_COLUMNS, FolderTopic, from_kafka, to_kafka
+from offerline.streaming.queries import extract_to_serving
 from offerline.streaming.replay import replay
 from offerline.streaming.serving import serve, start_serving
 from tests.builders import deliver, frame, message, payload
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_records, assert_same_rows, records, sql_records
 
 
 @pytest.fixture
@@ -112,6 +115,7 @@ def test_replay_serves_what_can_be_respelled_and_keeps_the_rest(tmp_path, topic,
     documents = stores["search"].read().orderBy("msg_offset").select("price_min", "price_max", "sales").collect()
     assert documents == [(*bounds, 1000) for bounds in repaired.values()]
     assert_same_rows(stores["wide"].read().select("msg_offset", "id"), ids)
+    assert [row.sku_price for row in stores["wide"].read().orderBy("msg_offset").collect()] == list(repaired)
     assert offsets(stores["rejects"].read()) == [4, 5, 6, 7, 8]
 
 
@@ -125,17 +129,34 @@ def test_backfill_equals_publishing_and_serving(spark, awkward_data, tmp_path, t
     assert_same_rows(index.read().drop("id"), served.drop("id", "msg_partition"))
 
 
+def test_extracts_with_equal_positions_all_reach_an_existing_table(spark, awkward_data):
+    later = expand("-- uses: enriched_listings with read_listing_csv as listings\nSELECT * FROM enriched_listings\n")
+    shown = ", ".join([*WIDE_ROW[1:], "price_category"])
+    both = " UNION ALL ".join(f"SELECT {shown} FROM ({rows})" for rows in (definition("enriched_listings"), later))
+    served = records(extract_to_serving(spark, awkward_data))
+    assert len({row.pop("id") for row in served}) == len(served)
+    # Messages carry NaN as null.
+    published = f"SELECT * REPLACE (nullif(seller_storerating, 'NaN'::DOUBLE) AS seller_storerating) FROM ({both})"
+    assert_same_records(served, sql_records(awkward_data, published))
+
+
+def test_an_existing_table_gets_just_its_own_columns(spark):
+    table = frame(spark, [], "id string, Sales float, note string").schema
+    rows = in_columns_of(frame(spark, [(7, 1.5, "a")], "msg_offset bigint, sales double, id string"), table)
+    assert (rows.schema.simpleString(), rows.collect()) == (table.simpleString(), [("a", 1.5, None)])
+
+
 def test_kafka_records_and_options(spark, configure):
     messages = frame(spark, [message(3, payload())], MESSAGE)
-    records = messages.withColumnsRenamed({ours: theirs for theirs, ours in KAFKA_COLUMNS.items()})
-    assert_same_rows(from_kafka(records), messages)
+    in_kafka = messages.withColumnsRenamed({ours: theirs for theirs, ours in KAFKA_COLUMNS.items()})
+    assert_same_rows(from_kafka(in_kafka), messages)
     assert to_kafka(messages).dtypes == [("key", "binary"), ("value", "binary")]
 
     configure({"spark.offerline.topic.maxOffsetsPerTrigger": "10"})
     assert open_topic(spark, "kafka://a.example:9092,b.example:9092").reader_options() == {
         "kafka.bootstrap.servers": "a.example:9092,b.example:9092",
         "subscribe": "product",
-        "startingOffsets": "latest",
+        "startingOffsets": "earliest",
         "failOnDataLoss": "false",
         "maxOffsetsPerTrigger": "10",
     }
