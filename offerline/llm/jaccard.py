@@ -4,14 +4,16 @@
 2. The blocks of all sketches are counted. A set with more blocks of its own than a partner may differ in has
    no partner, which settles most of a corpus.
 3. The other sets join on their rarest blocks, just enough of them that similar sets must share one.
-4. Pairs whose compact sketches are too far apart are dropped, and the rest are verified on their words.
+4. Sets that meet are compared by their compact sketches, and the close ones are verified on their words.
 
-Groups do not need every link. The sets in a block are first verified against one pivot each, and afterwards
-only those that are still in different groups are compared. A million near-copies cost about a million checks.
+Groups do not need every link. The sets in a block are first verified against one pivot each, so a million
+near-copies cost about a million checks. Afterwards only those that are still in different groups are compared,
+in tiles of bounded size, and nothing leaves a tile for the pairs that are too far apart.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
@@ -19,17 +21,20 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from offerline.llm.batches import map_batches, map_rows, stored
 from offerline.llm.documents import KEY_FIELD, document_key, keyed, whole_text
-from offerline.llm.parity import Likeness, compact_sketch
+from offerline.llm.parity import Likeness, close_sketches, compact_sketch
 from offerline.operators.components import connected_components
-from offerline.operators.joins import fan_out_join, lookup
+from offerline.operators.joins import lookup
+from offerline.session import shuffle_partitions
 
-# Pivots are tried again while the pairs left to compare outnumber the sets' blocks by more than this.
-_PAIRS_PER_BLOCK = 16
+# Other pivots are tried while a block has more sets than this outside its largest group.
+_MANY_OUTSIDERS = 1024
+# The sets on either side of a tile have about this many shingles together.
+_TILE_SHINGLES = 2**20
 
 
 @dataclass(frozen=True)
@@ -89,7 +94,7 @@ def similar_pairs(docs: DataFrame, likeness: Likeness = Likeness()) -> tuple[Dat
     with each other, so ask for :func:`near_duplicate_groups` unless the links themselves are needed.
     """
     corpus = _sketch_corpus(docs, likeness)
-    links = _verified(_close(_pairs_across(corpus.members.withColumn("group_id", F.col("node"))), corpus), corpus)
+    links = _verified(_close_pairs(corpus.members.withColumn("group_id", F.col("node")), corpus), corpus)
     for end in "ab":
         links = lookup(links, corpus.nodes.select("node", "key.doc_id").toDF(end, f"id_{end}"), [end])
     ends = F.least("id_a", "id_b").alias("doc_a"), F.greatest("id_a", "id_b").alias("doc_b")
@@ -188,23 +193,29 @@ def _groups(corpus: _Corpus) -> DataFrame:
     members = corpus.members.withColumn("group_id", F.col("node"))
     groups = members.select("node", "group_id").limit(0)
     # The text that the others were derived from has the fewest blocks of its own, and makes the best pivot.
-    preference = F.col("own_blocks")
+    preference, outsiders = F.col("own_blocks"), math.inf
     for attempt in count():
         links = _verified(_pairs_with_pivots(members, preference), corpus)
         groups = _merged(groups, links)
         members = _in_mixed_blocks(members, groups)
         if members.isEmpty():
             return groups
-        if links.isEmpty() or _few_pairs_across(members):
+        # Near-misses stay outside whatever the pivot, so trying ends once it hardly thins out the worst block.
+        before, outsiders = outsiders, _most_outsiders(members)
+        if not _MANY_OUTSIDERS < outsiders < 0.9 * before:
             break
         preference = F.xxhash64(F.lit(attempt), "node")
-    return _merged(groups, _verified(_close(_pairs_across(members), corpus), corpus))
+    return _merged(groups, _verified(_close_pairs(members, corpus), corpus))
+
+
+def _with_pivots(members: DataFrame, preference: Column) -> DataFrame:
+    pivots = members.groupBy("block").agg(F.min(F.struct(preference, "node", "group_id")).alias("pivot"))
+    return lookup(members, pivots, ["block"])
 
 
 def _pairs_with_pivots(members: DataFrame, preference: Column) -> DataFrame:
     """Pair each node with one pivot from another group: the one that it meets in the most blocks."""
-    pivots = members.groupBy("block").agg(F.min(F.struct(preference, "node", "group_id")).alias("pivot"))
-    meetings = lookup(members, pivots, ["block"]).where("group_id != pivot.group_id")
+    meetings = _with_pivots(members, preference).where("group_id != pivot.group_id")
     counted = meetings.groupBy(F.col("node").alias("a"), F.col("pivot.node").alias("b")).count()
     return counted.groupBy("a").agg(F.max(F.struct("count", "b"))["b"].alias("b"))
 
@@ -223,36 +234,37 @@ def _in_mixed_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
     return stored(lookup(placed, mixed.select("block"), ["block"]))
 
 
-def _few_pairs_across(members: DataFrame) -> bool:
-    sizes = members.groupBy("block", "group_id").agg(F.count("*").cast("double").alias("n"))
-    blocks = sizes.groupBy("block").agg(F.sum("n").alias("n"), F.sum(F.col("n") ** 2).alias("within"))
-    pairs, rows = blocks.agg(F.sum(F.col("n") ** 2 - F.col("within")) / 2, F.sum("n")).first()
-    return pairs <= _PAIRS_PER_BLOCK * rows
-
-
-def _pairs_across(members: DataFrame) -> DataFrame:
-    """All nodes ``a`` and ``b`` that share a block but no group. A block's largest group never meets itself."""
+def _most_outsiders(members: DataFrame) -> int:
     sizes = members.groupBy("block", "group_id").count()
-    largest = sizes.groupBy("block").agg(F.max(F.struct("count", "group_id"))["group_id"].alias("largest"))
-    outsiders = lookup(members, largest, ["block"]).where("group_id != largest")
-    outsiders = stored(outsiders.select("block", F.col("node").alias("other"), F.col("group_id").alias("other_group")))
-    met = fan_out_join(outsiders, members, ["block"]).where("group_id != other_group")
-    return met.groupBy(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).agg(
-        F.max("band").alias("band")
-    )
+    return sizes.groupBy("block").agg((F.sum("count") - F.max("count")).alias("n")).agg(F.max("n")).first()[0]
 
 
-def _close(pairs: DataFrame, corpus: _Corpus) -> DataFrame:
-    """The pairs whose compact sketches differ in no more bits than similar sets can differ in shingles."""
-    pairs = compared = stored(pairs)
-    for end in "ab":
-        sketches = corpus.sketches.toDF(end, "band", f"size_{end}", f"bits_{end}")
-        compared = lookup(compared, sketches, [end, "band"], origin=pairs)
-    differing = F.zip_with("bits_a", "bits_b", lambda left, right: F.bit_count(left.bitwiseXOR(right)))
-    distance = F.aggregate(differing, F.lit(0).cast("bigint"), lambda total, bits: total + bits)
-    share = corpus.likeness.difference_share
-    within = distance * share.denominator <= (F.col("size_a") + F.col("size_b")) * share.numerator
-    return compared.where(within).select("a", "b")
+def _close_pairs(members: DataFrame, corpus: _Corpus) -> DataFrame:
+    """Nodes ``a`` and ``b`` of different groups with close compact sketches, among them all that share a block.
+
+    The blocks that have one pivot hold much the same nodes, so they make one circle, to which a sketch is sent
+    once. There the nodes outside the pivot's group are held against all.
+    """
+    circle, likeness = ["circle", "band"], corpus.likeness
+    outside = (F.col("group_id") != F.col("pivot.group_id")).alias("outside")
+    seats = _with_pivots(members, F.col("own_blocks"))
+    seats = seats.select(F.col("pivot.node").alias("circle"), "band", "node", "group_id", outside).distinct()
+    seats = stored(seats.join(corpus.sketches, ["node", "band"]))
+
+    shingles = {"row": F.when(F.col("outside"), F.col("n_shingles")), "column": F.col("n_shingles")}
+    counts = (F.ceil(F.sum(own) / _TILE_SHINGLES).alias(f"{axis}s") for axis, own in shingles.items())
+    seats = lookup(seats, stored(seats.groupBy(*circle).agg(*counts).where("rows > 0")), circle)
+
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
+        # Renaming gives each side columns of its own, which Spark asks of the two sides of one table.
+        placed = side.toDF(*side.columns).withColumn(own, F.pmod(F.xxhash64("node"), f"{own}s"))
+        repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+        tile = [*circle, "row", "column"]
+        return repeated.repartition(shuffle_partitions(side.sparkSession), *tile).groupBy(*tile)
+
+    tiles = tiled(seats.where("outside"), "row", "column").cogroup(tiled(seats, "column", "row"))
+    found = tiles.applyInArrow(lambda left, right: close_sketches(left, right, likeness), "a bigint, b bigint")
+    return found.distinct()
 
 
 def _verified(pairs: DataFrame, corpus: _Corpus) -> DataFrame:

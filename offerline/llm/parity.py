@@ -94,3 +94,22 @@ def compact_sketch(hashes: np.ndarray, band: int) -> np.ndarray:
     width = max(16 << band, 64)
     flips = np.bincount((hashes % np.uint64(width)).astype(np.int64), minlength=width)
     return np.packbits(flips & 1).view(np.int64)
+
+
+def close_sketches(left: pa.Table, right: pa.Table, likeness: Likeness) -> pa.Table:
+    """The ``node`` pairs, as ``a`` below ``b``, that may be similar by their compact sketches in ``bits``.
+
+    All sketches are of one ``band``. Pairs within a ``group_id`` are left out, and so are those of two visitors
+    from the band above, which meet there.
+    """
+    found = [np.empty((0, 2), np.int64)]
+    if left.num_rows and right.num_rows:
+        names, share = ("node", "group_id", "n_shingles"), likeness.difference_share
+        nodes, groups, sizes = (right[name].to_numpy() for name in names)
+        sketches, band_end = np.stack(right["bits"].to_numpy()), 2 << right["band"][0].as_py()
+        for node, group, size, sketch in zip(*(left[name].to_numpy() for name in (*names, "bits")), strict=True):
+            distances = np.bitwise_count((sketches ^ sketch).view(np.uint64)).sum(axis=1, dtype=np.int64)
+            close = distances * share.denominator <= (sizes + size) * share.numerator
+            partners = nodes[close & (groups != group) & (np.minimum(sizes, size) < band_end)]
+            found.append(np.column_stack([np.minimum(partners, node), np.maximum(partners, node)]))
+    return pa.table(list(np.concatenate(found).T), ["a", "b"])
