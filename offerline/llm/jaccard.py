@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from offerline.llm.batches import map_batches, map_rows, stored
-from offerline.llm.documents import KEY_FIELD, document_key, keyed, whole_text
+from offerline.llm.documents import KEY_FIELD, document_key, keyed, narrowed_to, whole_text
 from offerline.llm.parity import Likeness, close_sketches, compact_sketch
 from offerline.operators.components import connected_components
 from offerline.operators.joins import lookup
@@ -33,6 +34,8 @@ from offerline.session import shuffle_partitions
 
 # Other pivots are tried while a block has more sets than this outside its largest group.
 _MANY_OUTSIDERS = 1024
+# Counting blocks is the largest shuffle. It is done in this many parts, each freeing its disk for the next.
+_COUNTING_PARTS = 2
 # The sets on either side of a tile have about this many shingles together.
 _TILE_SHINGLES = 2**20
 
@@ -117,8 +120,9 @@ def _sketch_corpus(docs: DataFrame, likeness: Likeness) -> _Corpus:
     undecided = sets.join(own_blocks, "owner", "left").where(F.coalesce("own_blocks", F.lit(0)) <= F.col("distance"))
     # A node is shuffled once for each of its blocks, so it travels under a short number. Numbering a stored
     # table gives the same numbers when a task runs again.
-    nodes = stored(undecided.select("key", "digest").distinct()).withColumn("node", F.monotonically_increasing_id())
-    nodes = stored(texts.join(stored(nodes), "key").dropDuplicates(["key"]))
+    nodes = stored(undecided.select("key", "digest").distinct())
+    nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()))
+    nodes = stored(narrowed_to(texts, nodes).join(nodes, "key").dropDuplicates(["key"]))
 
     sketches = stored(_sketch(nodes.select("node", "text"), "node bigint", likeness, compact=True))
     sketches = sketches.select("node", "n_shingles", F.inline("bands"))
@@ -156,17 +160,19 @@ def _sketch(texts: DataFrame, id_field: str, likeness: Likeness, compact: bool)
 
 def _count_blocks(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """How many blocks each ``owner`` has that no other set has, and how many documents have each other block."""
-    blocks = (
-        sketches.select("owner", F.explode("blocks").alias("block"))
-        .groupBy("block")
-        .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"), F.count("*").alias("holders"))
-    )
-    # Both answers come from one pass, without ever storing a row for each block.
+    held = sketches.select("owner", F.explode("blocks").alias("block"))
+    holders = F.min("owner").alias("owner"), F.max("owner").alias("last_owner"), F.count("*").alias("holders")
+    # Both answers come from one aggregation, without ever storing a row for each block.
     is_own = F.col("owner") == F.col("last_owner")
     subjects = F.when(is_own, F.col("owner")).alias("owner"), F.when(~is_own, F.col("block")).alias("block")
-    counts = stored(blocks.groupBy(*subjects).agg(F.sum(F.when(is_own, 1).otherwise(F.col("holders"))).alias("n")))
+
+    def counted(part: int) -> DataFrame:
+        blocks = held.where(F.pmod("block", _COUNTING_PARTS) == part).groupBy("block").agg(*holders)
+        return stored(blocks.groupBy(*subjects).agg(F.sum(F.when(is_own, 1).otherwise(F.col("holders"))).alias("n")))
+
+    counts = reduce(DataFrame.union, map(counted, range(_COUNTING_PARTS)))
     return (
-        counts.where("owner IS NOT NULL").select("owner", F.col("n").alias("own_blocks")),
+        counts.where("owner IS NOT NULL").groupBy("owner").agg(F.sum("n").alias("own_blocks")),
         counts.where("block IS NOT NULL").select("block", F.col("n").alias("holders")),
     )
 
