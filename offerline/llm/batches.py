@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sized
+from contextlib import contextmanager
+from functools import wraps
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from offerline.scratch import materialize
+from offerline.scratch import materialize, scratch_folder, scratch_scope
+from offerline.sources.files import escape_glob
 
 PORTION_BYTES = 2**20
 _PORTION_ROWS = 512
@@ -63,10 +66,30 @@ def map_rows(rows: DataFrame, transform: Callable[[Iterator[dict]], Iterable[dic
 
 def stored(rows: DataFrame) -> DataFrame:
     """:func:`materialize`, after which the executors free the shuffle files that led to the rows."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows)
+
+
+def keeping_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on documents store its result, and remove the tables that it stored on the way."""
+
+    @wraps(operator)
+    def run(docs: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        spark = docs.sparkSession
+        path = f"{scratch_folder(spark)}/rows"
+        with scratch_scope(), _freeing_shuffles(spark):
+            result = operator(docs, *arguments, **options)
+            result.write.parquet(path)
+        return spark.read.schema(result.schema).parquet(escape_glob(path))
+
+    return run
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

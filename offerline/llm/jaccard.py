@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from offerline.llm.batches import map_batches, map_rows, stored
+from offerline.llm.batches import keeping_only_its_result, map_batches, map_rows, stored
 from offerline.llm.documents import KEY_FIELD, document_key, keyed, narrowed_to, whole_text
 from offerline.llm.parity import Likeness, close_sketches, compact_sketch
 from offerline.operators.components import connected_components
@@ -55,6 +55,7 @@ class _Corpus:
     members: DataFrame
 
 
+@keeping_only_its_result
 def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to from it.
 

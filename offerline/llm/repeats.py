@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerline.llm.batches import map_rows, stored
+from offerline.llm.batches import keeping_only_its_result, map_rows, stored
 from offerline.llm.documents import KEY_FIELD, document_id, document_key, keyed, whole_text
 from offerline.operators.joins import lookup
 
@@ -28,7 +28,10 @@ UNIT_ENDS = {
 }
 
 
-def repeated_spans(docs: DataFrame, unit: str = "sentence", min_words: int = 20, rank: Column | None = None) -> DataFrame:
+@keeping_only_its_result
+def repeated_spans(
+    docs: DataFrame, unit: str = "sentence", min_words: int = 20, rank: Column | None = None
+) -> DataFrame:
     """The ``key`` of each document with repeated text, and the ``spans`` to remove from it.
 
     A span has ``start`` and ``end``: code points of the original text, from 0, without the end. Neighbouring
@@ -50,7 +53,8 @@ def repeated_spans(docs: DataFrame, unit: str = "sentence", min_words: int = 20,
             if spans := [(start, end) for start, end, words in _runs(row["repeats"]) if words >= min_words]:
                 yield {"key": row["key"], "spans": spans}
 
-    ranked = docs.select(document_key(), (F.lit(0) if rank is None else rank).cast("double").alias("rank"), whole_text())
+    rank = F.lit(0) if rank is None else rank
+    ranked = docs.select(document_key(), rank.cast("double").alias("rank"), whole_text())
     schema = f"{KEY_FIELD}, rank double, units array<struct<digest: binary, start: int, end: int, words: int>>"
     units = stored(map_rows(ranked, cut, schema)).select("key", "rank", F.inline("units"))
 
@@ -63,7 +67,7 @@ def repeated_spans(docs: DataFrame, unit: str = "sentence", min_words: int = 20,
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", "words"))).alias("repeats"))
     )
-    return stored(map_rows(repeats, join_up, f"{KEY_FIELD}, spans array<struct<start: int, end: int>>"))
+    return map_rows(repeats, join_up, f"{KEY_FIELD}, spans array<struct<start: int, end: int>>")
 
 
 def remove_repeats(docs: DataFrame, spans: DataFrame) -> DataFrame:
