@@ -51,7 +51,7 @@ def test_the_sample_corpus_keeps_its_good_documents_and_loses_its_junk(spark, sa
 def test_odd_rows_have_the_defined_counts(spark):
     filler = [f"w{number}" for number in range(60)]
     texts = [*ODD_TEXTS, "a a a a", "x\n \n \nx\nx\r\n\n|<#>", "a\vb\fc d", prose(1, 200_000)]
-    texts += [" ".join(words) for words in (filler[:49], filler[:50], filler[:45] + filler[:15], filler[:44] + filler[:15])]
+    texts += map(" ".join, [filler[:49], filler[:50], filler[:45] + filler[:15], filler[:44] + filler[:15]])
     rows = [*enumerate(texts), *[(None, prose(2), None, None)] * 2]
     assert_counts(records(judge_quality(with_clashing_columns(documents(spark, rows)))), rows)
 
@@ -78,7 +78,7 @@ def test_each_text_is_held_against_its_own_language_and_script(spark, vocabulary
         101: (" | | ".join(words), "low_entropy"),
         102: (" ".join(word + chr(chance.randrange(0xE000, 0xF000)) for word in words), "byte_fallback"),
     }
-    good = [(key, prose(key)) for key in range(20)] + [(key, prose(key).translate(to_ethiopic)) for key in range(20, 30)]
+    good = [(key, prose(key) if key < 20 else prose(key).translate(to_ethiopic)) for key in range(30)]
     good.append((30, blob, "anything"))
     docs = with_clashing_columns(documents(spark, good + [(key, text) for key, (text, _) in junk.items()]))
 

@@ -62,7 +62,8 @@ def test_the_parts_of_random_pairs_add_up_to_their_longest_common_prefix(spark,
 
 def test_odd_turns_have_their_stated_results(spark):
     long = prose(1, 100_000)
-    both = [(1, None, "system", "first"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a"), (None, 0, "", "")]
+    both = [(1, None, "system", "first"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a")]
+    both.append((None, 0, "user", "no conversation"))
     rows = formatted(
         spark,
         [*both, *both, (1, 2, "assistant", long), (2, 0, "assistant", "alone")],

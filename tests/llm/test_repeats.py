@@ -54,6 +54,7 @@ def test_a_widely_shared_passage_is_cut_from_within_lines_and_nothing_else_chang
     docs = with_clashing_columns(documents(spark, rows))
 
     cut = without_repeats(docs, repeated_spans(docs))
-    expected = with_clashing_columns(documents(spark, untouched + [(key, f"Ünique {key}. End {key}. Yes.") for key in hosts]))
+    shortened = [(key, f"Ünique {key}. End {key}. Yes.") for key in hosts]
+    expected = with_clashing_columns(documents(spark, untouched + shortened))
     assert cut.columns == docs.columns
     assert_same_records(records(cut.drop("n_chars")), records(expected.drop("n_chars")))

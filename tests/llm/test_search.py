@@ -17,7 +17,7 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 
 
 def best_of_all_pairs(rows, k):
-    usable = [(key, tuple(vector)) for key, vector in rows if key is not None and vector is not None and None not in vector]
+    usable = [(key, tuple(vector)) for key, vector in rows if vector is not None and None not in (key, *vector)]
     found = []
     for query_id, query in set(usable):
         scores = ((sum(a * b for a, b in zip(query, vector, strict=False)), key) for key, vector in usable)
