@@ -86,9 +86,14 @@ def following(value: Column) -> Running:
     return _nearest(value, after=True)
 
 
+def place_in_partition() -> Column:
+    """How many rows come before a row in its partition."""
+    return F.monotonically_increasing_id().bitwiseAND(_PLACE_BITS)
+
+
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """The rows with their slice and their place in it, stored so that every reader sees the same cuts."""
-    placed = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id().bitwiseAND(_PLACE_BITS)}
+    placed = {_SLICE: F.spark_partition_id(), _PLACE: place_in_partition()}
     return materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(placed))
 
 

@@ -21,7 +21,7 @@ from offerline.functions.evaluation import computed_once
 from offerline.functions.numbers import to_flag, to_integer, to_numbers
 from offerline.functions.times import parse_load_time
 from offerline.operators.joins import lookup
-from offerline.operators.ordered import with_row_number
+from offerline.operators.ordered import place_in_partition, with_row_number
 from offerline.schemas import FLAG, NUMBER, ROW_SEQ, SOURCE_NAMES, TEXT
 from offerline.scratch import materialize
 from offerline.sources.files import Folder, escape_glob
@@ -135,17 +135,24 @@ def read_extract(
 def write_csv(rows: DataFrame, path: str, line_end: str = LINE_END) -> None:
     """Add the rows to a folder as new CSV files, each with a header."""
     spelled = rows.toDF(*(HEADER_NAMES.get(name, name) for name in rows.columns))
-    writer = spelled.write.options(**DIALECT, header="true", lineSep=line_end, maxRecordsPerFile=RECORDS_PER_FILE)
-    writer.mode("append").csv(path)
+    settings = {"lineSep": line_end, "maxRecordsPerFile": RECORDS_PER_FILE}
+    if line_end == LINE_END:
+        spelled.write.options(**DIALECT, **settings, header="true").mode("append").csv(path)
+        return
+    # The CSV writer would also change the line breaks inside fields, so the records are written as text.
+    opens_file = place_in_partition() % RECORDS_PER_FILE == 0
+    header = F.when(opens_file, ",".join(spelled.columns) + line_end).otherwise("")
+    lines = spelled.select(F.concat(header, F.to_csv(F.struct("*"), {**DIALECT, "lineSep": LINE_END})))
+    lines.write.options(**settings).mode("append").text(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, line_end: str = LINE_END) -> DataFrame:
-    """The rows in files that :func:`write_csv` made with this line end. Empty text comes back as null.
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows in files that :func:`write_csv` made with the default line end. Empty text comes back as null.
 
     Being sound, such files need none of the checks of :func:`read_extract`, and are read in one pass.
     """
     as_text = StructType([StructField(HEADER_NAMES.get(name, name), TEXT) for name in schema.names])
-    options = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST", "lineSep": line_end}
+    options = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST", "lineSep": LINE_END}
     raw = spark.read.schema(as_text).options(**_READING, **options, columnPruning="false").csv(path)
     return _typed(raw.toDF(*schema.names).select(F.struct("*").alias("_fields")), schema)
 

@@ -53,7 +53,10 @@ class LandingFolder:
         """Every row landed so far, in a folder that no other writer adds to."""
         if not self.folder.find(f"{self.PREFIX}*"):
             return empty_table(self.spark, STAGED)
-        return csv.read_csv(self.spark, self._loads, STAGED, self.line_end)
+        if self.line_end == csv.LINE_END:
+            return csv.read_csv(self.spark, self._loads, STAGED)
+        records = as_records(scan_lines(self.spark.read, self._loads))
+        return csv.sound_records(csv.parse_files(records, STAGED)).select(*STAGED.names)
 
     def arrivals(self) -> DataFrame:
         return scan_lines(self.spark.readStream.options(**file_stream_options()), self._loads)

@@ -21,6 +21,7 @@ FIELD = r'(?>"(?:[^"]+|"")*+"|[^",\r\n]*)'
 # Quotes that lie further apart are taken to be two faults, and the lines between them stand alone.
 MAX_RECORD_LINES = 100_000
 
+_PAGE_LINES = 1024
 _PLACE = ["file_name", "line_no"]
 _WELL_QUOTED = rf"\A{FIELD}(?:,{FIELD})*+\z"
 
@@ -40,16 +41,13 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 
 
 def as_records(scanned: DataFrame, multiline: bool = True) -> DataFrame:
-    """The records in the lines, without their LF or CRLF. ``line_no`` is a record's first line; the header's is 0."""
+    """The records in the lines, without their LF or CRLF. ``line_no`` counts them from 0, but for empty lines."""
     text = F.col("line_text")
     is_odd = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
-    lines = _numbered(scanned.withColumn("is_odd", is_odd))
-    records = lines.drop("is_odd")
-    if multiline and not lines.where("is_odd").isEmpty():
-        joined = _records_of_several_lines(lines)
-        covered = joined.select("file_name", F.explode(F.sequence("line_no", "last_line")).alias("line_no"))
-        records = records.join(covered, _PLACE, "left_anti").unionByName(joined.drop("last_line"))
-    return records.select(*_PLACE, _without_return(text).alias("line_text"))
+    lines = _numbered(scanned.withColumns({"is_odd": is_odd & F.lit(multiline), "is_empty": text.isin("", "\r")}))
+    if not lines.where("is_odd OR is_empty").isEmpty():
+        lines = _renumbered(lines, _records_of_several_lines(lines))
+    return lines.select(*_PLACE, _without_return(text).alias("line_text"))
 
 
 def _without_return(text: Column) -> Column:
@@ -79,6 +77,29 @@ def _numbered(scanned: DataFrame) -> DataFrame:
     )
 
 
+def _renumbered(lines: DataFrame, joined: DataFrame) -> DataFrame:
+    """The joined records in place of their lines, numbered without gaps.
+
+    Each page of a file learns which of its lines begin no record, and how many did not on the pages before.
+    """
+    line, page = F.col("line_no"), F.floor(F.col("line_no") / _PAGE_LINES).alias("page")
+    continued = joined.select("file_name", F.explode(F.sequence(line + 1, "last_line")), F.lit(True))
+    marked = lines.select(*_PLACE, F.col("is_empty").alias("is_skipped")).union(continued)
+    marked = marked.unionByName(joined.select(*_PLACE, line.alias("opener")), allowMissingColumns=True)
+    pages = marked.groupBy("file_name", page).agg(
+        F.collect_set(F.when(F.col("is_skipped"), line)).alias("skipped"), F.collect_set("opener").alias("openers")
+    )
+    pages = with_running(materialize(pages), ["file_name"], ["page"], before=sum_before(F.size("skipped")))
+
+    both = lines.select(*_PLACE, "line_text").unionByName(joined, allowMissingColumns=True).withColumn("page", page)
+    stands_alone = ~F.array_contains("skipped", line) & ~F.array_contains("openers", line)
+    return (
+        lookup(both, materialize(pages), ["file_name", "page"])
+        .where(F.isnotnull("last_line") | stands_alone)
+        .withColumn("line_no", line - F.col("before") - F.size(F.filter("skipped", lambda other: other < line)))
+    )
+
+
 def _records_of_several_lines(lines: DataFrame) -> DataFrame:
     """The file, first line, ``last_line`` and text of each record that spans lines."""
     odd = lines.where("is_odd").select(*_PLACE)

@@ -73,6 +73,20 @@ def test_an_export_keeps_any_text_for_this_reader_and_for_others(spark, tmp_path
     assert_same_records(read_by_python, rows)
 
 
+def test_windows_line_ends_go_between_records_and_not_into_fields(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "RECORDS_PER_FILE", 700)
+    rows = [{"row_seq": str(number), **row} for number, row in enumerate(troublesome_rows())]
+    texts = frame(spark, rows, "row_seq string, a string, b string, c string")
+    csv.write_csv(texts.repartition(2), str(tmp_path), "\r\n")
+
+    read_by_python = []
+    for path in tmp_path.glob("part-*"):
+        assert path.read_bytes().startswith(b"row_seq,a,b,c\r\n")
+        with path.open(newline="", encoding="utf-8") as file:
+            read_by_python += python_csv.DictReader(file, strict=True)
+    assert_same_records(read_by_python, rows)
+
+
 def test_an_export_replaces_the_one_before_and_spells_names_as_the_source_does(spark, tmp_path):
     export = csv.CsvExport(spark, f"{tmp_path}/export")
     export.replace(frame(spark, [("old", 1.0, True)], TYPED))
@@ -95,7 +109,7 @@ def test_an_extract_is_matched_by_name_and_numbered_in_file_order(spark, tmp_pat
     (tmp_path / "a 1.csv").write_bytes(b"Price,note,itemId\n1,x,first\n2,x,second\n")
     parsed = csv.read_extract(spark, str(tmp_path), TYPED)
     rows = csv.sound_records(parsed).orderBy("row_seq").select("itemid", "price", "line_no").collect()
-    assert [tuple(row) for row in rows] == [("first", 1, 1), ("second", 2, 2), ("third", 3, 1), ("four\nth", 4, 4)]
+    assert [tuple(row) for row in rows] == [("first", 1, 1), ("second", 2, 2), ("third", 3, 1), ("four\nth", 4, 3)]
     assert [(row.line_no, row.line_text.strip()) for row in csv.rejected_records(parsed).collect()] == [(2, "broken")]
     assert not {"note", "available"} & set(parsed.columns)
 
@@ -110,7 +124,7 @@ def test_files_and_records_agree_on_what_is_sound(spark, tmp_path, configure, sp
     configure({"spark.sql.files.maxPartitionBytes": 9000, "spark.sql.files.openCostInBytes": 1})
 
     readings = csv.read_extract(spark, str(tmp_path), TEXTS), parse(spark, lines, TEXTS)
-    from_file, from_records = (records(rows.orderBy("line_no").select(*"abc", "rejected_text")) for rows in readings)
+    from_file, from_records = (records(rows.orderBy("line_no").drop("row_seq", "file_name")) for rows in readings)
     assert from_file == from_records
     assert sum(row["rejected_text"] is not None for row in from_file) == 6
 
