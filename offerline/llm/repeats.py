@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerline.functions.evaluation import computed_once
 from offerline.llm.batches import keeping_only_its_result, map_rows, stored
 from offerline.llm.documents import KEY_FIELD, document_id, document_key, keyed, whole_text
 from offerline.operators.joins import lookup
@@ -23,14 +24,17 @@ from offerline.operators.joins import lookup
 UNIT_ENDS = {
     "paragraph": r"\n[^\S\n]*\n\s*",
     "line": r"\n\s*",
-    # Lines, broken again after each sentence. This finds passages that were pasted into the middle of a line.
-    "sentence": r"[.!?]\s+|[\n。！？]\s*",
+    # Lines, broken again at punctuation. This also finds passages that were pasted into the middle of a line.
+    "clause": r"[.!?,;:]\s+|[\n。！？，]\s*",
 }
+_DIGEST_BYTES = 12
+# The runs of repeats found so far, and the one that is still open.
+_RUNS = "struct<spans: array<struct<start: int, end: int>>, start: int, end: int, words: int>"
 
 
 @keeping_only_its_result
 def repeated_spans(
-    docs: DataFrame, unit: str = "sentence", min_words: int = 20, rank: Column | None = None
+    docs: DataFrame, unit: str = "clause", min_words: int = 20, rank: Column | None = None
 ) -> DataFrame:
     """The ``key`` of each document with repeated text, and the ``spans`` to remove from it.
 
@@ -48,11 +52,6 @@ def repeated_spans(
     def cut(rows: Iterator[dict]) -> Iterator[dict]:
         return ({**row, "units": list(_units(row["text"], unit_end))} for row in rows)
 
-    def join_up(rows: Iterator[dict]) -> Iterator[dict]:
-        for row in rows:
-            if spans := [(start, end) for start, end, words in _runs(row["repeats"]) if words >= min_words]:
-                yield {"key": row["key"], "spans": spans}
-
     rank = F.lit(0) if rank is None else rank
     ranked = docs.select(document_key(), rank.cast("double").alias("rank"), whole_text())
     schema = f"{KEY_FIELD}, rank double, units array<struct<digest: binary, start: int, end: int, words: int>>"
@@ -67,7 +66,8 @@ def repeated_spans(
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end", "words"))).alias("repeats"))
     )
-    return map_rows(repeats, join_up, f"{KEY_FIELD}, spans array<struct<start: int, end: int>>")
+    spans = repeats.select("key", computed_once(_long_runs(F.col("repeats"), min_words)).alias("spans"))
+    return spans.where(F.size("spans") > 0)
 
 
 def remove_repeats(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -101,16 +101,23 @@ def _units(text: str, unit_end: re.Pattern) -> Iterator[tuple[bytes, int, int, i
     start = 0
     for end in [*(match.end() for match in unit_end.finditer(text)), len(text)]:
         if words := unicodedata.normalize("NFKC", text[start:end]).casefold().split():
-            yield xxhash.xxh3_128_digest(" ".join(words).encode()), start, end, len(words)
+            yield xxhash.xxh3_128_digest(" ".join(words).encode())[:_DIGEST_BYTES], start, end, len(words)
         start = end
 
 
-def _runs(repeats: Iterable[dict]) -> list[list[int]]:
-    """The start, end and words of each run of units that follow one another without a gap."""
-    runs = []
-    for repeat in repeats:
-        if runs and runs[-1][1] == repeat["start"]:
-            runs[-1][1:] = repeat["end"], runs[-1][2] + repeat["words"]
-        else:
-            runs.append([repeat["start"], repeat["end"], repeat["words"]])
-    return runs
+def _long_runs(units: Column, min_words: int) -> Column:
+    """The start and end of each run of the sorted units that has no gap and enough words."""
+
+    def state(*values: Column) -> Column:
+        return F.struct(*values).cast(_RUNS)
+
+    def closed(run: Column) -> Column:
+        longer = F.array_append(run["spans"], run.dropFields("spans", "words"))
+        return F.when(run["words"] >= max(min_words, 1), longer).otherwise(run["spans"])
+
+    def step(run: Column, unit: Column) -> Column:
+        extended = state(run["spans"], run["start"], unit["end"], run["words"] + unit["words"])
+        begun = state(closed(run), unit["start"], unit["end"], unit["words"])
+        return F.when(unit["start"] == run["end"], extended).otherwise(begun)
+
+    return F.aggregate(units, state(F.array(), F.lit(0), F.lit(0), F.lit(0)), step, closed)

@@ -15,9 +15,9 @@ def in_one_pass(rows):
     seen = set()
     for row in sorted(rows, key=lambda row: row["doc_id"]):
         text, marks = row["text"], ""
-        for sentence in re.findall(r"(?s).*?(?:[.!?]\s+|\n\s*)|.+", text):
-            normal = " ".join(sentence.casefold().split())
-            marks += ("x" if normal and normal in seen else "-") * len(sentence)
+        for clause in re.findall(r"(?s).*?(?:[.!?,;:]\s+|\n\s*)|.+", text):
+            normal = " ".join(clause.casefold().split())
+            marks += ("x" if normal and normal in seen else "-") * len(clause)
             seen.add(normal)
         spans = [run.span() for run in re.finditer("x+", marks) if len(text[slice(*run.span())].split()) >= 20]
         for start, end in reversed(spans):
@@ -47,7 +47,7 @@ def test_the_earliest_ranked_of_equal_units_stays(spark, unit, reverse, first, s
 
 
 def test_a_widely_shared_passage_is_cut_from_within_lines_and_nothing_else_changes(spark, spread_out):
-    passage, long = prose(1, 55).replace("\n", " "), " ".join(f"Sentence number {n} is new." for n in range(30_000))
+    passage, long = prose(1, 55).replace(".\n", ", "), " ".join(f"Sentence number {n} is new." for n in range(30_000))
     untouched = [(0, f"First. {passage} Yes."), *[(1, long)] * 2, *enumerate(ODD_TEXTS, 500)]
     hosts = [*range(2, 300), None]
     rows = [*untouched, *((key, f"Ünique {key}. {passage} End {key}. Yes.") for key in hosts), (400, long)]
