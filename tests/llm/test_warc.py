@@ -7,6 +7,7 @@ import pytest
 import zstandard
 from pyspark.errors import PythonException
 
+from offerline.llm.__main__ import main
 from offerline.llm.queries import archived_pages
 from offerline.llm.statements import ARCHIVED_PAGES
 from offerline.llm.warc import read_archives, resolve_revisits, write_archives
@@ -21,6 +22,11 @@ def test_the_sample_pages_come_back_as_stated(spark, sample_data):
     assert_matches_sql(archived_pages(spark, sample_data), sample_data, ARCHIVED_PAGES)
 
 
+def test_the_command_line_keeps_the_archives(spark, sample_data, tmp_path):
+    main(["archived_pages", f"--data={sample_data}", f"--output={tmp_path}/result", f"--folder={tmp_path}/archives"])
+    assert read_archives(spark, f"{tmp_path}/archives").count() == spark.read.parquet(f"{tmp_path}/result").count() > 0
+
+
 def test_odd_and_repeated_pages_survive_the_round_trip(spark, tmp_path, spread_out):
     enough, too_small, long = "é" * 500, "é" * 499 + "x", prose(1, 300_000)
     lookalike = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\x00"
