@@ -114,7 +114,8 @@ def read_extract(
     passes ``may_number=False``, which refuses these files.
     """
     records = as_records(scan_lines(spark.read, path), multiline)
-    headers = records.where("line_no = 0").select(_header_names()).distinct().take(2)
+    files = materialize(records.where("line_no = 0").select("file_name", _header_names().alias("header")))
+    headers = files.select("header").distinct().take(2)
     if len(headers) > 1:
         raise ValueError(f"The files of {path} have different headers.")
     known = {field.name: field for field in (ROW_SEQ, *schema)}
@@ -127,7 +128,7 @@ def read_extract(
     parsed = parsed.drop(*(f"_ignored_{place}" for place in range(len(header))))
     if ROW_SEQ.name in header:
         return parsed
-    files = materialize(with_row_number(records.where("line_no = 0").select("file_name"), ["file_name"], "_file_no"))
+    files = materialize(with_row_number(files.select("file_name"), ["file_name"], "_file_no"))
     row_seq = F.col("_file_no") * _POSITIONS_PER_FILE + F.col("line_no")
     return parsed.join(files, "file_name").select(row_seq.alias("row_seq"), *parsed.columns)
 
