@@ -63,7 +63,7 @@ def _daily_load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send each listing to the topic as a JSON message."""
-    publish(_listings(spark, args, may_number=True), open_topic(spark, args.topic))
+    publish(_listings(spark, args, may_number=True), open_topic(spark, args.topic), args.namespace)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -151,7 +151,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("--target-url", help="jdbc: address of the warehouse table; under --root by default")
     command.add_argument("--target-table", default="listings")
 
-    add("publish", _publish, listings, topic)
+    add("publish", _publish, listings, topic, named)
 
     command = add("backfill", _backfill, listings, named)
     command.add_argument("--search", required=True, help="elasticsearch://<nodes>/<index>, or a folder")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from offerline.operators.enrichment import enrich_extract, search_documents
 from offerline.operators.messages import encode
@@ -10,9 +11,12 @@ from offerline.sources.serving import ServingStore
 from offerline.sources.topic import Topic
 
 
-def publish(listings: DataFrame, topic: Topic) -> None:
-    """Send every listing, uncleaned, as one JSON message keyed by its item."""
-    topic.publish(encode(listings))
+def publish(listings: DataFrame, topic: Topic, namespace: str = "") -> None:
+    """Send every listing, uncleaned, as one JSON message keyed by its item.
+
+    A topic in a folder takes the same rows under the same ``namespace`` for a retry, and not for new messages.
+    """
+    topic.publish(encode(listings.withColumn("row_hash", F.xxhash64(F.lit(namespace), *listings.columns))))
 
 
 def backfill_index(listings: DataFrame, index: ServingStore, namespace: str = "") -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from offerline.operators.increments import after_cursor, last_position, route, stamp
 from offerline.parallel import together
 from offerline.schemas import STAGED
-from offerline.scratch import materialize
+from offerline.scratch import cached
 from offerline.sources.csv import LINE_END
 from offerline.sources.cursors import Cursors
 from offerline.sources.landing import LandingFolder
@@ -63,16 +63,16 @@ def stage(cleaned: DataFrame, area: StagingArea, load_time: datetime, max_rows:
     unread = after_cursor(cleaned, area.cursors.get(STAGING_JOB))
     if max_rows is not None:
         unread = unread.where(F.col("row_seq") <= last_position(unread, max_rows))
-    # Storing the increment reads the source once, and leaves rows that reach it meanwhile to the next run.
-    increment = materialize(stamp(unread, load_time).select(*STAGED.names))
-    last = last_position(increment)
-    if last is None:
-        return None
-    targets = route(increment, SHARES)
-    together(
-        cleaned.sparkSession,
-        lambda: area.landing.land(targets["csv"], load_time),
-        lambda: area.table.append(targets["db"]),
-    )
+    with cached(stamp(unread, load_time).select(*STAGED.names)) as increment:
+        last = last_position(increment)
+        if last is None:
+            return None
+        # Should a part be computed again, the bound leaves rows that reached the source meanwhile to the next run.
+        targets = route(increment.where(F.col("row_seq") <= last), SHARES)
+        together(
+            cleaned.sparkSession,
+            lambda: area.landing.land(targets["csv"], load_time),
+            lambda: area.table.append(targets["db"]),
+        )
     area.cursors.save(STAGING_JOB, last)
     return last

@@ -168,17 +168,19 @@ class DatedTable(_InFolder):
 class RangedTable(_InFolder):
     """A :class:`Table` stored in ranges of row_seq, of which a write rewrites only those that it touches.
 
-    Keep ``width`` the same for the table's life, and such that a range holds some millions of rows.
+    Positions may have gaps of any size. So each replacement, and the first rows of an empty table, set the
+    ranges' width such that one holds about ``range_rows``. Every commit carries that width as its label.
     """
 
     _PARTITION = "by_range"
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, width: int = 2**24) -> None:
-        super().__init__(spark, path, schema)
-        self._range = F.call_function("div", F.col("row_seq"), F.lit(width))
+    def __init__(self, spark: SparkSession, path: str, range_rows: int = 2**24) -> None:
+        super().__init__(spark, path)
+        self.range_rows = range_rows
 
     def read(self) -> DataFrame:
-        return self._load_parts(self._PARTITION, None)
+        live = self.commits.live()
+        return self._load([live[0].path]) if live and not live[0].parts else self._load_parts(self._PARTITION, None)
 
     def read_after(self, cursor: int | None) -> DataFrame:
         return after_cursor(self.read(), cursor)
@@ -188,19 +190,29 @@ class RangedTable(_InFolder):
 
     def replace(self, rows: DataFrame) -> None:
         self.schema = rows.schema
-        self.commits.add(FULL, _partitioned(rows, self._PARTITION, self._range))
+        first, last, count = rows.agg(F.min("row_seq"), F.max("row_seq"), F.count("*")).first()
+        if count:
+            self._store(rows, FULL, width=min((last - first + 1) * self.range_rows // count or 1, 2**62))
+        else:
+            self.commits.add(FULL, rows.write.parquet)
 
     def merge(self, updates: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> None:
         if "row_seq" not in keys:
             raise ValueError("A key without row_seq could lie in any range.")
-        self.schema = self.schema or updates.drop(*order).schema
-        self._rewrite(updates, lambda stored, changed: upsert(stored, changed, keys, order))
+        self._rewrite(updates, lambda stored, changed: upsert(stored.drop(*order), changed, keys, order))
 
     def _rewrite(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        rows, self.schema = materialize(rows), self.schema or rows.schema
-        touched = [number for (number,) in rows.select(self._range).distinct().collect()]
-        rewritten = combine(self._load_parts(self._PARTITION, touched), rows)
-        self.commits.add(PARTIAL, _partitioned(rewritten, self._PARTITION, self._range))
+        live, rows = self.commits.live(), materialize(rows)
+        if not live or not live[0].parts:
+            self.replace(combine(rows.limit(0), rows))
+            return
+        width = int(live[0].label)
+        touched = [number for (number,) in rows.selectExpr(f"row_seq DIV {width}").distinct().collect()]
+        self.schema = self.schema or self._load([f"{live[0].path}/{live[0].parts[0]}"]).schema
+        self._store(combine(self._load_parts(self._PARTITION, touched), rows), PARTIAL, width)
+
+    def _store(self, rows: DataFrame, kind: str, width: int) -> None:
+        self.commits.add(kind, _partitioned(rows, self._PARTITION, F.expr(f"row_seq DIV {width}")), label=str(width))
 
 
 class LogTable(_InFolder):

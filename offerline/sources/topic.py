@@ -33,7 +33,7 @@ class Topic(Protocol):
         """The messages as they arrive."""
 
     def publish(self, encoded: DataFrame) -> None:
-        """Send one message for each row of ``row_seq``, ``msg_key`` and ``msg_value``."""
+        """Send one message for each row of ``row_seq``, ``row_hash``, ``msg_key`` and ``msg_value``."""
 
 
 @dataclass(frozen=True)
@@ -114,8 +114,7 @@ class FolderTopic:
         ).write.mode("append").parquet(self.path)
 
     def _reserve_offsets(self, encoded: DataFrame) -> int:
-        content = F.bit_xor(F.xxhash64("row_seq", "msg_value"))
-        first, last, fingerprint = encoded.agg(F.min("row_seq"), F.max("row_seq"), content).first()
+        first, last, fingerprint = encoded.agg(F.min("row_seq"), F.max("row_seq"), F.bit_xor("row_hash")).first()
         if first is None:
             return 0
         register, extract = Cursors(self.spark, f"{self.path}/_offsets"), f"shift_{fingerprint % 2**64:016x}"

@@ -83,8 +83,8 @@ def extract_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(spark, f"{folder}/topic")
     wide, search = (KeyedTable(spark, f"{folder}/{kind}", ["id"]) for kind in ("wide", "search"))
     wide.upsert(wide_rows(enrich_extract(listings)).limit(0))
-    for extract in (listings, read_listing_csv(spark, data_dir)):
-        publish(extract, topic)
+    for name, extract in {"listings": listings, "listing_csv": read_listing_csv(spark, data_dir)}.items():
+        publish(extract, topic, name)
         serve(topic, {"wide": ExistingTable(wide), "search": search}, f"{folder}/progress")
     return wide.read().join(search.read().select("id", "price_category"), "id", "full")
 

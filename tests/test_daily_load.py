@@ -36,7 +36,7 @@ def lake(spark, tmp_path):
 
 @pytest.fixture
 def target(spark, tmp_path):
-    return RangedTable(spark, str(tmp_path / "warehouse"), width=10)
+    return RangedTable(spark, str(tmp_path / "warehouse"), range_rows=10)
 
 
 def exported(target):
