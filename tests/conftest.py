@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack
 
 import pytest
 from hypothesis import HealthCheck, settings
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import SparkSession
 
 from offerline.scratch import scratch_scope
 from offerline.session import build_session
 from tests.builders import TABLE_SCHEMAS, awkward_tables, write_tables
-from tests.compare import plan_of
+from tests.conditions import SPREAD_OUT, configured, scalable_plans_only
 
 settings.register_profile(
     "spark", max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck)
@@ -40,48 +40,19 @@ def own_scratch() -> Iterator[None]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, object]], None]]:
     """Change session settings for the length of one test."""
-    before: dict[str, str | None] = {}
-
-    def apply(changes: Mapping[str, object]) -> None:
-        for name, value in changes.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changed:
+        yield lambda changes: changed.enter_context(configured(spark, changes))
 
 
 @pytest.fixture
 def spread_out(configure: Callable[[Mapping[str, object]], None]) -> None:
-    """Make small data behave like large: many tiny partitions, and no join by broadcast unless the code asks for it."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": 4096,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-        }
-    )
+    configure(SPREAD_OUT)
 
 
 @pytest.fixture
-def only_scalable_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Fail the test if anything that it writes or fetches runs Python on rows or compares all pairs of them."""
-    frame_class, plans = type(spark.range(0)), []
-    open_writer, fetch = DataFrameWriter.__init__, frame_class.toArrow
-
-    def record(rows: DataFrame) -> DataFrame:
-        plans.append(plan_of(rows))
-        return rows
-
-    monkeypatch.setattr(DataFrameWriter, "__init__", lambda writer, rows: open_writer(writer, record(rows)))
-    monkeypatch.setattr(frame_class, "toArrow", lambda rows: fetch(record(rows)))
-    yield
-    assert plans
-    assert not re.findall("EvalPython|InPandas|InArrow|CartesianProduct|NestedLoopJoin", "".join(plans))
+def only_scalable_plans(spark: SparkSession) -> Iterator[None]:
+    with scalable_plans_only(spark):
+        yield
 
 
 def _tables(scale: str) -> str:

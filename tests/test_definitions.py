@@ -1,10 +1,18 @@
-"""Every query against its definition in SQL."""
+"""Every query against its definition in SQL.
+
+A query on small tables leaves most cores idle, so each fixture runs those of its tests several at a time.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from offerline.definitions import definition, is_defined
 from offerline.registry import named_queries
+from offerline.scratch import scratch_scope
 from tests.compare import assert_matches_sql, records
+from tests.conditions import SPREAD_OUT, configured, scalable_plans_only
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if is_defined(name)]
@@ -12,18 +20,48 @@ DEFINED = [name for name in QUERIES if is_defined(name)]
 ROWS_WITHOUT_INPUT = {"listing_profile": 32, "measure_correlations": 21, "route_rollup": 1}
 
 
+def side_by_side(spark, request, check):
+    """For each selected test of the fixture, the finished future of ``check(name)``."""
+
+    def run(name):
+        with scratch_scope():
+            return check(name)
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in names}
+
+
+def comparison(spark, data_dir):
+    return lambda name: assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, definition(name))
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(spark, request, sample_data):
+    return side_by_side(spark, request, comparison(spark, sample_data))
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(spark, request, awkward_data):
+    with configured(spark, {**SPREAD_OUT, "spark.sql.session.timeZone": "Pacific/Chatham"}), scalable_plans_only(spark):
+        return side_by_side(spark, request, comparison(spark, awkward_data))
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, request, empty_data):
+    return side_by_side(spark, request, lambda name: records(QUERIES[name](spark, empty_data)))
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_sample_tables(spark, sample_data, name):
-    assert_matches_sql(QUERIES[name](spark, sample_data), sample_data, definition(name))
+def test_sample_tables(on_sample_tables, name):
+    on_sample_tables[name].result()
 
 
-@pytest.mark.usefixtures("only_scalable_plans")
 @pytest.mark.parametrize("name", DEFINED)
-def test_awkward_tables_spread_out_in_a_far_time_zone(spark, awkward_data, spread_out, configure, name):
-    configure({"spark.sql.session.timeZone": "Pacific/Chatham"})
-    assert_matches_sql(QUERIES[name](spark, awkward_data), awkward_data, definition(name))
+def test_awkward_tables_spread_out_in_a_far_time_zone(on_awkward_tables, name):
+    on_awkward_tables[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_data, name):
-    assert len(records(QUERIES[name](spark, empty_data))) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_empty_tables(on_empty_tables, name):
+    assert len(on_empty_tables[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
