@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip stored data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Listings compress well and are costly to parse, so even a few megabytes are worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # A live view runs the same dozens of plans for every batch; this keeps them compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down building wide plans.

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from offerline.parallel import together
 from offerline.schemas import DIMENSIONS
 from offerline.sources.files import Folder, escape_glob
 
@@ -25,7 +28,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The five ``wh_`` tables of a stored warehouse, by dimension name or 'fact'."""
     names = ("fact", *(dimension.name for dimension in DIMENSIONS))
-    return {name: read_table(spark, data_dir, f"wh_{name}") for name in names}
+    tables = together(spark, *(partial(read_table, spark, data_dir, f"wh_{name}") for name in names))
+    return dict(zip(names, tables, strict=True))
 
 
 def file_stream_options(**options: str) -> dict[str, str]:
