@@ -38,15 +38,15 @@ def keyed(docs: DataFrame, *others: str) -> DataFrame:
     return docs.select(document_key(*others), F.struct("*").alias("row"))
 
 
-def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that are about to be joined to a stored table by ``key``, without most of those that it lacks.
+def narrowed_to(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows that are about to be joined to a stored table on a column, without most of those that it lacks.
 
     Up to a million wanted keys are broadcast as hashes, which spares the join a shuffle of all the text.
     """
     if wanted.count() > _BROADCAST_KEYS:
         return rows
-    codes = F.broadcast(wanted.select(F.xxhash64("key").alias("wanted")))
-    return rows.join(codes, F.xxhash64("key") == F.col("wanted"), "left_semi")
+    codes = F.broadcast(wanted.select(F.xxhash64(column).alias("wanted")))
+    return rows.join(codes, F.xxhash64(column) == F.col("wanted"), "left_semi")
 
 
 def number_words(texts: pa.Array) -> tuple[list[str], list[np.ndarray]]:

@@ -34,7 +34,7 @@ from offerline.session import shuffle_partitions
 
 # Other pivots are tried while a block has more sets than this outside its largest group.
 _MANY_OUTSIDERS = 1024
-# Counting blocks is the largest shuffle. It is done in this many parts, each freeing its disk for the next.
+# Counting blocks is the largest shuffle. The bands are counted in this many parts, one after the other.
 _COUNTING_PARTS = 2
 # The sets on either side of a tile have about this many shingles together.
 _TILE_SHINGLES = 2**20
@@ -123,7 +123,7 @@ def _sketch_corpus(docs: DataFrame, likeness: Likeness) -> _Corpus:
     # table gives the same numbers when a task runs again.
     nodes = stored(undecided.select("key", "digest").distinct())
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()))
-    nodes = stored(narrowed_to(texts, nodes).join(nodes, "key").dropDuplicates(["key"]))
+    nodes = stored(narrowed_to(texts, nodes, "key").join(nodes, "key").dropDuplicates(["key"]))
 
     sketches = stored(_sketch(nodes.select("node", "text"), "node bigint", likeness, compact=True))
     sketches = sketches.select("node", "n_shingles", F.inline("bands"))
@@ -161,19 +161,19 @@ def _sketch(texts: DataFrame, id_field: str, likeness: Likeness, compact: bool)
 
 def _count_blocks(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """How many blocks each ``owner`` has that no other set has, and how many documents have each other block."""
-    held = sketches.select("owner", F.explode("blocks").alias("block"))
     holders = F.min("owner").alias("owner"), F.max("owner").alias("last_owner"), F.count("*").alias("holders")
     # Both answers come from one aggregation, without ever storing a row for each block.
     is_own = F.col("owner") == F.col("last_owner")
     subjects = F.when(is_own, F.col("owner")).alias("owner"), F.when(~is_own, F.col("block")).alias("block")
 
     def counted(part: int) -> DataFrame:
-        blocks = held.where(F.pmod("block", _COUNTING_PARTS) == part).groupBy("block").agg(*holders)
+        held = sketches.where(f"band % {_COUNTING_PARTS} = {part}").select("owner", F.explode("blocks").alias("block"))
+        blocks = held.groupBy("block").agg(*holders)
         return stored(blocks.groupBy(*subjects).agg(F.sum(F.when(is_own, 1).otherwise(F.col("holders"))).alias("n")))
 
     counts = reduce(DataFrame.union, map(counted, range(_COUNTING_PARTS)))
     return (
-        counts.where("owner IS NOT NULL").groupBy("owner").agg(F.sum("n").alias("own_blocks")),
+        counts.where("owner IS NOT NULL").select("owner", F.col("n").alias("own_blocks")),
         counts.where("block IS NOT NULL").select("block", F.col("n").alias("holders")),
     )
 
@@ -288,5 +288,6 @@ def _verified(pairs: DataFrame, corpus: _Corpus) -> DataFrame:
 
     pairs = spelled = stored(pairs)
     for end in "ab":
-        spelled = lookup(spelled, corpus.nodes.select("node", "text").toDF(end, f"text_{end}"), [end], origin=pairs)
+        texts = narrowed_to(corpus.nodes.select("node", "text").toDF(end, f"text_{end}"), pairs, end)
+        spelled = lookup(spelled, texts, [end], origin=pairs)
     return stored(map_rows(spelled, verify, "a bigint, b bigint, similarity double"))
