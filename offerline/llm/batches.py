@@ -17,7 +17,13 @@ from offerline.sources.files import escape_glob
 
 PORTION_BYTES = 2**20
 _PORTION_ROWS = 512
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# These hold while a table is being stored.
+_FRUGAL_SETTINGS = {
+    # Nothing reads the shuffle files that led to the table again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times outside the heap, and that memory is seldom given back.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "5m",
+}
 
 
 def portions(batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
@@ -65,8 +71,8 @@ def map_rows(rows: DataFrame, transform: Callable[[Iterator[dict]], Iterable[dic
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """:func:`materialize`, after which the executors free the shuffle files that led to the rows."""
-    with _freeing_shuffles(rows.sparkSession):
+    """:func:`materialize`, under settings that spare the executors' disk and memory."""
+    with _frugally(rows.sparkSession):
         return materialize(rows)
 
 
@@ -77,7 +83,7 @@ def keeping_only_its_result(operator: Callable[..., DataFrame]) -> Callable[...,
     def run(docs: DataFrame, *arguments: object, **options: object) -> DataFrame:
         spark = docs.sparkSession
         path = f"{scratch_folder(spark)}/rows"
-        with scratch_scope(), _freeing_shuffles(spark):
+        with scratch_scope(), _frugally(spark):
             result = operator(docs, *arguments, **options)
             result.write.parquet(path)
         return spark.read.schema(result.schema).parquet(escape_glob(path))
@@ -86,10 +92,12 @@ def keeping_only_its_result(operator: Callable[..., DataFrame]) -> Callable[...,
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _frugally(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
+    for name, value in _FRUGAL_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
