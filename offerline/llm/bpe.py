@@ -10,19 +10,18 @@ from __future__ import annotations
 
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerline.llm.batches import map_batches
 from offerline.llm.documents import document_id, whole_text
-from offerline.llm.vocabulary import SPLIT_PATTERN, read_ranks
+from offerline.llm.vocabulary import PreTokeniser, read_ranks
 
 SHARD_BYTES = 12 * 2**20
 # Stands between two words, and where a symbol was merged into the one before it.
@@ -41,10 +40,10 @@ def encode(
     text. Of equal pairs the leftmost merges first. Every row gives one result, whether or not its id is
     null or repeated, and other columns are ignored.
     """
-    merges = MergeTable(read_ranks(vocabulary))
+    merges, split = MergeTable(read_ranks(vocabulary)), PreTokeniser().split
 
     def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for words, members in _shards(batches, shard_bytes):
+        for words, members in _shards(batches, split, shard_bytes):
             encoded = MergeReplay(merges, words).run()
             for doc_ids, texts in members:
                 by_word = encoded.take(texts.values)
@@ -189,10 +188,9 @@ def _last_parts(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
 
 
 def _shards(
-    batches: Iterator[pa.RecordBatch], shard_bytes: int
+    batches: Iterator[pa.RecordBatch], split: Callable[[str], list[str]], shard_bytes: int
 ) -> Iterator[tuple[list[bytes], list[tuple[pa.Array, pa.ListArray]]]]:
     """Per shard, its distinct pre-tokens, and its batches as ids of documents and numbers of their pre-tokens."""
-    split = regex.compile(SPLIT_PATTERN).findall
     while True:
         numbers, members, size = defaultdict(count().__next__), [], 0
         for batch in batches:

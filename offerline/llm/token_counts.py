@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from offerline.llm.batches import map_rows
 from offerline.llm.documents import document_id, whole_text
-from offerline.llm.vocabulary import read_ranks, text_encoder
+from offerline.llm.vocabulary import PreTokeniser, read_ranks, text_encoder
 
 SEGMENT_CHARS = 256
 # Pre-tokens end here whatever stands further away: before white space begins, and between a letter and punctuation.
@@ -98,12 +98,12 @@ def segmenter(ranks: dict[bytes, int], segment_chars: int) -> Segmenter:
     """A function that cuts a text at the first boundary after every ``segment_chars`` characters, and counts."""
     if segment_chars < 1:
         raise ValueError("A segment needs at least one character.")
-    encode = text_encoder(ranks).encode_ordinary
+    encode, mask = text_encoder(ranks).encode_ordinary, PreTokeniser().masked
 
     def segments_of(text: str) -> list[Segment]:
-        segments, start = [], 0
+        segments, start, masked = [], 0, mask(text)
         while start < len(text):
-            boundary = _BOUNDARY.search(text, start + segment_chars)
+            boundary = _BOUNDARY.search(masked, start + segment_chars)
             end = boundary.start() if boundary else len(text)
             # A short remainder stays with the last segment, so that small insertions need no new leaf.
             if len(text) - end < segment_chars // 2:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import base64
 import os
+from functools import cache
 from pathlib import Path
 
+import regex
 import tiktoken
 
 # How byte-level vocabularies cut a text into pre-tokens, which no token crosses.
@@ -30,6 +32,43 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line)}
 
 
-def text_encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+def text_encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """An encoder of single texts, without special tokens."""
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+class PreTokeniser:
+    """Cuts texts where tiktoken would.
+
+    That library and ``regex`` each bring their own edition of Unicode, and disagree on whether thousands of
+    recent characters are letters or digits. Patterns are therefore matched with stand-ins for those.
+    """
+
+    def __init__(self) -> None:
+        self._pattern = regex.compile(SPLIT_PATTERN)
+        self._disputed = frozenset(_stand_ins())
+        self._replacements = str.maketrans(_stand_ins())
+
+    def masked(self, text: str) -> str:
+        """A text of the same length, in which ``regex`` sees the kinds of characters that tiktoken sees in this."""
+        return text if text.isascii() or self._disputed.isdisjoint(text) else text.translate(self._replacements)
+
+    def split(self, text: str) -> list[str]:
+        """The text's pre-tokens."""
+        if (masked := self.masked(text)) is text:
+            return self._pattern.findall(text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
+
+@cache
+def _stand_ins() -> dict[str, str]:
+    """For each character on which the two libraries disagree, a plain one of the kind that it is to tiktoken."""
+    characters = "".join(map(chr, (*range(0xD800), *range(0xE000, 0x110000))))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    kinds, disputed = {}, set()
+    for pattern, stand_in in ((r"\p{L}", "x"), (r"\p{N}", "0"), (r"\s", "\t")):
+        # An encoder skips what its pattern does not match.
+        matched = set(bytes(text_encoder(single_bytes, pattern).encode_ordinary(characters)).decode())
+        kinds |= dict.fromkeys(matched, stand_in)
+        disputed |= matched.symmetric_difference(regex.findall(pattern, characters))
+    return {character: kinds.get(character, "+") for character in disputed}

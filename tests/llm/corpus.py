@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import unicodedata
 from collections.abc import Iterable
 
 import pyarrow.parquet as pq
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,13 @@ def prose(seed: int, words: int = 120) -> str:
     return "".join(word + chance.choices([" ", ". ", ".\n"], [24, 2, 1])[0] for word in picked).rstrip(". \n") + "."
 
 
+def recent_characters() -> str:
+    """Every seventh letter or digit that Unicode has gained since 3.2, in places where its kind changes the tokens."""
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    recent = [character for character in known if unicodedata.ucd_3_2_0.category(character) == "Cn"]
+    return " ".join(f"{character}'s a{character}1" for character in recent[::7])
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows of id and text, which may go on with language and source."""
     full = [(*row, *("en", "web")[len(row) - 2 :], None if row[1] is None else len(row[1])) for row in rows]

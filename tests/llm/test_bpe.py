@@ -12,7 +12,7 @@ from offerline.llm.queries import encoded_documents
 from offerline.llm.vocabulary import read_ranks, text_encoder
 from tests.builders import frame
 from tests.compare import assert_same_records, plan_of, records
-from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, recent_characters, table_rows, with_clashing_columns
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -49,6 +49,11 @@ def test_odd_rows_encode_like_the_library_and_decode_to_themselves(spark, name,
     assert_same_records(records(decode(encoded, path)), spelled)
 
 
+def test_recent_characters_are_split_as_the_library_splits_them(spark, library_encode):
+    text = recent_characters()
+    assert encode(documents(spark, [(1, text)])).first().ids == library_encode(text)
+
+
 def test_unknown_and_missing_ids_decode_to_null(spark):
     rows = frame(spark, enumerate([[64, 65], [], None, [64, None], [-1], [10**12]]), "doc_id int, ids array<bigint>")
     assert dict(decode(rows).collect()) == {0: b"ab", 1: b"", 2: None, 3: None, 4: None, 5: None}

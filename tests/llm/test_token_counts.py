@@ -10,7 +10,7 @@ from offerline.llm.token_counts import SegmentTree, apply_edits, index_documents
 from offerline.scratch import materialize
 from tests.builders import frame
 from tests.compare import assert_same_records, records
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, recent_characters, with_clashing_columns
 
 EDITS = "doc_id bigint, edit_seq int, start int, removed int, inserted string"
 # Pieces whose pre-tokens depend on their neighbours.
@@ -32,6 +32,11 @@ def test_the_root_always_holds_the_count_of_the_whole_text(short_segments, libra
         assert (tree.text, tree.chars[1], tree.tokens[1]) == (text, len(text), len(library_encode(text)))
 
 
+def test_no_segment_ends_inside_a_pre_token_of_recent_characters(short_segments, library_encode):
+    text = recent_characters()
+    assert sum(tokens for _, tokens in short_segments(text)) == len(library_encode(text))
+
+
 def test_a_stored_index_follows_two_sets_of_edits_at_a_fraction_of_the_work(spark, library_encode):
     chance, text = random.Random(3), prose(2, 100_000)
     index = index_documents(documents(spark, [(1, text)]))
