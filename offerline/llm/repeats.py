@@ -1,8 +1,8 @@
 """Removing repeated text by hashing its lines or paragraphs.
 
-Each text is cut into units, which are normalised and hashed. The digests are grouped over the whole corpus,
-and every occurrence but the earliest is a repeat. Only digests and offsets are shuffled for that, and a
-unit that many documents share is reduced before the shuffle and salted in the join back.
+Each text is cut into units, which are normalised and hashed. The digests are grouped over the whole corpus, and
+the earliest occurrence of each goes back to its document. Whatever lies between the units that come back is
+a repeat. So only digests and offsets are shuffled, and a unit that many documents share leaves each task once.
 """
 
 from __future__ import annotations
@@ -10,15 +10,15 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterator
+from itertools import pairwise
 
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerline.functions.evaluation import computed_once
-from offerline.llm.batches import keeping_only_its_result, map_rows, stored
+from offerline.llm.batches import map_rows, stored
 from offerline.llm.documents import KEY_FIELD, document_id, document_key, keyed, whole_text
-from offerline.operators.joins import lookup
 
 # What ends each kind of unit. The white space after a unit belongs to it, so the units add up to the text.
 UNIT_ENDS = {
@@ -27,12 +27,14 @@ UNIT_ENDS = {
     # Lines, broken again at punctuation. This also finds passages that were pasted into the middle of a line.
     "clause": r"[.!?,;:]\s+|[\n。！？，]\s*",
 }
+# Longer clauses are broken again, at places that their own words decide.
+CLAUSE_WORDS = 15
 _DIGEST_BYTES = 12
-# The runs of repeats found so far, and the one that is still open.
-_RUNS = "struct<spans: array<struct<start: int, end: int>>, start: int, end: int, words: int>"
+_WORD = re.compile(r"\S+")
+# Where a unit lies in its text, in code points and in words.
+_PLACE = ("start", "end", "start_word", "end_word")
 
 
-@keeping_only_its_result
 def repeated_spans(
     docs: DataFrame, unit: str = "clause", min_words: int = 20, rank: Column | None = None
 ) -> DataFrame:
@@ -42,32 +44,35 @@ def repeated_spans(
     repeats make one span, which is removed if it has at least ``min_words``; 1 removes every repeat. The
     default spares short phrases, which different texts share by chance.
 
+    A clause has at most ``CLAUSE_WORDS`` words, so no more than that stay at either end of a passage that is
+    repeated verbatim. The defaults therefore cut every passage of 50 words, with or without punctuation.
+
     Units are equal if they are after NFKC, case folding and collapsing white space. The occurrence that is
     kept is the first in the document with the least ``rank``, a number computed from ``docs``, and then the
     least id. Null ranks and ids come last, and a hash of the text breaks the remaining ties. Rows that are
-    equal in id and text are one document, and do not count as repeats of each other.
+    equal in id and text are one document, and do not count as repeats of each other. Null and empty texts
+    have no spans, and other columns are ignored.
     """
-    unit_end = re.compile(UNIT_ENDS[unit])
+    if unit not in UNIT_ENDS:
+        raise ValueError(f"The unit must be one of {', '.join(UNIT_ENDS)}.")
 
     def cut(rows: Iterator[dict]) -> Iterator[dict]:
-        return ({**row, "units": list(_units(row["text"], unit_end))} for row in rows)
+        return ({**row, "units": list(_units(row["text"], unit, row["key"]))} for row in rows)
 
     rank = F.lit(0) if rank is None else rank
     ranked = docs.select(document_key(), rank.cast("double").alias("rank"), whole_text())
-    schema = f"{KEY_FIELD}, rank double, units array<struct<digest: binary, start: int, end: int, words: int>>"
-    units = stored(map_rows(ranked, cut, schema)).select("key", "rank", F.inline("units"))
-
-    order = F.struct(F.isnull("rank"), "rank", F.isnull("key.doc_id"), "key.doc_id", "key.content", "start")
-    firsts = units.groupBy("digest").agg(F.min(order).alias("first"), F.count("*").alias("uses")).where("uses > 1")
-    firsts = stored(firsts.select("digest", F.struct("first.doc_id", "first.content", "first.start").alias("first")))
-    repeats = (
-        lookup(units.drop("rank"), firsts, ["digest"])
-        .where(F.struct("key.doc_id", "key.content", "start") != F.col("first"))
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "words"))).alias("repeats"))
+    place = ", ".join(f"{name}: int" for name in _PLACE)
+    units = map_rows(ranked, cut, f"{KEY_FIELD}, rank double, units array<struct<digest: binary, {place}>>")
+
+    order = F.struct(F.isnull("rank"), "rank", F.isnull("doc_id"), "doc_id", "content", *_PLACE)
+    firsts = units.select("key.*", "rank", F.inline("units")).groupBy("digest").agg(F.min(order).alias("first"))
+    kept = (
+        firsts.select("first.*")
+        .groupBy("doc_id", "content")
+        .agg(F.sort_array(F.collect_list(F.struct(*_PLACE))).alias("kept"))
     )
-    spans = repeats.select("key", computed_once(_long_runs(F.col("repeats"), min_words)).alias("spans"))
-    return spans.where(F.size("spans") > 0)
+    spans = computed_once(_long_gaps(F.col("kept"), min_words)).alias("spans")
+    return stored(kept.select(F.struct("doc_id", "content").alias("key"), spans).where(F.size("spans") > 0))
 
 
 def remove_repeats(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -96,28 +101,53 @@ def _shortened(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return matched.withColumn("text", F.when(F.isnull("spans"), original).otherwise(kept)).drop("valid")
 
 
-def _units(text: str, unit_end: re.Pattern) -> Iterator[tuple[bytes, int, int, int]]:
-    """The digest, start, end and number of words of each unit that has any."""
-    start = 0
-    for end in [*(match.end() for match in unit_end.finditer(text)), len(text)]:
-        if words := unicodedata.normalize("NFKC", text[start:end]).casefold().split():
-            yield xxhash.xxh3_128_digest(" ".join(words).encode())[:_DIGEST_BYTES], start, end, len(words)
-        start = end
+def _units(text: str, unit: str, key: dict) -> Iterator[tuple[bytes, int, int, int, int]]:
+    """The digest and place of each unit, and of an empty one that marks the end of the text.
+
+    A unit without words gets a digest of its own, so it always comes back.
+    """
+    seen = 0
+    for start, end, words in _cut(text, unit):
+        if words:
+            digest = xxhash.xxh3_128_digest(" ".join(words).encode())[:_DIGEST_BYTES]
+        else:
+            digest = xxhash.xxh3_128_digest(f"{key} {start}".encode())
+        yield digest, start, end, seen, seen + len(words)
+        seen += len(words)
+
+
+def _cut(text: str, unit: str) -> Iterator[tuple[int, int, list[str]]]:
+    ends = (match.end() for match in re.finditer(UNIT_ENDS[unit], text))
+    for start, end in pairwise([0, *ends, len(text), len(text)]):
+        words = _normal(text[start:end]).split()
+        if unit == "clause" and len(words) > CLAUSE_WORDS:
+            for first, last in pairwise([start, *_anchors(text, start, end), end]):
+                yield first, last, _normal(text[first:last]).split()
+        else:
+            yield start, end, words
 
 
-def _long_runs(units: Column, min_words: int) -> Column:
-    """The start and end of each run of the sorted units that has no gap and enough words."""
+def _normal(text: str) -> str:
+    return unicodedata.normalize("NFKC", text).casefold()
+
+
+def _anchors(text: str, start: int, end: int) -> list[int]:
+    """Where to break a long clause, by winnowing (Schleimer, Wilkerson and Aiken, 2003).
+
+    Each gap between two words draws their hash, and of any ``CLAUSE_WORDS`` gaps in a row the least is a break.
+    Copies of a passage thus break at the same places, whatever stands around them.
+    """
+    words = [(_normal(word[0]).encode(), word.start()) for word in _WORD.finditer(text, start, end)]
+    gaps = [(xxhash.xxh3_64_intdigest(before + after), at) for (before, _), (after, at) in pairwise(words)]
+    return sorted({min(gaps[first : first + CLAUSE_WORDS])[1] for first in range(len(gaps) - CLAUSE_WORDS + 1)})
 
-    def state(*values: Column) -> Column:
-        return F.struct(*values).cast(_RUNS)
 
-    def closed(run: Column) -> Column:
-        longer = F.array_append(run["spans"], run.dropFields("spans", "words"))
-        return F.when(run["words"] >= max(min_words, 1), longer).otherwise(run["spans"])
+def _long_gaps(kept: Column, min_words: int) -> Column:
+    """The start and end of each stretch with enough words that lies before or between the sorted units."""
 
-    def step(run: Column, unit: Column) -> Column:
-        extended = state(run["spans"], run["start"], unit["end"], run["words"] + unit["words"])
-        begun = state(closed(run), unit["start"], unit["end"], unit["words"])
-        return F.when(unit["start"] == run["end"], extended).otherwise(begun)
+    def gap_before(unit: Column, number: Column) -> Column:
+        start, start_word = (F.coalesce(F.get(kept, number - 1)[name], F.lit(0)) for name in ("end", "end_word"))
+        gap = F.struct(start.alias("start"), unit["start"].alias("end"))
+        return F.when(unit["start_word"] - start_word >= max(min_words, 1), gap)
 
-    return F.aggregate(units, state(F.array(), F.lit(0), F.lit(0), F.lit(0)), step, closed)
+    return F.array_compact(F.transform(kept, gap_before))

@@ -1,8 +1,10 @@
 """Removing repeated units, against one pass through the corpus in order."""
 
 import re
+from itertools import pairwise
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from offerline.llm.queries import deduplicated_passages
@@ -11,11 +13,20 @@ from tests.compare import assert_same_records, records
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows, with_clashing_columns
 
 
+def short_clauses(text):
+    for clause in re.findall(r"(?s).*?(?:[.!?,;:]\s+|\n\s*)|.+", text):
+        words, spaced = clause.casefold().split(), re.findall(r"\s*\S+\s*|\s+", clause)
+        lots = {n: xxhash.xxh3_64_intdigest((words[n - 1] + words[n]).encode()) for n in range(1, len(words))}
+        breaks = {min(range(n, n + 15), key=lots.get) for n in range(1, len(words) - 14)}
+        for first, last in pairwise([0, *sorted(breaks), len(spaced)]):
+            yield "".join(spaced[first:last])
+
+
 def in_one_pass(rows):
     seen = set()
     for row in sorted(rows, key=lambda row: row["doc_id"]):
         text, marks = row["text"], ""
-        for clause in re.findall(r"(?s).*?(?:[.!?,;:]\s+|\n\s*)|.+", text):
+        for clause in short_clauses(text):
             normal = " ".join(clause.casefold().split())
             marks += ("x" if normal and normal in seen else "-") * len(clause)
             seen.add(normal)
@@ -58,3 +69,23 @@ def test_a_widely_shared_passage_is_cut_from_within_lines_and_nothing_else_chang
     expected = with_clashing_columns(documents(spark, untouched + shortened))
     assert cut.columns == docs.columns
     assert_same_records(records(cut.drop("n_chars")), records(expected.drop("n_chars")))
+
+
+@pytest.mark.parametrize("stop", [".", ""])
+def test_fifty_words_pasted_into_a_sentence_are_cut_with_or_without_punctuation(spark, stop):
+    def words(seed, length):
+        return " ".join(f"{seed}{word}" for word in prose(seed, length).replace(".", stop).split()).rstrip(".")
+
+    parts = {key: (words(1000 + key, 1 + key % 40), words(key % 100, 50), words(2000 + key, 30)) for key in range(200)}
+    docs = documents(spark, [(key, " ".join(own)) for key, own in parts.items()])
+    for row in remove_repeats(docs, repeated_spans(docs)).collect():
+        before, passage, after = parts[row.doc_id]
+        assert row.text.startswith(before) and row.text.endswith(after)
+        left = row.text[len(before) : -len(after)].split()
+        assert left == passage.split() if row.doc_id < 100 else len(left) <= 30
+
+
+def test_an_empty_table_has_no_spans_and_an_unknown_unit_is_refused(spark):
+    assert repeated_spans(documents(spark, [])).isEmpty()
+    with pytest.raises(ValueError, match="unit"):
+        repeated_spans(documents(spark, []), "page")
