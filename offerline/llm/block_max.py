@@ -12,29 +12,32 @@ class BlockMaxIndex:
     """Posting lists cut into blocks of consecutive rows, with the greatest weight of each term in each block.
 
     The maxima bound what any row of a block can score. A search opens the most promising blocks first, and
-    never opens one whose bound is below its k-th best score. All weights must be positive.
+    never opens one whose bound is below its k-th best score. All weights must be positive. A cell is the part
+    of one term's list in one block; empty cells take no room, so the index grows only with its postings.
     """
 
     def __init__(
         self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int, block_rows: int = 32
     ) -> None:
-        self.block_rows = block_rows
         self.n_blocks = int(rows.max(initial=0)) // block_rows + 1
         order = np.lexsort((rows, terms))
         self.rows, self.weights = rows[order], weights[order]
-        cells = terms[order].astype(np.int64) * self.n_blocks + self.rows // block_rows
-        self.starts = np.searchsorted(cells, np.arange(n_terms * self.n_blocks + 1)).astype(np.int32)
-        self.maxima = np.zeros((n_terms, self.n_blocks))
-        np.maximum.at(self.maxima.reshape(-1), cells, self.weights)
+        cell_of_posting = terms[order].astype(np.int64) * self.n_blocks + self.rows // block_rows
+        cells, starts = np.unique(cell_of_posting, return_index=True)
+        self.first_cell = np.searchsorted(cells, np.arange(n_terms + 1) * self.n_blocks)
+        self.first_posting = np.append(starts, len(order))
+        self.blocks, self.maxima = cells % self.n_blocks, np.maximum.reduceat(self.weights, starts)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` rows with the greatest positive inner products, and those. Ties go to the earlier row."""
-        bounds = weights @ self.maxima[terms]
+        cells, term_of = _members(self.first_cell, terms)
+        factors = weights[term_of]
+        bounds = np.bincount(self.blocks[cells], self.maxima[cells] * factors)
         waiting = np.flatnonzero(bounds)
         waiting = waiting[np.argsort(-bounds[waiting])]
         rows, scores, step = np.empty(0, np.int64), np.empty(0), 8
         while len(waiting):
-            found_rows, found_scores = self._open(waiting[:step], terms, weights)
+            found_rows, found_scores = self._open(waiting[:step], cells, factors)
             rows, scores = np.append(rows, found_rows), np.append(scores, found_scores)
             best = np.lexsort((rows, -scores))[:k]
             rows, scores, waiting, step = rows[best], scores[best], waiting[step:], 2 * step
@@ -42,12 +45,18 @@ class BlockMaxIndex:
                 waiting = waiting[bounds[waiting] + 10**-_PLACES >= scores[-1]]
         return rows, scores
 
-    def _open(self, blocks: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of the blocks that have any of the terms, with their exact scores."""
-        cells = (terms[:, None] * self.n_blocks + blocks).reshape(-1)
-        starts, sizes = self.starts[cells], self.starts[cells + 1] - self.starts[cells]
-        cell_of = np.repeat(np.arange(len(cells)), sizes)
-        postings = np.arange(len(cell_of)) + (starts - (np.cumsum(sizes) - sizes))[cell_of]
+    def _open(self, blocks: np.ndarray, cells: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the blocks that are in any of a query's cells, with their exact scores."""
+        wanted = np.zeros(self.n_blocks, bool)
+        wanted[blocks] = True
+        inside = wanted[self.blocks[cells]]
+        postings, cell_of = _members(self.first_posting, cells[inside])
         rows, slots = np.unique(self.rows[postings], return_inverse=True)
-        products = self.weights[postings] * weights[cell_of // len(blocks)]
-        return rows, np.bincount(slots, products).round(_PLACES)
+        return rows, np.bincount(slots, self.weights[postings] * factors[inside][cell_of]).round(_PLACES)
+
+
+def _members(starts: np.ndarray, ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions in some of the ranges that ``starts`` divides, and which of those each position is in."""
+    sizes = starts[ranges + 1] - starts[ranges]
+    owner = np.repeat(np.arange(len(ranges)), sizes)
+    return np.arange(len(owner)) + (starts[ranges] - (np.cumsum(sizes) - sizes))[owner], owner

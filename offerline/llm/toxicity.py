@@ -23,12 +23,10 @@ from offerline.llm.batches import map_rows, stored
 from offerline.llm.block_max import BlockMaxIndex
 from offerline.llm.documents import document_id, whole_text
 from offerline.operators.merging import latest_per_key
+from offerline.operators.ordered import sum_before, with_running
 
 _TERM = re.compile(r"\w+")
 _FOLDS = 5
-# The terms that are considered, and their occurrences in the examples, are bounded by these.
-_CANDIDATE_TERMS = 20_000
-_CANDIDATE_POSTINGS = 4_000_000
 # Each term is taken to occur in this many more harmless texts, and is kept if it then still has this strength.
 _DOUBT, _MIN_STRENGTH = 1.0, 0.1
 # The weight of a vote for "harmless" that every text starts with, so that far neighbours alone prove little.
@@ -62,11 +60,9 @@ class Examples:
 class Voters:
     """Examples in an index over their telling terms. A term weighs ``(1 + ln count) * idf``."""
 
-    def __init__(self, examples: Examples, max_terms: int, neighbours: int) -> None:
+    def __init__(self, examples: Examples, neighbours: int) -> None:
         self.neighbours = neighbours
-        strength = _term_strengths(examples)
-        telling = np.argsort(-strength, kind="stable")[: min(max_terms, np.count_nonzero(strength >= _MIN_STRENGTH))]
-        telling.sort()
+        telling = np.flatnonzero(_term_strengths(examples) >= _MIN_STRENGTH)
         self.places = {term: place for place, term in enumerate(telling.tolist())}
 
         own = np.isin(examples.terms, telling)
@@ -110,27 +106,25 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_terms: int = 1024, neighbours: int = 15
+    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_chars: int = 50_000_000, neighbours: int = 15
 ) -> ToxicityModel:
     """Fit the model on the documents that ``labels``, a table of ``doc_id`` and ``toxic``, marks 0 or 1.
 
-    Of more than ``max_examples`` labelled ids, those with the least hashes are used, each with its whole text.
+    The sample is taken in the order of a hash of the id, until it has ``max_examples`` ids or ``max_chars``
+    characters. Copies of a text with one label count once. Texts are used whole, and every term is considered.
+
     Null ids and labels are ignored. An id with both labels is toxic, and of its texts the greatest is used.
     Without toxic examples the model has no terms and gives every text the same low score.
     """
-    usable = labels.select(document_id(), F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-    sample = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id")
-    texts = docs.select(document_id(), whole_text()).join(F.broadcast(sample.limit(max_examples)), "doc_id")
-    texts = stored(latest_per_key(texts, ["doc_id"], ["text"]))
-
+    texts = _sample(docs, labels, max_examples, max_chars)
     candidates = _candidate_terms(texts)
     examples = _collect_examples(texts, candidates)
     votes, folds = np.zeros(len(examples.labels)), np.arange(len(examples.labels)) % _FOLDS
     for fold in range(_FOLDS):
-        others = Voters(examples.subset(folds != fold), max_terms, neighbours)
+        others = Voters(examples.subset(folds != fold), neighbours)
         votes[folds == fold] = [others.poll(examples.term_counts(row))[0] for row in np.flatnonzero(folds == fold)]
 
-    voters = Voters(examples, max_terms, neighbours)
+    voters = Voters(examples, neighbours)
     terms = {term: number for term, number in candidates.items() if number in voters.places}
     return ToxicityModel(terms, voters, _fit_curve(votes, examples.labels))
 
@@ -151,12 +145,26 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
 
+def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_chars: int) -> DataFrame:
+    """The ``doc_id``, ``text`` and ``toxic`` label of the examples."""
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    usable = labels.select(document_id(), F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    drawn = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(*order).limit(max_examples)
+    texts = docs.select(document_id(), whole_text()).join(F.broadcast(drawn), "doc_id")
+    texts = stored(latest_per_key(texts, ["doc_id"], ["text"]))
+
+    copies = texts.groupBy(F.xxhash64("text"), "toxic", F.length("text").alias("chars"))
+    distinct = stored(copies.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "chars"))
+    fitting = with_running(distinct, [], order, ahead=sum_before(F.col("chars"))).where(F.col("ahead") < max_chars)
+    return texts.join(F.broadcast(fitting.select("doc_id")), "doc_id")
+
+
 def _count_terms(text: str, wanted: Mapping[str, int]) -> Counter[str]:
     return Counter(filter(wanted.__contains__, _TERM.findall(text.casefold())))
 
 
 def _candidate_terms(texts: DataFrame) -> dict[str, int]:
-    """Number the terms that are most clearly commoner in toxic examples than chance would have it."""
+    """Number the terms that several toxic examples have, and more of them than chance would give."""
 
     def distinct_terms(rows: Iterator[dict]) -> Iterator[dict]:
         return ({**row, "terms": list(set(_TERM.findall(row["text"].casefold())))} for row in rows)
@@ -164,11 +172,8 @@ def _candidate_terms(texts: DataFrame) -> dict[str, int]:
     rate = texts.agg(F.avg("toxic")).first()[0] or 0.0
     uses = map_rows(texts, distinct_terms, "toxic int, terms array<string>").select("toxic", F.explode("terms"))
     counted = uses.groupBy(F.col("col").alias("term")).agg(F.count("*").alias("uses"), F.sum("toxic").alias("toxic"))
-    excess = (F.col("toxic") - rate * F.col("uses")) / F.sqrt("uses")
-    ranked = counted.where((F.col("toxic") > 1) & (excess > 0)).orderBy(excess.desc(), "term")
-    best = stored(ranked.limit(_CANDIDATE_TERMS)).orderBy(excess.desc(), "term").collect()
-    affordable = np.searchsorted(np.cumsum([row.uses for row in best]), _CANDIDATE_POSTINGS, side="right")
-    return {row.term: number for number, row in enumerate(best[:affordable])}
+    suspect = counted.where((F.col("toxic") > 1) & (F.col("toxic") > rate * F.col("uses"))).select("term")
+    return {term: number for number, term in enumerate(sorted(suspect.toArrow()["term"].to_pylist()))}
 
 
 def _collect_examples(texts: DataFrame, candidates: dict[str, int]) -> Examples:

@@ -92,3 +92,18 @@ def test_without_examples_every_score_is_low(spark):
     model = fit_toxicity(documents(spark, []), frame(spark, [], LABELS))
     assert score_toxicity(documents(spark, []), model).isEmpty()
     assert score_toxicity(documents(spark, [(1, "zonk")]), model).first().score < 0.05
+
+
+def test_every_telling_term_is_kept_however_many_there_are(spark):
+    rows = [(key, f"this is zonk{key // 2} number {key}", 1) for key in range(3000)]
+    rows += [(key, f"this is number {key}", 0) for key in range(3000, 6000)]
+    labelled = frame(spark, rows, "doc_id bigint, text string, toxic int")
+    assert fit_toxicity(labelled, labelled).terms.keys() == {f"zonk{number}" for number in range(1500)}
+
+
+def test_copies_count_once_and_the_sample_keeps_to_its_characters(spark):
+    rows = [(key, f"{'zonk' if key % 2 else 'fine'} {key:05}", key % 2) for key in range(100)]
+    rows += [(key, "zonk 00001", 1) for key in range(100, 1000)]
+    labelled = frame(spark, rows, "doc_id bigint, text string, toxic int")
+    voters = fit_toxicity(labelled, labelled, max_chars=600).voters.doc_ids
+    assert 10 <= len(voters) < 50 and voters.max() < 100
