@@ -12,8 +12,10 @@ from offerline.llm.batches import map_rows, stored
 from offerline.llm.documents import whole_text
 from offerline.llm.vocabulary import read_ranks, text_encoder
 from offerline.operators.joins import lookup
+from offerline.operators.ordered import sum_before, with_running
 
 _SIDES = ("chosen", "rejected")
+_TURN_ORDER = ("turn", "role", "text")
 _SCHEMA = (
     "conv_id bigint, part bigint, usable boolean, prompt_turns int, prompt string, prompt_ids array<int>, "
     "chosen string, chosen_ids array<int>, chosen_mask array<boolean>, "
@@ -56,65 +58,88 @@ def format_preferences(
 ) -> DataFrame:
     """Pair the conversations of two tables of ``conv_id``, ``turn``, ``role`` and ``text`` by their id.
 
-    The turns before the first number at which the sides differ are rendered once, as ``prompt`` and
+    The turns with which both sides begin, equal in role and text, are rendered once, as ``prompt`` and
     ``prompt_ids``. The rest of each side is ``chosen`` or ``rejected``, with ``_ids`` and a ``_mask`` of the tokens
     to learn from. A pair is ``usable`` if both completions hold a trained turn, which equal conversations and
-    those with only one side do not.
+    those with only one side do not. Turn numbers only order a side, so the two may be numbered differently.
 
-    A pair is one row with ``part`` 0. Turns numbered from ``turns_per_part`` on continue in further parts,
+    A pair is one row with ``part`` 0. Beyond ``turns_per_part`` turns it continues in further parts,
     whose columns concatenate to the whole, so that no task has to hold an endless conversation.
 
     Rows without a ``conv_id`` belong to no pair. A null turn number is -1, and a null role or text is empty.
-    Repeated rows count once, and turns with one number are ordered by role and text. Other columns are ignored.
+    Repeated rows count once, and turns with one number are ordered by role and text. Other columns are
+    ignored, and empty tables give no pairs.
     """
+    if turns_per_part < 1:
+        raise ValueError("A part needs room for at least one turn.")
     ranks = read_ranks(vocabulary)
-    turns = _turns(chosen, "chosen", turns_per_part).unionByName(_turns(rejected, "rejected", turns_per_part))
-
-    def turns_of(side: str) -> Column:
-        return F.sort_array(F.collect_set(F.when(F.col("side") == side, F.struct("turn", "role", "text")))).alias(side)
 
     def transform(parts: Iterator[dict]) -> Iterator[dict]:
         encoder = text_encoder(ranks)
         for part in parts:
             yield _rendered(part, lambda own: template.render(own, encoder.encode_ordinary, encoder.n_vocab))
 
-    parts = turns.groupBy("conv_id", "part").agg(*map(turns_of, _SIDES))
-    return map_rows(parts.join(_forks(turns, template), ["conv_id", "part"]), transform, _SCHEMA)
+    turns = _turns(chosen, "chosen").unionByName(_turns(rejected, "rejected"))
+    long = stored(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part).select("conv_id"))
+    parts = _parts(lookup(turns, long, ["conv_id"], "left_anti"), F.lit(0), template)
+    if not long.isEmpty():
+        parts = parts.unionByName(_long_parts(lookup(turns, long, ["conv_id"], "left_semi"), turns_per_part, template))
 
+    before_fork = F.when(F.isnotnull("fork"), F.greatest(F.col("fork") - F.col("start"), F.lit(0)))
+    answered = (F.col("last_chosen") >= F.col("fork")) & (F.col("last_rejected") >= F.col("fork"))
+    decided = {
+        "part": F.floor(F.col("start") / turns_per_part),
+        "prompt_turns": F.least(F.size("chosen"), before_fork),
+        "usable": answered.eqNullSafe(True),
+    }
+    return map_rows(parts.withColumns(decided), transform, _SCHEMA)
 
-def _turns(rows: DataFrame, side: str, turns_per_part: int) -> DataFrame:
-    turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(-1))
+
+def _turns(rows: DataFrame, side: str) -> DataFrame:
     return rows.where("conv_id IS NOT NULL").select(
         F.col("conv_id").cast("bigint"),
-        F.floor(F.greatest(turn, F.lit(0)) / turns_per_part).alias("part"),
-        turn.alias("turn"),
+        F.coalesce(F.col("turn").cast("bigint"), F.lit(-1)).alias("turn"),
         whole_text("role"),
         whole_text(),
         F.lit(side).alias("side"),
     )
 
 
-def _forks(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For each part, the first turn at which its pair differs, and whether that is usable. No text is shuffled."""
-    trained = F.col("role").isin(*template.trained_roles).alias("trained")
-    held = turns.groupBy("conv_id", "part", "turn", F.xxhash64("role", "text"), trained).agg(
-        *(F.bool_or(F.col("side") == side).alias(side) for side in _SIDES)
-    )
-    by_part = stored(
-        held.groupBy("conv_id", "part").agg(
-            F.min(F.when(F.col("chosen") != F.col("rejected"), F.col("turn"))).alias("fork"),
-            *(F.max(F.when(F.col(side) & F.col("trained"), F.col("turn"))).alias(f"last_{side}") for side in _SIDES),
-        )
-    )
-    usable = (F.max("last_chosen") >= F.min("fork")) & (F.max("last_rejected") >= F.min("fork"))
-    forks = by_part.groupBy("conv_id").agg(F.min("fork").alias("fork"), usable.eqNullSafe(True).alias("usable"))
-    return lookup(by_part.select("conv_id", "part"), forks, ["conv_id"])
+def _parts(turns: DataFrame, start: Column, template: ChatTemplate) -> DataFrame:
+    """Both sides' turns, gathered by the place in their conversation at which their part starts.
+
+    ``fork`` is the part's first place at which the sides differ. ``last_chosen`` and ``last_rejected`` are the
+    places of its last trained turns. Each is null if there is none.
+    """
+
+    def turns_of(side: str) -> Column:
+        own = F.collect_set(F.when(F.col("side") == side, F.struct(*_TURN_ORDER)))
+        return F.transform(F.sort_array(own), lambda turn: turn.dropFields("turn")).alias(side)
+
+    def last_trained(side: str) -> Column:
+        trained = F.transform(side, lambda turn, index: F.when(turn["role"].isin(*template.trained_roles), index))
+        return F.array_max(trained)
+
+    equal = F.zip_with(*_SIDES, lambda left, right: left.eqNullSafe(right))
+    indices = {f"last_{side}": last_trained(side) for side in _SIDES}
+    indices["fork"] = F.nullifzero(F.array_position(equal, False)) - 1
+    parts = turns.groupBy("conv_id", start.cast("bigint").alias("start")).agg(*map(turns_of, _SIDES))
+    return parts.withColumns({name: F.col("start") + index for name, index in indices.items()})
+
+
+def _long_parts(turns: DataFrame, turns_per_part: int, template: ChatTemplate) -> DataFrame:
+    """The :func:`_parts` of pairs that may need several, each with the places that hold for its whole pair."""
+    placed = with_running(stored(turns.distinct()), ["conv_id", "side"], _TURN_ORDER, place=sum_before(F.lit(1)))
+    parts = stored(_parts(placed, F.col("place") - F.col("place") % turns_per_part, template))
+    lasts = [f"last_{side}" for side in _SIDES]
+    pairs = parts.groupBy("conv_id").agg(F.min("fork").alias("fork"), *(F.max(name).alias(name) for name in lasts))
+    return lookup(parts.drop("fork", *lasts), stored(pairs), ["conv_id"])
 
 
 def _rendered(part: dict, render: Callable[[list[dict]], tuple[str, list[int], list[bool]]]) -> dict:
-    shared = sum(part["fork"] is None or turn["turn"] < part["fork"] for turn in part["chosen"])
+    shared = part["prompt_turns"]
     prompt, prompt_ids, _ = render(part["chosen"][:shared])
-    row = {**part, "prompt_turns": shared, "prompt": prompt, "prompt_ids": prompt_ids}
+    row = {**part, "prompt": prompt, "prompt_ids": prompt_ids}
     for side in _SIDES:
         row[side], row[f"{side}_ids"], row[f"{side}_mask"] = render(part[side][shared:])
     return row

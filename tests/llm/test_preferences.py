@@ -3,6 +3,8 @@
 import random
 from itertools import takewhile
 
+import pytest
+
 from offerline.llm.preferences import ChatTemplate, format_preferences
 from tests.builders import frame
 from tests.compare import records
@@ -60,6 +62,24 @@ def test_the_parts_of_random_pairs_add_up_to_their_longest_common_prefix(spark,
         assert all(part["usable"] == answered for part in parts)
 
 
+@pytest.mark.parametrize("turns_per_part", [3, 512])
+def test_sides_that_are_numbered_differently_share_their_prompt(spark, turns_per_part):
+    common = [("system", "Be brief."), ("user", "2+2?")]
+    chosen, rejected = (numbered(1, [*common, ("assistant", answer)]) for answer in "45")
+    rejected = [(key, 1000 * (number + 1), *turn) for key, number, *turn in rejected]
+    (row,) = formatted(spark, chosen, rejected, template=PLAIN, turns_per_part=turns_per_part)
+    assert (row["part"], row["usable"], row["prompt"]) == (0, True, spelled(common))
+    assert (row["chosen"], row["rejected"]) == ("[assistant\n4]\n", "[assistant\n5]\n")
+
+
+def test_many_turns_under_one_number_are_still_cut_into_parts(spark, spread_out):
+    common = [(1, None, "user", f"{count:03d}") for count in range(200)]
+    sides = ([*common, *common, (1, 0, "assistant", answer)] for answer in "45")
+    rows = formatted(spark, *sides, template=PLAIN, turns_per_part=8)
+    assert [(row["prompt_turns"], row["usable"]) for row in rows] == [*[(8, True)] * 25, (0, True)]
+    assert "".join(row["prompt"] for row in rows) == spelled(turn[2:] for turn in common)
+
+
 def test_odd_turns_have_their_stated_results(spark):
     long = prose(1, 100_000)
     both = [(1, None, "system", "first"), (1, 0, None, None), (1, 1, "user", "b"), (1, 1, "user", "a")]
