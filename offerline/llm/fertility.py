@@ -3,6 +3,7 @@
 Prose costs a steady number of tokens per word and character, seldom falls back to single bytes, and uses many
 different tokens. Shouting, symbol spam, tables, encoded blobs and broken encodings do not. What is usual
 differs between languages and scripts, so each text is held against the medians of its own kind in the corpus.
+Copies and near-copies of a text have one vote in those, so that a flood of them cannot become the standard.
 """
 
 from __future__ import annotations
@@ -52,6 +53,8 @@ _PORTION_BYTES = 6 * 2**20
 _SATURATING_TOKENS = 256
 # A language's medians lean on those of its script as if that supplied this many more documents.
 _SCRIPT_DOCUMENTS = 5
+# The powers of a large odd number, which make a polynomial hash of twelve tokens in a row.
+_WINDOW_FACTORS = np.cumprod(np.full(12, 0x9E3779B97F4A7C15, np.uint64))
 
 # Given words, returns the ids of each; and for every id, whether it is a fragment of a character.
 Tokeniser = tuple[Callable[[list[str]], list[list[int]]], np.ndarray]
@@ -96,7 +99,7 @@ def judge_quality(
     ``rejected_for`` lists the rules broken, and a text that breaks none is ``kept``. A value on a limit passes.
 
     A null text is empty: its counts are 0, its measures null, and it fails. A null language is one more
-    language. Every row is judged, repeated or not, and other columns are ignored.
+    language. Every row is judged, repeated or not, so an empty table has no verdicts. Other columns are ignored.
     """
     measured = stored(_measure(docs, vocabulary))
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
@@ -137,11 +140,13 @@ def _band_of_row(bands: Mapping[str, Bands], default: Bands) -> Column:
 
 
 def _usual_measures(measured: DataFrame) -> DataFrame:
-    """Per script and language, the medians of all its documents."""
+    """Per script and language, the medians of all its families of documents, for each of which one speaks."""
+    spoken = (F.min_by(name, "key.content").alias(name) for name in _MEASURES)
+    families = measured.groupBy("script", "lang", "family").agg(*spoken)
     # An exact median keeps a count for each distinct value, and rounding keeps those few.
     medians = F.struct(*(F.median(F.round(F.least(name, F.lit(1000)), 2)).alias(name) for name in _MEASURES))
-    by_language = measured.groupBy("script", "lang").agg(medians.alias("own"), F.count("*").alias("documents"))
-    by_script = measured.groupBy("script").agg(medians.alias("wider"))
+    by_language = families.groupBy("script", "lang").agg(medians.alias("own"), F.count("*").alias("documents"))
+    by_script = families.groupBy("script").agg(medians.alias("wider"))
     trust = F.col("documents") / (F.col("documents") + _SCRIPT_DOCUMENTS)
     usual = ((trust * F.col("own")[name] + (1 - trust) * F.col("wider")[name]).alias(name) for name in _MEASURES)
     both = by_language.join(F.broadcast(by_script), "script")
@@ -160,7 +165,7 @@ def _measure(docs: DataFrame, vocabulary: str | None) -> DataFrame:
             columns = {name: [row[name] for row in rows] for name in rows[0]}
             yield {"key": batch["key"], "lang": batch["lang"], **columns}
 
-    counts = (f"{name} bigint" for name in (*_COUNTS, "n_tokens"))
+    counts = (f"{name} bigint" for name in (*_COUNTS, "n_tokens", "family"))
     measures = (f"{name} double" for name in (*_MEASURES, "token_entropy"))
     schema = ", ".join([KEY_FIELD, "lang string", "script string", *counts, *measures])
     rows = docs.select(document_key("lang"), F.col("lang").cast("string"), whole_text())
@@ -176,6 +181,7 @@ def _measure_texts(texts: pa.Array, tokeniser: Tokeniser, scripts: np.ndarray) -
         lines = [line for line in text.split("\n") if line.strip(_SPACES)]
         word_chars = len(text) - sum(map(text.count, _SPACES))
         letters = np.bincount(scripts[np.frombuffer(text.encode("utf-32-le"), np.uint32)], minlength=2)[1:]
+        tokens = tokens_of_word.take(words).values.to_numpy()
         yield {
             "n_words": len(words),
             "word_chars": word_chars,
@@ -183,10 +189,18 @@ def _measure_texts(texts: pa.Array, tokeniser: Tokeniser, scripts: np.ndarray) -
             "n_dup_lines": len(lines) - len(set(lines)),
             "n_repeat_words": _repeat_words(words, len(distinct)),
             "script": ("Other", *SCRIPTS)[letters.argmax()],
-            **_token_measures(tokens_of_word.take(words).values.to_numpy(), is_fallback, len(words), word_chars),
+            "family": _family(tokens),
+            **_token_measures(tokens, is_fallback, len(words), word_chars),
         }
 
 
+def _family(tokens: np.ndarray) -> int:
+    """The least hash of a window of tokens. Two texts share it with the chance that is their Jaccard similarity."""
+    if not len(tokens):
+        return 0
+    return int(np.convolve(tokens.astype(np.uint64), _WINDOW_FACTORS, "valid").view(np.int64).min())
+
+
 def _repeat_words(words: np.ndarray, distinct: int) -> int:
     """How many of the numbered words lie in a window of three that the text has more than once."""
     if len(words) < 4:

@@ -87,3 +87,16 @@ def test_each_text_is_held_against_its_own_language_and_script(spark, vocabulary
     reasons = dict(verdicts.select("doc_id", "rejected_for").collect())
     assert all(reason in reasons[key] for key, (_, reason) in junk.items())
     assert_same_records(records(keep_passing(docs, verdicts)), records(with_clashing_columns(documents(spark, good))))
+
+
+@pytest.mark.parametrize("varied", [False, True])
+def test_a_flood_of_copies_does_not_set_the_standard_of_its_language(spark, varied):
+    chance = random.Random(1)
+    blob = " ".join(base64.b64encode(chance.randbytes(15)).decode() for _ in range(120))
+    flood = [(key, f"{blob} {key if varied else ''}") for key in range(100, 400)]
+    verdicts = judge_quality(documents(spark, [*((key, prose(key)) for key in range(100)), *flood]))
+    assert sorted(row.doc_id for row in verdicts.where("kept").collect()) == list(range(100))
+
+
+def test_an_empty_table_has_no_verdicts(spark):
+    assert judge_quality(documents(spark, [])).isEmpty()
