@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from offerline.llm.batches import stored
 from offerline.llm.documents import WORD, document_key, keyed
-from offerline.operators.joins import join_on, lookup
+from offerline.operators.joins import lookup
 from offerline.operators.ordered import sum_after, sum_before, with_row_number, with_running
 
 # Given a table with one row per ``source``, adds the column ``weight``.
@@ -27,9 +27,10 @@ def named_weights(weights: Mapping[str | None, float]) -> Weighting:
     """Weigh the sources as listed. One that is not listed weighs nothing."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        listed = [(source, float(weight)) for source, weight in weights.items()]
-        table = sources.sparkSession.createDataFrame(listed, "source string, weight double")
-        return join_on(sources, table, ["source"], "left")
+        named = {source: float(weight) for source, weight in weights.items() if source is not None}
+        by_name = F.map_from_arrays(F.lit(list(named)).cast("array<string>"), F.lit(list(named.values())))
+        weight = F.when(F.isnull("source"), weights.get(None)).otherwise(by_name[F.col("source")])
+        return sources.withColumn("weight", weight.cast("double"))
 
     return weigh
 
@@ -66,7 +67,8 @@ def plan_mix(
 
     Draws are hashes of the seed, id, source and text, so reruns agree. A null source is one more source.
     Documents without words, and sources without a positive weight, get no copies. Repeated rows all
-    count and tie in rank; the cut may fall between them. Other columns are ignored.
+    count and tie in rank; the cut may fall between them. Other columns are ignored, and an empty table
+    has an empty plan.
     """
     if share < 0 or max_copies < 1:
         raise ValueError("The share may not be negative, and at least one copy must be allowed.")

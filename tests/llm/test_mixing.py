@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from offerline.llm.mixing import apply_mix, cyclic_weights, named_weights, plan_mix
 from offerline.llm.queries import source_mix
 from offerline.scratch import materialize
-from tests.compare import assert_same_records, records
+from tests.compare import assert_same_records, plan_of, records
 from tests.llm.corpus import ODD_TEXTS, documents, table_rows, with_clashing_columns
 
 
@@ -76,3 +76,15 @@ def test_inclusion_follows_importance(spark):
     taken = Counter(row["doc_id"] % 4 if row["source"] == "listed" else None for row in plan if row["copies"])
     assert sum(taken.values()) == 2000
     assert taken == pytest.approx({1: 250, 2: 500, 3: 1250}, abs=60)
+
+
+@pytest.mark.parametrize("weights", [{}, {None: 2}, {"a": 1, "": 0.5, None: 2, "absent": 9}])
+def test_named_weights_are_part_of_the_plan(spark, weights):
+    names = ["a", "", "unlisted", None]
+    weighed = named_weights(weights)(spark.range(1).select(F.explode(F.lit(names)).alias("source")))
+    assert dict(weighed.collect()) == {name: weights.get(name) for name in names}
+    assert "ExistingRDD" not in plan_of(weighed)
+
+
+def test_an_empty_table_has_an_empty_plan(spark):
+    assert plan_mix(documents(spark, []), named_weights({"web": 1})).isEmpty()
