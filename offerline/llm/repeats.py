@@ -42,7 +42,8 @@ def repeated_spans(
 
     A span has ``start`` and ``end``: code points of the original text, from 0, without the end. Neighbouring
     repeats make one span, which is removed if it has at least ``min_words``; 1 removes every repeat. The
-    default spares short phrases, which different texts share by chance.
+    default spares short phrases, which different texts share by chance. Two clauses are in one span only if
+    they stood side by side before, so a new list or sentence made of familiar phrases stays.
 
     A clause has at most ``CLAUSE_WORDS`` words, so no more than that stay at either end of a passage that is
     repeated verbatim. The defaults therefore cut every passage of 50 words, with or without punctuation.
@@ -57,7 +58,7 @@ def repeated_spans(
         raise ValueError(f"The unit must be one of {', '.join(UNIT_ENDS)}.")
 
     def cut(rows: Iterator[dict]) -> Iterator[dict]:
-        return ({**row, "units": list(_units(row["text"], unit, row["key"]))} for row in rows)
+        return ({**row, "units": list(_units(row["text"], unit, min_words, row["key"]))} for row in rows)
 
     rank = F.lit(0) if rank is None else rank
     ranked = docs.select(document_key(), rank.cast("double").alias("rank"), whole_text())
@@ -101,19 +102,26 @@ def _shortened(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return matched.withColumn("text", F.when(F.isnull("spans"), original).otherwise(kept)).drop("valid")
 
 
-def _units(text: str, unit: str, key: dict) -> Iterator[tuple[bytes, int, int, int, int]]:
+def _units(text: str, unit: str, min_words: int, key: dict) -> Iterator[tuple[bytes, int, int, int, int]]:
     """The digest and place of each unit, and of an empty one that marks the end of the text.
 
-    A unit without words gets a digest of its own, so it always comes back.
+    A unit without words gets a digest of its own, so it always comes back. The seam between two clauses is an
+    empty unit with the digest of both. It comes back where they first meet, and so keeps them apart. That leaves
+    nothing to find out about a clause that is too short to be a span alone.
     """
-    seen = 0
+    seen, previous = 0, []
     for start, end, words in _cut(text, unit):
-        if words:
-            digest = xxhash.xxh3_128_digest(" ".join(words).encode())[:_DIGEST_BYTES]
-        else:
-            digest = xxhash.xxh3_128_digest(f"{key} {start}".encode())
-        yield digest, start, end, seen, seen + len(words)
-        seen += len(words)
+        if unit == "clause" and previous and words:
+            yield _digest([*previous, "\n", *words]), start, start, seen, seen
+        if not words:
+            yield xxhash.xxh3_128_digest(f"{key} {start}".encode()), start, end, seen, seen
+        elif unit != "clause" or len(words) >= min_words:
+            yield _digest(words), start, end, seen, seen + len(words)
+        seen, previous = seen + len(words), words
+
+
+def _digest(words: list[str]) -> bytes:
+    return xxhash.xxh3_128_digest(" ".join(words).encode())[:_DIGEST_BYTES]
 
 
 def _cut(text: str, unit: str) -> Iterator[tuple[int, int, list[str]]]:

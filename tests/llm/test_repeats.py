@@ -1,5 +1,6 @@
 """Removing repeated units, against one pass through the corpus in order."""
 
+import random
 import re
 from itertools import pairwise
 
@@ -25,12 +26,14 @@ def short_clauses(text):
 def in_one_pass(rows):
     seen = set()
     for row in sorted(rows, key=lambda row: row["doc_id"]):
-        text, marks = row["text"], ""
+        text, marks, previous = row["text"], "", ()
         for clause in short_clauses(text):
-            normal = " ".join(clause.casefold().split())
-            marks += ("x" if normal and normal in seen else "-") * len(clause)
-            seen.add(normal)
-        spans = [run.span() for run in re.finditer("x+", marks) if len(text[slice(*run.span())].split()) >= 20]
+            words = tuple(clause.casefold().split())
+            opening = "x" if (previous, words) in seen else "X"
+            marks += opening.ljust(len(clause), "x") if words and words in seen else "-" * len(clause)
+            seen |= {words, (previous, words)}
+            previous = words
+        spans = [run.span() for run in re.finditer("[Xx]x*", marks) if len(text[slice(*run.span())].split()) >= 20]
         for start, end in reversed(spans):
             text = text[:start] + text[end:]
         removed = [{"start": start, "end": end} for start, end in spans]
@@ -85,6 +88,20 @@ def test_fifty_words_pasted_into_a_sentence_are_cut_with_or_without_punctuation(
         assert left == passage.split() if row.doc_id < 100 else len(left) <= 30
 
 
+def test_a_new_list_of_familiar_words_stays_and_its_copy_goes(spark):
+    items = [f"item{number}, " for number in range(60)]
+    first, second = ("".join(random.Random(seed).sample(items, len(items))) for seed in range(2))
+    docs = documents(spark, [(1, first), (2, second), (3, f"Again: {second}and so on.")])
+    texts = dict(remove_repeats(docs, repeated_spans(docs)).select("doc_id", "text").collect())
+    assert texts == {1: first, 2: second, 3: "Again: and so on."}
+
+
+@pytest.mark.parametrize("min_words, left", [(1, "new. "), (3, "new. Yes, ")])
+def test_a_single_clause_goes_if_it_is_long_enough(spark, min_words, left):
+    docs = documents(spark, [(1, "Yes, one two three. End."), (2, "One two three. new. Yes, ")])
+    assert remove_repeats(docs, repeated_spans(docs, min_words=min_words)).where("doc_id = 2").first().text == left
+
+
 def test_an_empty_table_has_no_spans_and_an_unknown_unit_is_refused(spark):
     assert repeated_spans(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="unit"):
