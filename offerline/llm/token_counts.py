@@ -7,7 +7,7 @@ the sums above them corrected. The trees are plain columns, to be stored until t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, zip_longest
 from operator import itemgetter
 
@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerline.llm.batches import map_rows
+from offerline.llm.batches import PORTION_BYTES, map_rows, stored
 from offerline.llm.documents import document_id, whole_text
 from offerline.llm.vocabulary import PreTokeniser, read_ranks, text_encoder
 
@@ -23,6 +23,10 @@ SEGMENT_CHARS = 256
 # Pre-tokens end here whatever stands further away: before white space begins, and between a letter and punctuation.
 _BOUNDARY = regex.compile(r"(?<=\S)\s|(?<=\p{L})\p{P}")
 _INDEX_SCHEMA = "doc_id bigint, text string, n_tokens bigint, tree_chars array<int>, tree_tokens array<int>"
+_EDITED_SCHEMA = f"{_INDEX_SCHEMA}, n_tokens_before bigint, n_edits bigint, reencoded_chars bigint"
+_EDIT_ORDER = ("edit_seq", "start", "removed", "inserted")
+# The room that an edit takes in a list, besides its text.
+_EDIT_BYTES = 48
 
 # The characters and the tokens of a stretch of text.
 Segment = tuple[int, int]
@@ -46,13 +50,20 @@ def index_documents(docs: DataFrame, vocabulary: str | None = None, segment_char
 
 
 def apply_edits(
-    index: DataFrame, edits: DataFrame, vocabulary: str | None = None, segment_chars: int = SEGMENT_CHARS
+    index: DataFrame,
+    edits: DataFrame,
+    vocabulary: str | None = None,
+    segment_chars: int = SEGMENT_CHARS,
+    list_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """The index after the edits, with each document's ``n_tokens_before``, ``n_edits`` and ``reencoded_chars``.
 
     An edit has ``doc_id``, ``edit_seq``, ``start``, ``removed`` and ``inserted``: it puts text in place of
     that many code points from ``start``, counted from 0 in the text as the edits before it left it.
-    ``vocabulary`` must be that of the index. A document's edits stream past it, so they may be many.
+    ``vocabulary`` must be that of the index.
+
+    A document's edits are joined to it as one list, so the index is not shuffled for a batch of edits that is
+    within Spark's broadcast limit. Where a list would exceed ``list_bytes``, they stream past the document instead.
 
     Edits apply in the order of ``edit_seq``, null first, then of their other columns; a repeated row
     applies twice. Positions are clipped to the text. A null ``start`` appends, and a null ``removed`` or
@@ -60,29 +71,43 @@ def apply_edits(
     """
     ranks = read_ranks(vocabulary)
 
-    def transform(rows: Iterator[dict]) -> Iterator[dict]:
-        segments_of = segmenter(ranks, segment_chars)
-        for doc_id, group in groupby(rows, itemgetter("doc_id")):
-            for own_rows in ([row] for row in group) if doc_id is None else [group]:
-                yield from _edited(own_rows, segments_of)
+    def edited(rows: DataFrame, grouped: Callable[[Iterator[dict]], Iterator[Iterable[dict]]]) -> DataFrame:
+        def transform(own_rows: Iterator[dict]) -> Iterator[dict]:
+            segments_of = segmenter(ranks, segment_chars)
+            for group in grouped(own_rows):
+                yield from _edited(group, segments_of)
+
+        return map_rows(rows, transform, _EDITED_SCHEMA)
 
     numbers = (F.col(name).cast("bigint") for name in ("edit_seq", "start", "removed"))
     changes = edits.select(document_id(), *numbers, whole_text("inserted")).where("doc_id IS NOT NULL")
+    sizes = changes.groupBy("doc_id").agg(F.sum(F.octet_length("inserted") + _EDIT_BYTES).alias("bytes"))
+    busy = stored(sizes.where(F.col("bytes") > list_bytes).select("doc_id"))
+    in_order = F.sort_array(F.collect_list(F.struct(*_EDIT_ORDER))).alias("edits")
+    lists = stored(changes.join(busy, "doc_id", "left_anti").groupBy("doc_id").agg(in_order))
+
     trees = index.select("doc_id", "text", "n_tokens", "tree_chars", "tree_tokens")
-    both = trees.unionByName(changes, allowMissingColumns=True)
-    spread_of_nulls = F.when(F.isnull("doc_id"), F.xxhash64("text"))
-    ordered = both.repartition("doc_id", spread_of_nulls).sortWithinPartitions(
-        "doc_id", F.isnull("text"), "edit_seq", "start", "removed", "inserted"
-    )
-    schema = f"{_INDEX_SCHEMA}, n_tokens_before bigint, n_edits bigint, reencoded_chars bigint"
-    return map_rows(ordered, transform, schema)
+    quiet = edited(trees.join(busy, "doc_id", "left_anti").join(lists, "doc_id", "left"), _with_listed_edits)
+    if busy.isEmpty():
+        return quiet
+    both = trees.unionByName(changes, allowMissingColumns=True).join(busy, "doc_id", "left_semi")
+    streams = both.repartition("doc_id").sortWithinPartitions("doc_id", F.isnull("text"), *_EDIT_ORDER)
+    return quiet.union(edited(streams, _with_following_edits))
+
+
+def _with_listed_edits(rows: Iterator[dict]) -> Iterator[Iterable[dict]]:
+    return ([row, *(row["edits"] or [])] for row in rows)
+
+
+def _with_following_edits(rows: Iterator[dict]) -> Iterator[Iterable[dict]]:
+    return (group for _, group in groupby(rows, itemgetter("doc_id")))
 
 
-def _edited(rows: Iterator[dict], segments_of: Segmenter) -> Iterator[dict]:
+def _edited(rows: Iterable[dict], segments_of: Segmenter) -> Iterator[dict]:
     """The documents at the head of the rows, after the edits that follow them."""
     documents, n_edits = [], 0
     for row in rows:
-        if row["text"] is not None:
+        if row.get("text") is not None:
             documents.append((row, SegmentTree(row["text"], row["tree_chars"], row["tree_tokens"])))
             continue
         n_edits += 1

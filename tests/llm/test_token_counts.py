@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from offerline.llm.token_counts import SegmentTree, apply_edits, index_documents, segmenter
 from offerline.scratch import materialize
 from tests.builders import frame
-from tests.compare import assert_same_records, records
+from tests.compare import assert_same_records, plan_of, records
 from tests.llm.corpus import ODD_TEXTS, documents, prose, recent_characters, with_clashing_columns
 
 EDITS = "doc_id bigint, edit_seq int, start int, removed int, inserted string"
@@ -51,7 +51,8 @@ def test_a_stored_index_follows_two_sets_of_edits_at_a_fraction_of_the_work(spar
         assert row.reencoded_chars < len(text) / 50
 
 
-def test_odd_documents_and_edits_have_their_stated_results(spark, library_encode):
+@pytest.mark.parametrize("list_bytes", [0, 100, 2**20])
+def test_odd_documents_and_edits_have_their_stated_results(spark, library_encode, list_bytes):
     odd = list(enumerate(ODD_TEXTS, 10))
     docs = [(1, None), (2, "one two"), (2, "uno dos"), (3, "abcdef"), (4, "gone"), (None, "x"), (None, "y"), *odd]
     edits = [
@@ -66,10 +67,15 @@ def test_odd_documents_and_edits_have_their_stated_results(spark, library_encode
     ]
     texts = [(1, "new text"), (2, "one two!!"), (2, "uno dos!!"), (3, "BAbcdef"), (4, ""), *docs[5:]]
     index = with_clashing_columns(index_documents(with_clashing_columns(documents(spark, docs))))
-    result = apply_edits(index, with_clashing_columns(frame(spark, edits, EDITS)))
+    result = apply_edits(index, with_clashing_columns(frame(spark, edits, EDITS)), list_bytes=list_bytes)
     expected = [{"doc_id": key, "text": text or "", "n_tokens": len(library_encode(text or ""))} for key, text in texts]
     assert_same_records(records(result.select("doc_id", "text", "n_tokens")), expected)
 
 
+def test_a_few_edits_do_not_shuffle_the_index(spark):
+    index = materialize(index_documents(documents(spark, [(key, prose(key)) for key in range(50)])))
+    assert "hashpartitioning" not in plan_of(apply_edits(index, frame(spark, [(7, 1, 0, 0, "New. ")], EDITS)))
+
+
 def test_empty_tables_stay_empty(spark):
     assert apply_edits(index_documents(documents(spark, [])), frame(spark, [], EDITS)).isEmpty()
