@@ -40,6 +40,12 @@ class Commits:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.folder = Folder(spark, path)
         self._manifests = Journal(spark, self.folder.child("_manifests"))
+        # A table from before the manifests must not pass for empty, or its rows would count as superseded.
+        if not self.folder.exists("_manifests") and self.folder.find("[0-9]*/_COMMITTED"):
+            raise ValueError(
+                f"{self.folder.path} has marked subfolders but no manifest. Read the last full one and those "
+                "after it as Parquet, and write them to a new table."
+            )
 
     def live(self) -> list[Commit]:
         """The commits that make up the table now, oldest first."""

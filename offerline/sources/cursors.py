@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerline.sources.files import Journal
+from offerline.sources.files import Folder, Journal
 
 
 def cursor_in(marks: DataFrame, job: str) -> int | None:
@@ -30,9 +30,12 @@ class Cursors:
     def get(self, job: str) -> int | None:
         """The job's cursor, or None if it is to start at the beginning."""
         _, position = Journal(self._spark, f"{self._path}/{job}").latest()
-        if position is None and self._initial is not None:
-            return cursor_in(self._initial, job)
-        return position
+        if position is not None:
+            return position
+        # A job that saved before it had a journal left empty files named <number>_<position>.
+        if saves := Folder(self._spark, f"{self._path}/{job}").find("[0-9]*_*"):
+            return int(saves[-1].partition("_")[2])
+        return None if self._initial is None else cursor_in(self._initial, job)
 
     def save(self, job: str, position: int) -> None:
         """Record that the job has taken everything up to and including ``position``."""

@@ -252,3 +252,22 @@ def test_parallel_steps_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(10).count()))
     assert finished == [10]
+
+
+def test_a_table_with_marker_files_does_not_pass_for_empty(spark, tmp_path):
+    rows, marked = spark.range(3), tmp_path / "0000000001.full.0123456789ab.rows"
+    rows.write.parquet(str(marked))
+    assert content(FolderTable(spark, str(tmp_path), rows.schema)) == []
+    (marked / "_COMMITTED").touch()
+    with pytest.raises(ValueError, match="no manifest"):
+        FolderTable(spark, str(tmp_path), rows.schema)
+
+
+def test_a_cursor_that_was_saved_as_a_file_name_still_counts(spark, tmp_path):
+    (tmp_path / "daily").mkdir()
+    for name in ("0000000001_90", "0000000002_308"):
+        (tmp_path / "daily" / name).touch()
+    cursors = Cursors(spark, str(tmp_path))
+    assert cursors.get("daily") == 308
+    cursors.save("daily", 400)
+    assert cursors.get("daily") == 400
