@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerline.functions.evaluation import computed_once
 from offerline.functions.identity import digest
 from offerline.functions.numbers import or_zero, positive
 from offerline.functions.text import properties, words
 from offerline.operators.cleaning import require
-from offerline.operators.joins import fan_out_join, lookup
+from offerline.operators.joins import lookup
 from offerline.operators.merging import top_per_key
-from offerline.operators.similarity import jaccard, similar_across
+from offerline.operators.similarity import SLACK, Bitmap, jaccard, similar_across
 from offerline.scratch import materialize
 
 # What each likeness, from 0 to 1, adds to a substitute's score.
@@ -30,6 +31,9 @@ WEIGHTS = {
 TIERS = (Fraction(1, 2), Fraction(1, 5))
 
 _TRAITS = ("words", "catid", "properties", "price")
+_PROPERTY_BITS, _DESTINATION_BITS = Bitmap("property_bits", 2), Bitmap("destination_bits", 1)
+# Each portion of a category is this much larger than those before, and yields about as many new offers per place.
+_FIRST_PORTION, _PORTION_GROWTH = 256, 12
 
 
 def suggest_substitutes(
@@ -38,9 +42,11 @@ def suggest_substitutes(
     """The best available substitutes for each unavailable offer, with their tier, their score and its parts.
 
     A substitute is any available offer whose title reaches one of the falling ``tiers`` of Jaccard
-    similarity. They are ranked by tier, then by score, then by id. Every one of them is considered, but a
-    looser tier, which costs more to search, only for the offers that the closer ones leave short.
-    ``cleaned`` tells to which destinations each item has been offered.
+    similarity. They are ranked by tier, then by score, then by id. ``cleaned`` tells to which
+    destinations each item has been offered.
+
+    Every one of them is considered: first those of the same category, in growing portions, and then all
+    others. The best so far set a bar, and an offer is scored unless a bound shows that it cannot reach that.
     """
     routes = cleaned.groupBy("itemid").agg(F.sort_array(F.collect_set("shippingto")).alias("destinations"))
     described = materialize(
@@ -60,42 +66,108 @@ def suggest_substitutes(
     )
     # Offers that agree in all that is scored need one search between them, and only their first few can win one.
     missing = described.where("NOT available").withColumn("need", digest(F.to_json(F.struct(*_TRAITS, "shippingto"))))
-    needs = materialize(missing.select("need", *_TRAITS, "shippingto").distinct())
+    needs = _outlined(missing.select("need", *_TRAITS, "shippingto").distinct(), F.array("shippingto"))
+    needs = materialize(needs)
     stock = top_per_key(described.where("available"), [*_TRAITS, "destinations"], [F.asc("itemid")], places, "twin")
-    stock = materialize(stock.select(F.col("words").alias("other_words"), F.struct("*").alias("other")))
+    stock = materialize(_outlined(stock.select("itemid", "title", *_TRAITS, "destinations"), F.col("destinations")))
+
+    best = None
+    for portion in _portions(stock):
+        best = materialize(_best(needs, portion, best, tiers, places, same_shelf=True))
+    best = materialize(_best(needs, stock, best, tiers, places, same_shelf=False))
+    return lookup(missing.select("itemid", "title", "price", "need"), best, ["need"]).drop("need")
+
 
-    found = []
-    for threshold in tiers[:-1]:
-        best = materialize(_best(needs, stock, threshold, tiers, places))
-        met = best.where(F.col("substitute_rank") == places).select("need")
-        found.append(best.join(met, "need", "left_semi"))
-        needs = materialize(needs.join(met, "need", "left_anti"))
-    found.append(materialize(_best(needs, stock, tiers[-1], tiers, places)))
-    asked = missing.select("itemid", "title", "price", "need")
-    return lookup(asked, reduce(DataFrame.unionByName, found), ["need"]).drop("need")
+def _outlined(offers: DataFrame, destinations: Column) -> DataFrame:
+    """The offers with their bitmaps and their ``shelf``: one for each category, and one for those without."""
+    shelved = offers.withColumn("shelf", F.xxhash64("catid"))
+    return _PROPERTY_BITS.added_to(_DESTINATION_BITS.added_to(shelved, destinations), F.col("properties"))
 
 
-def _best(needs: DataFrame, stock: DataFrame, threshold: Fraction, tiers: Sequence[Fraction], places: int) -> DataFrame:
-    """For each need, the best offers among all whose titles are at least so alike."""
-    titles = similar_across(needs.select("words").distinct(), stock.select("other.words").distinct(), threshold)
-    matches = fan_out_join(fan_out_join(titles, needs, ["words"]), stock, ["other_words"])
+def _portions(stock: DataFrame) -> Iterator[DataFrame]:
+    """All of the stock in growing portions, of which the first has about ``_FIRST_PORTION`` offers of each shelf."""
+    shelves = materialize(stock.groupBy("shelf").count())
+    largest = shelves.agg(F.max("count")).first()[0] or 1
+    counted, turn = lookup(stock, shelves, ["shelf"]), F.pmod(F.xxhash64("itemid"), "count")
+    start, end = 0, _FIRST_PORTION
+    while start < largest:
+        yield counted.where(turn.between(start, end - 1)).drop("count")
+        start, end = end, end * _PORTION_GROWTH
 
-    price, other_price = F.col("price"), F.col("other.price")
+
+def _best(
+    needs: DataFrame, stock: DataFrame, held: DataFrame | None, tiers: Sequence[Fraction], places: int, same_shelf: bool
+) -> DataFrame:
+    """For each need, the best among the offers ``held`` so far and the stock on its own shelf, or on all others."""
+    price, other_price = F.col("price"), F.col("other_price")
     likeness = {
         "title_similarity": F.col("similarity"),
-        "same_category": (F.col("catid") == F.col("other.catid")).eqNullSafe(True),
-        "ships_there": F.array_contains("other.destinations", F.col("shippingto")).eqNullSafe(True),
+        "same_category": (F.col("catid") == F.col("other_catid")).eqNullSafe(True),
+        "ships_there": F.array_contains("other_destinations", F.col("shippingto")).eqNullSafe(True),
         "price_similarity": or_zero(F.least(price / other_price, other_price / price)),
-        "property_similarity": or_zero(jaccard(F.col("properties"), F.col("other.properties"))),
+        "property_similarity": or_zero(jaccard(F.col("properties"), F.col("other_properties"))),
     }
-    scored = matches.withColumns(likeness).select(
-        "need",
-        F.col("other.itemid").alias("substitute_id"),
-        F.col("other.title").alias("substitute_title"),
-        other_price.alias("substitute_price"),
-        sum(((F.col("similarity") < float(tier)).cast("int") for tier in tiers), 1).alias("tier"),
-        sum(weight * F.col(name).cast("double") for name, weight in WEIGHTS.items()).alias("score"),
-        *WEIGHTS,
+    barred = _with_bar(needs, held, len(tiers), places)
+    matches = _contenders(barred, stock, tiers, likeness["price_similarity"], same_shelf)
+    scored = (
+        matches.withColumns(likeness)
+        .withColumn("tier", sum(((F.col("similarity") < float(tier)).cast("int") for tier in tiers), 1))
+        .withColumn("score", computed_once(_score({name: F.col(name) for name in WEIGHTS})))
+        .where("tier < bar_tier OR score >= bar_score")
+        .select(
+            "need",
+            F.col("other_itemid").alias("substitute_id"),
+            F.col("other_title").alias("substitute_title"),
+            other_price.alias("substitute_price"),
+            "tier",
+            "score",
+            *WEIGHTS,
+        )
     )
+    if held is not None:
+        scored = scored.unionByName(held.drop("substitute_rank"))
     order = [F.asc("tier"), F.desc("score"), F.asc("substitute_id")]
     return top_per_key(scored, ["need"], order, places, "substitute_rank")
+
+
+def _score(likeness: Mapping[str, Column]) -> Column:
+    """What the given likenesses add up to."""
+    return sum(WEIGHTS[name] * value.cast("double") for name, value in likeness.items())
+
+
+def _with_bar(needs: DataFrame, held: DataFrame | None, loosest: int, places: int) -> DataFrame:
+    """The needs with the tier and score that an offer must match to take their last place, the lowest if it is free."""
+    if held is None:
+        return needs.withColumns({"bar_tier": F.lit(loosest), "bar_score": F.lit(0.0)})
+    last = held.where(F.col("substitute_rank") == places).selectExpr("need", "tier AS bar_tier", "score AS bar_score")
+    return needs.join(last, "need", "left").fillna({"bar_tier": loosest, "bar_score": 0.0})
+
+
+def _contenders(
+    needs: DataFrame, stock: DataFrame, tiers: Sequence[Fraction], price_similarity: Column, same_shelf: bool
+) -> DataFrame:
+    """Each need with every offer that may reach its bar: by a closer tier, or by its score in the same tier."""
+    thresholds = F.lit([math.inf, *map(float, tiers)])
+    by_category = _score({"same_category": F.isnotnull("catid") & F.lit(same_shelf)})
+    needs = needs.withColumns(
+        {"closer": thresholds[F.col("bar_tier") - 1], "lacking": F.col("bar_score") - by_category - SLACK}
+    )
+
+    def title_needed(**at_most: Column) -> Column:
+        return F.least("closer", (F.col("lacking") - _score(at_most)) / WEIGHTS["title_similarity"])
+
+    for_need = title_needed(
+        ships_there=F.isnotnull("shippingto"),
+        price_similarity=F.isnotnull("price"),
+        property_similarity=F.size("properties") > 0,
+    )
+    for_pair = title_needed(
+        ships_there=_DESTINATION_BITS.overlap_ceiling() > 0,
+        price_similarity=price_similarity,
+        property_similarity=_PROPERTY_BITS.jaccard_ceiling(),
+    )
+    for_need = F.greatest(thresholds[F.col("bar_tier")], for_need)
+    if same_shelf:
+        return similar_across(needs, stock, tiers[-1], for_need, for_pair, within=["shelf"])
+    elsewhere = F.when(F.col("shelf") != F.col("other_shelf"), for_pair).otherwise(math.inf)
+    return similar_across(needs, stock, tiers[-1], for_need, elsewhere)

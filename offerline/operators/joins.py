@@ -16,6 +16,8 @@ from offerline.session import shuffle_partitions
 _WATCHED_KEYS = 100
 # A hot key is cut into pieces this much smaller than a task's fair share, so that they spread evenly.
 _PIECES_PER_TASK = 16
+# Rows that are gathered into an array are about this many.
+_PACK_ROWS = 256
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -52,27 +54,46 @@ def lookup(
     return join_on(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 256) -> DataFrame:
+def fan_out_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 256, sifted_by: Sequence[str] = ()
+) -> DataFrame:
     """An inner join for keys that can have many rows on both sides.
 
     Spark splits a join by the size of its input, so it misses a key that is large only in its
     output. Here the right rows of a crowded key are dealt into tiles of about ``tile_rows``, and
     each tile meets the key's left rows wherever it lands. ``right`` is read more than once.
+
+    If a filter will drop nearly all pairs, name the few right columns that it reads in ``sifted_by``.
+    They are gathered into arrays, which are far quicker to go through than whole rows.
     """
-    keys = list(keys)
-    crowded = right.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles")).where("_tiles > 1")
-    if crowded.isEmpty():
+    keys, group_rows = list(keys), min(tile_rows, _PACK_ROWS) if sifted_by else tile_rows
+    crowded = right.groupBy(*keys).agg(F.count("*").alias("_count")).where(F.col("_count") > group_rows)
+    if not sifted_by and crowded.isEmpty():
         return left.join(right, keys)
     crowded = materialize(crowded)
-    tiles = F.coalesce("_tiles", F.lit(1))
+    tiles, groups = (F.ceil(F.coalesce("_count", F.lit(1)) / rows) for rows in (tile_rows, group_rows))
 
-    def tiled(rows: DataFrame, tile: Column) -> DataFrame:
-        placed = rows.join(crowded, keys, "left").withColumn("_tile", tile).drop("_tiles")
+    def tiled(rows: DataFrame, **places: Column) -> DataFrame:
+        placed = rows.join(crowded, keys, "left").withColumns(places).drop("_count")
         return placed.repartition(shuffle_partitions(rows.sparkSession), *keys, "_tile")
 
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
-    own_tile = F.pmod(F.xxhash64(*right.columns), tiles)
-    return tiled(left, every_tile).join(tiled(right, own_tile), [*keys, "_tile"]).drop("_tile")
+    every_tile = tiled(left, _tile=F.explode(F.sequence(F.lit(0), tiles - 1)))
+    own_group = F.pmod(F.xxhash64(*right.columns), groups)
+    if not sifted_by:
+        return every_tile.join(tiled(right, _tile=own_group), [*keys, "_tile"]).drop("_tile")
+
+    rest = [name for name in right.columns if name not in {*keys, *sifted_by}]
+    packs = (
+        tiled(right, _tile=own_group % tiles, _pack=own_group)
+        .groupBy(*keys, "_tile", "_pack")
+        .agg(F.collect_list(F.struct(F.struct(*sifted_by).alias("_sifted"), *rest)).alias("_rows"))
+        .withColumn("_all_sifted", F.col("_rows._sifted"))
+    )
+    return (
+        every_tile.join(packs.hint("merge"), [*keys, "_tile"])
+        .select(*left.columns, "_rows", F.posexplode("_all_sifted").alias("_at", "_sifted"))
+        .select(*left.columns, "_sifted.*", *(F.get("_rows", "_at")[name].alias(name) for name in rest))
+    )
 
 
 def _is_small(rows: DataFrame) -> bool:

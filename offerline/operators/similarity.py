@@ -8,16 +8,75 @@ words, however many sets have them, bring about no comparison, and no similar pa
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerline.functions.evaluation import computed_once, with_value
+from offerline.functions.numbers import or_zero
 from offerline.operators.joins import fan_out_join, lookup
 from offerline.scratch import materialize
 
 # Larger sets are filed under single words, because their pairs of words would be too many.
 _LARGEST_FILED_BY_PAIRS = 32
+# Most pairs cost only a look at their bitmaps, so a tile must be large to be worth sending a row to it.
+_TILE_ROWS = 8192
+# Bounds are widened by this much, so that rounding never makes them rule out a pair that just qualifies.
+SLACK = 1e-9
+
+
+@dataclass(frozen=True)
+class Bitmap:
+    """A set hashed into the bits of ``width`` integer columns, which bound its overlap with another at little cost.
+
+    In a pair of rows, the columns of the second have ``other_`` before their names.
+    """
+
+    name: str
+    width: int
+
+    def added_to(self, rows: DataFrame, members: Column) -> DataFrame:
+        """The rows with the bitmap of an array of distinct members."""
+        places = F.transform(members, lambda member: F.pmod(F.hash(member), F.lit(64 * self.width)))
+
+        def part(index: int) -> Column:
+            def with_bit(bits: Column, place: Column) -> Column:
+                is_here = (F.shiftright(place, 6) == index).cast("bigint")
+                return bits.bitwiseOR(F.call_function("shiftleft", is_here, place % 64))
+
+            return or_zero(F.aggregate("_places", F.lit(0).cast("bigint"), with_bit))
+
+        parts = {f"{self.name}_{index}": part(index) for index in range(self.width)}
+        size, bits_set = or_zero(F.array_size("_places")), reduce(add, map(F.bit_count, parts))
+        counts = {f"{self.name}_size": size, f"{self.name}_hidden": size - bits_set}
+        return rows.withColumn("_places", places).withColumns(parts).withColumns(counts).drop("_places")
+
+    def overlap_ceiling(self) -> Column:
+        """The most members that a pair can share: one per common bit, and those that hide behind another's bit."""
+        common = (F.bit_count(own.bitwiseAND(other)) for own, other in map(self._of_both, range(self.width)))
+        # Doubles are added without a check for overflow.
+        return reduce(add, common, F.least(*self._of_both("hidden")).cast("double"))
+
+    def total_size(self) -> Column:
+        """The sizes of a pair's two sets together."""
+        own, other = self._of_both("size")
+        return own.cast("double") + other
+
+    def jaccard_ceiling(self) -> Column:
+        """A value that the Jaccard similarity of a pair does not exceed."""
+        total = self.total_size()
+        return or_zero(F.try_divide(total, total - self.overlap_ceiling()) - (1 - SLACK))
+
+    def _of_both(self, suffix: int | str) -> tuple[Column, Column]:
+        return F.col(f"{self.name}_{suffix}"), F.col(f"other_{self.name}_{suffix}")
+
+
+_WORD_BITS = Bitmap("_word_bits", 6)
 
 
 def jaccard(left: Column, right: Column) -> Column:
@@ -57,31 +116,69 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return compared.where(F.col("similarity") >= float(threshold))
 
 
-def similar_across(left: DataFrame, right: DataFrame, threshold: Fraction) -> DataFrame:
-    """Every set on the left with every set on the right whose similarity reaches ``threshold``, however low that is.
+def similar_across(
+    left: DataFrame,
+    right: DataFrame,
+    threshold: Fraction,
+    for_row: Column | None = None,
+    for_pair: Column | None = None,
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """Every row on the left with every row on the right whose similarity reaches ``threshold``, however low that is.
 
-    Both sides have distinct sets of ``words``. The result has ``words``, ``other_words`` and ``similarity``.
-    Similar sets may have just one word in common here, so they meet on single words.
+    Both sides have sets of ``words``. The result has the left columns, the right ones with ``other_`` before
+    their names, and ``similarity``. ``for_row`` raises the threshold for a left row, and ``for_pair``, which
+    should be cheap, for one pair. Words are compared only if their bitmaps leave room for that much.
+
+    Similar sets may have just one word in common here, so they meet on single words. If ``within`` names
+    columns in which the rows must be equal, they meet on those instead.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
-    both = left.select("words", F.lit(True).alias("is_left")).union(right.select("words", F.lit(False)))
-    sets = materialize(both.withColumn("id", F.monotonically_increasing_id()))
-    reach = F.size("shared") - F.col("place")
-    prefixes = materialize(
-        _by_rarity(sets)
-        .join(sets, "id")
-        .select("*", F.posexplode("shared").alias("place", "word"))
-        .where(reach >= _share(F.col("size"), threshold))
-        .select("is_left", "word", "words", F.slice("shared", 1, F.col("place")).alias("rarer"))
+    own, other = left.columns, [f"other_{name}" for name in right.columns]
+    least = F.lit(float(threshold)) if for_row is None else F.greatest(F.lit(float(threshold)), for_row)
+    left, right = (_WORD_BITS.added_to(side.where(F.size("words") > 0), F.col("words")) for side in (left, right))
+    left, right = left.withColumn("_least", least), right.toDF(*(f"other_{name}" for name in right.columns))
+    if within:
+        left = left.withColumn("_rarer", F.slice("words", 1, 0))
+        right = right.withColumns({name: F.col(f"other_{name}") for name in within})
+    else:
+        right = right.withColumn("_word", F.explode("other_words"))
+        left = materialize(_probes(left, right))
+        right = right.join(materialize(left.select("_word").distinct()), "_word", "left_semi")
+
+    def suffices(similarity: Column) -> Column:
+        for_its_row = similarity >= F.col("_least")
+        return for_its_row if for_pair is None else for_its_row & (similarity >= for_pair)
+
+    total, overlap = F.size("words") + F.size("other_words"), F.size(F.array_intersect("words", "other_words"))
+    # Two sets count where they meet on their rarest common word, and so just once.
+    counts_here = ~F.arrays_overlap("_rarer", "other_words")
+    similarity = F.when(counts_here, with_value(overlap, lambda common: common / (total - common)))
+    left = left.withColumn("_share", F.col("_least") / (1 + F.col("_least")) - SLACK)
+    bitmap = [name for name in right.columns if name.startswith(f"other_{_WORD_BITS.name}")]
+    return (
+        fan_out_join(left, right, within or ["_word"], _TILE_ROWS, sifted_by=bitmap)
+        .where(_WORD_BITS.overlap_ceiling() >= F.col("_share") * _WORD_BITS.total_size())
+        .withColumn("_ceiling", computed_once(_WORD_BITS.jaccard_ceiling()))
+        .where(suffices(F.col("_ceiling")))
+        .withColumn("similarity", computed_once(similarity))
+        .where(suffices(F.col("similarity")))
+        .select(*own, *other, "similarity")
     )
-    others = prefixes.where("NOT is_left").withColumnsRenamed({"words": "other_words", "rarer": "other_rarer"})
+
+
+def _probes(sets: DataFrame, filed: DataFrame) -> DataFrame:
+    """Each set under every ``_word`` that can be the rarest it shares with a similar one, with those ``_rarer``."""
+    frequencies = materialize(filed.groupBy("_word").count())
+    uses = materialize(sets.select("words").distinct()).withColumn("_word", F.explode("words"))
+    ranked = F.sort_array(F.collect_list(F.struct("count", "_word")))["_word"]
+    ordered = lookup(uses, frequencies, ["_word"]).groupBy("words").agg(ranked.alias("_shared"))
     return (
-        fan_out_join(prefixes.where("is_left").drop("is_left"), others.drop("is_left"), ["word"])
-        # Two sets count where they meet on their rarest common word, and so just once.
-        .where(~F.arrays_overlap("rarer", "other_rarer"))
-        .select("words", "other_words", jaccard(F.col("words"), F.col("other_words")).alias("similarity"))
-        .where(F.col("similarity") >= float(threshold))
+        sets.join(ordered, "words")
+        .select("*", F.posexplode("_shared").alias("_place", "_word"))
+        .where((F.size("_shared") - F.col("_place")) / F.size("words") >= F.col("_least"))
+        .select(*sets.columns, "_word", F.slice("_shared", 1, F.col("_place")).alias("_rarer"))
     )
 
 

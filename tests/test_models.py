@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from offerline.definitions import definition
-from offerline.models import queries
+from offerline.models import queries, substitutes
 from offerline.models.categories import classify_offers
 from offerline.models.demand import sales_forecast, stockout_risk
 from offerline.models.estimates import estimate_sales, estimate_weights
@@ -298,3 +298,27 @@ def test_substitutes_equal_a_search_through_all_offers(spark, sample_data, sprea
         ranked = sorted((tier(item, other), -score(item, other)) for other in in_stock)
         assert suggested.pop(item, []) == pytest.approx([-worth for level, worth in ranked[:5] if level <= len(TIERS)])
     assert not suggested
+
+
+def test_few_of_very_many_alike_offers_are_ranked_and_the_best_still_win(spark, monkeypatch):
+    offers = spark.range(6020).selectExpr(
+        "string(id) AS itemid",
+        "id < 6000 AS available",
+        "if(id = 5999, 'other', 'kettles') AS catid",
+        "'Near' AS shippingto",
+        "if(id < 5999, concat('steel kettle model', id, ' size', id), 'steel kettle red lid') AS title",
+        "double(if(id < 6000, id + 1, 2 * id)) AS min_promotionprice",
+        "0D AS min_price",
+        "'' AS properties_list",
+    )
+    ranked, rank = [], substitutes.top_per_key
+
+    def counted(rows, keys, *ranking):
+        ranked.append(rows.count() if keys == ["need"] else 0)
+        return rank(rows, keys, *ranking)
+
+    monkeypatch.setattr(substitutes, "top_per_key", counted)
+    suggested = substitutes.suggest_substitutes(offers, offers).collect()
+    places = Counter((row.substitute_rank, row.substitute_id, row.tier) for row in suggested)
+    assert places == {(place, str(6000 - place), min(place, 2)): 20 for place in range(1, 6)}
+    assert sum(ranked) < 20 * 6000 / 10
