@@ -94,8 +94,9 @@ def _header_names() -> Column:
 
 def parse_files(records: DataFrame, schema: StructType, required: Sequence[str] = ()) -> DataFrame:
     """:func:`parse_records`, but a file whose header does not name the schema's fields in order is rejected whole."""
-    strays = records.where((F.col("line_no") == 0) & (_header_names() != F.lit(schema.names))).select("file_name")
-    strays = materialize(strays)
+    # As two conditions, Spark would move the costly one ahead of the numbering, and take every record for a header.
+    is_stray = F.when(F.col("line_no") == 0, _header_names()) != F.lit(schema.names)
+    strays = materialize(records.where(is_stray).select("file_name"))
     parsed = parse_records(lookup(records, strays, ["file_name"], "left_anti"), schema, required)
     refused = lookup(records, strays, ["file_name"], "left_semi").where(F.col("line_text").rlike(r"\S"))
     return parsed.unionByName(refused.withColumnRenamed("line_text", "rejected_text"), allowMissingColumns=True)

@@ -81,10 +81,14 @@ class _InFolder:
         return self._load([newest[name] for name in sorted(wanted)])
 
 
-def _partitioned(rows: DataFrame, partition: str, value: Column, *order: str) -> Callable[[str], None]:
+def _partitioned(
+    rows: DataFrame, partition: str, value: Column, *order: str, rebalance: bool = True
+) -> Callable[[str], None]:
     """A writer of one subfolder per value. The files keep every column, so a subfolder can be read on its own."""
-    # Rebalancing gives a quiet partition one file and still spreads a busy one over many tasks.
-    dealt = rows.withColumn(partition, value).hint("rebalance", partition)
+    dealt = rows.withColumn(partition, value)
+    if rebalance:
+        # Rebalancing gives a quiet partition one file and still spreads a busy one over many tasks.
+        dealt = dealt.hint("rebalance", partition)
     return dealt.sortWithinPartitions(partition, *order).write.partitionBy(partition).parquet
 
 
@@ -173,6 +177,8 @@ class RangedTable(_InFolder):
     """
 
     _PARTITION = "by_range"
+    # Each task can afford a file for so many ranges, so a write to no more than these needs no shuffle.
+    _FEW_RANGES = 8
 
     def __init__(self, spark: SparkSession, path: str, range_rows: int = 2**24) -> None:
         super().__init__(spark, path)
@@ -192,7 +198,8 @@ class RangedTable(_InFolder):
         self.schema = rows.schema
         first, last, count = rows.agg(F.min("row_seq"), F.max("row_seq"), F.count("*")).first()
         if count:
-            self._store(rows, FULL, width=min((last - first + 1) * self.range_rows // count or 1, 2**62))
+            width = min((last - first + 1) * self.range_rows // count or 1, 2**62)
+            self._store(rows, FULL, width, ranges=last // width - first // width + 1)
         else:
             self.commits.add(FULL, rows.write.parquet)
 
@@ -209,10 +216,11 @@ class RangedTable(_InFolder):
         width = int(live[0].label)
         touched = [number for (number,) in rows.selectExpr(f"row_seq DIV {width}").distinct().collect()]
         self.schema = self.schema or self._load([f"{live[0].path}/{live[0].parts[0]}"]).schema
-        self._store(combine(self._load_parts(self._PARTITION, touched), rows), PARTIAL, width)
+        self._store(combine(self._load_parts(self._PARTITION, touched), rows), PARTIAL, width, len(touched))
 
-    def _store(self, rows: DataFrame, kind: str, width: int) -> None:
-        self.commits.add(kind, _partitioned(rows, self._PARTITION, F.expr(f"row_seq DIV {width}")), label=str(width))
+    def _store(self, rows: DataFrame, kind: str, width: int, ranges: int) -> None:
+        write = _partitioned(rows, self._PARTITION, F.expr(f"row_seq DIV {width}"), rebalance=ranges > self._FEW_RANGES)
+        self.commits.add(kind, write, label=str(width))
 
 
 class LogTable(_InFolder):

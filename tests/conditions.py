@@ -51,3 +51,17 @@ def scalable_plans_only(spark: SparkSession) -> Iterator[None]:
         patch.setattr(frame_class, "toArrow", lambda rows: fetch(checked(rows)))
         yield
     assert plans
+
+
+@contextmanager
+def plans_written() -> Iterator[list[str]]:
+    """The plans of all that the block writes."""
+    open_writer, plans = DataFrameWriter.__init__, []
+
+    def noted(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(plan_of(rows))
+        open_writer(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", noted)
+        yield plans

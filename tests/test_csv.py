@@ -4,10 +4,12 @@ import csv as python_csv
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from offerline.schemas import FLAG, NUMBER, ROW_SEQ, TEXT
 from offerline.sources import csv
+from offerline.sources.lines import as_records, scan_lines
 from tests.builders import csv_line, frame
 from tests.compare import assert_same_records, records
 
@@ -141,3 +143,11 @@ def test_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "b.csv").write_text("price,itemId\n2,b\n")
     with pytest.raises(ValueError, match="different headers"):
         csv.read_extract(spark, str(tmp_path), TYPED)
+
+
+def test_only_the_first_record_of_a_file_is_split_as_a_header(spark, tmp_path, monkeypatch):
+    (tmp_path / "f.csv").write_text('a,b,c\n1,2,3\n4,"5\n6",7\n')
+    strict = F.when(F.col("line_text") == "a,b,c", csv._header_names()).otherwise(F.raise_error("This is no header."))
+    monkeypatch.setattr(csv, "_header_names", lambda: strict)
+    parsed = csv.parse_files(as_records(scan_lines(spark.read, str(tmp_path))), TEXTS)
+    assert sorted(parsed.select(*"abc").collect()) == [("1", "2", "3"), ("4", "5\n6", "7")]

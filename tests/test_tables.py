@@ -17,6 +17,7 @@ from offerline.sources.jdbc import Database, JdbcTable
 from offerline.sources.tables import DatedTable, FolderTable, KeyedTable, LogTable, RangedTable
 from tests.builders import frame, in_process_database
 from tests.compare import assert_same_rows
+from tests.conditions import plans_written
 
 ROWS = "row_seq bigint, item string, title string, available boolean"
 FAILURES = (Py4JJavaError, PySparkException)
@@ -271,3 +272,12 @@ def test_a_cursor_that_was_saved_as_a_file_name_still_counts(spark, tmp_path):
     assert cursors.get("daily") == 308
     cursors.save("daily", 400)
     assert cursors.get("daily") == 400
+
+
+@pytest.mark.parametrize(("range_rows", "shuffles"), [(50, 0), (5, 1)])
+def test_rows_are_shuffled_into_their_ranges_only_if_those_are_many(spark, tmp_path, range_rows, shuffles):
+    table = RangedTable(spark, str(tmp_path), range_rows)
+    with plans_written() as plans:
+        table.replace(spark.range(100).toDF("row_seq"))
+    assert [plan.count("Exchange") for plan in plans] == [shuffles]
+    assert content(table) == [(row_seq,) for row_seq in range(100)]
