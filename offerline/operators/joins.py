@@ -37,9 +37,9 @@ def lookup(
     every salt. That pass reads ``origin``, if the rows have a cheaper ancestor with the same keys.
     """
     origin = rows if origin is None else origin
-    if _is_small(table):
+    if is_small(table):
         return join_on(rows, table, keys, how)
-    if _is_small(origin):
+    if is_small(origin):
         return join_on(rows, join_on(table, origin.select(*keys), keys, "left_semi"), keys, how)
 
     code = F.xxhash64(*keys)
@@ -96,7 +96,7 @@ def fan_out_join(
     )
 
 
-def _is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
     """Whether Spark would broadcast these rows, going by the size of the files that they come from."""
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return size <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

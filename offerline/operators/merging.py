@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerline.operators.joins import is_small
+
+# Up to this many repeated keys are named in a plan, by their hashes.
+_MAX_LISTED_KEYS = 20_000
+
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, rank: str) -> DataFrame:
     """The first ``count`` rows of each key, with their position from 1 in the column ``rank``.
@@ -28,12 +33,36 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return top_per_key(rows, keys, [F.desc(name) for name in order], 1, "_recency").drop("_recency")
 
 
-def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+def may_repeat(stored: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition on the keys that holds for every row whose key comes more than once. Only hashes are shuffled.
+
+    It holds for all rows if they are too few to be worth the search, or the repeated keys too many to list.
+    """
+    if is_small(stored):
+        return F.lit(True)
+    code = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    repeated = stored.groupBy(F.expr(code).alias("code")).count().where("count > 1")
+    (codes,) = repeated.limit(_MAX_LISTED_KEYS + 1).agg(F.collect_list("code")).first()
+    if len(codes) > _MAX_LISTED_KEYS:
+        return F.lit(True)
+    return F.expr(f"{code} IN ({', '.join(f'{value}L' for value in codes)})") if codes else F.lit(False)
+
+
+def latest_stored_per_key(stored: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """:func:`latest_per_key` for rows that read cheaply and alike each time. Those without a rival skip the shuffle."""
+    contested = may_repeat(stored, keys)
+    return stored.where(~contested).unionByName(latest_per_key(stored.where(contested), keys, order))
+
+
+def upsert(
+    target: DataFrame, updates: DataFrame, keys: Sequence[str], order: Sequence[str] = (), stored: bool = False
+) -> DataFrame:
     """The target after a merge, in one shuffle: known keys overwritten whole, new ones added, the rest kept.
 
     Of a key's updates the one that is greatest in ``order`` counts. An update to null takes effect
-    like any other.
+    like any other. ``stored`` promises that both sides suit :func:`latest_stored_per_key`.
     """
     marked = updates.withColumn("_update", F.lit(True))
     both = target.withColumn("_update", F.lit(False)).unionByName(marked, allowMissingColumns=True)
-    return latest_per_key(both, keys, ["_update", *order]).select(*target.columns)
+    latest = latest_stored_per_key if stored else latest_per_key
+    return latest(both, keys, ["_update", *order]).select(*target.columns)

@@ -17,7 +17,7 @@ from offerline.functions.numbers import nan_to_null
 from offerline.functions.times import parse_load_time
 from offerline.operators.cleaning import clean, ids_as_text, map_numbers
 from offerline.operators.increments import last_position
-from offerline.operators.merging import latest_per_key
+from offerline.operators.merging import latest_stored_per_key
 from offerline.plans.staging import StagingArea, stage
 from offerline.schemas import CLEANED, CSV_RECORD, LAKE, ROW_SEQ, TEXT
 from offerline.scratch import materialize
@@ -100,7 +100,7 @@ def latest_copies(copies: DataFrame) -> DataFrame:
     """One row per row_seq: the copy loaded last, a table's before a file's, a later record's before an earlier's."""
     # The greatest value wins in each column, and 'db' sorts after 'csv'.
     precedence = ["current_datetime", "staged_in", "file_name", "line_no", "load_time_text"]
-    return latest_per_key(copies, ["row_seq"], precedence).select("row_seq", "staged_in", *LAKE.names[1:])
+    return latest_stored_per_key(copies, ["row_seq"], precedence).select("row_seq", "staged_in", *LAKE.names[1:])
 
 
 def export_lake(lake: Lake, target: Table) -> None:

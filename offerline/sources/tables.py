@@ -206,7 +206,7 @@ class RangedTable(_InFolder):
     def merge(self, updates: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> None:
         if "row_seq" not in keys:
             raise ValueError("A key without row_seq could lie in any range.")
-        self._rewrite(updates, lambda stored, changed: upsert(stored.drop(*order), changed, keys, order))
+        self._rewrite(updates, lambda stored, changed: upsert(stored.drop(*order), changed, keys, order, stored=True))
 
     def _rewrite(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         live, rows = self.commits.live(), materialize(rows)

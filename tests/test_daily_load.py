@@ -7,6 +7,7 @@ from unittest.mock import MagicMock
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from offerline.operators import merging
 from offerline.operators.cleaning import clean
 from offerline.plans.lake import TABLE_IMPORT_JOB, Lake, as_lake_rows, daily_load, export_lake, import_files
 from offerline.plans.staging import STAGING_JOB, StagingArea, stage
@@ -16,6 +17,7 @@ from offerline.sources.landing import LandedRecords
 from offerline.sources.tables import RangedTable
 from tests.builders import START, csv_line, deliver, frame, in_process_database, listing, staged_row
 from tests.compare import assert_same_rows, records
+from tests.conditions import plans_written
 
 TITLE = ' a "title",\r\nover two lines '
 
@@ -165,3 +167,27 @@ def test_a_later_export_rewrites_only_the_ranges_that_it_touches(spark, tmp_path
 
     export_lake(lake, afresh := RangedTable(spark, str(tmp_path / "afresh")))
     assert_same_rows(target.read(), afresh.read())
+
+
+def import_copies(spark, lake, positions, title):
+    day = lake.from_table.commits.next_number()
+    rows = [staged_row(row_seq, day, title=title) for row_seq in positions]
+    lake.from_table.append(as_lake_rows(frame(spark, rows, "staging_rows")))
+
+
+def test_rows_that_came_once_reach_the_warehouse_without_being_ranked(spark, lake, target, spread_out):
+    with plans_written() as plans:
+        for positions in (range(6), range(6, 12)):
+            import_copies(spark, lake, positions, "once")
+            export_lake(lake, target)
+    assert not any("Window" in plan for plan in plans)
+    assert sorted(row.row_seq for row in target.read().collect()) == list(range(12))
+
+
+@pytest.mark.parametrize("listed", [1, 2])
+def test_later_copies_win_whether_or_not_their_keys_can_be_listed(spark, lake, target, spread_out, monkeypatch, listed):
+    monkeypatch.setattr(merging, "_MAX_LISTED_KEYS", listed)
+    for positions, title in ((range(4), "old"), (range(2, 5), "new")):
+        import_copies(spark, lake, positions, title)
+        export_lake(lake, target)
+    assert [row.title for row in target.read().orderBy("row_seq").collect()] == ["old", "old", "new", "new", "new"]
