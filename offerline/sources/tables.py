@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from offerline.functions.times import utc_date
 from offerline.operators.increments import after_cursor
 from offerline.operators.joins import join_on
-from offerline.operators.merging import latest_per_key, upsert
+from offerline.operators.merging import latest_per_key, may_repeat, upsert
 from offerline.schemas import FLAG
 from offerline.scratch import materialize
 from offerline.sources.commits import FULL, PARTIAL, Commit, Commits, due_for_folding
@@ -324,14 +324,15 @@ class KeyedTable(_InFolder):
 
     def compact(self) -> None:
         """Fold the changes into a new full copy, which keeps every column that any writer has stored."""
-        self.commits.add(FULL, self._current(schema=None).sortWithinPartitions(*self.keys).write.parquet)
+        self.commits.add(FULL, self._current(schema=None, whole=True).sortWithinPartitions(*self.keys).write.parquet)
 
-    def read(self, keys_wanted: Column | None = None) -> DataFrame:
+    def read(self, keys_wanted: Column | None = None, whole: bool = False) -> DataFrame:
         """The current row of every key. Filters on the result reach the scan of the full copy.
 
         ``keys_wanted`` is a condition on the keys alone, which reaches the scans of the changes too.
+        ``whole`` suits a reader of all rows: a pass over the keys first spares those written only once a shuffle.
         """
-        return self._current(self.schema, keys_wanted)
+        return self._current(self.schema, keys_wanted, whole)
 
     def _fold(self, commits: Sequence[Commit]) -> None:
         if commits[0].kind == FULL:
@@ -341,7 +342,7 @@ class KeyedTable(_InFolder):
         folded = latest_per_key(changes, self.keys, [*self.version, "_commit"])
         self.commits.add(PARTIAL, folded.write.parquet, folding=len(commits))
 
-    def _current(self, schema: StructType | None, keys_wanted: Column | None = None) -> DataFrame:
+    def _current(self, schema: StructType | None, keys_wanted: Column | None = None, whole: bool = False) -> DataFrame:
         paths = [commit.path for commit in self.commits.live()]
         if schema is None and paths:
             stored = self.spark.read.parquet(*map(escape_glob, paths), mergeSchema=True)
@@ -351,6 +352,14 @@ class KeyedTable(_InFolder):
         if len(paths) < 2:
             return full
         changes = self._load_changes(paths[1:], schema).where(wanted)
+        if not whole:
+            return self._overlaid(full, changes)
+        written = full.withColumn("_present", F.lit(True)).unionByName(changes.drop("_commit"))
+        contested = may_repeat(written, self.keys)
+        settled = written.where(~contested & F.col("_present")).drop("_present")
+        return settled.unionByName(self._overlaid(full.where(contested), changes.where(contested)))
+
+    def _overlaid(self, full: DataFrame, changes: DataFrame) -> DataFrame:
         changed = changes.select(*self.keys).distinct()
         if self.version:
             rivals = join_on(full, changed, self.keys, "left_semi").withColumn("_present", F.lit(True))

@@ -15,6 +15,8 @@ from offerline.sources.dataset import stream_parquet
 from offerline.sources.files import escape_glob
 
 DEFAULT_TOPIC = "product"
+# JSON payloads repeat their field names and much of their text, of which Snappy, the default, removes far less.
+_PAYLOAD_CODEC = "zstd"
 # Kafka's name for each column of a message.
 KAFKA_COLUMNS = {
     "offset": "msg_offset",
@@ -111,7 +113,7 @@ class FolderTopic:
             F.current_timestamp().alias("sent_at"),
             "msg_key",
             "msg_value",
-        ).write.mode("append").parquet(self.path)
+        ).write.mode("append").parquet(self.path, compression=_PAYLOAD_CODEC)
 
     def _reserve_offsets(self, encoded: DataFrame) -> int:
         first, last, fingerprint = encoded.agg(F.min("row_seq"), F.max("row_seq"), F.bit_xor("row_hash")).first()

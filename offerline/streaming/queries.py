@@ -86,7 +86,7 @@ def extract_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, extract in {"listings": listings, "listing_csv": read_listing_csv(spark, data_dir)}.items():
         publish(extract, topic, name)
         serve(topic, {"wide": ExistingTable(wide), "search": search}, f"{folder}/progress")
-    return wide.read().join(search.read().select("id", "price_category"), "id", "full")
+    return wide.read(whole=True).join(search.read(whole=True).select("id", "price_category"), "id", "full")
 
 
 def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

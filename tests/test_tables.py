@@ -16,7 +16,7 @@ from offerline.sources.files import Folder, Journal
 from offerline.sources.jdbc import Database, JdbcTable
 from offerline.sources.tables import DatedTable, FolderTable, KeyedTable, LogTable, RangedTable
 from tests.builders import frame, in_process_database
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.conditions import plans_written
 
 ROWS = "row_seq bigint, item string, title string, available boolean"
@@ -281,3 +281,19 @@ def test_rows_are_shuffled_into_their_ranges_only_if_those_are_many(spark, tmp_p
         table.replace(spark.range(100).toDF("row_seq"))
     assert [plan.count("Exchange") for plan in plans] == [shuffles]
     assert content(table) == [(row_seq,) for row_seq in range(100)]
+
+
+@pytest.mark.parametrize("version", [[], ["value"]])
+def test_a_keyed_table_read_whole_shuffles_no_key_that_was_written_once(spark, tmp_path, spread_out, version):
+    table, columns = KeyedTable(spark, str(tmp_path), ["id"], version), "id string, value bigint"
+    for rows in ([("a", 5), (None, 5)], [("b", 5)], [("c", 5), ("d", 5)]):
+        table.upsert(frame(spark, rows, columns))
+    assert "Exchange" not in plan_of(table.read(whole=True))
+    assert_same_rows(table.read(whole=True), table.read())
+
+    table.upsert(frame(spark, [(None, 6), ("b", 4)], columns))
+    table.remove(frame(spark, [("c", 5), ("absent", 5)], columns))
+    expected = frame(spark, [("a", 5), (None, 6), ("b", 5 if version else 4), ("d", 5)], columns)
+    assert_same_rows(table.read(whole=True), expected)
+    table.compact()
+    assert_same_rows(table.read(), expected)
